@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from merchflow.functions.numeric import half_up_ratio
+from merchflow.operators.single_rows import side_by_side
 from merchflow.functions.rules import DEFAULT_AS_OF, POLICY, as_timestamp, day_range, is_live
 from merchflow.sources.tables import Tables
 
@@ -70,13 +71,9 @@ def dashboard(orders: DataFrame, customers: DataFrame, products: DataFrame, deal
         F.when(F.count_if(active) > 0, F.count_if(active & (F.col("debt_status") == "Overdue")))
         .alias("overdue_dealers"),
     )
-    # Four one-row aggregates side by side: stack them and take each column's one value.
-    parts = o.unionByName(c, allowMissingColumns=True).unionByName(p, allowMissingColumns=True) \
-        .unionByName(d, allowMissingColumns=True)
-    cols = ["revenue_today", "orders_today", "revenue_month", "orders_month", "total_customers",
-            "new_customers_today", "pending_orders", "low_stock_products", "total_dealer_debt",
-            "overdue_dealers"]
-    return parts.agg(*[F.max(x).alias(x) for x in cols])
+    return side_by_side(o, c, p, d).select(
+        "revenue_today", "orders_today", "revenue_month", "orders_month", "total_customers",
+        "new_customers_today", "pending_orders", "low_stock_products", "total_dealer_debt", "overdue_dealers")
 
 
 def dashboard_kpis(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
