@@ -8,8 +8,11 @@ table of per-partition row counts (one row per partition, so its size is bounded
 partition count) gives every partition its starting offset.
 
 The sort keys must end in a unique column so that the order, and hence every position, is
-repeatable.  The number of range partitions is fixed, which keeps adaptive execution from
-coalescing them, and both uses of the partitioned rows come from one exchange in one plan.
+repeatable.  The range bounds come from sampling, and Spark may plan the counting branch
+and the row branch as two separate exchanges, so the partitioned and indexed rows are
+checkpointed once (to the cluster's checkpoint folder) and both the counts and the rows
+are read from that one copy.  This also cuts the lineage: a lost executor re-reads the
+checkpoint instead of re-sorting.
 """
 
 from __future__ import annotations
@@ -18,7 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from merchflow.functions.rules import paging
-from merchflow.session import shuffle_partitions
+from merchflow.session import checkpoint_dir, shuffle_partitions
 
 _ROW_BITS = (1 << 33) - 1
 
@@ -27,11 +30,13 @@ def with_positions(df: DataFrame, order: list[Column], name: str = "position",
                    partitions: int | None = None) -> DataFrame:
     """Add ``name``: the row's 1-based place in ``order`` (which must be a total order)."""
     n = partitions or shuffle_partitions(df.sparkSession)
+    checkpoint_dir(df.sparkSession)
     ranged = (
         df.repartitionByRange(n, *order)
         .sortWithinPartitions(*order)
         .withColumn("_pid", F.spark_partition_id())
         .withColumn("_idx", F.monotonically_increasing_id().bitwiseAND(F.lit(_ROW_BITS)))
+        .checkpoint(eager=True)
     )
     counts = ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)

@@ -43,3 +43,32 @@ def local_session(cores: int = 8, shuffle: int = 8, app: str = "merchflow") -> S
         .config("spark.driver.memory", "8g")
         .getOrCreate()
     )
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers (once per application).
+
+    Jobs that run pandas functions on executors need the package there.  When it is not
+    installed on the executors, a zip of it is distributed with ``addPyFile``, as
+    ``--py-files`` would.
+    """
+    import os
+    import zipfile
+
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app in _SHIPPED:
+        return
+    root = os.path.dirname(os.path.abspath(__file__))
+    out = os.path.join(tempfile.mkdtemp(prefix="merchflow-pkg-"), "merchflow.zip")
+    with zipfile.ZipFile(out, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _dirs, files in os.walk(root):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.join("merchflow", os.path.relpath(full, root)))
+    sc.addPyFile(out)
+    _SHIPPED.add(app)
