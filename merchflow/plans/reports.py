@@ -317,3 +317,136 @@ def delivery_status_counts(orders: DataFrame) -> DataFrame:
 def distinct_delivery_statuses(spark: SparkSession, folder: str) -> DataFrame:
     """Delivery status values present in orders (legacy values included) with their counts."""
     return delivery_status_counts(Tables(spark, folder).order_headers)
+
+
+# ----------------------------------------------------------------------------- reference SQL
+# Independent DuckDB statements of what the reports return at the default parameters
+# (as_of 2025-12-31 23:59:59), over the tables registered as views by name.  Averages
+# round half up in integers so they do not depend on floating point.
+
+_LIVE = "delivery_status NOT IN ('Cancelled', 'Returned')"
+_CUSTOMERS = "(SELECT DISTINCT * FROM customers)"
+
+MONTHLY_LIVE_REVENUE_SQL = f"""
+SELECT strftime(ordered_at, '%Y-%m') AS month, CAST(sum(total_amount) AS DECIMAL(22,2)) AS revenue,
+       count(*) AS orders, CAST(sum(shipping_fee) AS DECIMAL(22,2)) AS shipping_revenue
+FROM order_headers
+WHERE {_LIVE} AND ordered_at >= TIMESTAMP '2025-12-31 23:59:59' - INTERVAL 12 MONTH
+GROUP BY 1 ORDER BY 1
+"""
+
+CHANNEL_REVENUE_SQL = f"""
+WITH a AS (
+  SELECT sales_channel, count(*) AS orders, sum(total_amount) AS revenue,
+         CAST(sum(total_amount) * 100 AS HUGEINT) AS cents
+  FROM order_headers
+  WHERE {_LIVE} AND CAST(ordered_at AS DATE) BETWEEN DATE '2025-12-01' AND DATE '2025-12-31'
+  GROUP BY sales_channel)
+SELECT sales_channel, orders, CAST(revenue AS DECIMAL(22,2)) AS revenue,
+       CAST(sign(cents) * ((2 * abs(cents) + orders) // (2 * orders)) / 100 AS DECIMAL(16,2)) AS avg_order_value
+FROM a ORDER BY revenue DESC, sales_channel
+"""
+
+PRODUCT_REVENUE_SQL = f"""
+SELECT i.product_id, p.product_name, p.sku, c.category_name, CAST(sum(i.quantity) AS BIGINT) AS units_sold,
+       CAST(sum(i.subtotal) AS DECIMAL(22,2)) AS revenue
+FROM order_items i JOIN order_headers o ON o.order_id = i.order_id
+JOIN products p ON p.product_id = i.product_id LEFT JOIN categories c ON c.category_id = p.category_id
+WHERE o.{_LIVE} AND CAST(o.ordered_at AS DATE) BETWEEN DATE '2025-12-01' AND DATE '2025-12-31'
+GROUP BY ALL ORDER BY revenue DESC, i.product_id LIMIT 20
+"""
+
+SEGMENT_MIX_SQL = f"""
+WITH c AS {_CUSTOMERS}, s AS (
+  SELECT segment, count(*) AS cnt, sum(loyalty_points_balance) AS pts FROM c GROUP BY segment),
+t AS (SELECT sum(cnt) AS total FROM s)
+SELECT segment, cnt AS count,
+       CAST(((2 * 10000 * cnt + total) // (2 * total)) / 100 AS DECIMAL(5,2)) AS percentage,
+       CAST(sign(pts) * ((2 * 10 * abs(pts) + cnt) // (2 * cnt)) / 10 AS DECIMAL(14,1)) AS avg_loyalty_points
+FROM s, t ORDER BY count DESC, segment
+"""
+
+CUSTOMER_RFM_SQL = f"""
+WITH o AS (
+  SELECT customer_id, count(*) AS frequency, sum(total_amount) AS monetary, max(ordered_at) AS last_order_at
+  FROM order_headers WHERE {_LIVE} GROUP BY customer_id)
+SELECT c.customer_id, c.full_name, c.email, c.segment, c.loyalty_points_balance,
+       CAST(DATE '2025-12-31' - CAST(o.last_order_at AS DATE) AS INTEGER) AS recency_days,
+       o.frequency, CAST(o.monetary AS DECIMAL(22,2)) AS monetary,
+       CAST(sign(o.monetary) * ((2 * abs(CAST(o.monetary * 100 AS HUGEINT)) + o.frequency) // (2 * o.frequency)) / 100
+            AS DECIMAL(16,2)) AS avg_order_value,
+       o.last_order_at
+FROM {_CUSTOMERS} c JOIN o ON o.customer_id = c.customer_id
+ORDER BY monetary DESC, customer_id LIMIT 50
+"""
+
+TOP_SPENDERS_SQL = f"""
+WITH o AS (
+  SELECT customer_id, count(*) AS orders, sum(total_amount) AS total_spent FROM order_headers
+  WHERE {_LIVE} AND CAST(ordered_at AS DATE) BETWEEN DATE '2025-10-02' AND DATE '2025-12-31'
+  GROUP BY customer_id)
+SELECT c.customer_id, c.full_name, c.email, c.phone_number, c.segment, o.orders,
+       CAST(o.total_spent AS DECIMAL(22,2)) AS total_spent
+FROM {_CUSTOMERS} c JOIN o ON o.customer_id = c.customer_id
+ORDER BY total_spent DESC, customer_id LIMIT 10
+"""
+
+STOCK_SUMMARY_SQL = """
+SELECT CAST(sum(CASE WHEN stock_quantity = 0 THEN 1 ELSE 0 END) AS BIGINT) AS out_of_stock,
+       CAST(sum(CASE WHEN stock_quantity BETWEEN 1 AND 10 THEN 1 ELSE 0 END) AS BIGINT) AS critical,
+       CAST(sum(CASE WHEN stock_quantity BETWEEN 11 AND 20 THEN 1 ELSE 0 END) AS BIGINT) AS warning
+FROM products WHERE status <> 'Discontinued'
+"""
+
+STOCK_ALERTS_SQL = """
+SELECT p.product_id, p.product_name, p.sku, p.stock_quantity, p.status, c.category_name,
+       CASE WHEN p.stock_quantity = 0 THEN 'Critical' WHEN p.stock_quantity <= 10 THEN 'High' ELSE 'Medium' END
+         AS alert_level
+FROM products p LEFT JOIN categories c ON c.category_id = p.category_id
+WHERE p.status <> 'Discontinued' AND p.stock_quantity <= 20
+ORDER BY p.stock_quantity, p.product_id
+"""
+
+CUSTOMER_ORDER_STATS_SQL = f"""
+WITH o AS (
+  SELECT customer_id, count(*) AS n, sum(total_amount) AS s, max(ordered_at) AS last_order_at
+  FROM order_headers WHERE delivery_status <> 'Cancelled' GROUP BY customer_id)
+SELECT c.customer_id, c.full_name, c.email, c.segment, coalesce(o.n, 0) AS total_orders,
+       CAST(coalesce(o.s, 0) AS DECIMAL(22,2)) AS total_spent, o.last_order_at
+FROM {_CUSTOMERS} c LEFT JOIN o ON o.customer_id = c.customer_id
+"""
+
+RETURN_LABELS_SQL = """
+SELECT o.order_id,
+       CASE WHEN r.n IS NULL THEN 'None' WHEN r.full > 0 THEN 'Fully Returned' ELSE 'Partial Returned' END
+         AS return_status
+FROM order_headers o LEFT JOIN (
+  SELECT order_id, count(*) AS n, count(*) FILTER (WHERE return_type = 'full') AS full
+  FROM return_requests GROUP BY order_id) r ON r.order_id = o.order_id
+"""
+
+DELIVERY_STATUS_COUNTS_SQL = """
+SELECT delivery_status, count(*) AS orders FROM order_headers GROUP BY delivery_status ORDER BY delivery_status
+"""
+
+DASHBOARD_SQL = f"""
+SELECT
+  (SELECT CAST(coalesce(sum(total_amount), 0) AS DECIMAL(22,2)) FROM order_headers
+     WHERE {_LIVE} AND CAST(ordered_at AS DATE) = DATE '2025-12-31') AS revenue_today,
+  (SELECT count(*) FROM order_headers WHERE {_LIVE} AND CAST(ordered_at AS DATE) = DATE '2025-12-31')
+     AS orders_today,
+  (SELECT CAST(coalesce(sum(total_amount), 0) AS DECIMAL(22,2)) FROM order_headers
+     WHERE {_LIVE} AND CAST(ordered_at AS DATE) BETWEEN DATE '2025-12-01' AND DATE '2025-12-31') AS revenue_month,
+  (SELECT count(*) FROM order_headers
+     WHERE {_LIVE} AND CAST(ordered_at AS DATE) BETWEEN DATE '2025-12-01' AND DATE '2025-12-31') AS orders_month,
+  (SELECT count(DISTINCT customer_id) FROM customers) AS total_customers,
+  (SELECT CASE WHEN count(*) = 0 THEN NULL ELSE
+            count(DISTINCT CASE WHEN CAST(created_at AS DATE) = DATE '2025-12-31' THEN customer_id END) END
+     FROM customers) AS new_customers_today,
+  (SELECT count(*) FROM order_headers WHERE delivery_status = 'Pending') AS pending_orders,
+  (SELECT count(*) FROM products WHERE stock_quantity <= 20 AND status <> 'Discontinued') AS low_stock_products,
+  (SELECT CAST(coalesce(sum(debt_amount), 0) AS DECIMAL(28,2)) FROM dealers WHERE partner_status = 'Active')
+     AS total_dealer_debt,
+  (SELECT CASE WHEN count(*) = 0 THEN NULL ELSE count(*) FILTER (WHERE debt_status = 'Overdue') END
+     FROM dealers WHERE partner_status = 'Active') AS overdue_dealers
+"""
