@@ -34,118 +34,117 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from merchflow.operators.positions import with_positions
-from merchflow.session import checkpoint_dir, ship_package
+from merchflow.session import checkpoint_dir, ship_package, shuffle_partitions
 
 KIND_SKIP = 0   # row leaves the balance alone
 KIND_ADD = 1    # balance += amount, always applied
 KIND_TAKE = 2   # balance -= amount when amount <= balance, else refused
 
-DEFAULT_CHUNK_ROWS = 250_000
+DEFAULT_CHUNK_ROWS = 1_000_000
+MIN_CHUNK_ROWS = 50_000
 
 _FOLD_OUT = "_id long, _key long, applied boolean, balance_before long, balance_after long, _chunk long, _pos long"
 
 
 def _stage(rows: DataFrame, key: str, order: list[str], id_col: str, extra: list[F.Column],
-           rows_per_chunk: int) -> DataFrame:
-    """Number rows in (key, order, id) order, cut them into chunks and checkpoint them.
+           rows_per_chunk: int | None) -> DataFrame:
+    """Number rows in (key, order, id) order and cut them into chunks of consecutive rows.
 
-    ``extra`` are aliased payload columns carried along for the fold.
+    ``extra`` are aliased payload columns carried along for the fold.  Without an explicit
+    ``rows_per_chunk`` the chunk size spreads the rows over about four chunks per shuffle
+    partition, capped at DEFAULT_CHUNK_ROWS so a task's memory stays bounded.
     """
-    checkpoint_dir(rows.sparkSession)
-    ship_package(rows.sparkSession)
+    spark = rows.sparkSession
+    checkpoint_dir(spark)
+    ship_package(spark)
     sort_cols = [f"_o{i}" for i in range(len(order))]
     narrow = rows.select(F.col(key).cast("long").alias("_key"),
                          *[F.col(c).alias(a) for c, a in zip(order, sort_cols)],
                          F.col(id_col).cast("long").alias("_id"), *extra)
     payload = narrow.columns[len(order) + 2:]
     numbered = with_positions(narrow, [F.col("_key"), *[F.col(c) for c in sort_cols], F.col("_id")], name="_pos")
+    if rows_per_chunk is None:
+        total = numbered.agg(F.max("_pos")).first()[0] or 0
+        rows_per_chunk = int(min(DEFAULT_CHUNK_ROWS, max(MIN_CHUNK_ROWS, -(-total // (4 * shuffle_partitions(spark))))))
     chunk = F.floor((F.col("_pos") - 1) / F.lit(rows_per_chunk)).cast("long").alias("_chunk")
-    return numbered.select("_key", "_id", "_pos", chunk, *payload).checkpoint(eager=True)
+    return numbered.select("_key", "_id", "_pos", chunk, *payload)
 
 
 # ----------------------------------------------------------------------------- guarded balance
 
-def _runs(pdf: pd.DataFrame):
-    """Split a chunk (sorted by position) into its key runs."""
-    pdf = pdf.sort_values("_pos", kind="stable")
-    keys = pdf["_key"].to_numpy()
-    if len(keys) == 0:
-        return
-    cuts = np.flatnonzero(keys[1:] != keys[:-1]) + 1
-    for part in np.split(np.arange(len(keys)), cuts):
-        yield int(keys[part[0]]), pdf.iloc[part]
-
-
-def _signed(run: pd.DataFrame) -> np.ndarray:
-    kind = run["kind"].to_numpy()
-    amount = run["amount"].to_numpy().astype(np.int64)
-    return np.where(kind == KIND_ADD, amount, np.where(kind == KIND_TAKE, -amount, 0))
+def _sorted(pdf: pd.DataFrame) -> pd.DataFrame:
+    return pdf.sort_values("_pos", kind="stable")
 
 
 def _summarise_balance(pdf: pd.DataFrame) -> pd.DataFrame:
-    out = []
-    for key, run in _runs(pdf):
-        prefix = np.cumsum(_signed(run))
-        takes = run["kind"].to_numpy() == KIND_TAKE
-        need = int(max(0, (-prefix[takes]).max())) if takes.any() else 0
-        out.append((key, int(run["_chunk"].iloc[0]), int(prefix[-1]), need))
-    return pd.DataFrame(out, columns=["_key", "_chunk", "net", "need"])
+    """Per key run of a chunk: net change and the smallest start at which every withdrawal fits."""
+    pdf = _sorted(pdf)
+    keys, kinds, amounts = pdf["_key"].tolist(), pdf["kind"].tolist(), pdf["amount"].tolist()
+    chunk = int(pdf["_chunk"].iloc[0]) if len(pdf) else 0
+    out_k, out_net, out_need = [], [], []
+    cur, net, need = None, 0, 0
+    for k, kind, a in zip(keys, kinds, amounts):
+        if k != cur:
+            if cur is not None:
+                out_k.append(cur), out_net.append(net), out_need.append(need)
+            cur, net, need = k, 0, 0
+        if kind == KIND_ADD:
+            net += a
+        elif kind == KIND_TAKE:
+            net -= a
+            if -net > need:
+                need = -net
+    if cur is not None:
+        out_k.append(cur), out_net.append(net), out_need.append(need)
+    return pd.DataFrame({"_key": out_k, "_chunk": chunk, "net": out_net, "need": out_need})
 
 
 def _fold_balance(rows: pd.DataFrame, starts: pd.DataFrame) -> pd.DataFrame:
-    begin = dict(zip(starts["_key"].astype(np.int64), starts["start"].astype(np.int64)))
-    frames = []
-    for key, run in _runs(rows):
-        if key not in begin:
+    """Fold every key run of a chunk whose start is known, in one pass over the rows."""
+    begin = dict(zip(starts["_key"].tolist(), starts["start"].tolist()))
+    rows = _sorted(rows)
+    cols = {c: rows[c].tolist() for c in ("_key", "_id", "kind", "amount", "_chunk", "_pos")}
+    o_id, o_key, o_app, o_before, o_after, o_chunk, o_pos = [], [], [], [], [], [], []
+    cur, bal, active = None, 0, False
+    for k, rid, kind, a, ch, pos in zip(cols["_key"], cols["_id"], cols["kind"], cols["amount"], cols["_chunk"],
+                                        cols["_pos"]):
+        if k != cur:
+            cur = k
+            active = k in begin
+            bal = int(begin[k]) if active else 0
+        if not active:
             continue
-        start = int(begin[key])
-        kind = run["kind"].to_numpy()
-        amount = run["amount"].to_numpy().astype(np.int64)
-        signed = _signed(run)
-        prefix = np.cumsum(signed)
-        takes = kind == KIND_TAKE
-        if not takes.any() or start + prefix[takes].min() >= 0:
-            after = start + prefix
-            applied = np.where(kind == KIND_SKIP, None, True)
+        before = bal
+        if kind == KIND_ADD:
+            bal += a
+            applied = True
+        elif kind == KIND_TAKE:
+            applied = a <= bal
+            if applied:
+                bal -= a
         else:
-            after = np.empty(len(run), dtype=np.int64)
-            applied = np.empty(len(run), dtype=object)
-            bal = start
-            for i, (k, a) in enumerate(zip(kind.tolist(), amount.tolist())):
-                if k == KIND_ADD:
-                    bal += a
-                    applied[i] = True
-                elif k == KIND_TAKE:
-                    if a <= bal:
-                        bal -= a
-                        applied[i] = True
-                    else:
-                        applied[i] = False
-                else:
-                    applied[i] = None
-                after[i] = bal
-        before = np.concatenate([[start], after[:-1]])
-        frames.append(pd.DataFrame({
-            "_id": run["_id"].to_numpy(), "_key": key, "applied": applied,
-            "balance_before": before, "balance_after": after,
-            "_chunk": run["_chunk"].to_numpy(), "_pos": run["_pos"].to_numpy(),
-        }))
-    if not frames:
-        return pd.DataFrame({c: [] for c in ["_id", "_key", "applied", "balance_before", "balance_after",
-                                             "_chunk", "_pos"]})
-    return pd.concat(frames, ignore_index=True)
+            applied = None
+        o_id.append(rid), o_key.append(k), o_app.append(applied), o_before.append(before)
+        o_after.append(bal), o_chunk.append(ch), o_pos.append(pos)
+    return pd.DataFrame({"_id": pd.array(o_id, dtype="int64"), "_key": pd.array(o_key, dtype="int64"),
+                         "applied": pd.array(o_app, dtype="boolean"),
+                         "balance_before": pd.array(o_before, dtype="int64"),
+                         "balance_after": pd.array(o_after, dtype="int64"),
+                         "_chunk": pd.array(o_chunk, dtype="int64"), "_pos": pd.array(o_pos, dtype="int64")})
 
 
 def _resolve_balance(pdf: pd.DataFrame) -> pd.DataFrame:
     """Chain one key's run summaries: which runs can be folded now, from which start."""
     pdf = pdf.sort_values("_chunk")
+    key = int(pdf["_key"].iloc[0])
     bal = int(pdf["opening"].iloc[0])
     out = []
-    for chunk, net, need, done_end in zip(pdf["_chunk"], pdf["net"], pdf["need"], pdf["end"]):
-        if not pd.isna(done_end):
+    for chunk, net, need, done_end in zip(pdf["_chunk"].tolist(), pdf["net"].tolist(), pdf["need"].tolist(),
+                                          pdf["end"].tolist()):
+        if done_end is not None and not pd.isna(done_end):
             bal = int(done_end)
             continue
-        out.append((int(pdf["_key"].iloc[0]), int(chunk), bal))
+        out.append((key, int(chunk), bal))
         if bal >= need:
             bal += int(net)
         else:
@@ -154,7 +153,7 @@ def _resolve_balance(pdf: pd.DataFrame) -> pd.DataFrame:
 
 
 def guarded_balances(rows: DataFrame, opening: DataFrame, key: str, order: list[str], id_col: str,
-                     kind: F.Column, amount: F.Column, rows_per_chunk: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
+                     kind: F.Column, amount: F.Column, rows_per_chunk: int | None = None) -> DataFrame:
     """Fold ``rows`` per ``key`` in (order, id) order from ``opening`` balances.
 
     ``opening`` has columns (key, ``opening``); rows whose key has no opening balance are
@@ -170,20 +169,28 @@ def guarded_balances(rows: DataFrame, opening: DataFrame, key: str, order: list[
     summaries = staged.groupBy("_chunk").applyInPandas(
         _summarise_balance, "_key long, _chunk long, net long, need long").checkpoint(eager=True)
     opening_l = opening.select(F.col(key).cast("long").alias("_key"), F.col("opening").cast("long").alias("opening"))
-    base = summaries.join(opening_l, "_key")
+    # Keys inside one chunk start at their opening balance; only keys that cross chunk
+    # boundaries (at most one per boundary) need their runs chained.
+    spans = summaries.groupBy("_key").agg(F.count(F.lit(1)).alias("_runs"))
+    single = summaries.join(spans.where("_runs = 1"), "_key").join(opening_l, "_key") \
+        .select("_key", "_chunk", F.col("opening").alias("start"))
+    multi = summaries.join(spans.where("_runs > 1"), "_key").join(opening_l, "_key").drop("_runs")
     results = None
     ends = spark.createDataFrame([], "_key long, _chunk long, end long")
+    first = True
     while True:
-        plan = base.join(ends, ["_key", "_chunk"], "left")
-        starts = plan.groupBy("_key").applyInPandas(_resolve_balance, "_key long, _chunk long, start long") \
-            .checkpoint(eager=True)
+        chained = multi.join(ends, ["_key", "_chunk"], "left").groupBy("_key").applyInPandas(
+            _resolve_balance, "_key long, _chunk long, start long")
+        starts = (single.unionByName(chained) if first else chained).checkpoint(eager=True)
+        first = False
         if starts.isEmpty():
             break
         todo = staged.join(starts.select("_chunk").distinct(), "_chunk", "left_semi")
         folded = todo.groupBy("_chunk").cogroup(starts.groupBy("_chunk")).applyInPandas(_fold_balance, _FOLD_OUT) \
             .checkpoint(eager=True)
         results = folded if results is None else results.unionByName(folded)
-        new_ends = folded.groupBy("_key", "_chunk").agg(F.max_by("balance_after", "_pos").alias("end"))
+        new_ends = folded.join(multi.select("_key").distinct(), "_key", "left_semi") \
+            .groupBy("_key", "_chunk").agg(F.max_by("balance_after", "_pos").alias("end"))
         ends = ends.unionByName(new_ends).checkpoint(eager=True)
     if results is None:
         results = spark.createDataFrame([], _FOLD_OUT)
@@ -213,18 +220,22 @@ STATES = ("Pending", "Confirmed", "Processing", "Shipping", "Delivered", "Cancel
 
 
 def _summarise_states(pdf: pd.DataFrame) -> pd.DataFrame:
+    """Per key run of a chunk: the end state reached from every possible start state."""
+    pdf = _sorted(pdf)
+    chunk = int(pdf["_chunk"].iloc[0]) if len(pdf) else 0
     out = []
-    for key, run in _runs(pdf):
-        reqs = run["requested"].tolist()
-        in_store = bool(run["in_store"].iloc[0])
-        ends = []
-        for s in STATES:
-            cur = s
-            for r in reqs:
-                nxt = _fsm_step(cur, r, in_store)
-                cur = nxt if nxt is not None else cur
-            ends.append(cur)
-        out.append((key, int(run["_chunk"].iloc[0]), *ends))
+    cur, ends = None, None
+    for k, req, in_store in zip(pdf["_key"].tolist(), pdf["requested"].tolist(), pdf["in_store"].tolist()):
+        if k != cur:
+            if cur is not None:
+                out.append((cur, chunk, *ends))
+            cur, ends = k, list(STATES)
+        for i, s in enumerate(ends):
+            nxt = _fsm_step(s, req, bool(in_store))
+            if nxt is not None:
+                ends[i] = nxt
+    if cur is not None:
+        out.append((cur, chunk, *ends))
     return pd.DataFrame(out, columns=["_key", "_chunk", *[f"end_{s}" for s in STATES]])
 
 
@@ -232,7 +243,7 @@ def _resolve_states(pdf: pd.DataFrame) -> pd.DataFrame:
     pdf = pdf.sort_values("_chunk")
     state = pdf["opening"].iloc[0]
     out = []
-    for _, r in pdf.iterrows():
+    for r in pdf.to_dict("records"):
         out.append((int(r["_key"]), int(r["_chunk"]), state))
         if state in STATES:
             state = r[f"end_{state}"]
@@ -240,22 +251,27 @@ def _resolve_states(pdf: pd.DataFrame) -> pd.DataFrame:
 
 
 def _fold_states(rows: pd.DataFrame, starts: pd.DataFrame) -> pd.DataFrame:
-    begin = dict(zip(starts["_key"].astype(np.int64), starts["start"]))
-    out = []
-    for key, run in _runs(rows):
-        if key not in begin:
+    begin = dict(zip(starts["_key"].tolist(), starts["start"].tolist()))
+    rows = _sorted(rows)
+    o = {c: [] for c in ("_id", "_key", "old_status", "requested_status", "accepted", "new_status")}
+    cur, state, active = None, None, False
+    for k, rid, req, in_store in zip(rows["_key"].tolist(), rows["_id"].tolist(), rows["requested"].tolist(),
+                                     rows["in_store"].tolist()):
+        if k != cur:
+            cur, active = k, k in begin
+            state = begin.get(k)
+        if not active:
             continue
-        cur = begin[key]
-        in_store = bool(run["in_store"].iloc[0])
-        for rid, req in zip(run["_id"].tolist(), run["requested"].tolist()):
-            nxt = _fsm_step(cur, req, in_store)
-            out.append((rid, key, cur, req, nxt is not None, nxt if nxt is not None else cur))
-            cur = nxt if nxt is not None else cur
-    return pd.DataFrame(out, columns=["_id", "_key", "old_status", "requested_status", "accepted", "new_status"])
+        nxt = _fsm_step(state, req, bool(in_store))
+        o["_id"].append(rid), o["_key"].append(k), o["old_status"].append(state), o["requested_status"].append(req)
+        o["accepted"].append(nxt is not None)
+        state = nxt if nxt is not None else state
+        o["new_status"].append(state)
+    return pd.DataFrame(o)
 
 
 def state_machine(events: DataFrame, opening: DataFrame, key: str, order: list[str], id_col: str,
-                  requested: str, in_store: F.Column, rows_per_chunk: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
+                  requested: str, in_store: F.Column, rows_per_chunk: int | None = None) -> DataFrame:
     """Apply requested delivery statuses per ``key`` in (order, id) order.
 
     ``opening`` has (key, ``opening`` status); states outside the machine are final.  The
@@ -267,10 +283,15 @@ def state_machine(events: DataFrame, opening: DataFrame, key: str, order: list[s
     staged = _stage(keyed, key, order, id_col,
                     [F.col(requested).alias("requested"), in_store.alias("in_store")], rows_per_chunk)
     ends_schema = ", ".join(f"end_{s} string" for s in STATES)
-    summaries = staged.groupBy("_chunk").applyInPandas(_summarise_states, f"_key long, _chunk long, {ends_schema}")
+    summaries = staged.groupBy("_chunk").applyInPandas(_summarise_states, f"_key long, _chunk long, {ends_schema}") \
+        .checkpoint(eager=True)
     opening_s = opening.select(F.col(key).cast("long").alias("_key"), F.col("opening").alias("opening"))
-    starts = summaries.join(opening_s, "_key").groupBy("_key").applyInPandas(
-        _resolve_states, "_key long, _chunk long, start string")
+    spans = summaries.groupBy("_key").agg(F.count(F.lit(1)).alias("_runs"))
+    single = summaries.join(spans.where("_runs = 1"), "_key").join(opening_s, "_key") \
+        .select("_key", "_chunk", F.col("opening").alias("start"))
+    chained = summaries.join(spans.where("_runs > 1"), "_key").join(opening_s, "_key").drop("_runs") \
+        .groupBy("_key").applyInPandas(_resolve_states, "_key long, _chunk long, start string")
+    starts = single.unionByName(chained)
     folded = staged.groupBy("_chunk").cogroup(starts.groupBy("_chunk")).applyInPandas(
         _fold_states, "_id long, _key long, old_status string, requested_status string, accepted boolean, "
                       "new_status string")
