@@ -27,22 +27,18 @@ _STROKED = {"đ": "d", "Đ": "d"}
 
 
 def _accent_table() -> tuple[str, str]:
-    src, dst = [], []
+    """Pairs (accented letter, base letter), one character each, for ``translate``."""
+    table: dict[str, str] = {}
     for lo, hi in _LATIN_BLOCKS:
         for cp in range(lo, hi + 1):
             ch = chr(cp)
             base = "".join(c for c in unicodedata.normalize("NFD", ch) if not unicodedata.combining(c))
             if base != ch and len(base) == 1 and base.isascii() and base.isalpha():
-                src.append(ch.lower())
-                dst.append(base.lower())
-    for ch, base in _STROKED.items():
-        src.append(ch)
-        dst.append(base)
-    # translate() maps by position; keep the first mapping of each character.
-    seen: dict[str, str] = {}
-    for s, d in zip(src, dst):
-        seen.setdefault(s, d)
-    return "".join(seen), "".join(seen.values())
+                table[ch] = base.lower()
+    table.update(_STROKED)
+    src, dst = "".join(table), "".join(table.values())
+    assert len(src) == len(dst)
+    return src, dst
 
 
 ACCENTED, BASE_LETTERS = _accent_table()
