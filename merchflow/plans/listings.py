@@ -421,3 +421,167 @@ def return_detail(spark: SparkSession, folder: str, return_ids=None) -> DataFram
     """Return requests with their order's fields and every line of the order nested."""
     t = Tables(spark, folder)
     return return_details(t.return_requests, t.order_headers, t.order_items, t.products, t.customers, return_ids)
+
+
+# ----------------------------------------------------------------------------- reference SQL
+# Independent DuckDB statements of the listings at their default parameters, over the
+# tables registered as views by name.  Positions come from a plain ``row_number``.
+
+
+def _fold_sql(col: str) -> str:
+    return f"lower(strip_accents(replace(replace({col}, 'đ', 'd'), 'Đ', 'D')))"
+
+
+_DISTINCT_CUSTOMERS = "(SELECT DISTINCT * FROM customers)"
+
+ORDER_LISTING_SQL = f"""
+WITH r AS (SELECT order_id, count(*) FILTER (WHERE return_type = 'full') AS f FROM return_requests GROUP BY 1),
+x AS (
+  SELECT o.order_id, o.order_number, coalesce(d.dealer_name, c.full_name) AS customer_name,
+         c.phone_number AS customer_phone, o.delivery_status, o.payment_status, o.total_amount, o.ordered_at,
+         CASE WHEN r.order_id IS NULL THEN 'None' WHEN r.f > 0 THEN 'Fully Returned' ELSE 'Partial Returned' END
+           AS return_status
+  FROM order_headers o LEFT JOIN {_DISTINCT_CUSTOMERS} c ON c.customer_id = o.customer_id
+  LEFT JOIN dealers d ON d.dealer_id = o.dealer_id LEFT JOIN r ON r.order_id = o.order_id)
+SELECT *, row_number() OVER (ORDER BY ordered_at DESC, order_id DESC) AS position,
+       CAST(ceil(row_number() OVER (ORDER BY ordered_at DESC, order_id DESC) / 20) AS BIGINT) AS page
+FROM x
+"""
+
+CUSTOMER_LISTING_SQL = f"""
+SELECT customer_id, full_name, email, phone_number, customer_type, city, segment, loyalty_points_balance, created_at,
+       row_number() OVER w AS position, CAST(ceil(row_number() OVER w / 20) AS BIGINT) AS page
+FROM {_DISTINCT_CUSTOMERS} WINDOW w AS (ORDER BY created_at DESC, customer_id DESC)
+"""
+
+CUSTOMER_SEARCH_SQL = f"""
+WITH t AS (SELECT unnest(['lan', '090', 'nguyen', '  ']) AS term),
+m AS (
+  SELECT t.term, c.customer_id, c.full_name, c.phone_number, c.email
+  FROM t JOIN {_DISTINCT_CUSTOMERS} c
+    ON length(trim(t.term)) > 0 AND (
+       contains({_fold_sql('c.phone_number')}, {_fold_sql('trim(t.term)')})
+    OR contains({_fold_sql('c.full_name')}, {_fold_sql('trim(t.term)')})
+    OR contains({_fold_sql('c.email')}, {_fold_sql('trim(t.term)')})))
+SELECT * FROM (
+  SELECT *, CAST(row_number() OVER (PARTITION BY term ORDER BY phone_number DESC NULLS LAST, full_name, customer_id)
+                 AS INTEGER) AS term_rank FROM m)
+WHERE term_rank <= 20
+"""
+
+CUSTOMER_ORDER_HISTORY_SQL = """
+SELECT customer_id, order_id, order_number, sales_channel, delivery_status, payment_status, total_amount, ordered_at,
+       row_number() OVER w AS position, CAST(ceil(row_number() OVER w / 20) AS BIGINT) AS page
+FROM order_headers WINDOW w AS (PARTITION BY customer_id ORDER BY ordered_at DESC, order_id DESC)
+"""
+
+POINTS_HISTORY_SQL = """
+SELECT l.transaction_id, l.customer_id, l.action_type, l.points_amount, l.description, l.order_id, o.order_number,
+       l.created_at, row_number() OVER w AS position, CAST(ceil(row_number() OVER w / 20) AS BIGINT) AS page
+FROM (SELECT DISTINCT * FROM loyalty_transactions) l LEFT JOIN order_headers o ON o.order_id = l.order_id
+WINDOW w AS (PARTITION BY l.customer_id ORDER BY l.created_at DESC, l.transaction_id DESC)
+"""
+
+PRODUCT_LISTING_SQL = """
+SELECT p.product_id, p.category_id, c.category_name, p.product_name, p.sku, p.selling_price, p.stock_quantity,
+       p.sold_count, p.status, p.visibility, p.created_at,
+       row_number() OVER w AS position, CAST(ceil(row_number() OVER w / 20) AS BIGINT) AS page
+FROM products p LEFT JOIN categories c ON c.category_id = p.category_id
+WINDOW w AS (ORDER BY p.created_at DESC, p.product_id DESC)
+"""
+
+DEALER_LISTING_SQL = f"""
+SELECT dealer_id, dealer_name, region, city, wholesale_tier, credit_limit, debt_amount, debt_amount AS outstanding_debt,
+       debt_status, partner_status, row_number() OVER w AS position, CAST(ceil(row_number() OVER w / 20) AS BIGINT) AS page
+FROM dealers WINDOW w AS (ORDER BY {_fold_sql('dealer_name')}, dealer_id)
+"""
+
+DEALER_ORDER_HISTORY_SQL = f"""
+SELECT o.dealer_id, o.order_id, o.order_number, o.delivery_status, o.payment_status, o.total_amount, o.ordered_at,
+       c.full_name AS customer_name, c.phone_number AS customer_phone,
+       row_number() OVER w AS position, CAST(ceil(row_number() OVER w / 20) AS BIGINT) AS page
+FROM order_headers o LEFT JOIN {_DISTINCT_CUSTOMERS} c ON c.customer_id = o.customer_id
+WHERE o.dealer_id IS NOT NULL
+WINDOW w AS (PARTITION BY o.dealer_id ORDER BY o.ordered_at DESC, o.order_id DESC)
+"""
+
+DEBT_LEDGER_HISTORY_SQL = """
+SELECT debt_id, dealer_id, transaction_type, amount, status, note, user_id, created_at,
+       row_number() OVER w AS position, CAST(ceil(row_number() OVER w / 20) AS BIGINT) AS page
+FROM (SELECT DISTINCT * FROM debt_transactions)
+WINDOW w AS (PARTITION BY dealer_id ORDER BY created_at DESC, debt_id DESC)
+"""
+
+MOVEMENT_LISTING_SQL = """
+SELECT m.stock_tx_id, m.product_id, p.product_name, p.sku, m.transaction_type, m.quantity, m.warehouse,
+       m.reference_id, m.note, m.user_id, m.created_at,
+       row_number() OVER w AS position, CAST(ceil(row_number() OVER w / 20) AS BIGINT) AS page
+FROM (SELECT DISTINCT * FROM stock_transactions) m JOIN products p ON p.product_id = m.product_id
+WINDOW w AS (ORDER BY m.created_at DESC, m.stock_tx_id DESC)
+"""
+
+PROMOTION_LISTING_SQL = """
+SELECT promotion_id, promotion_name, discount_rate, promo_type, start_date, end_date, status,
+       row_number() OVER w AS position, CAST(ceil(row_number() OVER w / 20) AS BIGINT) AS page
+FROM promotions WINDOW w AS (ORDER BY start_date DESC, promotion_id DESC)
+"""
+
+ACTIVE_PROMOTIONS_SQL = """
+SELECT promotion_id, promotion_name, discount_rate, promo_type, start_date, end_date,
+       CAST(row_number() OVER (ORDER BY discount_rate DESC, promotion_id) AS INTEGER) AS discount_rank
+FROM promotions
+WHERE status = 'Active' AND start_date <= DATE '2025-12-31' AND end_date >= DATE '2025-12-31'
+"""
+
+RETURN_LISTING_SQL = f"""
+SELECT r.return_id, r.order_id, o.order_number, o.total_amount AS order_total, c.full_name AS customer_name,
+       r.sales_channel, r.return_type, r.reason, r.status, r.refund_amount, r.created_at,
+       row_number() OVER w AS position, CAST(ceil(row_number() OVER w / 20) AS BIGINT) AS page
+FROM return_requests r JOIN order_headers o ON o.order_id = r.order_id
+LEFT JOIN {_DISTINCT_CUSTOMERS} c ON c.customer_id = o.customer_id
+WINDOW w AS (ORDER BY r.created_at DESC, r.return_id DESC)
+"""
+
+CATEGORY_LISTING_SQL = f"""
+SELECT category_id, category_name, description,
+       row_number() OVER (ORDER BY {_fold_sql('category_name')}, category_id) AS position
+FROM categories
+"""
+
+PRODUCT_LOOKUP_SQL = """
+WITH k AS (SELECT product_id FROM order_items UNION SELECT product_id FROM stock_transactions)
+SELECT k.product_id, p.product_id IS NOT NULL AS found, p.product_name, p.sku, p.status, c.category_name
+FROM k LEFT JOIN products p ON p.product_id = k.product_id LEFT JOIN categories c ON c.category_id = p.category_id
+"""
+
+LINES_WITH_PRICES_SQL = """
+SELECT i.order_item_id, i.order_id, i.product_id, p.product_name, p.sku, i.quantity, i.unit_price, i.subtotal,
+       p.selling_price AS current_price
+FROM order_items i JOIN products p ON p.product_id = i.product_id
+"""
+
+ORDER_DETAIL_SQL = f"""
+WITH lines AS (
+  SELECT i.order_id, list(struct_pack(order_item_id := i.order_item_id, product_id := i.product_id,
+                                      product_name := p.product_name, sku := p.sku, quantity := i.quantity,
+                                      unit_price := i.unit_price, subtotal := i.subtotal)
+                          ORDER BY i.order_item_id) AS items
+  FROM order_items i LEFT JOIN products p ON p.product_id = i.product_id GROUP BY i.order_id)
+SELECT o.order_id, o.order_number, o.delivery_status, o.total_amount, c.full_name AS customer_name, d.dealer_name,
+       coalesce(lines.items, []) AS items
+FROM order_headers o LEFT JOIN {_DISTINCT_CUSTOMERS} c ON c.customer_id = o.customer_id
+LEFT JOIN dealers d ON d.dealer_id = o.dealer_id LEFT JOIN lines ON lines.order_id = o.order_id
+"""
+
+RETURN_DETAIL_SQL = f"""
+WITH lines AS (
+  SELECT i.order_id, list(struct_pack(order_item_id := i.order_item_id, product_id := i.product_id,
+                                      product_name := p.product_name, sku := p.sku, quantity := i.quantity,
+                                      unit_price := i.unit_price, subtotal := i.subtotal)
+                          ORDER BY i.order_item_id) AS items
+  FROM order_items i LEFT JOIN products p ON p.product_id = i.product_id GROUP BY i.order_id)
+SELECT r.return_id, r.order_id, o.order_number, o.total_amount AS order_total, c.full_name AS customer_name,
+       r.return_type, r.status, r.refund_amount, coalesce(lines.items, []) AS order_items
+FROM return_requests r JOIN order_headers o ON o.order_id = r.order_id
+LEFT JOIN {_DISTINCT_CUSTOMERS} c ON c.customer_id = o.customer_id LEFT JOIN lines ON lines.order_id = r.order_id
+"""

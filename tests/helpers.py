@@ -21,6 +21,8 @@ def duck(folder: str) -> duckdb.DuckDBPyConnection:
 
 
 def _norm(v):
+    if hasattr(v, "asDict"):
+        v = v.asDict(recursive=False)
     if isinstance(v, decimal.Decimal):
         return ("d", str(v.normalize()) if v == v.to_integral() else str(v.normalize()))
     if isinstance(v, float):
