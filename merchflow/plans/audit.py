@@ -189,3 +189,26 @@ def audit_log_list(spark: SparkSession, folder: str, module=None, risk_level=Non
                    date_to=None, limit: int = 20) -> DataFrame:
     """Derived audit rows filtered by module, risk, user and dates, newest first, paged."""
     return audit_listing(audit_trail(Tables(spark, folder)), module, risk_level, user_id, date_from, date_to, limit)
+
+
+# ----------------------------------------------------------------------------- reference SQL
+
+STOCK_MOVEMENT_AUDIT_SQL = """
+SELECT stock_tx_id, user_id, 'Inventory' AS module,
+       transaction_type || ' recorded for product_id=' || product_id AS action,
+       CASE WHEN transaction_type = 'Adjustment' THEN 'High' WHEN quantity >= 500 THEN 'Medium' ELSE 'Normal' END
+         AS risk_level,
+       'product_id=' || product_id || ' | qty=' || quantity || ' | warehouse=' || warehouse || ' | ref=' ||
+         coalesce(reference_id, 'N/A') AS details,
+       created_at
+FROM (SELECT DISTINCT * FROM stock_transactions)
+"""
+
+DEBT_POSTING_AUDIT_SQL = """
+SELECT debt_id, user_id, 'Finance' AS module, 'Dealer debt transaction: ' || transaction_type AS action,
+       CASE WHEN transaction_type IN ('Adjustment', 'Refund') THEN 'High' WHEN amount > 100000000 THEN 'Medium'
+            ELSE 'Normal' END AS risk_level,
+       'dealer_id=' || dealer_id || ' | type=' || transaction_type || ' | amount=' || CAST(amount AS VARCHAR) AS details,
+       created_at
+FROM (SELECT DISTINCT * FROM debt_transactions)
+"""

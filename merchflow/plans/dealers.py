@@ -98,3 +98,13 @@ def dealer_order_postings(spark: SparkSession, folder: str) -> DataFrame:
     """Ledger postings implied by dealer orders: one invoice per order for its total."""
     t = Tables(spark, folder)
     return order_postings(t.order_headers, t.dealers)
+
+
+# ----------------------------------------------------------------------------- reference SQL
+
+ORDER_POSTINGS_SQL = """
+SELECT o.order_id, o.dealer_id, 'Invoice' AS transaction_type, o.total_amount AS amount, o.ordered_at AS created_at,
+       d.dealer_id IS NOT NULL AND o.total_amount <> 0 AS accepted
+FROM order_headers o LEFT JOIN dealers d ON d.dealer_id = o.dealer_id
+WHERE o.dealer_id IS NOT NULL AND o.delivery_status <> 'Cancelled'
+"""

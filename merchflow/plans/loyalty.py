@@ -130,3 +130,15 @@ def loyalty_after_deliveries(spark: SparkSession, folder: str) -> DataFrame:
     """Closing points per customer after applying delivery requests and accruing their points."""
     t = Tables(spark, folder)
     return balances_after_deliveries(t.customers, t.order_headers, t.status_events, t.loyalty_transactions)
+
+
+# ----------------------------------------------------------------------------- reference SQL
+
+MISSING_EARNS_SQL = """
+SELECT o.order_id, o.customer_id, 'earn' AS action_type,
+       CAST(greatest(1, floor((o.total_amount - o.loyalty_discount) * 0.0001)) AS INTEGER) AS points_amount,
+       'Points earned from order ' || o.order_number AS description, o.ordered_at AS created_at
+FROM order_headers o
+WHERE o.delivery_status = 'Delivered'
+  AND o.order_id NOT IN (SELECT order_id FROM loyalty_transactions WHERE action_type = 'earn' AND order_id IS NOT NULL)
+"""

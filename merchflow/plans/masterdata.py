@@ -48,3 +48,15 @@ def load_customer_master(customers: DataFrame, target: str) -> DataFrame:
 def customer_master(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Load customers as inserts: one customer per email, later duplicates quarantined."""
     return load_customer_master(Tables(spark, folder).customers, target or default_target(spark, "customer-master"))
+
+
+# ----------------------------------------------------------------------------- reference SQL
+
+FIRST_PER_EMAIL_SQL = """
+WITH c AS (SELECT DISTINCT customer_id, email,
+             rtrim(lower(strip_accents(replace(replace(email, 'đ', 'd'), 'Đ', 'D'))), ' ') AS k FROM customers),
+f AS (SELECT k, min(customer_id) AS kept FROM c GROUP BY k)
+SELECT c.customer_id, c.email, c.customer_id = f.kept AS accepted,
+       CASE WHEN c.customer_id <> f.kept THEN 'duplicate_email' END AS reason, f.kept AS kept_customer_id
+FROM c JOIN f ON f.k = c.k
+"""

@@ -330,3 +330,107 @@ def resolve_dealer_buyers(spark: SparkSession, folder: str) -> DataFrame:
     """Customer record each dealer buys under, highest matching id winning."""
     t = Tables(spark, folder)
     return dealer_buyers(t.dealers, t.customers)
+
+
+# ----------------------------------------------------------------------------- reference SQL
+# Independent DuckDB statements over the tables registered as views by name.
+
+RECOMPUTED_TOTALS_SQL = """
+WITH l AS (SELECT order_id, sum(subtotal) AS s FROM order_items GROUP BY order_id)
+SELECT o.order_id, CAST(coalesce(l.s, 0) AS DECIMAL(22,2)) AS lines_total,
+       CAST(coalesce(l.s, 0) + o.shipping_fee - o.loyalty_discount AS DECIMAL(22,2)) AS total,
+       coalesce(l.s, 0) + o.shipping_fee - o.loyalty_discount < 0 AS rejected,
+       coalesce(l.s, 0) + o.shipping_fee - o.loyalty_discount = o.total_amount AS matches_stored
+FROM order_headers o LEFT JOIN l ON l.order_id = o.order_id
+"""
+
+PAYMENT_TERMS_SQL = """
+WITH m AS (
+  SELECT *, CASE WHEN sales_channel = 'marketplace' THEN 'Handled_by_Platform'
+                 WHEN payment_method IS NULL AND customer_type = 'dealer' THEN 'Invoice'
+                 ELSE payment_method END AS method
+  FROM order_headers),
+s AS (
+  SELECT *, CASE WHEN sales_channel = 'marketplace' THEN 'Handled_by_Platform'
+                 WHEN customer_type = 'dealer' AND method IN ('Invoice', 'Credit Terms') THEN 'Credit'
+                 WHEN sales_channel = 'in_store' AND method IN ('Cash', 'Card') THEN 'Paid'
+                 WHEN method = 'Bank Transfer' THEN CASE WHEN payment_confirmed THEN 'Paid' ELSE 'Pending' END
+                 ELSE 'Unpaid' END AS derived
+  FROM m)
+SELECT order_id, method AS payment_method,
+       method IS NULL OR coalesce(
+         (sales_channel = 'in_store' AND method IN ('Cash', 'Card'))
+      OR (sales_channel = 'online' AND method IN ('COD', 'Bank Transfer', 'Card', 'Momo', 'VNPay'))
+      OR (sales_channel = 'dealer' AND method IN ('Invoice', 'Credit Terms', 'Bank Transfer'))
+      OR (sales_channel = 'marketplace' AND method = 'Handled_by_Platform'), false) AS method_ok,
+       derived AS payment_status, coalesce(derived = payment_status, false) AS matches_stored
+FROM s
+"""
+
+PRICED_LINES_SQL = """
+WITH x AS (
+  SELECT i.order_item_id, i.order_id, i.product_id,
+         CASE WHEN p.product_id IS NULL THEN 'unknown_product' WHEN p.status = 'Discontinued' THEN 'discontinued'
+              WHEN i.quantity > p.stock_quantity THEN 'insufficient_stock' ELSE 'ok' END AS line_status,
+         CAST(CASE WHEN i.unit_price IS NULL OR i.unit_price = 0 THEN p.selling_price ELSE i.unit_price END
+              AS DECIMAL(12,2)) AS price, i.quantity
+  FROM order_items i LEFT JOIN products p ON p.product_id = i.product_id)
+SELECT order_item_id, order_id, product_id, line_status, price, CAST(price * quantity AS DECIMAL(22,2)) AS line_subtotal,
+       bool_and(line_status = 'ok') OVER (PARTITION BY order_id) AS order_ok
+FROM x
+"""
+
+PROMOTION_QUOTES_SQL = """
+WITH n AS (SELECT count(*) AS p FROM promotions),
+q AS (SELECT o.order_id, 1 + (o.order_id % n.p) AS promotion_id, o.total_amount AS t, CAST(o.ordered_at AS DATE) AS day
+      FROM order_headers o, n),
+j AS (SELECT q.*, p.promotion_id IS NOT NULL AND q.t <> 0 AND p.status = 'Active'
+                  AND p.start_date <= q.day AND q.day <= p.end_date AS ok, p.promo_type, p.discount_rate AS r
+      FROM q LEFT JOIN promotions p ON p.promotion_id = q.promotion_id),
+d AS (SELECT *, CASE WHEN coalesce(ok, false) THEN
+                  CASE WHEN promo_type = 'percentage' THEN round(t * r / 100, 2)
+                       WHEN promo_type = 'fixed' THEN least(r, t) END END AS disc FROM j)
+SELECT order_id, promotion_id, coalesce(ok, false) AS accepted, CAST(disc AS DECIMAL(22,2)) AS discount_amount,
+       CAST(t - disc AS DECIMAL(22,2)) AS final_total
+FROM d
+"""
+
+DEALER_BUYERS_SQL = """
+WITH c AS (SELECT DISTINCT customer_id,
+             rtrim(lower(strip_accents(replace(replace(email, 'đ', 'd'), 'Đ', 'D'))), ' ') AS e,
+             rtrim(lower(strip_accents(replace(replace(phone_number, 'đ', 'd'), 'Đ', 'D'))), ' ') AS p,
+             rtrim(lower(strip_accents(replace(replace(full_name, 'đ', 'd'), 'Đ', 'D'))), ' ') AS n
+           FROM customers WHERE customer_type = 'dealer'),
+d AS (SELECT dealer_id,
+             rtrim(lower(strip_accents(replace(replace(email, 'đ', 'd'), 'Đ', 'D'))), ' ') AS e,
+             rtrim(lower(strip_accents(replace(replace(phone_number, 'đ', 'd'), 'Đ', 'D'))), ' ') AS p,
+             rtrim(lower(strip_accents(replace(replace(dealer_name, 'đ', 'd'), 'Đ', 'D'))), ' ') AS n
+      FROM dealers),
+m AS (SELECT d.dealer_id, c.customer_id FROM d JOIN c ON c.e = d.e OR c.p = d.p OR c.n = d.n)
+SELECT d.dealer_id, max(m.customer_id) AS customer_id, count(DISTINCT m.customer_id) AS candidates
+FROM d LEFT JOIN m ON m.dealer_id = d.dealer_id GROUP BY d.dealer_id
+"""
+
+DAY_CLOSE_SQL = """
+SELECT order_id, delivery_status AS old_status, 'Delivered' AS new_status, TIMESTAMP '2025-12-31 23:59:59' AS updated_at
+FROM order_headers
+WHERE sales_channel = 'in_store' AND payment_status = 'Paid' AND delivery_status NOT IN ('Delivered', 'Cancelled')
+"""
+
+CLOSE_POINTS_SQL = """
+SELECT customer_id, count(*) AS orders_closed,
+       CAST(sum(greatest(1, CAST(floor((total_amount - loyalty_discount) * 0.0001) AS BIGINT))) AS BIGINT)
+         AS points_earned
+FROM order_headers
+WHERE sales_channel = 'in_store' AND payment_status = 'Paid' AND delivery_status NOT IN ('Delivered', 'Cancelled')
+GROUP BY customer_id
+"""
+
+ORDER_NUMBERS_SQL = """
+SELECT order_id, 'ORD-' || strftime(ordered_at - INTERVAL 7 HOUR, '%Y%m%d%H%M%S') || '-' ||
+       lpad(upper(to_base(order_id, 36)), 7, '0') AS order_number,
+       CASE WHEN customer_type = 'dealer' THEN 'INV-ORD-' || strftime(ordered_at - INTERVAL 7 HOUR, '%Y%m%d%H%M%S')
+            || '-' || lpad(upper(to_base(order_id, 36)), 7, '0') END AS invoice_number,
+       CASE WHEN customer_type = 'dealer' THEN 'Generated' ELSE 'Not Generated' END AS invoice_status
+FROM order_headers
+"""

@@ -264,3 +264,78 @@ def table_profile(spark: SparkSession, folder: str, register: bool = True) -> Da
 def load_tables(spark: SparkSession, folder: str) -> DataFrame:
     """Typed load of the twelve tables with a per-table profile (rows, distinct rows, null keys)."""
     return table_profile(spark, folder)
+
+
+# ----------------------------------------------------------------------------- reference SQL
+# Independent DuckDB statements over the tables registered as views by name.
+
+ORDER_CONSTRAINT_VIOLATIONS_SQL = """
+WITH o AS (SELECT * FROM order_headers), i AS (SELECT * FROM order_items)
+SELECT 'order_headers' AS table_name, order_id AS row_id, rule FROM (
+  SELECT order_id, unnest([
+    CASE WHEN customer_type NOT IN ('retail','dealer','guest','marketplace') THEN 'customer_type_domain' END,
+    CASE WHEN sales_channel NOT IN ('in_store','online','marketplace','dealer') THEN 'sales_channel_domain' END,
+    CASE WHEN platform NOT IN ('website','shopee','tiktok','lazada','physical_store','dealer_portal')
+         THEN 'platform_domain' END,
+    CASE WHEN delivery_status NOT IN ('Pending','Confirmed','Processing','Shipping','Delivered','Cancelled')
+         THEN 'delivery_status_domain' END,
+    CASE WHEN payment_status NOT IN ('Paid','Unpaid','Pending','Credit','Handled_by_Platform','Refunded')
+         THEN 'payment_status_domain' END,
+    CASE WHEN payment_method NOT IN ('Cash','Card','COD','Bank Transfer','Momo','VNPay','Invoice','Credit Terms',
+                                     'Handled_by_Platform') THEN 'payment_method_domain' END,
+    CASE WHEN invoice_status NOT IN ('Not Generated','Generated','Issued','Paid','Void') THEN 'invoice_status_domain' END,
+    CASE WHEN length(order_number) > 30 THEN 'order_number_length' END,
+    CASE WHEN total_amount < 0 OR shipping_fee < 0 OR loyalty_discount < 0 THEN 'money_range' END]) AS rule
+  FROM o) WHERE rule IS NOT NULL
+UNION ALL
+SELECT 'order_items', order_item_id, rule FROM (
+  SELECT order_item_id, unnest([
+    CASE WHEN quantity <= 0 THEN 'quantity_range' END,
+    CASE WHEN unit_price <= 0 THEN 'unit_price_range' END,
+    CASE WHEN subtotal <= 0 THEN 'subtotal_range' END]) AS rule FROM i) WHERE rule IS NOT NULL
+"""
+
+BROKEN_REFERENCES_SQL = """
+SELECT 'products' AS table_name, 'category_id' AS column_name, product_id AS row_id, category_id AS missing_value
+  FROM products WHERE category_id IS NOT NULL AND category_id NOT IN (SELECT category_id FROM categories)
+UNION ALL SELECT 'order_headers', 'customer_id', order_id, customer_id FROM order_headers
+  WHERE customer_id IS NOT NULL AND customer_id NOT IN (SELECT customer_id FROM customers)
+UNION ALL SELECT 'order_headers', 'dealer_id', order_id, dealer_id FROM order_headers
+  WHERE dealer_id IS NOT NULL AND dealer_id NOT IN (SELECT dealer_id FROM dealers)
+UNION ALL SELECT 'order_items', 'order_id', order_item_id, order_id FROM order_items
+  WHERE order_id IS NOT NULL AND order_id NOT IN (SELECT order_id FROM order_headers)
+UNION ALL SELECT 'order_items', 'product_id', order_item_id, product_id FROM order_items
+  WHERE product_id IS NOT NULL AND product_id NOT IN (SELECT product_id FROM products)
+UNION ALL SELECT DISTINCT 'loyalty_transactions', 'customer_id', transaction_id, customer_id FROM loyalty_transactions
+  WHERE customer_id IS NOT NULL AND customer_id NOT IN (SELECT customer_id FROM customers)
+UNION ALL SELECT DISTINCT 'loyalty_transactions', 'order_id', transaction_id, order_id FROM loyalty_transactions
+  WHERE order_id IS NOT NULL AND order_id NOT IN (SELECT order_id FROM order_headers)
+UNION ALL SELECT DISTINCT 'stock_transactions', 'product_id', stock_tx_id, product_id FROM stock_transactions
+  WHERE product_id IS NOT NULL AND product_id NOT IN (SELECT product_id FROM products)
+UNION ALL SELECT DISTINCT 'debt_transactions', 'dealer_id', debt_id, dealer_id FROM debt_transactions
+  WHERE dealer_id IS NOT NULL AND dealer_id NOT IN (SELECT dealer_id FROM dealers)
+UNION ALL SELECT 'return_requests', 'order_id', return_id, order_id FROM return_requests
+  WHERE order_id IS NOT NULL AND order_id NOT IN (SELECT order_id FROM order_headers)
+"""
+
+
+def _text_key_sql(col: str) -> str:
+    return f"rtrim(lower(strip_accents(replace(replace({col}, 'đ', 'd'), 'Đ', 'D'))), ' ')"
+
+
+def _dup_sql(table: str, col: str, text: bool) -> str:
+    key = _text_key_sql(col) if text else col
+    return (f"SELECT '{table}' AS table_name, '{col}' AS key_column, min(CAST({col} AS VARCHAR)) AS key_value, "
+            f"count(*) AS row_count FROM {table} WHERE {col} IS NOT NULL GROUP BY {key} HAVING count(*) > 1")
+
+
+DUPLICATE_KEYS_SQL = "\nUNION ALL\n".join(
+    [_dup_sql(t, c, False) for t, c in (
+        ("categories", "category_id"), ("products", "product_id"), ("dealers", "dealer_id"),
+        ("promotions", "promotion_id"), ("customers", "customer_id"), ("order_headers", "order_id"),
+        ("order_items", "order_item_id"), ("stock_transactions", "stock_tx_id"),
+        ("loyalty_transactions", "transaction_id"), ("debt_transactions", "debt_id"),
+        ("return_requests", "return_id"))]
+    + [_dup_sql(t, c, True) for t, c in (
+        ("categories", "category_name"), ("products", "sku"), ("customers", "email"),
+        ("order_headers", "order_number"))])

@@ -120,3 +120,36 @@ def advance_returns(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     pending = t.return_requests.withColumn("status", F.lit("pending"))
     return advance(pending, lifecycle_actions(t.return_requests), t.order_headers)
+
+
+# ----------------------------------------------------------------------------- reference SQL
+
+REQUEST_CHECKS_SQL = """
+WITH x AS (
+  SELECT r.*, o.order_id AS known, o.delivery_status AS st,
+         CAST(floor(date_diff('microsecond', o.ordered_at, r.requested_at) / 86400000000) AS BIGINT) AS days,
+         length(regexp_replace(r.reason, '^\\s+|\\s+$', '', 'g')) AS rl
+  FROM return_requests r LEFT JOIN order_headers o ON o.order_id = r.order_id),
+y AS (
+  SELECT return_id, days,
+         CASE WHEN sales_channel IS NULL OR sales_channel NOT IN ('in_store', 'online', 'dealer', 'marketplace')
+                THEN 'bad_channel'
+              WHEN return_type IS NULL OR return_type NOT IN ('partial', 'full') THEN 'bad_type'
+              WHEN coalesce(rl, 0) NOT BETWEEN 1 AND 500 THEN 'bad_reason'
+              WHEN known IS NULL THEN 'unknown_order'
+              WHEN st <> 'Delivered' THEN 'not_delivered'
+              WHEN sales_channel = 'marketplace' THEN 'marketplace'
+              WHEN days > CASE sales_channel WHEN 'in_store' THEN 7 WHEN 'online' THEN 14 WHEN 'dealer' THEN 30 END
+                THEN 'window' END AS code
+  FROM x)
+SELECT return_id, code IS NULL AS accepted, code AS reason_code, days AS days_since_order FROM y
+"""
+
+REFUND_APPROVALS_SQL = """
+SELECT r.return_id, r.order_id, r.refund_amount,
+       coalesce(r.refund_amount >= 0 AND r.refund_amount <= o.total_amount, false) AS approved,
+       CASE WHEN coalesce(r.refund_amount >= 0 AND r.refund_amount <= o.total_amount, false) THEN r.approved_at END
+         AS approved_at
+FROM return_requests r LEFT JOIN order_headers o ON o.order_id = r.order_id
+WHERE r.refund_amount IS NOT NULL
+"""

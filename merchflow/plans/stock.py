@@ -169,3 +169,34 @@ def restock_returns(spark: SparkSession, folder: str) -> DataFrame:
     """Stock In rows for every line of each completed return's order, at full quantity."""
     t = Tables(spark, folder)
     return return_receipts(t.return_requests, t.order_items)
+
+
+# ----------------------------------------------------------------------------- reference SQL
+
+RECEIPTS_SQL = """
+WITH r AS (SELECT DISTINCT * FROM stock_transactions
+           WHERE transaction_type IN ('Stock In', 'Production', 'Returns', 'Transfer')),
+a AS (SELECT r.product_id, sum(CASE WHEN r.quantity > 0 THEN r.quantity ELSE 0 END) AS rec,
+             count(*) FILTER (WHERE r.quantity <= 0) AS rej
+      FROM r JOIN products p ON p.product_id = r.product_id GROUP BY r.product_id)
+SELECT p.product_id, CAST(coalesce(a.rec, 0) AS BIGINT) AS received,
+       CAST(p.stock_quantity + coalesce(a.rec, 0) AS BIGINT) AS new_stock,
+       CASE WHEN p.status = 'Out of Stock' AND coalesce(a.rec, 0) > 0 THEN 'Available' ELSE p.status END AS status,
+       CAST(coalesce(a.rej, 0) AS BIGINT) AS rejected
+FROM products p LEFT JOIN a ON a.product_id = p.product_id
+"""
+
+RESTORED_LEVELS_SQL = """
+WITH r AS (SELECT i.product_id, sum(i.quantity) AS q
+           FROM order_items i JOIN order_headers o ON o.order_id = i.order_id
+           WHERE o.delivery_status = 'Cancelled' GROUP BY i.product_id)
+SELECT p.product_id, CAST(r.q AS BIGINT) AS restored, CAST(p.stock_quantity + r.q AS BIGINT) AS new_stock,
+       CAST(greatest(p.sold_count - r.q, 0) AS BIGINT) AS new_sold, 'Available' AS status
+FROM r JOIN products p ON p.product_id = r.product_id
+"""
+
+RETURN_RECEIPTS_SQL = """
+SELECT r.return_id, i.order_item_id, i.product_id, i.quantity, 'Stock In' AS transaction_type,
+       'HCM Warehouse' AS warehouse, 'RR-' || r.return_id AS reference_id
+FROM return_requests r JOIN order_items i ON i.order_id = r.order_id WHERE r.status = 'completed'
+"""
