@@ -50,6 +50,303 @@ def customer_master(spark: SparkSession, folder: str, target: str | None = None)
     return load_customer_master(Tables(spark, folder).customers, target or default_target(spark, "customer-master"))
 
 
+
+# ----------------------------------------------------------------------------- status changes
+
+STATUS_DOMAINS = {
+    "products": ("product_id", ("Available", "Out of Stock", "Discontinued")),
+    "promotions": ("promotion_id", ("Active", "Inactive", "Expired")),
+}
+
+
+def apply_status_changes(rows: DataFrame, requests: DataFrame, table: str) -> DataFrame:
+    """Set ``status`` from requests (key, status, seq); the last valid request per key wins.
+
+    Returns every request with ``accepted``/``reason`` ('unknown_key', 'bad_status') and
+    whether it is the one that took effect, plus the updated rows via ``updated_rows``.
+    """
+    key, domain = STATUS_DOMAINS[table]
+    known = rows.select(key, F.lit(True).alias("_known"))
+    r = requests.join(known, key, "left")
+    reason = F.when(F.col("_known").isNull(), "unknown_key").when(~F.coalesce(F.col("status").isin(*domain),
+                                                                               F.lit(False)), "bad_status")
+    decided = r.select(key, "seq", "status", reason.isNull().alias("accepted"), reason.alias("reason"))
+    last = decided.where("accepted").groupBy(key).agg(F.max("seq").alias("_last"))
+    return decided.join(last, key, "left").withColumn("effective", F.coalesce(F.col("seq") == F.col("_last"),
+                                                                              F.lit(False))).drop("_last")
+
+
+def updated_rows(rows: DataFrame, decisions: DataFrame, key: str) -> DataFrame:
+    """Rows with the status of their effective request applied."""
+    eff = decisions.where("effective").select(key, F.col("status").alias("_new"))
+    return rows.join(eff, key, "left").select(
+        *[F.coalesce("_new", "status").alias("status") if c == "status" else F.col(c) for c in rows.columns])
+
+
+def status_sync_requests(products: DataFrame, promotions: DataFrame, as_of=None) -> tuple[DataFrame, DataFrame]:
+    """Status corrections the stored data calls for: sellable products whose status
+    disagrees with their stock, and active/expired promotions whose status disagrees with
+    their dates on the day of ``as_of``."""
+    import datetime as dt
+
+    from merchflow.functions.rules import DEFAULT_AS_OF
+
+    day = (as_of or DEFAULT_AS_OF)
+    day = (dt.datetime.fromisoformat(day) if isinstance(day, str) else day).date()
+    p_status = F.when(F.col("stock_quantity") == 0, "Out of Stock").otherwise("Available")
+    prod = products.where(F.col("status") != "Discontinued").where(F.col("status") != p_status).select(
+        "product_id", p_status.alias("status"), F.col("product_id").alias("seq"))
+    expired = F.col("end_date") < F.lit(day)
+    running = (F.col("start_date") <= F.lit(day)) & ~expired
+    want = F.when(expired, "Expired").when(running & (F.col("status") == "Expired"), "Active")
+    promo = promotions.where(want.isNotNull() & (want != F.col("status"))).select(
+        "promotion_id", want.alias("status"), F.col("promotion_id").alias("seq"))
+    return prod, promo
+
+
+def set_status(spark: SparkSession, folder: str) -> DataFrame:
+    """Status changes for products and promotions, last request per key winning; the
+    requests are the corrections the stored stock levels and promotion dates call for."""
+    t = Tables(spark, folder)
+    prod_req, promo_req = status_sync_requests(t.products, t.promotions)
+    prod = apply_status_changes(t.products, prod_req, "products").select(
+        F.lit("products").alias("table_name"), F.col("product_id").alias("row_id"), "seq", "status", "accepted",
+        "reason", "effective")
+    promo = apply_status_changes(t.promotions, promo_req, "promotions").select(
+        F.lit("promotions").alias("table_name"), F.col("promotion_id").alias("row_id"), "seq", "status", "accepted",
+        "reason", "effective")
+    return prod.unionByName(promo)
+
+
+# ----------------------------------------------------------------------------- soft delete
+
+def soft_delete_products(products: DataFrame, keys: DataFrame) -> DataFrame:
+    """Products named in ``keys`` become Discontinued and Hidden; returns every product with
+    ``deleted`` set for the ones touched (unknown keys are ignored)."""
+    hit = keys.select("product_id").distinct().withColumn("_hit", F.lit(True))
+    p = products.join(hit, "product_id", "left")
+    gone = F.coalesce(F.col("_hit"), F.lit(False))
+    return p.select(
+        *[F.when(gone, F.lit("Discontinued")).otherwise(F.col(c)).alias(c) if c == "status"
+          else F.when(gone, F.lit("Hidden")).otherwise(F.col(c)).alias(c) if c == "visibility" else F.col(c)
+          for c in products.columns], gone.alias("deleted"))
+
+
+def duplicate_skus(products: DataFrame) -> DataFrame:
+    """Products whose SKU repeats an earlier product's SKU (case, accents and trailing
+    spaces ignored): the later copies, to be delisted."""
+    keyed = products.select("product_id", fold_key("sku").alias("_k"))
+    first = keyed.groupBy("_k").agg(F.min("product_id").alias("_first"))
+    return keyed.join(first, "_k").where(F.col("product_id") != F.col("_first")).select("product_id")
+
+
+def soft_delete(spark: SparkSession, folder: str) -> DataFrame:
+    """Soft-delete (Discontinued and Hidden) the products that duplicate an earlier SKU."""
+    products = Tables(spark, folder).products
+    return soft_delete_products(products, duplicate_skus(products)).where("deleted").select(
+        "product_id", "sku", "status", "visibility", "deleted")
+
+
+# ----------------------------------------------------------------------------- inserts
+
+DEALER_DEFAULTS = {"wholesale_tier": "Tier 1", "payment_terms": "Net 30", "credit_limit": 0, "total_revenue": 0,
+                   "debt_amount": 0, "debt_status": "Stable", "partner_status": "Active"}
+DEALER_OPTIONAL = ("region", "city", "contact_person", "phone_number", "email")
+
+
+def _blank_to_null(col: str) -> F.Column:
+    return F.when(F.length(F.trim(F.col(col))) == 0, F.lit(None)).otherwise(F.col(col))
+
+
+def _next_keys(table: DataFrame, key: str) -> F.Column:
+    """New keys continue after the table's current maximum (a scalar), offset by ``seq``."""
+    top = table.agg(F.max(key)).first()[0] or 0
+    return (F.lit(int(top)) + F.col("seq")).cast("long")
+
+
+def insert_dealers(dealers: DataFrame, requests: DataFrame, as_of) -> DataFrame:
+    """New dealer rows from requests (seq, dealer_name, optional fields): keys continue after
+    the current maximum in ``seq`` order, defaults filled, blank optional strings null.
+    A request without a name is rejected."""
+    from merchflow.functions.rules import as_timestamp
+
+    ok = F.coalesce(F.length(F.trim(F.col("dealer_name"))) > 0, F.lit(False))
+    return requests.select(
+        _next_keys(dealers, "dealer_id").alias("dealer_id"), F.col("dealer_name"),
+        *[_blank_to_null(c).alias(c) for c in DEALER_OPTIONAL],
+        *[F.lit(v).alias(k) for k, v in DEALER_DEFAULTS.items()],
+        as_timestamp(as_of).alias("created_at"), as_timestamp(as_of).alias("updated_at"),
+        ok.alias("accepted"), F.when(~ok, F.lit("missing_name")).alias("reason"), "seq")
+
+
+def insert_promotions(promotions: DataFrame, requests: DataFrame) -> DataFrame:
+    """New promotions (seq, promotion_name, discount_rate, promo_type, start_date, end_date,
+    status default Active); an end before the start, a missing name or an unknown type is
+    rejected.  Percentages above 100 are rejected; fixed amounts are not capped."""
+    reason = (F.when(F.coalesce(F.length(F.trim("promotion_name")), F.lit(0)) == 0, "missing_name")
+              .when(~F.coalesce(F.col("promo_type").isin("percentage", "fixed"), F.lit(False)), "bad_type")
+              .when(F.col("end_date") < F.col("start_date"), "end_before_start")
+              .when((F.col("promo_type") == "percentage") & (F.col("discount_rate") > 100), "rate_above_100"))
+    return requests.select(
+        _next_keys(promotions, "promotion_id").alias("promotion_id"), "promotion_name",
+        F.coalesce("discount_rate", F.lit(0)).cast("decimal(10,2)").alias("discount_rate"),
+        F.coalesce("promo_type", F.lit("percentage")).alias("promo_type"), "start_date", "end_date",
+        F.coalesce("status", F.lit("Active")).alias("status"),
+        reason.isNull().alias("accepted"), reason.alias("reason"), "seq")
+
+
+def unregistered_dealer_buyers(customers: DataFrame, dealers: DataFrame) -> DataFrame:
+    """Dealer-type customers that match no registered dealer by email, phone or name, as
+    dealer sign-up requests (one per customer, in customer order)."""
+    keys = dealers.select(fold_key("email").alias("_e"), fold_key("phone_number").alias("_p"),
+                          fold_key("dealer_name").alias("_n"))
+    c = customers.where(F.col("customer_type") == "dealer").select(
+        "customer_id", "full_name", "email", "phone_number", "city", "address",
+        fold_key("email").alias("_e"), fold_key("phone_number").alias("_p"), fold_key("full_name").alias("_n"))
+    for k in ("_e", "_p", "_n"):
+        c = c.join(F.broadcast(keys.select(k).where(F.col(k).isNotNull()).distinct()), k, "left_anti")
+    return c.select(F.col("customer_id").alias("seq"), F.col("full_name").alias("dealer_name"),
+                    F.lit(None).cast("string").alias("region"), "city",
+                    F.col("full_name").alias("contact_person"), "phone_number", "email")
+
+
+def renewal_requests(promotions: DataFrame, as_of=None) -> DataFrame:
+    """Next year's edition of every promotion that ran in the year of ``as_of``."""
+    import datetime as dt
+
+    from merchflow.functions.rules import DEFAULT_AS_OF
+
+    day = as_of or DEFAULT_AS_OF
+    year = (dt.datetime.fromisoformat(day) if isinstance(day, str) else day).year
+    return promotions.where(F.year("start_date") == year).select(
+        F.col("promotion_id").alias("seq"), "promotion_name", "discount_rate", "promo_type",
+        F.add_months("start_date", 12).alias("start_date"), F.add_months("end_date", 12).alias("end_date"),
+        F.lit("Active").alias("status"))
+
+
+def insert_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Inserts with defaults and new keys: dealers for unregistered wholesale buyers and next
+    year's promotions; one row per insert request with its new key and outcome."""
+    from merchflow.functions.rules import DEFAULT_AS_OF
+
+    t = Tables(spark, folder)
+    d = insert_dealers(t.dealers, unregistered_dealer_buyers(t.customers, t.dealers), DEFAULT_AS_OF).select(
+        F.lit("dealers").alias("table_name"), F.col("dealer_id").alias("new_id"), "seq",
+        F.col("dealer_name").alias("name"), "accepted", "reason")
+    p = insert_promotions(t.promotions, renewal_requests(t.promotions)).select(
+        F.lit("promotions").alias("table_name"), F.col("promotion_id").alias("new_id"), "seq",
+        F.col("promotion_name").alias("name"), "accepted", "reason")
+    return d.unionByName(p)
+
+
+# ----------------------------------------------------------------------------- patches
+
+# Columns each table lets a patch change (emails, balances and keys are never patchable).
+PATCHABLE = {
+    "customers": ("full_name", "phone_number", "customer_type", "gender", "date_of_birth", "address", "city",
+                  "segment"),
+    "products": ("category_id", "product_name", "sku", "cost_price", "selling_price", "description", "visibility",
+                 "ingredients", "tags"),
+    "dealers": ("dealer_name", "region", "city", "contact_person", "phone_number", "email", "wholesale_tier",
+                "payment_terms", "credit_limit", "partner_status"),
+    "promotions": ("promotion_name", "discount_rate", "promo_type", "start_date", "end_date"),
+}
+KEYS = {"customers": "customer_id", "products": "product_id", "dealers": "dealer_id", "promotions": "promotion_id",
+        "categories": "category_id"}
+
+
+def apply_patches(rows: DataFrame, patches: DataFrame, table: str, keep_blank: bool = False) -> tuple:
+    """Partial updates: patches carry (key, seq, set_fields array, new values).
+
+    Per column the last patch (by seq) that names it wins, an explicit null clears the
+    column, a column no patch names keeps its value.  A patch naming no patchable column
+    is rejected.  With ``keep_blank`` a null or empty value keeps the old one instead.
+    Returns (decisions, patched rows).
+    """
+    key = KEYS[table]
+    allowed = PATCHABLE.get(table, tuple(c for c in rows.columns if c != key))
+    names = [c for c in allowed if c in patches.columns]
+    settable = F.filter(F.col("set_fields"), lambda f: f.isin(*names))
+    known = rows.select(key, F.lit(True).alias("_known"))
+    p = patches.join(known, key, "left")
+    reason = F.when(F.col("_known").isNull(), "unknown_key").when(F.size(settable) == 0, "empty_patch")
+    decided = p.select(key, "seq", reason.isNull().alias("accepted"), reason.alias("reason"))
+    good = p.where(reason.isNull())
+
+    def value(c):
+        v = F.col(c)
+        if keep_blank:
+            return F.when(v.isNull() | (F.trim(v.cast("string")) == ""), F.lit(None)).otherwise(v)
+        return v
+
+    latest = good.groupBy(key).agg(*[
+        F.max_by(F.struct(value(c).alias("v")), F.when(F.array_contains("set_fields", c), F.col("seq")))
+        .alias(f"_p_{c}") for c in names])
+    merged = rows.join(latest, key, "left")
+    cols = []
+    for c in rows.columns:
+        if c in names:
+            new = F.col(f"_p_{c}.v")
+            if keep_blank:
+                cols.append(F.coalesce(new, F.col(c)).alias(c))
+            else:
+                cols.append(F.when(F.col(f"_p_{c}").isNotNull(), new).otherwise(F.col(c)).alias(c))
+        else:
+            cols.append(F.col(c))
+    return decided, merged.select(*cols)
+
+
+def tidy_customer_patches(customers: DataFrame) -> DataFrame:
+    """Clean-up patches the stored customers call for: names with doubled, zero-width or
+    padding spaces, and city names written in a spelling other than the most common one
+    for the same place (case, accents and spacing ignored)."""
+    from pyspark.sql import Window
+
+    spaced = F.trim(F.regexp_replace(F.regexp_replace("full_name", "[\u200B\uFEFF]", ""), "\\s+", " "))
+    place = F.regexp_replace(fold_key(F.trim("city")), "[^a-z0-9]", "")
+    counts = customers.where(F.col("city").isNotNull()).groupBy(place.alias("_place"), "city") \
+        .agg(F.count(F.lit(1)).alias("_n"))
+    best = counts.withColumn("_r", F.row_number().over(
+        Window.partitionBy("_place").orderBy(F.col("_n").desc(), F.col("city")))).where("_r = 1") \
+        .select("_place", F.col("city").alias("_canon"))
+    c = customers.withColumn("_place", place).join(best, "_place", "left")
+    fields = F.filter(F.array(F.when(spaced != F.col("full_name"), F.lit("full_name")),
+                              F.when(F.col("_canon") != F.col("city"), F.lit("city"))), lambda x: x.isNotNull())
+    return c.select("customer_id", F.col("customer_id").alias("seq"), fields.alias("set_fields"),
+                    spaced.alias("full_name"), F.col("_canon").alias("city")).where(F.size("set_fields") > 0)
+
+
+def patch_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Partial updates of allow-listed customer columns from the clean-up patches the data
+    calls for (name spacing, city spelling); one row per patched customer, old and new."""
+    t = Tables(spark, folder)
+    patches = tidy_customer_patches(t.customers)
+    decided, patched = apply_patches(t.customers, patches, "customers")
+    before = t.customers.select("customer_id", F.col("full_name").alias("old_full_name"),
+                                F.col("city").alias("old_city"))
+    return decided.join(patched.select("customer_id", "full_name", "city"), "customer_id").join(
+        before, "customer_id").select("customer_id", "seq", "accepted", "reason", "old_full_name", "full_name",
+                                      "old_city", "city")
+
+
+def tidy_category_patches(categories: DataFrame) -> DataFrame:
+    """Whitespace clean-up patches for category names and descriptions; a value that comes
+    out empty is sent as empty so that it keeps the old one."""
+    name = F.trim(F.regexp_replace("category_name", "\\s+", " "))
+    desc = F.trim(F.regexp_replace("description", "\\s+", " "))
+    return categories.select("category_id", F.col("category_id").alias("seq"),
+                             F.array(F.lit("category_name"), F.lit("description")).alias("set_fields"),
+                             name.alias("category_name"), desc.alias("description"))
+
+
+def patch_categories(spark: SparkSession, folder: str) -> DataFrame:
+    """Category patches where a null or empty value keeps the old one (whitespace clean-up)."""
+    cats = Tables(spark, folder).categories
+    decided, patched = apply_patches(cats, tidy_category_patches(cats), "categories", keep_blank=True)
+    return decided.join(patched, "category_id").select("category_id", "seq", "accepted", "reason", "category_name",
+                                                       "description")
+
+
 # ----------------------------------------------------------------------------- reference SQL
 
 FIRST_PER_EMAIL_SQL = """

@@ -200,3 +200,33 @@ SELECT r.return_id, i.order_item_id, i.product_id, i.quantity, 'Stock In' AS tra
        'HCM Warehouse' AS warehouse, 'RR-' || r.return_id AS reference_id
 FROM return_requests r JOIN order_items i ON i.order_id = r.order_id WHERE r.status = 'completed'
 """
+
+
+# ----------------------------------------------------------------------------- stock counts
+
+def count_adjustments(counts: DataFrame, levels: DataFrame) -> DataFrame:
+    """Apply stock counts (count_id, product_id, new_quantity, note) against the stock each
+    product had just before the count; refuse a missing note, a negative count or a count
+    that changes nothing.  Accepted counts log an Adjustment of the absolute difference,
+    noted 'Adjusted from A to B. <note>'; zero stock means Out of Stock."""
+    j = counts.join(levels.select(F.col("stock_tx_id").alias("count_id"), "stock_before"), "count_id", "left")
+    before, new = F.col("stock_before"), F.col("new_quantity")
+    reason = (F.when(F.col("stock_before").isNull(), "unknown_product")
+              .when(F.coalesce(F.length(F.trim("note")), F.lit(0)) == 0, "missing_note")
+              .when(new < 0, "negative_count").when(new == before, "no_change"))
+    ok = reason.isNull()
+    return j.select(
+        "count_id", "product_id", before.alias("stock_before"), new.alias("counted"), ok.alias("accepted"),
+        reason.alias("reason"), F.when(ok, F.abs(new - before)).alias("adjustment_quantity"),
+        F.when(ok, F.concat(F.lit("Adjusted from "), before, F.lit(" to "), new, F.lit(". "), F.col("note")))
+        .alias("ledger_note"),
+        F.when(ok, F.when(new == 0, "Out of Stock").otherwise("Available")).alias("status_after"))
+
+
+def adjust_stock(spark: SparkSession, folder: str) -> DataFrame:
+    """Stock counts read from the Adjustment rows of the ledger (their quantity is the
+    counted level), checked against the replayed stock just before each count."""
+    t = Tables(spark, folder)
+    counts = t.stock_transactions.where(F.col("transaction_type") == "Adjustment").select(
+        F.col("stock_tx_id").alias("count_id"), "product_id", F.col("quantity").alias("new_quantity"), "note")
+    return count_adjustments(counts, movement_levels(t.stock_transactions, t.products))
