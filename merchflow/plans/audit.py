@@ -212,3 +212,54 @@ SELECT debt_id, user_id, 'Finance' AS module, 'Dealer debt transaction: ' || tra
        created_at
 FROM (SELECT DISTINCT * FROM debt_transactions)
 """
+
+
+# ----------------------------------------------------------------------------- staff and sessions
+
+def session_audit(events: DataFrame, users: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    """Security rows for session events (user_id, event 'login'/'logout', at, email?) and the
+    last login time per staff member.  Returns (audit rows, last logins)."""
+    ev = events.where(F.col("event").isin("login", "logout"))
+    if users is not None:
+        ev = ev.join(users.select("user_id", F.col("email").alias("_email")), "user_id", "left")
+        email = F.coalesce(F.col("email"), F.col("_email")) if "email" in events.columns else F.col("_email")
+    else:
+        email = F.col("email") if "email" in events.columns else F.lit(None).cast("string")
+    rows = ev.select("user_id", F.lit("Security").alias("module"),
+                     F.when(F.col("event") == "login", "User login").otherwise("User logout").alias("action"),
+                     F.lit("Normal").alias("risk_level"), F.concat(F.lit("email="), email).alias("details"),
+                     F.col("at").alias("created_at"))
+    last = ev.where(F.col("event") == "login").groupBy("user_id").agg(F.max("at").alias("last_login_at"))
+    return rows, last
+
+
+def user_change_audit(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Users audit rows from two snapshots of the staff register (user_id, email, role, status):
+    creation; a role change (High, and it hides a simultaneous status change); a status
+    change (Medium when the member became inactive); deletion (Security, Critical, with no
+    acting user since the member no longer exists)."""
+    b = before.select("user_id", *[F.col(c).alias(f"_b_{c}") for c in ("email", "role", "status")],
+                      F.lit(True).alias("_in_b"))
+    a = after.select("user_id", *[F.col(c).alias(f"_a_{c}") for c in ("email", "role", "status")],
+                     F.lit(True).alias("_in_a"))
+    j = b.join(a, "user_id", "full_outer")
+    created = F.col("_in_b").isNull()
+    deleted = F.col("_in_a").isNull()
+    role_changed = ~created & ~deleted & ~F.col("_b_role").eqNullSafe(F.col("_a_role"))
+    status_changed = ~created & ~deleted & ~F.col("_b_status").eqNullSafe(F.col("_a_status"))
+    action = (F.when(created, F.lit("User account created"))
+              .when(deleted, F.lit("User account permanently deleted"))
+              .when(role_changed, F.concat(F.lit("User role changed: "), F.col("_b_role"), F.lit(" → "),
+                                           F.col("_a_role")))
+              .when(status_changed, F.concat(F.lit("User status changed: "), F.col("_b_status"), F.lit(" → "),
+                                             F.col("_a_status"))))
+    risk = (F.when(created, "Normal").when(deleted, "Critical").when(role_changed, "High")
+            .when(F.col("_a_status") == "inactive", "Medium").otherwise("Normal"))
+    details = (F.when(created, F.concat(F.lit("email="), F.col("_a_email"), F.lit(" | role="), F.col("_a_role")))
+               .when(deleted, F.concat(F.lit("email="), F.col("_b_email"), F.lit(" | role="), F.col("_b_role")))
+               .otherwise(F.concat(F.lit("user_id="), F.col("user_id"), F.lit(" | email="), F.col("_a_email"))))
+    return j.where(action.isNotNull()).select(
+        F.when(deleted, F.lit(None).cast("long")).otherwise(F.col("user_id")).alias("user_id"),
+        F.col("user_id").alias("subject_user_id"),
+        F.when(deleted, "Security").otherwise("Users").alias("module"), action.alias("action"),
+        risk.alias("risk_level"), details.alias("details"))

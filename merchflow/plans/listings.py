@@ -585,3 +585,20 @@ SELECT r.return_id, r.order_id, o.order_number, o.total_amount AS order_total, c
 FROM return_requests r JOIN order_headers o ON o.order_id = r.order_id
 LEFT JOIN {_DISTINCT_CUSTOMERS} c ON c.customer_id = o.customer_id LEFT JOIN lines ON lines.order_id = r.order_id
 """
+
+
+# ----------------------------------------------------------------------------- raw materials
+
+MATERIAL_STATUS_ORDER = ("Critical", "Stable", "Warning")
+
+
+def raw_material_listing(materials: DataFrame, status=None, search: str | None = None,
+                         limit: int = 20) -> DataFrame:
+    """Raw-material register (material_id, material_name, origin, supplier_name, quantity,
+    unit, status, import_date, expiry_date) filtered by status, searched by name, supplier
+    or origin, ordered by status alphabetically and then by name (case and accents
+    ignored), paged."""
+    m = _where_equal(materials, status=status)
+    m = _where(m, search_any(["material_name", "supplier_name", "origin"], search))
+    return with_pages(m, [F.col("status").asc_nulls_first(), fold(F.col("material_name")).asc_nulls_first(),
+                          F.col("material_id")], limit)
