@@ -68,3 +68,13 @@ def test_refused_order_frees_stock_for_later_ones(spark):
     got = {r.order_id: (r.accepted, r.reason) for r in allocation.allocate(orders, items, products)[0].collect()}
     assert got == {1: (True, None), 2: (False, "insufficient_stock"), 3: (True, None),
                    4: (False, "discontinued"), 5: (False, "unknown_product")}
+
+
+def test_small_windows_interleave_with_bounds(spark, small_dir):
+    from merchflow.sources.tables import Tables
+
+    want, stock = _replay(small_dir)
+    t = Tables(spark, small_dir)
+    decisions, closing = allocation.allocate(t.order_headers, t.order_items, t.products, window=5)
+    assert {r.order_id: (r.accepted, r.reason) for r in decisions.collect()} == want
+    assert {r.product_id: r.closing_stock for r in closing.collect()} == stock
