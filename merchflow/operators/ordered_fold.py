@@ -181,10 +181,13 @@ def guarded_balances(rows: DataFrame, opening: DataFrame, key: str, order: list[
     while True:
         chained = multi.join(ends, ["_key", "_chunk"], "left").groupBy("_key").applyInPandas(
             _resolve_balance, "_key long, _chunk long, start long")
-        starts = (single.unionByName(chained) if first else chained).checkpoint(eager=True)
-        first = False
-        if starts.isEmpty():
-            break
+        if first:
+            starts = single.unionByName(chained)
+            first = False
+        else:
+            starts = chained.checkpoint(eager=True)
+            if starts.isEmpty():
+                break
         todo = staged.join(starts.select("_chunk").distinct(), "_chunk", "left_semi")
         folded = todo.groupBy("_chunk").cogroup(starts.groupBy("_chunk")).applyInPandas(_fold_balance, _FOLD_OUT) \
             .checkpoint(eager=True)
