@@ -51,6 +51,44 @@ def customer_master(spark: SparkSession, folder: str, target: str | None = None)
 
 
 
+
+# ----------------------------------------------------------------------------- unique inserts
+
+# The text column each table keeps unique, compared ignoring case, accents and trailing spaces.
+UNIQUE_BY = {"customers": ("customer_id", "email"), "products": ("product_id", "sku"),
+             "categories": ("category_id", "category_name"), "users": ("user_id", "email")}
+
+
+def insert_unique(existing: DataFrame, requests: DataFrame, table: str) -> DataFrame:
+    """Insert requests (seq, the unique column, other columns) into ``table``.
+
+    A request whose unique value is missing, already held by an existing row, or held by an
+    earlier request in ``seq`` order is rejected as a duplicate; accepted rows get keys after
+    the current maximum.  Returns every request with ``accepted``, ``reason`` and its new key.
+    """
+    key, col = UNIQUE_BY[table]
+    held = existing.select(fold_key(col).alias("_k")).where(F.col("_k").isNotNull()).distinct() \
+        .withColumn("_held", F.lit(True))
+    r = requests.withColumn("_k", fold_key(col))
+    first = r.where(F.col("_k").isNotNull()).groupBy("_k").agg(F.min("seq").alias("_first"))
+    j = r.join(held, "_k", "left").join(first, "_k", "left")
+    reason = (F.when(F.col("_k").isNull() | (F.length(F.trim(F.col(col))) == 0), "missing_" + col)
+              .when(F.col("_held").isNotNull(), "duplicate_" + col)
+              .when(F.col("seq") != F.col("_first"), "duplicate_" + col))
+    return j.select(*requests.columns, reason.isNull().alias("accepted"), reason.alias("reason"),
+                    F.when(reason.isNull(), _next_keys(existing, key)).alias(key))
+
+
+def soft_delete_users(users: DataFrame, keys: DataFrame) -> DataFrame:
+    """Staff named in ``keys`` become inactive (their rows stay); returns every member with
+    ``deleted`` for the ones touched."""
+    hit = keys.select("user_id").distinct().withColumn("_hit", F.lit(True))
+    u = users.join(hit, "user_id", "left")
+    gone = F.coalesce(F.col("_hit"), F.lit(False))
+    return u.select(*[F.when(gone, F.lit("inactive")).otherwise(F.col(c)).alias(c) if c == "status" else F.col(c)
+                      for c in users.columns], gone.alias("deleted"))
+
+
 # ----------------------------------------------------------------------------- status changes
 
 STATUS_DOMAINS = {

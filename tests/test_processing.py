@@ -158,3 +158,20 @@ def test_stock_counts(spark):
            for r in stock.count_adjustments(counts, levels).collect()}
     assert got == {1: (True, None, 5, "Out of Stock"), 2: (False, "no_change", None, None),
                    3: (False, "missing_note", None, None)}
+
+
+def test_insert_unique_by_folded_text(spark):
+    existing = spark.createDataFrame([(1, "Sữa rửa mặt"), (2, "Dầu gội")], "category_id long, category_name string")
+    req = spark.createDataFrame([(10, "SUA RUA MAT "), (11, "Kem dưỡng"), (12, "kem duong"), (13, " "),
+                                 (14, "Toner")], "seq long, category_name string")
+    got = {r.seq: (r.accepted, r.reason, r.category_id)
+           for r in masterdata.insert_unique(existing, req, "categories").collect()}
+    assert got == {10: (False, "duplicate_category_name", None), 11: (True, None, 13),
+                   12: (False, "duplicate_category_name", None), 13: (False, "missing_category_name", None),
+                   14: (True, None, 16)}
+
+
+def test_soft_delete_users(spark):
+    users = spark.createDataFrame([(1, "active"), (2, "active")], "user_id long, status string")
+    got = masterdata.soft_delete_users(users, spark.createDataFrame([(2,), (9,)], "user_id long")).collect()
+    assert sorted((r.user_id, r.status, r.deleted) for r in got) == [(1, "active", False), (2, "inactive", True)]
