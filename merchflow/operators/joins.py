@@ -1,0 +1,27 @@
+"""Broadcasting only what is measured to be small."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest side, in rows, that is broadcast on request.  Dimension tables here hold at most
+# tens of thousands of rows and are narrowed to a few columns before they are joined.
+MAX_BROADCAST_ROWS = 2_000_000
+
+_measured: dict[int, int] = {}
+
+
+def small_side(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """``df`` marked for broadcast when its row count is at most ``max_rows``.
+
+    The count is taken once per distinct plan and remembered.  Above the limit the frame
+    is returned unmarked: Spark plans a shuffle join, and adaptive execution may still
+    switch to a broadcast at run time from the measured shuffle size.
+    """
+    key = df.semanticHash()
+    rows = _measured.get(key)
+    if rows is None:
+        rows = df.count()
+        _measured[key] = rows
+    return F.broadcast(df) if rows <= max_rows else df

@@ -23,6 +23,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from merchflow.operators.joins import small_side
 from merchflow.operators.ordered_fold import _stage
 from merchflow.operators.positions import with_positions
 from merchflow.operators.running import running_totals
@@ -70,7 +71,7 @@ def allocate(orders: DataFrame, items: DataFrame, products: DataFrame, max_round
         .agg(F.sum("quantity").cast("long").alias("demand"))
     p = products.select("product_id", F.col("stock_quantity").cast("long").alias("stock"),
                         (F.col("status") == "Discontinued").alias("_disc"), F.lit(True).alias("_known"))
-    flagged = demand.join(F.broadcast(p), "product_id", "left")
+    flagged = demand.join(small_side(p), "product_id", "left")
     static = flagged.groupBy("order_id").agg(
         F.max(F.col("_known").isNull().cast("int")).alias("_unknown"),
         F.max(F.coalesce(F.col("_disc"), F.lit(False)).cast("int")).alias("_disc"))

@@ -18,6 +18,7 @@ from merchflow.functions.json import json_object
 from merchflow.functions.rules import (CHANNEL_METHODS, CHANNEL_PLATFORM, DEFAULT_AS_OF, as_timestamp,
                                        earn_points)
 from merchflow.functions.text import fold_key
+from merchflow.operators.joins import small_side
 from merchflow.operators.ordered_fold import state_machine
 from merchflow.sources.sinks import default_target
 from merchflow.sources.tables import Tables
@@ -200,7 +201,7 @@ def validate_order_requests(spark: SparkSession, folder: str) -> DataFrame:
 
 def priced_lines(items: DataFrame, products: DataFrame) -> DataFrame:
     p = products.select("product_id", F.lit(True).alias("_known"), "status", "stock_quantity", "selling_price")
-    lines = items.join(F.broadcast(p), "product_id", "left")
+    lines = items.join(small_side(p), "product_id", "left")
     status = (F.when(F.col("_known").isNull(), "unknown_product").when(F.col("status") == "Discontinued", "discontinued")
               .when(F.col("quantity") > F.col("stock_quantity"), "insufficient_stock").otherwise("ok"))
     price = F.when(F.col("unit_price").isNull() | (F.col("unit_price") == 0), F.col("selling_price")) \
@@ -280,7 +281,7 @@ def promotion_quotes(quotes: DataFrame, promotions: DataFrame) -> DataFrame:
     """Quote each (promotion_id, order_total, day) against the promotion register."""
     p = promotions.select("promotion_id", "discount_rate", "promo_type", "start_date", "end_date", "status",
                           F.lit(True).alias("_known"))
-    q = quotes.join(F.broadcast(p), "promotion_id", "left")
+    q = quotes.join(small_side(p), "promotion_id", "left")
     total, rate = F.col("order_total"), F.col("discount_rate")
     ok = (F.col("_known").isNotNull() & (total != 0) & (F.col("status") == "Active")
           & (F.col("start_date") <= F.col("day")) & (F.col("day") <= F.col("end_date")))
@@ -317,7 +318,7 @@ def dealer_buyers(dealers: DataFrame, customers: DataFrame) -> DataFrame:
                        fold_key("dealer_name").alias("_n"))
     matches = None
     for k in ("_e", "_p", "_n"):
-        m = c.where(F.col(k).isNotNull()).join(F.broadcast(d.where(F.col(k).isNotNull()).select("dealer_id", k)), k) \
+        m = c.where(F.col(k).isNotNull()).join(small_side(d.where(F.col(k).isNotNull()).select("dealer_id", k)), k) \
             .select("dealer_id", "customer_id")
         matches = m if matches is None else matches.unionByName(m)
     per = matches.groupBy("dealer_id").agg(F.max("customer_id").alias("customer_id"),
