@@ -263,7 +263,8 @@ def order_numbers(orders: DataFrame) -> DataFrame:
     """``ORD-<UTC yyyyMMddHHmmss>-<suffix>``; the suffix is the order id in base 36, so numbers
     are unique and a rerun gives the same ones."""
     utc = F.col("ordered_at") - F.expr("INTERVAL 7 HOURS")
-    suffix = F.lpad(F.conv(F.col("order_id").cast("string"), 10, 36), 7, "0")
+    base36 = F.conv(F.col("order_id").cast("string"), 10, 36)
+    suffix = F.when(F.length(base36) >= 7, base36).otherwise(F.lpad(base36, 7, "0"))  # lpad would truncate
     number = F.concat(F.lit("ORD-"), F.date_format(utc, "yyyyMMddHHmmss"), F.lit("-"), suffix)
     dealer = F.col("customer_type") == "dealer"
     return orders.select(
@@ -429,9 +430,9 @@ GROUP BY customer_id
 
 ORDER_NUMBERS_SQL = """
 SELECT order_id, 'ORD-' || strftime(ordered_at - INTERVAL 7 HOUR, '%Y%m%d%H%M%S') || '-' ||
-       lpad(upper(to_base(order_id, 36)), 7, '0') AS order_number,
+       upper(to_base(order_id, 36, 7)) AS order_number,
        CASE WHEN customer_type = 'dealer' THEN 'INV-ORD-' || strftime(ordered_at - INTERVAL 7 HOUR, '%Y%m%d%H%M%S')
-            || '-' || lpad(upper(to_base(order_id, 36)), 7, '0') END AS invoice_number,
+            || '-' || upper(to_base(order_id, 36, 7)) END AS invoice_number,
        CASE WHEN customer_type = 'dealer' THEN 'Generated' ELSE 'Not Generated' END AS invoice_status
 FROM order_headers
 """

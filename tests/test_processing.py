@@ -175,3 +175,14 @@ def test_soft_delete_users(spark):
     users = spark.createDataFrame([(1, "active"), (2, "active")], "user_id long, status string")
     got = masterdata.soft_delete_users(users, spark.createDataFrame([(2,), (9,)], "user_id long")).collect()
     assert sorted((r.user_id, r.status, r.deleted) for r in got) == [(1, "active", False), (2, "inactive", True)]
+
+
+def test_order_numbers_stay_unique_for_large_ids(spark):
+    from merchflow.plans.orders import order_numbers
+
+    ids = [35, 36 ** 7 - 1, 36 ** 7, 2 * 36 ** 7, 2 * 36 ** 7 + 1]
+    df = spark.createDataFrame([(i, dt.datetime(2025, 1, 1, 8), "dealer") for i in ids],
+                               "order_id long, ordered_at timestamp_ntz, customer_type string")
+    got = {r.order_id: r.order_number for r in order_numbers(df).collect()}
+    assert len(set(got.values())) == len(ids)
+    assert got[35] == "ORD-20250101010000-000000Z"
