@@ -28,6 +28,7 @@ from merchflow.operators.ordered_fold import _stage
 from merchflow.operators.positions import with_positions
 from merchflow.operators.running import running_totals
 from merchflow.session import ship_package
+from merchflow.sources.sinks import default_target
 from merchflow.sources.tables import Tables
 
 UNDECIDED, ACCEPTED, REFUSED = 0, 1, 2
@@ -149,11 +150,15 @@ def _bounds_round(staged: DataFrame, status: DataFrame) -> DataFrame:
         "order_id", "_orank", F.coalesce(F.col("_new"), F.col("_st")).alias("_st")).checkpoint(eager=True)
 
 
-def allocate_order_stock(spark: SparkSession, folder: str) -> DataFrame:
-    """Replay stored orders as placement requests against opening stock, all lines at once."""
+def allocate_order_stock(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Replay stored orders as placement requests against opening stock, all lines at once;
+    the closing stock per product is written beside the decisions."""
     t = Tables(spark, folder)
-    decisions, _closing = allocate(t.order_headers, t.order_items, t.products)
-    return decisions
+    out = target or default_target(spark, "allocate-order-stock")
+    decisions, closing = allocate(t.order_headers, t.order_items, t.products)
+    decisions.write.mode("overwrite").parquet(f"{out}/decisions")
+    closing.write.mode("overwrite").parquet(f"{out}/closing_stock")
+    return spark.read.parquet(f"{out}/decisions")
 
 
 def allocation_closing_stock(spark: SparkSession, folder: str) -> DataFrame:

@@ -48,11 +48,26 @@ def delivery_changes(orders: DataFrame, events: DataFrame) -> DataFrame:
     return decided.unionByName(unknown).join(events.select("seq", "event_at", "user_id"), "seq")
 
 
-def apply_delivery_transitions(spark: SparkSession, folder: str) -> DataFrame:
-    """Apply the delivery-status request stream through the order state machine."""
+def run_delivery_requests(orders: DataFrame, events: DataFrame, target: str) -> DataFrame:
+    """Decide the requests once, then write from that one decision: orders with their
+    final status, refused requests as rejects, points accruals for new deliveries and the
+    delivery audit rows.  Returns the decisions as written."""
+    spark = orders.sparkSession
+    delivery_changes(orders, events).write.mode("overwrite").parquet(f"{target}/decisions")
+    changes = spark.read.parquet(f"{target}/decisions")
+    final_delivery_status(orders, changes).write.mode("overwrite").parquet(f"{target}/orders")
+    changes.where(~F.col("accepted")).write.mode("overwrite").parquet(f"{target}/rejects")
+    point_accruals(orders, changes).write.mode("overwrite").parquet(f"{target}/loyalty_accruals")
+    delivery_audit(changes).write.mode("overwrite").parquet(f"{target}/audit_logs")
+    return changes.select("seq", "order_id", "old_status", "requested_status", "accepted", "new_status")
+
+
+def apply_delivery_transitions(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Apply the delivery-status request stream through the order state machine; writes the
+    updated orders, the rejects, the points accruals and the delivery audit rows."""
     t = Tables(spark, folder)
-    return delivery_changes(t.order_headers, t.status_events).select(
-        "seq", "order_id", "old_status", "requested_status", "accepted", "new_status")
+    return run_delivery_requests(t.order_headers, t.status_events,
+                                 target or default_target(spark, "delivery-transitions"))
 
 
 def final_delivery_status(orders: DataFrame, changes: DataFrame) -> DataFrame:
@@ -155,9 +170,27 @@ def close_points(orders: DataFrame) -> DataFrame:
         F.sum(earn_points(F.col("total_amount"), F.col("loyalty_discount"))).cast("long").alias("points_earned"))
 
 
-def close_day_loyalty(spark: SparkSession, folder: str) -> DataFrame:
-    """Points each customer earns from the orders the nightly close delivers."""
-    return close_points(Tables(spark, folder).order_headers)
+def close_day_with_points(orders: DataFrame, target: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Nightly close, then accrual: writes the closed orders, one earn row and one delivery
+    audit row per closed order, and returns the points per customer."""
+    changes = run_day_close(orders, target, as_of)
+    closed = orders.join(changes.select("order_id"), "order_id", "left_semi")
+    at = as_timestamp(_as_of(as_of))
+    closed.select("order_id", "customer_id", F.lit("earn").alias("action_type"),
+                  earn_points(F.col("total_amount"), F.col("loyalty_discount")).alias("points_amount"),
+                  F.concat(F.lit("Points earned from order "), F.col("order_number")).alias("description"),
+                  at.alias("created_at")).write.mode("overwrite").parquet(f"{target}/loyalty_earns")
+    delivery_audit(changes.select("order_id", F.col("order_id").alias("seq"), "old_status", "new_status",
+                                  F.lit(True).alias("accepted"), at.alias("event_at"))) \
+        .write.mode("overwrite").parquet(f"{target}/delivery_audit")
+    return close_points(orders.join(changes.select("order_id"), "order_id", "left_semi"))
+
+
+def close_day_loyalty(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF, target: str | None = None) -> DataFrame:
+    """Points each customer earns from the orders the nightly close delivers; writes the
+    closed orders, the earn rows and the delivery audit rows."""
+    return close_day_with_points(Tables(spark, folder).order_headers,
+                                 target or default_target(spark, "close-day-loyalty"), as_of)
 
 
 # ----------------------------------------------------------------------------- request checks

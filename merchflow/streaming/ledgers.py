@@ -377,3 +377,9 @@ def stream_audit_trail(spark: SparkSession, folder: str, workdir: str | None = N
     work = _workdir(spark, "audit", workdir)
     run_to_sink(audit_events(spark, folder, max_files), f"{work}/audit", f"{work}/checkpoint")
     return spark.read.parquet(f"{work}/audit")
+
+
+def stream_rejects(spark: SparkSession, workdir: str) -> DataFrame:
+    """The rejects output of a ledger stream run in ``workdir``: repeated, late and refused
+    rows with their reason (key, row_id, reason)."""
+    return spark.read.parquet(f"{workdir}/events").where(F.col("kind") == "reject").select("key", "row_id", "reason")

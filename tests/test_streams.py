@@ -122,5 +122,8 @@ def test_late_delivery_request_is_refused(spark):
           (2, 1, "Processing", 1, t, t + dt.timedelta(hours=2))]
     pq.write_table(spark.createDataFrame(ev, SCHEMAS["status_events"]).toArrow(),
                    os.path.join(work, "status_events.parquet"))
-    got = S.stream_delivery_status(spark, work).collect()
+    state = tempfile.mkdtemp(prefix="merchflow-stream-state-")
+    got = S.stream_delivery_status(spark, work, workdir=state).collect()
     assert [(r.order_id, r.delivery_status, r.last_seq) for r in got] == [(1, "Processing", 2)]
+    assert sorted((r.row_id, r.reason) for r in S.stream_rejects(spark, state).collect()) == \
+        [(1, "repeat_or_late"), (2, "repeat_or_late")]
