@@ -109,3 +109,50 @@ SELECT o.order_id, o.dealer_id, 'Invoice' AS transaction_type, o.total_amount AS
 FROM order_headers o LEFT JOIN dealers d ON d.dealer_id = o.dealer_id
 WHERE o.dealer_id IS NOT NULL AND o.delivery_status <> 'Cancelled'
 """
+
+# Replay of the debt ledger per dealer in integer cents, one recursion step per posting.
+_DEBT_REPLAY_CTE = """
+WITH RECURSIVE t AS (
+  SELECT d.*, CAST(round(d.amount * 100) AS BIGINT) AS cents,
+         CASE WHEN d.transaction_type IS NULL OR d.transaction_type NOT IN
+                   ('Invoice', 'Payment Received', 'Credit Approved', 'Adjustment', 'Refund') THEN 'bad_type'
+              WHEN d.amount <= 0 THEN 'bad_amount'
+              WHEN d.dealer_id NOT IN (SELECT dealer_id FROM dealers) THEN 'unknown_dealer' END AS pre
+  FROM (SELECT DISTINCT * FROM debt_transactions) d),
+m AS (SELECT *, row_number() OVER (PARTITION BY dealer_id ORDER BY created_at, debt_id) AS rn FROM t
+      WHERE dealer_id IN (SELECT dealer_id FROM dealers)),
+r AS (
+  SELECT dealer_id, CAST(0 AS BIGINT) AS rn, CAST(round(debt_amount * 100) AS BIGINT) AS debt,
+         CAST(NULL AS BIGINT) AS debt_id, CAST(NULL AS VARCHAR) AS reason
+  FROM dealers
+  UNION ALL
+  SELECT m.dealer_id, m.rn,
+         CASE WHEN m.pre IS NOT NULL THEN r.debt
+              WHEN m.transaction_type IN ('Invoice', 'Adjustment', 'Refund') THEN r.debt + m.cents
+              WHEN m.transaction_type = 'Payment Received' AND m.cents <= r.debt THEN r.debt - m.cents
+              ELSE r.debt END,
+         m.debt_id,
+         coalesce(m.pre, CASE WHEN m.transaction_type = 'Payment Received' AND m.cents > r.debt
+                              THEN 'over_payment' END)
+  FROM r JOIN m ON m.dealer_id = r.dealer_id AND m.rn = r.rn + 1)
+"""
+
+POSTING_DECISIONS_SQL = _DEBT_REPLAY_CTE + """
+SELECT t.debt_id, t.dealer_id, coalesce(r.reason, t.pre) IS NULL AS accepted, coalesce(r.reason, t.pre) AS reason,
+       CAST(r.debt / 100 AS DECIMAL(28,2)) AS debt_after
+FROM t LEFT JOIN r ON r.debt_id = t.debt_id
+"""
+
+CLOSING_DEBT_SQL = _DEBT_REPLAY_CTE + """
+, last AS (SELECT dealer_id, arg_max(debt, rn) AS debt FROM r GROUP BY dealer_id),
+acc AS (SELECT m.dealer_id, count(*) AS n,
+               sum(CASE WHEN m.transaction_type = 'Invoice' THEN m.amount ELSE 0 END) AS invoiced
+        FROM m JOIN r ON r.debt_id = m.debt_id WHERE r.reason IS NULL GROUP BY m.dealer_id)
+SELECT d.dealer_id, CAST(last.debt / 100 AS DECIMAL(28,2)) AS debt_amount,
+       CAST(d.total_revenue + coalesce(acc.invoiced, 0) AS DECIMAL(28,2)) AS total_revenue,
+       CASE WHEN coalesce(acc.n, 0) = 0 THEN d.debt_status
+            WHEN last.debt * 10 > round(d.credit_limit * 100) * 9 THEN 'Overdue'
+            WHEN last.debt * 10 > round(d.credit_limit * 100) * 6 THEN 'Warning' ELSE 'Stable' END AS debt_status,
+       coalesce(acc.n, 0) AS accepted_postings
+FROM dealers d JOIN last ON last.dealer_id = d.dealer_id LEFT JOIN acc ON acc.dealer_id = d.dealer_id
+"""

@@ -142,3 +142,44 @@ FROM order_headers o
 WHERE o.delivery_status = 'Delivered'
   AND o.order_id NOT IN (SELECT order_id FROM loyalty_transactions WHERE action_type = 'earn' AND order_id IS NOT NULL)
 """
+
+# Replay of the points ledger per customer, one recursion step per ledger row.
+_POINTS_REPLAY_CTE = """
+WITH RECURSIVE c AS (SELECT DISTINCT customer_id, loyalty_points_balance, segment FROM customers),
+m AS (
+  SELECT l.*, row_number() OVER (PARTITION BY l.customer_id ORDER BY l.created_at, l.transaction_id) AS rn
+  FROM (SELECT DISTINCT * FROM loyalty_transactions) l
+  WHERE l.customer_id IN (SELECT customer_id FROM c)
+    AND ((l.action_type = 'earn' AND l.points_amount > 0) OR (l.action_type = 'redeem' AND l.points_amount < 0))),
+r AS (
+  SELECT customer_id, CAST(0 AS BIGINT) AS rn, CAST(loyalty_points_balance AS BIGINT) AS bal, segment AS seg,
+         CAST(NULL AS BIGINT) AS transaction_id, CAST(NULL AS BOOLEAN) AS ok
+  FROM c
+  UNION ALL
+  SELECT m.customer_id, m.rn,
+         CASE WHEN m.action_type = 'earn' THEN r.bal + m.points_amount
+              WHEN -m.points_amount <= r.bal THEN r.bal + m.points_amount ELSE r.bal END,
+         CASE WHEN m.action_type = 'earn' AND r.bal + m.points_amount >= 10000 THEN 'VIP'
+              WHEN m.action_type = 'earn' AND r.bal + m.points_amount >= 3000 THEN 'Loyal' ELSE r.seg END,
+         m.transaction_id,
+         m.action_type = 'earn' OR -m.points_amount <= r.bal
+  FROM r JOIN m ON m.customer_id = r.customer_id AND m.rn = r.rn + 1)
+"""
+
+REDEMPTIONS_SQL = _POINTS_REPLAY_CTE + """
+SELECT m.transaction_id, m.customer_id, -m.points_amount AS points, r.ok AS accepted, r.bal AS balance_after
+FROM m JOIN r ON r.transaction_id = m.transaction_id WHERE m.action_type = 'redeem'
+"""
+
+POINTS_BALANCES_SQL = _POINTS_REPLAY_CTE + """
+, last AS (SELECT customer_id, arg_max(bal, rn) AS bal, arg_max(seg, rn) AS seg FROM r GROUP BY customer_id),
+sums AS (SELECT m.customer_id,
+                sum(CASE WHEN m.action_type = 'earn' THEN m.points_amount ELSE 0 END) AS earned,
+                sum(CASE WHEN m.action_type = 'redeem' AND r.ok THEN -m.points_amount ELSE 0 END) AS redeemed,
+                count(*) FILTER (WHERE m.action_type = 'redeem' AND NOT r.ok) AS refused
+         FROM m JOIN r ON r.transaction_id = m.transaction_id GROUP BY m.customer_id)
+SELECT last.customer_id, last.bal AS closing_balance, last.seg AS segment,
+       CAST(coalesce(sums.earned, 0) AS BIGINT) AS earned, CAST(coalesce(sums.redeemed, 0) AS BIGINT) AS redeemed,
+       coalesce(sums.refused, 0) AS refused_redemptions
+FROM last LEFT JOIN sums ON sums.customer_id = last.customer_id
+"""

@@ -469,3 +469,48 @@ SELECT order_id, 'ORD-' || strftime(ordered_at - INTERVAL 7 HOUR, '%Y%m%d%H%M%S'
        CASE WHEN customer_type = 'dealer' THEN 'Generated' ELSE 'Not Generated' END AS invoice_status
 FROM order_headers
 """
+
+# The delivery state machine per order, one recursion step per distinct request in seq order.
+_DELIVERY_REPLAY_CTE = """
+WITH RECURSIVE e AS (SELECT DISTINCT * FROM status_events),
+m AS (SELECT e.*, row_number() OVER (PARTITION BY e.order_id ORDER BY e.seq) AS rn, o.sales_channel = 'in_store' AS st
+      FROM e JOIN order_headers o ON o.order_id = e.order_id),
+r AS (
+  SELECT order_id, CAST(0 AS BIGINT) AS rn, delivery_status AS state, CAST(NULL AS BIGINT) AS seq,
+         CAST(NULL AS VARCHAR) AS old, CAST(NULL AS VARCHAR) AS req, CAST(NULL AS BOOLEAN) AS ok
+  FROM order_headers
+  UNION ALL
+  SELECT m.order_id, m.rn,
+         CASE WHEN ok_move THEN m.delivery_status ELSE r.state END, m.seq, r.state, m.delivery_status, ok_move
+  FROM r JOIN (SELECT * FROM m) m ON m.order_id = r.order_id AND m.rn = r.rn + 1,
+       LATERAL (SELECT coalesce(
+         (r.state IN ('Pending', 'Confirmed') AND m.delivery_status IN ('Processing', 'Cancelled'))
+      OR (r.state = 'Processing' AND m.delivery_status = 'Cancelled')
+      OR (r.state = 'Processing' AND m.delivery_status = 'Delivered' AND m.st)
+      OR (r.state = 'Processing' AND m.delivery_status = 'Shipping' AND NOT m.st)
+      OR (r.state = 'Shipping' AND m.delivery_status = 'Delivered'), false) AS ok_move) x)
+"""
+
+DELIVERY_DECISIONS_SQL = _DELIVERY_REPLAY_CTE + """
+SELECT e.seq, e.order_id, r.old AS old_status, e.delivery_status AS requested_status,
+       coalesce(r.ok, false) AS accepted, r.state AS new_status
+FROM e LEFT JOIN r ON r.seq = e.seq
+"""
+
+POINT_ACCRUALS_SQL = _DELIVERY_REPLAY_CTE + """
+SELECT o.order_id, o.customer_id,
+       CAST(greatest(1, floor((o.total_amount - o.loyalty_discount) * 0.0001)) AS INTEGER) AS points_amount,
+       e.event_at AS created_at, 'Points earned from order ' || o.order_number AS description
+FROM r JOIN e ON e.seq = r.seq JOIN order_headers o ON o.order_id = r.order_id
+WHERE r.ok AND r.state = 'Delivered'
+"""
+
+DELIVERY_AUDIT_SQL = _DELIVERY_REPLAY_CTE + """
+SELECT r.seq, r.order_id, CAST(NULL AS BIGINT) AS user_id, 'Orders' AS module,
+       CASE WHEN r.state = 'Cancelled' THEN 'Medium' ELSE 'Normal' END AS risk_level,
+       'Delivery status changed: ' || r.old || ' → ' || r.state AS action,
+       '{"order_id": ' || r.order_id || ', "old_status": "' || r.old || '", "new_status": "' || r.state || '"}'
+         AS details,
+       e.event_at AS created_at
+FROM r JOIN e ON e.seq = r.seq WHERE r.ok
+"""

@@ -231,3 +231,55 @@ def adjust_stock(spark: SparkSession, folder: str) -> DataFrame:
     counts = t.stock_transactions.where(F.col("transaction_type") == "Adjustment").select(
         F.col("stock_tx_id").alias("count_id"), "product_id", F.col("quantity").alias("new_quantity"), "note")
     return count_adjustments(counts, movement_levels(t.stock_transactions, t.products))
+
+# Replay of the movement ledger per product, one recursion step per movement.
+_STOCK_REPLAY_CTE = """
+WITH RECURSIVE m AS (
+  SELECT s.*, row_number() OVER (PARTITION BY s.product_id ORDER BY s.created_at, s.stock_tx_id) AS rn,
+         CASE WHEN s.quantity <= 0 OR s.transaction_type NOT IN
+                   ('Stock Out', 'Adjustment', 'Stock In', 'Production', 'Returns', 'Transfer') THEN 'rejected'
+              WHEN s.transaction_type = 'Adjustment' THEN 'skipped'
+              WHEN s.transaction_type = 'Stock Out' THEN 'out' ELSE 'in' END AS kind
+  FROM (SELECT DISTINCT * FROM stock_transactions) s JOIN products p ON p.product_id = s.product_id),
+r AS (
+  SELECT product_id, CAST(0 AS BIGINT) AS rn, CAST(stock_quantity AS BIGINT) AS stock,
+         CAST(NULL AS BIGINT) AS stock_tx_id, CAST(NULL AS BIGINT) AS before, CAST(NULL AS VARCHAR) AS outcome
+  FROM products
+  UNION ALL
+  SELECT m.product_id, m.rn,
+         CASE WHEN m.kind = 'in' THEN r.stock + m.quantity
+              WHEN m.kind = 'out' AND m.quantity <= r.stock THEN r.stock - m.quantity ELSE r.stock END,
+         m.stock_tx_id, r.stock,
+         CASE WHEN m.kind = 'out' THEN CASE WHEN m.quantity <= r.stock THEN 'accepted' ELSE 'refused' END
+              WHEN m.kind = 'in' THEN 'accepted' ELSE m.kind END
+  FROM r JOIN m ON m.product_id = r.product_id AND m.rn = r.rn + 1)
+"""
+
+MOVEMENT_LEVELS_SQL = _STOCK_REPLAY_CTE + """
+SELECT s.stock_tx_id, s.product_id, coalesce(r.outcome, 'rejected') AS outcome, r.before AS stock_before,
+       r.stock AS stock_after
+FROM (SELECT DISTINCT * FROM stock_transactions) s LEFT JOIN r ON r.stock_tx_id = s.stock_tx_id
+"""
+
+CLOSING_STOCK_SQL = _STOCK_REPLAY_CTE + """
+, last AS (SELECT product_id, arg_max(stock, rn) AS closing FROM r GROUP BY product_id),
+outs AS (SELECT m.product_id,
+                sum(CASE WHEN r.outcome = 'accepted' THEN m.quantity ELSE 0 END) AS sold,
+                count(*) FILTER (WHERE r.outcome = 'accepted') AS acc,
+                count(*) FILTER (WHERE r.outcome = 'refused') AS ref
+         FROM m JOIN r ON r.stock_tx_id = m.stock_tx_id WHERE m.kind = 'out' GROUP BY m.product_id)
+SELECT p.product_id, last.closing AS closing_stock, CAST(p.sold_count + coalesce(outs.sold, 0) AS BIGINT) AS sold_count,
+       coalesce(outs.acc, 0) AS accepted_out, coalesce(outs.ref, 0) AS refused_out,
+       CASE WHEN p.status = 'Discontinued' THEN 'Discontinued' WHEN last.closing = 0 THEN 'Out of Stock'
+            ELSE 'Available' END AS status
+FROM products p JOIN last ON last.product_id = p.product_id LEFT JOIN outs ON outs.product_id = p.product_id
+"""
+
+CROSSINGS_SQL = _STOCK_REPLAY_CTE + """
+SELECT r.stock_tx_id, r.product_id, r.stock AS stock_after,
+       CASE WHEN r.stock = 0 THEN 'Critical' WHEN r.stock <= 10 THEN 'High' ELSE 'Medium' END AS risk_level,
+       CASE WHEN r.stock = 0 THEN 'Out of stock: ' ELSE 'Low stock alert: ' END || p.product_name AS action,
+       'Inventory' AS module
+FROM r JOIN products p ON p.product_id = r.product_id
+WHERE r.outcome = 'accepted' AND r.before > 20 AND r.stock <= 20
+"""

@@ -30,6 +30,16 @@ CASES = [
     (audit.audit_stock_movements, audit.STOCK_MOVEMENT_AUDIT_SQL),
     (audit.audit_debt_transactions, audit.DEBT_POSTING_AUDIT_SQL),
     (loyalty.backfill_loyalty, loyalty.MISSING_EARNS_SQL),
+    (stock.stock_movement_levels, stock.MOVEMENT_LEVELS_SQL),
+    (stock.stock_ledger_replay, stock.CLOSING_STOCK_SQL),
+    (stock.low_stock_crossings, stock.CROSSINGS_SQL),
+    (dealers.post_debt_transactions, dealers.POSTING_DECISIONS_SQL),
+    (dealers.dealer_debt_balances, dealers.CLOSING_DEBT_SQL),
+    (loyalty.redeem_points, loyalty.REDEMPTIONS_SQL),
+    (loyalty.loyalty_balances, loyalty.POINTS_BALANCES_SQL),
+    (orders.apply_delivery_transitions, orders.DELIVERY_DECISIONS_SQL),
+    (orders.accrue_loyalty, orders.POINT_ACCRUALS_SQL),
+    (orders.audit_delivery_changes, orders.DELIVERY_AUDIT_SQL),
 ]
 
 
