@@ -263,3 +263,22 @@ def user_change_audit(before: DataFrame, after: DataFrame) -> DataFrame:
         F.col("user_id").alias("subject_user_id"),
         F.when(deleted, "Security").otherwise("Users").alias("module"), action.alias("action"),
         risk.alias("risk_level"), details.alias("details"))
+
+PAYMENT_CHANGE_AUDIT_SQL = """
+WITH m AS (
+  SELECT *, CASE WHEN sales_channel = 'marketplace' THEN 'Handled_by_Platform'
+                 WHEN payment_method IS NULL AND customer_type = 'dealer' THEN 'Invoice'
+                 ELSE payment_method END AS method
+  FROM order_headers),
+s AS (
+  SELECT *, CASE WHEN sales_channel = 'marketplace' THEN 'Handled_by_Platform'
+                 WHEN customer_type = 'dealer' AND method IN ('Invoice', 'Credit Terms') THEN 'Credit'
+                 WHEN sales_channel = 'in_store' AND method IN ('Cash', 'Card') THEN 'Paid'
+                 WHEN method = 'Bank Transfer' THEN CASE WHEN payment_confirmed THEN 'Paid' ELSE 'Pending' END
+                 ELSE 'Unpaid' END AS derived
+  FROM m)
+SELECT order_id, user_id, 'Finance' AS module, 'Payment status updated: ' || payment_status || ' → ' || derived AS action,
+       CASE WHEN derived = 'Refunded' THEN 'High' ELSE 'Normal' END AS risk_level,
+       'order_id=' || order_id || ' | amount=' || CAST(total_amount AS VARCHAR) AS details, updated_at AS created_at
+FROM s WHERE payment_status <> derived
+"""

@@ -514,3 +514,26 @@ SELECT r.seq, r.order_id, CAST(NULL AS BIGINT) AS user_id, 'Orders' AS module,
        e.event_at AS created_at
 FROM r JOIN e ON e.seq = r.seq WHERE r.ok
 """
+
+REQUEST_CHECKS_SQL = """
+WITH l AS (SELECT order_id, count(*) AS n, count(*) FILTER (WHERE product_id <= 0 OR quantity <= 0) AS bad
+           FROM order_items GROUP BY order_id),
+x AS (
+  SELECT o.*, l.n, l.bad,
+         CASE o.sales_channel WHEN 'in_store' THEN 'physical_store' WHEN 'online' THEN 'website'
+                              WHEN 'dealer' THEN 'dealer_portal' END AS default_platform,
+         length(regexp_replace(o.shipping_address, '^[\\s\\p{Z}\\x{FEFF}]+|[\\s\\p{Z}\\x{FEFF}]+$', '', 'g'))
+           AS address_length
+  FROM order_headers o LEFT JOIN l ON l.order_id = o.order_id),
+y AS (
+  SELECT order_id,
+         CASE WHEN coalesce(n, 0) = 0 THEN 'no_items' WHEN bad > 0 THEN 'bad_item'
+              WHEN shipping_fee < 0 OR loyalty_discount < 0 THEN 'bad_amount'
+              WHEN sales_channel IS NULL OR sales_channel NOT IN ('in_store', 'online', 'dealer') THEN 'bad_channel'
+              WHEN coalesce(platform, default_platform) <> default_platform THEN 'bad_platform'
+              WHEN sales_channel <> 'in_store' AND coalesce(address_length, 0) = 0 THEN 'no_address' END AS reason,
+         CASE WHEN customer_type IS NOT NULL THEN customer_type WHEN dealer_id IS NOT NULL THEN 'dealer'
+              WHEN customer_id IS NOT NULL THEN 'retail' ELSE 'guest' END AS buyer_type
+  FROM x)
+SELECT order_id, reason IS NULL AS valid, reason, buyer_type FROM y
+"""

@@ -222,3 +222,24 @@ def resolve_retail_buyers(spark: SparkSession, folder: str) -> DataFrame:
         F.col("order_id").alias("seq"), "customer_id", F.lit(None).cast("string").alias("customer_name"),
         F.lit(None).cast("string").alias("customer_email"), F.lit(None).cast("string").alias("customer_phone"))
     return retail_buyers(requests, t.customers)
+
+
+# ----------------------------------------------------------------------------- reference SQL
+
+STALE_CANCELLATIONS_SQL = """
+SELECT order_id, true AS accepted, CAST(NULL AS VARCHAR) AS reason,
+       CASE WHEN delivery_status = 'Pending' THEN 'deleted' ELSE 'cancelled' END AS outcome
+FROM order_headers
+WHERE delivery_status IN ('Pending', 'Confirmed', 'Processing')
+  AND ordered_at < TIMESTAMP '2025-12-31 23:59:59' - INTERVAL 30 DAY
+"""
+
+RETAIL_BUYERS_SQL = """
+WITH c AS (SELECT DISTINCT customer_id, customer_type FROM customers)
+SELECT o.order_id AS seq, o.customer_id,
+       CASE WHEN c.customer_id IS NULL THEN 'rejected' ELSE 'existing' END AS outcome,
+       CASE WHEN c.customer_id IS NULL THEN 'unknown_customer' END AS reason,
+       coalesce(c.customer_type <> 'retail', false) AS type_changed, CAST(NULL AS VARCHAR) AS new_segment
+FROM order_headers o LEFT JOIN c ON c.customer_id = o.customer_id
+WHERE o.customer_type = 'retail'
+"""

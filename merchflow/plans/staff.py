@@ -32,3 +32,24 @@ def users_list(spark: SparkSession, folder: str, limit: int = 20) -> DataFrame:
     t = Tables(spark, folder)
     rows = staff_activity(t.order_headers, t.stock_transactions, t.debt_transactions, t.status_events)
     return with_pages(rows, [F.col("user_id")], limit)
+
+
+# ----------------------------------------------------------------------------- reference SQL
+
+STAFF_LISTING_SQL = """
+WITH a AS (
+  SELECT user_id, 'orders' AS kind, ordered_at AS ts FROM order_headers
+  UNION ALL SELECT user_id, 'stock', created_at FROM (SELECT DISTINCT * FROM stock_transactions)
+  UNION ALL SELECT user_id, 'debt', created_at FROM (SELECT DISTINCT * FROM debt_transactions)
+  UNION ALL SELECT user_id, 'status', event_at FROM (SELECT DISTINCT * FROM status_events)),
+g AS (
+  SELECT user_id, count(*) FILTER (WHERE kind = 'orders') AS orders_handled,
+         count(*) FILTER (WHERE kind = 'stock') AS stock_movements,
+         count(*) FILTER (WHERE kind = 'debt') AS debt_postings,
+         count(*) FILTER (WHERE kind = 'status') AS status_requests,
+         min(ts) AS first_activity_at, max(ts) AS last_activity_at
+  FROM a WHERE user_id IS NOT NULL GROUP BY user_id)
+SELECT *, row_number() OVER (ORDER BY user_id) AS position,
+       CAST(ceil(row_number() OVER (ORDER BY user_id) / 20) AS BIGINT) AS page
+FROM g
+"""

@@ -283,3 +283,21 @@ SELECT r.stock_tx_id, r.product_id, r.stock AS stock_after,
 FROM r JOIN products p ON p.product_id = r.product_id
 WHERE r.outcome = 'accepted' AND r.before > 20 AND r.stock <= 20
 """
+
+COUNT_ADJUSTMENTS_SQL = _STOCK_REPLAY_CTE + """
+, c AS (SELECT DISTINCT stock_tx_id AS count_id, product_id, quantity AS new_quantity, note
+        FROM stock_transactions WHERE transaction_type = 'Adjustment'),
+j AS (SELECT c.*, r.before AS stock_before,
+             CASE WHEN r.before IS NULL THEN 'unknown_product'
+                  WHEN coalesce(length(trim(c.note)), 0) = 0 THEN 'missing_note'
+                  WHEN c.new_quantity < 0 THEN 'negative_count'
+                  WHEN c.new_quantity = r.before THEN 'no_change' END AS reason
+      FROM c LEFT JOIN r ON r.stock_tx_id = c.count_id)
+SELECT count_id, product_id, stock_before, new_quantity AS counted, reason IS NULL AS accepted, reason,
+       CASE WHEN reason IS NULL THEN abs(new_quantity - stock_before) END AS adjustment_quantity,
+       CASE WHEN reason IS NULL THEN 'Adjusted from ' || stock_before || ' to ' || new_quantity || '. ' || note END
+         AS ledger_note,
+       CASE WHEN reason IS NULL THEN CASE WHEN new_quantity = 0 THEN 'Out of Stock' ELSE 'Available' END END
+         AS status_after
+FROM j
+"""

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import pytest
 
-from merchflow.plans import audit, dealers, loyalty, masterdata, orders, quality, returns, stock
+from merchflow.plans import audit, dealers, loyalty, masterdata, orders, placement, quality, returns, staff, stock
 from tests.helpers import duck, rows_of_duck, rows_of_spark, same_bag
 
 CASES = [
@@ -40,6 +40,12 @@ CASES = [
     (orders.apply_delivery_transitions, orders.DELIVERY_DECISIONS_SQL),
     (orders.accrue_loyalty, orders.POINT_ACCRUALS_SQL),
     (orders.audit_delivery_changes, orders.DELIVERY_AUDIT_SQL),
+    (placement.cancel_orders, placement.STALE_CANCELLATIONS_SQL),
+    (placement.resolve_retail_buyers, placement.RETAIL_BUYERS_SQL),
+    (orders.validate_order_requests, orders.REQUEST_CHECKS_SQL),
+    (audit.audit_payment_changes, audit.PAYMENT_CHANGE_AUDIT_SQL),
+    (stock.adjust_stock, stock.COUNT_ADJUSTMENTS_SQL),
+    (staff.users_list, staff.STAFF_LISTING_SQL),
 ]
 
 
