@@ -23,6 +23,9 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from merchflow.functions.rules import DEBT_ADD_TYPES, DEBT_TYPES, POLICY, RECEIPT_TYPES
 from merchflow.operators.ordered_fold import _fsm_step
+from merchflow.plans.dealers import CLOSING_DEBT_SQL
+from merchflow.plans.loyalty import POINTS_BALANCES_SQL
+from merchflow.plans.stock import CLOSING_STOCK_SQL
 from merchflow.session import checkpoint_dir, ship_package
 from merchflow.sources.schemas import SCHEMAS
 from merchflow.sources.tables import Tables
@@ -55,12 +58,16 @@ def _ordered(pdfs: Iterator[pd.DataFrame], cols: list[str]) -> pd.DataFrame:
     return pdf.sort_values(cols, kind="stable")
 
 
+_EVENT_COLUMNS = ("kind", "key", "row_id", "reason", "version", "v1", "v2", "s1")
+_INT_COLUMNS = {"key", "row_id", "version", "v1", "v2"}
+
+
 def _events(rows: list[tuple]) -> Iterator[pd.DataFrame]:
-    cols = ["kind", "key", "row_id", "reason", "version", "v1", "v2", "s1"]
-    df = pd.DataFrame(rows, columns=cols)
-    for c in ("key", "row_id", "version", "v1", "v2"):
-        df[c] = df[c].astype("Int64")
-    yield df
+    # Integer columns are built as nullable int64 directly: going through float64 (what
+    # pandas does for a list with None) would round ids above 2**53.
+    cols = list(zip(*rows)) if rows else [()] * len(_EVENT_COLUMNS)
+    yield pd.DataFrame({name: pd.array(list(values), dtype="Int64" if name in _INT_COLUMNS else "string")
+                        for name, values in zip(_EVENT_COLUMNS, cols)})
 
 
 # ----------------------------------------------------------------------------- stock
@@ -304,10 +311,12 @@ def _delivery_state(key, pdfs, state: GroupState):
         last_seen, last_applied, version = -(1 << 62), None, 0
     out = []
     for seq, req in zip(pdf["seq"].tolist(), pdf["delivery_status"].tolist()):
-        if seq <= last_seen:
+        # Late: a request with a higher seq has already taken effect.  A repeat of a refused
+        # request is decided again against an unchanged status, so it changes nothing either.
+        if last_applied is not None and seq <= last_applied:
             out.append(("reject", k, seq, "repeat_or_late", None, None, None, None))
             continue
-        last_seen = seq
+        last_seen = max(seq, last_seen)
         nxt = _fsm_step(status, req, in_store)
         if nxt is None:
             out.append(("reject", k, seq, "refused_transition", None, None, None, None))
@@ -383,3 +392,45 @@ def stream_rejects(spark: SparkSession, workdir: str) -> DataFrame:
     """The rejects output of a ledger stream run in ``workdir``: repeated, late and refused
     rows with their reason (key, row_id, reason)."""
     return spark.read.parquet(f"{workdir}/events").where(F.col("kind") == "reject").select("key", "row_id", "reason")
+
+
+# ----------------------------------------------------------------------------- reference SQL
+# Final states of the streams over a table folder read as one arrival, in DuckDB.
+
+STREAM_DELIVERY_SQL = """
+WITH RECURSIVE e AS (SELECT DISTINCT * FROM status_events),
+m AS (SELECT e.*, row_number() OVER (PARTITION BY e.order_id ORDER BY e.received_at, e.seq) AS rn,
+             o.sales_channel = 'in_store' AS st
+      FROM e JOIN order_headers o ON o.order_id = e.order_id),
+r AS (
+  SELECT order_id, CAST(0 AS BIGINT) AS rn, delivery_status AS state, CAST(NULL AS BIGINT) AS last_seq
+  FROM order_headers
+  UNION ALL
+  SELECT m.order_id, m.rn, CASE WHEN x.ok THEN m.delivery_status ELSE r.state END,
+         CASE WHEN x.ok THEN m.seq ELSE r.last_seq END
+  FROM r JOIN m ON m.order_id = r.order_id AND m.rn = r.rn + 1,
+       LATERAL (SELECT (r.last_seq IS NULL OR m.seq > r.last_seq) AND coalesce(
+         (r.state IN ('Pending', 'Confirmed') AND m.delivery_status IN ('Processing', 'Cancelled'))
+      OR (r.state = 'Processing' AND m.delivery_status = 'Cancelled')
+      OR (r.state = 'Processing' AND m.delivery_status = 'Delivered' AND m.st)
+      OR (r.state = 'Processing' AND m.delivery_status = 'Shipping' AND NOT m.st)
+      OR (r.state = 'Shipping' AND m.delivery_status = 'Delivered'), false) AS ok) x)
+SELECT order_id, arg_max(state, rn) AS delivery_status, arg_max(last_seq, rn) AS last_seq FROM r GROUP BY order_id
+"""
+
+STREAM_AUDIT_SQL = """
+SELECT 'stock' AS source, stock_tx_id AS source_id, user_id, 'Inventory' AS module,
+       transaction_type || ' recorded for product_id=' || product_id AS action,
+       CASE WHEN transaction_type = 'Adjustment' THEN 'High' WHEN quantity >= 500 THEN 'Medium' ELSE 'Normal' END
+         AS risk_level, created_at
+FROM (SELECT DISTINCT * FROM stock_transactions)
+UNION ALL
+SELECT 'debt', debt_id, user_id, 'Finance', 'Dealer debt transaction: ' || transaction_type,
+       CASE WHEN transaction_type IN ('Adjustment', 'Refund') THEN 'High' WHEN amount > 100000000 THEN 'Medium'
+            ELSE 'Normal' END, created_at
+FROM (SELECT DISTINCT * FROM debt_transactions)
+"""
+
+STREAM_STOCK_SQL = f"SELECT product_id, closing_stock AS stock, sold_count, status FROM ({CLOSING_STOCK_SQL})"
+STREAM_POINTS_SQL = f"SELECT customer_id, closing_balance AS balance, segment FROM ({POINTS_BALANCES_SQL})"
+STREAM_DEBT_SQL = f"SELECT dealer_id, debt_amount, total_revenue, debt_status FROM ({CLOSING_DEBT_SQL})"

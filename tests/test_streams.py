@@ -127,3 +127,13 @@ def test_late_delivery_request_is_refused(spark):
     assert [(r.order_id, r.delivery_status, r.last_seq) for r in got] == [(1, "Processing", 2)]
     assert sorted((r.row_id, r.reason) for r in S.stream_rejects(spark, state).collect()) == \
         [(1, "repeat_or_late"), (2, "repeat_or_late")]
+
+
+@pytest.mark.parametrize("job,sql", [
+    (S.stream_stock_levels, S.STREAM_STOCK_SQL), (S.stream_loyalty, S.STREAM_POINTS_SQL),
+    (S.stream_dealer_debt, S.STREAM_DEBT_SQL), (S.stream_delivery_status, S.STREAM_DELIVERY_SQL),
+    (S.stream_audit_trail, S.STREAM_AUDIT_SQL)], ids=lambda x: getattr(x, "__name__", "sql"))
+def test_stream_matches_reference_sql(spark, odd_dir, job, sql):
+    from tests.helpers import duck, rows_of_duck, rows_of_spark, same_bag
+
+    assert same_bag(rows_of_spark(job(spark, odd_dir)), rows_of_duck(duck(odd_dir), sql))
