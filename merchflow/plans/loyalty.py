@@ -183,3 +183,51 @@ SELECT last.customer_id, last.bal AS closing_balance, last.seg AS segment,
        coalesce(sums.refused, 0) AS refused_redemptions
 FROM last LEFT JOIN sums ON sums.customer_id = last.customer_id
 """
+
+BALANCES_AFTER_DELIVERIES_SQL = """
+WITH RECURSIVE e AS (SELECT DISTINCT * FROM status_events),
+dm AS (SELECT e.*, row_number() OVER (PARTITION BY e.order_id ORDER BY e.seq) AS rn, o.sales_channel = 'in_store' AS st
+       FROM e JOIN order_headers o ON o.order_id = e.order_id),
+dr AS (
+  SELECT order_id, CAST(0 AS BIGINT) AS rn, delivery_status AS state, CAST(NULL AS BIGINT) AS seq,
+         CAST(NULL AS BOOLEAN) AS ok
+  FROM order_headers
+  UNION ALL
+  SELECT dm.order_id, dm.rn, CASE WHEN x.ok THEN dm.delivery_status ELSE dr.state END, dm.seq, x.ok
+  FROM dr JOIN dm ON dm.order_id = dr.order_id AND dm.rn = dr.rn + 1,
+       LATERAL (SELECT coalesce(
+         (dr.state IN ('Pending', 'Confirmed') AND dm.delivery_status IN ('Processing', 'Cancelled'))
+      OR (dr.state = 'Processing' AND dm.delivery_status = 'Cancelled')
+      OR (dr.state = 'Processing' AND dm.delivery_status = 'Delivered' AND dm.st)
+      OR (dr.state = 'Processing' AND dm.delivery_status = 'Shipping' AND NOT dm.st)
+      OR (dr.state = 'Shipping' AND dm.delivery_status = 'Delivered'), false) AS ok) x),
+c AS (SELECT DISTINCT customer_id, loyalty_points_balance, segment FROM customers),
+acc AS (
+  SELECT o.customer_id, 'earn' AS action_type,
+         CAST(greatest(1, floor((o.total_amount - o.loyalty_discount) * 0.0001)) AS BIGINT) AS points_amount,
+         e.event_at AS created_at, 1 AS src, dr.seq * 2 + 1 AS uid
+  FROM dr JOIN e ON e.seq = dr.seq JOIN order_headers o ON o.order_id = dr.order_id
+  WHERE dr.ok AND dr.state = 'Delivered'),
+led AS (
+  SELECT customer_id, action_type, CAST(points_amount AS BIGINT) AS points_amount, created_at, 0 AS src,
+         transaction_id * 2 AS uid
+  FROM (SELECT DISTINCT * FROM loyalty_transactions)
+  WHERE (action_type = 'earn' AND points_amount > 0) OR (action_type = 'redeem' AND points_amount < 0)),
+m AS (
+  SELECT a.*, row_number() OVER (PARTITION BY a.customer_id ORDER BY a.created_at, a.src, a.uid) AS rn
+  FROM (SELECT * FROM led UNION ALL SELECT * FROM acc) a WHERE a.customer_id IN (SELECT customer_id FROM c)),
+r AS (
+  SELECT customer_id, CAST(0 AS BIGINT) AS rn, CAST(loyalty_points_balance AS BIGINT) AS bal, segment AS seg FROM c
+  UNION ALL
+  SELECT m.customer_id, m.rn,
+         CASE WHEN m.action_type = 'earn' THEN r.bal + m.points_amount
+              WHEN -m.points_amount <= r.bal THEN r.bal + m.points_amount ELSE r.bal END,
+         CASE WHEN m.action_type = 'earn' AND r.bal + m.points_amount >= 10000 THEN 'VIP'
+              WHEN m.action_type = 'earn' AND r.bal + m.points_amount >= 3000 THEN 'Loyal' ELSE r.seg END
+  FROM r JOIN m ON m.customer_id = r.customer_id AND m.rn = r.rn + 1),
+last AS (SELECT customer_id, arg_max(bal, rn) AS bal, arg_max(seg, rn) AS seg FROM r GROUP BY customer_id),
+accrued AS (SELECT customer_id, sum(points_amount) AS pts FROM acc GROUP BY customer_id)
+SELECT last.customer_id, last.bal AS closing_balance, last.seg AS segment,
+       CAST(coalesce(accrued.pts, 0) AS BIGINT) AS accrued
+FROM last LEFT JOIN accrued ON accrued.customer_id = last.customer_id
+"""

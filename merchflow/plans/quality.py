@@ -340,3 +340,9 @@ DUPLICATE_KEYS_SQL = "\nUNION ALL\n".join(
     + [_dup_sql(t, c, True) for t, c in (
         ("categories", "category_name"), ("products", "sku"), ("customers", "email"),
         ("order_headers", "order_number"))])
+
+TABLE_PROFILE_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS table_name, count(*) AS row_count, "
+    f"(SELECT count(*) FROM (SELECT DISTINCT * FROM {name})) AS distinct_rows, "
+    f"count(*) FILTER (WHERE {SCHEMAS[name].fields[0].name} IS NULL) AS null_key_rows FROM {name}"
+    for name in TABLE_NAMES)

@@ -46,6 +46,8 @@ CASES = [
     (audit.audit_payment_changes, audit.PAYMENT_CHANGE_AUDIT_SQL),
     (stock.adjust_stock, stock.COUNT_ADJUSTMENTS_SQL),
     (staff.users_list, staff.STAFF_LISTING_SQL),
+    (loyalty.loyalty_after_deliveries, loyalty.BALANCES_AFTER_DELIVERIES_SQL),
+    (quality.load_tables, quality.TABLE_PROFILE_SQL),
 ]
 
 
