@@ -396,3 +396,25 @@ SELECT c.customer_id, c.email, c.customer_id = f.kept AS accepted,
        CASE WHEN c.customer_id <> f.kept THEN 'duplicate_email' END AS reason, f.kept AS kept_customer_id
 FROM c JOIN f ON f.k = c.k
 """
+
+DUPLICATE_SKU_DELISTING_SQL = """
+WITH k AS (SELECT product_id, sku, rtrim(lower(strip_accents(replace(replace(sku, 'đ', 'd'), 'Đ', 'D'))), ' ') AS key
+           FROM products),
+f AS (SELECT key, min(product_id) AS first FROM k GROUP BY key)
+SELECT k.product_id, k.sku, 'Discontinued' AS status, 'Hidden' AS visibility, true AS deleted
+FROM k JOIN f ON f.key = k.key WHERE k.product_id <> f.first
+"""
+
+STATUS_SYNC_SQL = """
+SELECT 'products' AS table_name, product_id AS row_id, product_id AS seq,
+       CASE WHEN stock_quantity = 0 THEN 'Out of Stock' ELSE 'Available' END AS status,
+       true AS accepted, CAST(NULL AS VARCHAR) AS reason, true AS effective
+FROM products
+WHERE status <> 'Discontinued' AND status <> CASE WHEN stock_quantity = 0 THEN 'Out of Stock' ELSE 'Available' END
+UNION ALL
+SELECT 'promotions', promotion_id, promotion_id, w, true, NULL, true
+FROM (SELECT *, CASE WHEN end_date < DATE '2025-12-31' THEN 'Expired'
+                     WHEN start_date <= DATE '2025-12-31' AND status = 'Expired' THEN 'Active' END AS w
+      FROM promotions)
+WHERE w IS NOT NULL AND w <> status
+"""

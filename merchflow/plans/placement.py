@@ -180,7 +180,8 @@ def guest_buyers(requests: DataFrame, customers: DataFrame) -> DataFrame:
     return j.select("seq", F.col("_email").alias("email"),
                     F.coalesce("customer_name", F.lit("Guest Customer")).alias("full_name"),
                     outcome.alias("outcome"), cid.cast("long").alias("customer_id"),
-                    F.when(F.col("_other").isNotNull(), F.lit("email_in_use")).alias("reason"))
+                    F.when(F.col("_guest").isNull() & F.col("_other").isNotNull(), F.lit("email_in_use"))
+                    .alias("reason"))
 
 
 def resolve_guest_buyers(spark: SparkSession, folder: str) -> DataFrame:
@@ -243,3 +244,24 @@ SELECT o.order_id AS seq, o.customer_id,
 FROM order_headers o LEFT JOIN c ON c.customer_id = o.customer_id
 WHERE o.customer_type = 'retail'
 """
+
+GUEST_BUYERS_SQL = """
+WITH c AS (SELECT DISTINCT * FROM customers),
+r AS (SELECT o.order_id AS seq, coalesce(c.email, 'guest_' || o.order_id || '@guest.invalid') AS email,
+             coalesce(c.full_name, 'Guest Customer') AS full_name
+      FROM order_headers o LEFT JOIN c ON c.customer_id = o.customer_id WHERE o.customer_type = 'guest'),
+rk AS (SELECT *, rtrim(lower(strip_accents(replace(replace(email, 'đ', 'd'), 'Đ', 'D'))), ' ') AS k FROM r),
+owners AS (SELECT rtrim(lower(strip_accents(replace(replace(email, 'đ', 'd'), 'Đ', 'D'))), ' ') AS k,
+                  min(customer_id) FILTER (WHERE customer_type = 'guest') AS g,
+                  min(customer_id) FILTER (WHERE customer_type <> 'guest') AS o
+           FROM c GROUP BY 1),
+top AS (SELECT max(customer_id) AS top FROM c),
+j AS (SELECT rk.*, owners.g, owners.o FROM rk LEFT JOIN owners ON owners.k = rk.k),
+cr AS (SELECT k, min(seq) AS creator FROM j WHERE g IS NULL AND o IS NULL GROUP BY k)
+SELECT j.seq, j.email, j.full_name,
+       CASE WHEN j.g IS NOT NULL THEN 'reuse' WHEN j.o IS NOT NULL THEN 'rejected'
+            WHEN j.seq = cr.creator THEN 'create' ELSE 'reuse_new' END AS outcome,
+       CASE WHEN j.g IS NOT NULL THEN j.g WHEN j.o IS NULL THEN top.top + cr.creator END AS customer_id,
+       CASE WHEN j.g IS NULL AND j.o IS NOT NULL THEN 'email_in_use' END AS reason
+FROM j LEFT JOIN cr ON cr.k = j.k, top
+"""

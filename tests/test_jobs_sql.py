@@ -48,6 +48,9 @@ CASES = [
     (staff.users_list, staff.STAFF_LISTING_SQL),
     (loyalty.loyalty_after_deliveries, loyalty.BALANCES_AFTER_DELIVERIES_SQL),
     (quality.load_tables, quality.TABLE_PROFILE_SQL),
+    (masterdata.soft_delete, masterdata.DUPLICATE_SKU_DELISTING_SQL),
+    (masterdata.set_status, masterdata.STATUS_SYNC_SQL),
+    (placement.resolve_guest_buyers, placement.GUEST_BUYERS_SQL),
 ]
 
 
