@@ -52,16 +52,16 @@ _SHIPPED: set[str] = set()
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable by Python workers (once per application).
 
-    Jobs that run pandas functions on executors need the package there.  When it is not
-    installed on the executors, a zip of it is distributed with ``addPyFile``, as
-    ``--py-files`` would.
+    Jobs that run pandas functions on executors need the package there.  A zip of it is
+    distributed with ``addPyFile``, as ``--py-files`` would; clusters that install the
+    package on every executor set ``merchflow.shipPackage`` to ``false``.
     """
     import os
     import zipfile
 
     sc = spark.sparkContext
     app = sc.applicationId
-    if app in _SHIPPED:
+    if app in _SHIPPED or spark.conf.get("merchflow.shipPackage", "true").lower() == "false":
         return
     root = os.path.dirname(os.path.abspath(__file__))
     out = os.path.join(tempfile.mkdtemp(prefix="merchflow-pkg-"), "merchflow.zip")
