@@ -346,3 +346,78 @@ TABLE_PROFILE_SQL = "\nUNION ALL\n".join(
     f"(SELECT count(*) FROM (SELECT DISTINCT * FROM {name})) AS distinct_rows, "
     f"count(*) FILTER (WHERE {SCHEMAS[name].fields[0].name} IS NULL) AS null_key_rows FROM {name}"
     for name in TABLE_NAMES)
+
+# The declared rules as SQL conditions (a row breaks a rule when its condition is true).
+_SQL_RULES = {
+    "categories": [("category_name_not_null", "category_name IS NULL"),
+                   ("category_name_length", "length(category_name) > 100")],
+    "products": [(f"{c}_not_null", f"{c} IS NULL") for c in (
+        "category_id", "product_name", "sku", "selling_price", "stock_quantity", "sold_count", "status",
+        "visibility")] + [
+        ("product_name_length", "length(product_name) > 150"), ("sku_length", "length(sku) > 50"),
+        ("cost_price_range", "cost_price < 0"), ("selling_price_range", "selling_price <= 0"),
+        ("stock_quantity_range", "stock_quantity < 0"), ("sold_count_range", "sold_count < 0"),
+        ("status_domain", "status NOT IN ('Available', 'Out of Stock', 'Discontinued')"),
+        ("visibility_domain", "visibility NOT IN ('Visible', 'Hidden')")],
+    "dealers": [("dealer_name_not_null", "dealer_name IS NULL"), ("dealer_name_length", "length(dealer_name) > 150"),
+                ("money_range", "total_revenue < 0 OR debt_amount < 0 OR credit_limit < 0"),
+                ("debt_status_domain", "debt_status NOT IN ('Stable', 'Warning', 'Overdue')"),
+                ("partner_status_domain", "partner_status NOT IN ('Active', 'Inactive', 'Suspended')"),
+                ("phone_number_length", "length(phone_number) > 20")],
+    "promotions": [(f"{c}_not_null", f"{c} IS NULL") for c in ("promotion_name", "start_date", "end_date")] + [
+        ("promotion_name_length", "length(promotion_name) > 150"),
+        ("promo_type_domain", "promo_type NOT IN ('percentage', 'fixed')"),
+        ("status_domain", "status NOT IN ('Active', 'Inactive', 'Expired')"),
+        ("date_order", "end_date < start_date")],
+    "customers": [("full_name_not_null", "full_name IS NULL"), ("email_not_null", "email IS NULL"),
+                  ("full_name_length", "length(full_name) > 100"), ("email_length", "length(email) > 100"),
+                  ("phone_number_length", "length(phone_number) > 20"),
+                  ("customer_type_domain", "customer_type NOT IN ('retail', 'dealer', 'guest', 'marketplace')"),
+                  ("segment_domain", "segment NOT IN ('New', 'Loyal', 'VIP', 'Whale', 'At-risk', 'Wholesale')"),
+                  ("loyalty_points_range", "loyalty_points_balance < 0")],
+    "order_headers": [("customer_id_not_null", "customer_id IS NULL"), ("order_number_not_null", "order_number IS NULL"),
+                      ("customer_type_domain", "customer_type NOT IN ('retail', 'dealer', 'guest', 'marketplace')"),
+                      ("sales_channel_domain", "sales_channel NOT IN ('in_store', 'online', 'marketplace', 'dealer')"),
+                      ("platform_domain", "platform NOT IN ('website', 'shopee', 'tiktok', 'lazada', 'physical_store', "
+                                          "'dealer_portal')"),
+                      ("delivery_status_domain", "delivery_status NOT IN ('Pending', 'Confirmed', 'Processing', "
+                                                 "'Shipping', 'Delivered', 'Cancelled')"),
+                      ("payment_status_domain", "payment_status NOT IN ('Paid', 'Unpaid', 'Pending', 'Credit', "
+                                                "'Handled_by_Platform', 'Refunded')"),
+                      ("payment_method_domain", "payment_method NOT IN ('Cash', 'Card', 'COD', 'Bank Transfer', "
+                                                "'Momo', 'VNPay', 'Invoice', 'Credit Terms', 'Handled_by_Platform')"),
+                      ("invoice_status_domain", "invoice_status NOT IN ('Not Generated', 'Generated', 'Issued', "
+                                                "'Paid', 'Void')"),
+                      ("order_number_length", "length(order_number) > 30"),
+                      ("money_range", "total_amount < 0 OR shipping_fee < 0 OR loyalty_discount < 0")],
+    "order_items": [(f"{c}_not_null", f"{c} IS NULL") for c in ("order_id", "product_id", "quantity")] + [
+        ("quantity_range", "quantity <= 0"), ("unit_price_range", "unit_price <= 0"),
+        ("subtotal_range", "subtotal <= 0")],
+    "status_events": [(f"{c}_not_null", f"{c} IS NULL") for c in ("order_id", "delivery_status", "event_at")],
+    "stock_transactions": [(f"{c}_not_null", f"{c} IS NULL") for c in (
+        "product_id", "user_id", "transaction_type", "quantity")] + [
+        ("transaction_type_domain", "transaction_type NOT IN ('Stock In', 'Stock Out', 'Transfer', 'Production', "
+                                    "'Returns', 'Adjustment')"),
+        ("quantity_range", "quantity <= 0"), ("warehouse_length", "length(warehouse) > 100"),
+        ("reference_id_length", "length(reference_id) > 50"), ("note_length", "length(note) > 255")],
+    "loyalty_transactions": [(f"{c}_not_null", f"{c} IS NULL") for c in (
+        "customer_id", "action_type", "points_amount")] + [
+        ("action_type_domain", "action_type NOT IN ('earn', 'redeem')"),
+        ("points_sign", "(action_type = 'earn' AND points_amount <= 0) OR (action_type = 'redeem' AND points_amount >= 0)"),
+        ("description_length", "length(description) > 200")],
+    "debt_transactions": [(f"{c}_not_null", f"{c} IS NULL") for c in (
+        "dealer_id", "user_id", "transaction_type", "amount")] + [
+        ("transaction_type_domain", "transaction_type NOT IN ('Invoice', 'Payment Received', 'Credit Approved', "
+                                    "'Adjustment', 'Refund')"),
+        ("amount_range", "amount <= 0"), ("status_domain", "status NOT IN ('Completed', 'Pending', 'Cancelled')"),
+        ("note_length", "length(note) > 255")],
+    "return_requests": [(f"{c}_not_null", f"{c} IS NULL") for c in ("order_id", "sales_channel", "reason")] + [
+        ("return_type_domain", "return_type NOT IN ('partial', 'full')"),
+        ("status_domain", "status NOT IN ('pending', 'approved', 'processing', 'completed', 'rejected')"),
+        ("reason_length", "length(reason) > 500"), ("sales_channel_length", "length(sales_channel) > 20")],
+}
+
+CONSTRAINT_VIOLATIONS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{table}' AS table_name, {SCHEMAS[table].fields[0].name} AS row_id, '{rule}' AS rule "
+    f"FROM (SELECT DISTINCT * FROM {table}) WHERE coalesce({cond}, false)"
+    for table, rules in _SQL_RULES.items() for rule, cond in rules)

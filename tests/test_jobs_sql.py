@@ -51,6 +51,7 @@ CASES = [
     (masterdata.soft_delete, masterdata.DUPLICATE_SKU_DELISTING_SQL),
     (masterdata.set_status, masterdata.STATUS_SYNC_SQL),
     (placement.resolve_guest_buyers, placement.GUEST_BUYERS_SQL),
+    (quality.check_constraints, quality.CONSTRAINT_VIOLATIONS_SQL),
 ]
 
 
