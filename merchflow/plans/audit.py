@@ -282,3 +282,45 @@ SELECT order_id, user_id, 'Finance' AS module, 'Payment status updated: ' || pay
        'order_id=' || order_id || ' | amount=' || CAST(total_amount AS VARCHAR) AS details, updated_at AS created_at
 FROM s WHERE payment_status <> derived
 """
+
+RETURN_EVENT_AUDIT_SQL = """
+WITH ev AS (
+  SELECT return_id, order_id, return_type, reason, refund_amount, 1 AS step, 'none' AS old, 'pending' AS new,
+         coalesce(created_at, requested_at) AS ts
+  FROM return_requests
+  UNION ALL
+  SELECT return_id, order_id, return_type, reason, refund_amount, 2, 'pending', 'approved',
+         coalesce(approved_at, updated_at)
+  FROM return_requests WHERE status IN ('approved', 'processing', 'completed')
+  UNION ALL
+  SELECT return_id, order_id, return_type, reason, refund_amount, 3, 'approved', 'processing',
+         coalesce(CASE WHEN status = 'completed' THEN completed_at END, updated_at)
+  FROM return_requests WHERE status IN ('processing', 'completed')
+  UNION ALL
+  SELECT return_id, order_id, return_type, reason, refund_amount, 4, 'processing', 'completed',
+         coalesce(completed_at, updated_at)
+  FROM return_requests WHERE status = 'completed'
+  UNION ALL
+  SELECT return_id, order_id, return_type, reason, refund_amount, 5, 'pending', 'rejected', updated_at
+  FROM return_requests WHERE status = 'rejected')
+SELECT return_id, 'trigger' AS source, CAST(NULL AS BIGINT) AS user_id, 'Returns' AS module,
+       CASE WHEN step = 1 THEN 'Return request created: ' || return_id
+            ELSE 'Return status changed: ' || old || ' → ' || new END AS action,
+       'Normal' AS risk_level,
+       CASE WHEN step = 1 THEN '{"order_id": ' || order_id || ', "return_type": ' || coalesce(to_json(return_type)::VARCHAR, 'null')
+                               || ', "reason": ' || coalesce(to_json(reason)::VARCHAR, 'null') || '}'
+            ELSE '{"return_id": ' || return_id || ', "order_id": ' || order_id || ', "refund_amount": '
+                 || coalesce(CAST(refund_amount AS VARCHAR), 'null') || '}' END AS details,
+       ts AS created_at, step
+FROM ev
+UNION ALL
+SELECT return_id, 'application', NULL, 'Returns',
+       CASE new WHEN 'pending' THEN 'Return request created: ' WHEN 'approved' THEN 'Return approved: '
+                WHEN 'processing' THEN 'Return processing: ' WHEN 'completed' THEN 'Return completed: '
+                WHEN 'rejected' THEN 'Return rejected: ' END || return_id,
+       CASE WHEN new = 'completed' THEN 'High' ELSE 'Normal' END,
+       '{"return_id": ' || return_id || ', "changes": [{"field": "status", "from": "' || old || '", "to": "' || new
+         || '"}]}',
+       ts, step
+FROM ev
+"""

@@ -153,3 +153,32 @@ SELECT r.return_id, r.order_id, r.refund_amount,
 FROM return_requests r LEFT JOIN order_headers o ON o.order_id = r.order_id
 WHERE r.refund_amount IS NOT NULL
 """
+
+RETURN_PROGRESS_SQL = """
+WITH r AS (
+  SELECT q.return_id, q.status,
+         coalesce(q.refund_amount >= 0 AND q.refund_amount <= o.total_amount, false) AS refund_ok,
+         coalesce(length(regexp_replace(coalesce(q.note, q.reason), '^[\\s\\p{Z}\\x{FEFF}]+|[\\s\\p{Z}\\x{FEFF}]+$', '',
+                                        'g')) > 0, false) AS reason_ok
+  FROM return_requests q LEFT JOIN order_headers o ON o.order_id = q.order_id),
+steps AS (
+  SELECT return_id, return_id * 10 + 1 AS seq, 'approve' AS action, 'pending' AS from_status,
+         CASE WHEN refund_ok THEN 'approved' ELSE 'pending' END AS to_status, refund_ok AS accepted,
+         CASE WHEN NOT refund_ok THEN 'bad_refund' END AS reason
+  FROM r WHERE status IN ('approved', 'processing', 'completed')
+  UNION ALL
+  SELECT return_id, return_id * 10 + 2, 'process', CASE WHEN refund_ok THEN 'approved' ELSE 'pending' END,
+         CASE WHEN refund_ok THEN 'processing' ELSE 'pending' END, refund_ok,
+         CASE WHEN NOT refund_ok THEN 'wrong_status' END
+  FROM r WHERE status IN ('processing', 'completed')
+  UNION ALL
+  SELECT return_id, return_id * 10 + 3, 'complete', CASE WHEN refund_ok THEN 'processing' ELSE 'pending' END,
+         CASE WHEN refund_ok THEN 'completed' ELSE 'pending' END, refund_ok,
+         CASE WHEN NOT refund_ok THEN 'wrong_status' END
+  FROM r WHERE status = 'completed'
+  UNION ALL
+  SELECT return_id, return_id * 10 + 4, 'reject', 'pending', CASE WHEN reason_ok THEN 'rejected' ELSE 'pending' END,
+         reason_ok, CASE WHEN NOT reason_ok THEN 'no_reason' END
+  FROM r WHERE status = 'rejected')
+SELECT * FROM steps
+"""

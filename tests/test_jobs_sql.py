@@ -52,6 +52,8 @@ CASES = [
     (masterdata.set_status, masterdata.STATUS_SYNC_SQL),
     (placement.resolve_guest_buyers, placement.GUEST_BUYERS_SQL),
     (quality.check_constraints, quality.CONSTRAINT_VIOLATIONS_SQL),
+    (returns.advance_returns, returns.RETURN_PROGRESS_SQL),
+    (audit.audit_return_events, audit.RETURN_EVENT_AUDIT_SQL),
 ]
 
 
