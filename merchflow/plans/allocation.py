@@ -166,3 +166,35 @@ def allocation_closing_stock(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     _decisions, closing = allocate(t.order_headers, t.order_items, t.products)
     return closing
+
+
+# Sequential replay in DuckDB: one recursion step per order in time order, carrying the
+# stock of every product as a list indexed by product rank.
+WHOLE_ORDER_REPLAY_SQL = """
+WITH RECURSIVE p AS (
+  SELECT product_id, stock_quantity, status, row_number() OVER (ORDER BY product_id) AS ix FROM products),
+dem AS (
+  SELECT i.order_id, o.ordered_at, i.product_id, sum(i.quantity) AS q
+  FROM order_items i JOIN order_headers o ON o.order_id = i.order_id GROUP BY ALL),
+req AS (
+  SELECT dem.order_id, dem.ordered_at,
+         bool_or(p.product_id IS NULL) AS unknown, bool_or(coalesce(p.status = 'Discontinued', false)) AS disc,
+         list(struct_pack(ix := p.ix, q := dem.q)) AS lines
+  FROM dem LEFT JOIN p ON p.product_id = dem.product_id GROUP BY dem.order_id, dem.ordered_at),
+ranked AS (SELECT *, row_number() OVER (ORDER BY ordered_at, order_id) AS rn FROM req),
+s AS (
+  SELECT CAST(0 AS BIGINT) AS rn, (SELECT list(CAST(stock_quantity AS BIGINT) ORDER BY ix) FROM p) AS stock,
+         CAST(NULL AS BIGINT) AS order_id, CAST(NULL AS VARCHAR) AS reason
+  UNION ALL
+  SELECT ranked.rn,
+         CASE WHEN d.reason IS NULL
+              THEN list_transform(s.stock, lambda v, i: v - coalesce(list_sum(
+                     list_transform(list_filter(ranked.lines, lambda l: l.ix = i), lambda l: l.q)), 0))
+              ELSE s.stock END,
+         ranked.order_id, d.reason
+  FROM s JOIN ranked ON ranked.rn = s.rn + 1,
+       LATERAL (SELECT CASE WHEN ranked.unknown THEN 'unknown_product' WHEN ranked.disc THEN 'discontinued'
+                            WHEN NOT list_bool_and(list_transform(ranked.lines, lambda l: l.q <= s.stock[l.ix]))
+                              THEN 'insufficient_stock' END AS reason) d)
+SELECT order_id, reason IS NULL AS accepted, reason FROM s WHERE rn > 0
+"""

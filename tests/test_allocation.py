@@ -78,3 +78,10 @@ def test_small_windows_interleave_with_bounds(spark, small_dir):
     decisions, closing = allocation.allocate(t.order_headers, t.order_items, t.products, window=5)
     assert {r.order_id: (r.accepted, r.reason) for r in decisions.collect()} == want
     assert {r.product_id: r.closing_stock for r in closing.collect()} == stock
+
+
+def test_allocation_matches_reference_sql(spark, small_dir):
+    from tests.helpers import duck, rows_of_duck, rows_of_spark, same_bag
+
+    got = rows_of_spark(allocation.allocate_order_stock(spark, small_dir))
+    assert same_bag(got, rows_of_duck(duck(small_dir), allocation.WHOLE_ORDER_REPLAY_SQL))
