@@ -265,3 +265,63 @@ SELECT j.seq, j.email, j.full_name,
        CASE WHEN j.g IS NULL AND j.o IS NOT NULL THEN 'email_in_use' END AS reason
 FROM j LEFT JOIN cr ON cr.k = j.k, top
 """
+
+
+def _placement_sql() -> str:
+    from merchflow.plans.orders import ORDER_NUMBERS_SQL, PAYMENT_TERMS_SQL, REQUEST_CHECKS_SQL
+
+    return f"""
+WITH RECURSIVE shape AS ({REQUEST_CHECKS_SQL}), pay AS ({PAYMENT_TERMS_SQL}), num AS ({ORDER_NUMBERS_SQL}),
+c AS (SELECT DISTINCT customer_id, customer_type FROM customers),
+pl AS (SELECT i.order_item_id, i.order_id, i.product_id, i.quantity, p.product_id AS known, p.status,
+              CASE WHEN i.unit_price IS NULL OR i.unit_price = 0 THEN p.selling_price ELSE i.unit_price END AS price
+       FROM order_items i LEFT JOIN products p ON p.product_id = i.product_id),
+lf AS (SELECT order_id, arg_min(CASE WHEN known IS NULL THEN 'unknown_product' ELSE 'discontinued' END,
+                                order_item_id) AS line_reason
+       FROM pl WHERE known IS NULL OR status = 'Discontinued' GROUP BY order_id),
+ls AS (SELECT order_id, sum(CAST(CAST(price AS DECIMAL(12,2)) * quantity AS DECIMAL(22,2))) AS lines_total
+       FROM pl GROUP BY order_id),
+h AS (
+  SELECT o.order_id, o.ordered_at, shape.reason AS vreason, shape.buyer_type,
+         CASE WHEN shape.buyer_type = 'dealer' AND d.dealer_id IS NULL THEN 'unknown_dealer'
+              WHEN shape.buyer_type = 'guest' AND c.customer_id IS NOT NULL AND c.customer_type <> 'guest'
+                THEN 'email_in_use'
+              WHEN shape.buyer_type NOT IN ('dealer', 'guest') AND c.customer_id IS NULL THEN 'unknown_customer'
+         END AS breason,
+         lf.line_reason,
+         CAST(coalesce(ls.lines_total, 0) + o.shipping_fee - o.loyalty_discount AS DECIMAL(22,2)) AS total
+  FROM order_headers o JOIN shape ON shape.order_id = o.order_id LEFT JOIN c ON c.customer_id = o.customer_id
+  LEFT JOIN dealers d ON d.dealer_id = o.dealer_id LEFT JOIN lf ON lf.order_id = o.order_id
+  LEFT JOIN ls ON ls.order_id = o.order_id),
+st AS (SELECT *, coalesce(vreason, breason, line_reason, CASE WHEN total < 0 THEN 'negative_total' END,
+                          CASE WHEN buyer_type = 'dealer' AND total = 0 THEN 'zero_invoice' END) AS static
+       FROM h),
+p2 AS (SELECT product_id, stock_quantity, row_number() OVER (ORDER BY product_id) AS ix FROM products),
+dem AS (SELECT pl.order_id, p2.ix, sum(pl.quantity) AS q
+        FROM pl JOIN st ON st.order_id = pl.order_id AND st.static IS NULL JOIN p2 ON p2.product_id = pl.product_id
+        GROUP BY ALL),
+ranked AS (SELECT dem.order_id, st.ordered_at, list(struct_pack(ix := dem.ix, q := dem.q)) AS lines,
+                  row_number() OVER (ORDER BY st.ordered_at, dem.order_id) AS rn
+           FROM dem JOIN st ON st.order_id = dem.order_id GROUP BY dem.order_id, st.ordered_at),
+s AS (
+  SELECT CAST(0 AS BIGINT) AS rn, (SELECT list(CAST(stock_quantity AS BIGINT) ORDER BY ix) FROM p2) AS stock,
+         CAST(NULL AS BIGINT) AS order_id, CAST(NULL AS BOOLEAN) AS fits
+  UNION ALL
+  SELECT ranked.rn,
+         CASE WHEN f.fits THEN list_transform(s.stock, lambda v, i: v - coalesce(list_sum(
+                list_transform(list_filter(ranked.lines, lambda l: l.ix = i), lambda l: l.q)), 0))
+              ELSE s.stock END,
+         ranked.order_id, f.fits
+  FROM s JOIN ranked ON ranked.rn = s.rn + 1,
+       LATERAL (SELECT list_bool_and(list_transform(ranked.lines, lambda l: l.q <= s.stock[l.ix])) AS fits) f),
+fin AS (SELECT st.*, coalesce(st.static, CASE WHEN NOT s.fits THEN 'insufficient_stock' END) AS final
+        FROM st LEFT JOIN s ON s.order_id = st.order_id AND s.rn > 0)
+SELECT fin.order_id, fin.final IS NULL AS accepted, fin.final AS reason, fin.total,
+       CASE WHEN fin.final IS NULL THEN num.order_number END AS order_number,
+       CASE WHEN fin.final IS NULL THEN pay.payment_method END AS payment_method,
+       CASE WHEN fin.final IS NULL THEN pay.payment_status END AS payment_status
+FROM fin JOIN num ON num.order_id = fin.order_id JOIN pay ON pay.order_id = fin.order_id
+"""
+
+
+PLACEMENT_SQL = _placement_sql()

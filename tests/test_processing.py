@@ -186,3 +186,11 @@ def test_order_numbers_stay_unique_for_large_ids(spark):
     got = {r.order_id: r.order_number for r in order_numbers(df).collect()}
     assert len(set(got.values())) == len(ids)
     assert got[35] == "ORD-20250101010000-000000Z"
+
+
+
+def test_place_orders_matches_reference_sql(spark, small_dir):
+    from tests.helpers import duck, rows_of_duck, rows_of_spark, same_bag
+
+    got = rows_of_spark(placement.place_orders(spark, small_dir))
+    assert same_bag(got, rows_of_duck(duck(small_dir), placement.PLACEMENT_SQL))
