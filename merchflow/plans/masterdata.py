@@ -418,3 +418,48 @@ FROM (SELECT *, CASE WHEN end_date < DATE '2025-12-31' THEN 'Expired'
       FROM promotions)
 WHERE w IS NOT NULL AND w <> status
 """
+
+CATEGORY_TIDY_SQL = """
+WITH t AS (
+  SELECT category_id, category_name AS old_name, description AS old_description,
+         trim(regexp_replace(category_name, '\\s+', ' ', 'g')) AS new_name,
+         trim(regexp_replace(description, '\\s+', ' ', 'g')) AS new_description
+  FROM categories)
+SELECT category_id, category_id AS seq, true AS accepted, CAST(NULL AS VARCHAR) AS reason,
+       CASE WHEN new_name IS NULL OR new_name = '' THEN old_name ELSE new_name END AS category_name,
+       CASE WHEN new_description IS NULL OR new_description = '' THEN old_description ELSE new_description END
+         AS description
+FROM t
+"""
+
+INSERTS_SQL = """
+WITH d AS (SELECT rtrim(lower(strip_accents(replace(replace(email, 'đ', 'd'), 'Đ', 'D'))), ' ') AS e,
+                  rtrim(lower(strip_accents(replace(replace(phone_number, 'đ', 'd'), 'Đ', 'D'))), ' ') AS p,
+                  rtrim(lower(strip_accents(replace(replace(dealer_name, 'đ', 'd'), 'Đ', 'D'))), ' ') AS n
+           FROM dealers),
+c AS (SELECT DISTINCT customer_id, full_name,
+             rtrim(lower(strip_accents(replace(replace(email, 'đ', 'd'), 'Đ', 'D'))), ' ') AS e,
+             rtrim(lower(strip_accents(replace(replace(phone_number, 'đ', 'd'), 'Đ', 'D'))), ' ') AS p,
+             rtrim(lower(strip_accents(replace(replace(full_name, 'đ', 'd'), 'Đ', 'D'))), ' ') AS n
+      FROM customers WHERE customer_type = 'dealer'),
+u AS (SELECT * FROM c
+      WHERE (c.e IS NULL OR c.e NOT IN (SELECT e FROM d WHERE e IS NOT NULL))
+        AND (c.p IS NULL OR c.p NOT IN (SELECT p FROM d WHERE p IS NOT NULL))
+        AND (c.n IS NULL OR c.n NOT IN (SELECT n FROM d WHERE n IS NOT NULL))),
+dtop AS (SELECT max(dealer_id) AS top FROM dealers),
+ptop AS (SELECT max(promotion_id) AS top FROM promotions),
+pr AS (SELECT promotion_id AS seq, promotion_name, discount_rate, promo_type,
+              start_date + INTERVAL 12 MONTH AS start_date, end_date + INTERVAL 12 MONTH AS end_date
+       FROM promotions WHERE year(start_date) = 2025)
+SELECT 'dealers' AS table_name, dtop.top + u.customer_id AS new_id, u.customer_id AS seq, u.full_name AS name,
+       coalesce(length(trim(u.full_name)) > 0, false) AS accepted,
+       CASE WHEN NOT coalesce(length(trim(u.full_name)) > 0, false) THEN 'missing_name' END AS reason
+FROM u, dtop
+UNION ALL
+SELECT 'promotions', ptop.top + pr.seq, pr.seq, pr.promotion_name, r IS NULL, r
+FROM pr, ptop, LATERAL (SELECT
+  CASE WHEN coalesce(length(trim(pr.promotion_name)), 0) = 0 THEN 'missing_name'
+       WHEN pr.promo_type IS NULL OR pr.promo_type NOT IN ('percentage', 'fixed') THEN 'bad_type'
+       WHEN pr.end_date < pr.start_date THEN 'end_before_start'
+       WHEN pr.promo_type = 'percentage' AND pr.discount_rate > 100 THEN 'rate_above_100' END AS r) x
+"""

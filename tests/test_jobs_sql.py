@@ -54,6 +54,8 @@ CASES = [
     (quality.check_constraints, quality.CONSTRAINT_VIOLATIONS_SQL),
     (returns.advance_returns, returns.RETURN_PROGRESS_SQL),
     (audit.audit_return_events, audit.RETURN_EVENT_AUDIT_SQL),
+    (masterdata.patch_categories, masterdata.CATEGORY_TIDY_SQL),
+    (masterdata.insert_rows, masterdata.INSERTS_SQL),
 ]
 
 
