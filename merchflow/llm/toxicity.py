@@ -1,7 +1,7 @@
 """Toxicity scores learned by weak supervision.
 
-1.  Lexicons are mined from a bounded sample of labelled documents: words and word
-    beginnings that toxic texts use far more often than chance allows.
+1.  Lexicons are mined from a bounded sample of labelled documents, one of each group of near
+    copies: words and word beginnings that toxic texts use far more often than chance allows.
 2.  Many simple voters (each lexicon in parts, a fixed list of insults, patterns of shouting
     and direct address, and the annotators) vote toxic, clean or nothing on every sampled
     document.
@@ -24,6 +24,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from merchflow.llm.simhash_dedup import near_duplicates
 from merchflow.llm.staging import documents, staged
 from merchflow.session import ship_package
 
@@ -32,7 +33,9 @@ SAMPLE_DOCUMENTS = 20_000
 #: Most lexicon entries, and the evidence (log-likelihood ratio) that an entry needs beyond
 #: the logarithm of the number of entries tried, which chance alone would reach.
 LEXICON_ENTRIES = 8192
-EVIDENCE = 1.0
+EVIDENCE = 3.0
+#: Bits by which the fingerprints of two sampled documents differ at most if one is a copy.
+COPY_DISTANCE = 10
 THRESHOLD = 0.3
 
 #: English insults that count whatever the labels say.
@@ -159,8 +162,13 @@ def fit(labelled: DataFrame, most: int = SAMPLE_DOCUMENTS) -> Model:
     """Fit a model on ``labelled`` (text, toxic) rows, of which at most ``most`` are expected."""
     spark = labelled.sparkSession
     ship_package(spark)
-    sample = staged(labelled.select(F.coalesce("text", F.lit("")).alias("text"), F.col("toxic").cast("int").alias("toxic"))
-                    .where("toxic is not null"), "labelled-sample")
+    drawn = staged(labelled.select(F.xxhash64("text").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"),
+                                   F.col("toxic").cast("int").alias("toxic")).where("toxic is not null"),
+                   "labelled-documents")
+    # Copies of one toxic text, even much edited ones, would make all its words look toxic.
+    copies = near_duplicates(drawn, distance=COPY_DISTANCE).where("doc_id = component_id").select("doc_id").distinct()
+    sample = staged(drawn.join(F.broadcast(copies), "doc_id").groupBy("doc_id").agg(
+        F.first("text").alias("text"), F.max("toxic").alias("toxic")).drop("doc_id"), "labelled-sample")
     n, toxic = (int(x or 0) for x in sample.agg(F.count("toxic"), F.sum("toxic")).first())
     if not toxic or toxic == n:
         share = (toxic + 0.5) / (n + 1) if n else 0.0
