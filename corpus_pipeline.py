@@ -15,8 +15,7 @@ from merchflow.llm.staging import staged
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that score under the toxicity threshold, by a model fitted on the folder's labels."""
-    model = toxicity.fit_on_labels(spark, spark.read.parquet(f"{sf_dir}/documents.parquet"),
-                                   spark.read.parquet(f"{sf_dir}/labels.parquet"))
+    model = toxicity.fit_on_labels(spark, docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
     return toxicity.without_toxic(docs, model)
 
 
