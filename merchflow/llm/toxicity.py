@@ -104,23 +104,28 @@ def label_model(votes: np.ndarray, prior: float, rounds: int = 50) -> tuple[np.n
     errors go along with those of others shares its vote with them.
     """
     n, voters = votes.shape
-    weights = np.ones(voters)
-    posterior = np.clip((votes == 1).sum(axis=1) / np.maximum((votes >= 0).sum(axis=1), 1), 0.02, 0.98)
+    spread = np.maximum(votes.std(axis=0), 1e-9)
+    alike = np.abs(np.cov(votes.T, bias=True).reshape(voters, voters) / np.outer(spread, spread)) > 0.9
+    np.fill_diagonal(alike, True)
+    weights = 1 / alike.sum(axis=1)  # voters that say the same start with one vote
+    posterior = np.clip((votes == 1) @ weights / np.maximum((votes >= 0) @ weights, 1e-9), 0.02, 0.98)
     for step in range(rounds):
-        logit = np.full(n, np.log(prior / (1 - prior)))
-        residual = np.zeros((n, voters))
+        ratios, residual = [], np.zeros((n, voters))
         for v in range(voters):
             one = np.array([(posterior * (votes[:, v] == x)).sum() + 0.5 * (x < 1) + 0.5 for x in (-1, 0, 1)])
             nil = np.array([((1 - posterior) * (votes[:, v] == x)).sum() + 0.5 * (x < 1) + 0.5 for x in (-1, 0, 1)])
             one, nil = one / one.sum(), nil / nil.sum()
-            logit += weights[v] * np.log(one / nil)[votes[:, v] + 1]
+            ratios.append(np.log(one / nil))
             residual[:, v] = (votes[:, v] == 1) - (posterior * one[2] + (1 - posterior) * nil[2])
-        posterior = 1 / (1 + np.exp(-np.clip(logit, -30, 30)))
-        if step % 10 == 9:
+        if step % 10 == 0:
             spread = np.sqrt((residual ** 2).mean(axis=0)) + 1e-9
             together = np.abs((residual.T @ residual) / n / np.outer(spread, spread))
             np.fill_diagonal(together, 0)
             weights = 1 / (1 + np.where(together > 0.2, together, 0).sum(axis=1))
+        logit = np.full(n, np.log(prior / (1 - prior)))
+        for v in range(voters):
+            logit += weights[v] * ratios[v][votes[:, v] + 1]
+        posterior = 1 / (1 + np.exp(-np.clip(logit, -30, 30)))
     return posterior, weights
 
 
