@@ -11,56 +11,24 @@ settles at least one order and usually many.  Per-product running sums use the c
 ``running_totals``, so a best-selling product never lands in one task; the order status
 table is checkpointed between rounds.
 
-Where stock is contended, bounds settle orders one link of the chain at a time.  So each
-round also replays the earliest ``window`` undecided orders exactly in one task: every
-order before them is decided, so the stock they start from is known.  The window is a
-fixed number of orders, not a key or a share of the data, so no task grows with the data.
+Products with stock for all that is asked of them refuse nobody, so they are left out of
+the rounds, and so are the lines of refused orders.
 """
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from merchflow.operators.joins import small_side
 from merchflow.operators.ordered_fold import _stage
-from merchflow.operators.positions import with_positions
 from merchflow.operators.running import running_totals
-from merchflow.session import ship_package
 from merchflow.sources.sinks import default_target
 from merchflow.sources.tables import Tables
 
 UNDECIDED, ACCEPTED, REFUSED = 0, 1, 2
-DEFAULT_WINDOW = 50_000
 
 
-def _replay_window(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Exact sequential replay of a window of orders from known starting stock.
-
-    Rows: order_id, _orank, _st, product_id, demand, _left (stock left before the window).
-    Accepted orders in the window deduct unconditionally; undecided ones are accepted only
-    if every product fits.
-    """
-    left = dict(zip(pdf["product_id"].tolist(), pdf["_left"].tolist()))
-    out_id, out_st = [], []
-    pdf = pdf.sort_values(["_orank", "product_id"], kind="stable")
-    for (rank, oid, st), g in pdf.groupby(["_orank", "order_id", "_st"], sort=True):
-        prods, need = g["product_id"].tolist(), g["demand"].tolist()
-        if st == ACCEPTED:
-            ok = True
-        else:
-            ok = all(q <= left[p] for p, q in zip(prods, need))
-            out_id.append(oid)
-            out_st.append(ACCEPTED if ok else REFUSED)
-        if ok:
-            for p, q in zip(prods, need):
-                left[p] -= q
-    return pd.DataFrame({"order_id": pd.array(out_id, dtype="int64"), "_new": pd.array(out_st, dtype="int32")})
-
-
-def allocate(orders: DataFrame, items: DataFrame, products: DataFrame, max_rounds: int | None = None,
-             window: int = DEFAULT_WINDOW):
+def allocate(orders: DataFrame, items: DataFrame, products: DataFrame):
     """Return (decisions, closing_stock).
 
     decisions: order_id, accepted, reason ('unknown_product', 'discontinued',
@@ -72,7 +40,7 @@ def allocate(orders: DataFrame, items: DataFrame, products: DataFrame, max_round
         .agg(F.sum("quantity").cast("long").alias("demand"))
     p = products.select("product_id", F.col("stock_quantity").cast("long").alias("stock"),
                         (F.col("status") == "Discontinued").alias("_disc"), F.lit(True).alias("_known"))
-    flagged = demand.join(small_side(p), "product_id", "left")
+    flagged = demand.join(p, "product_id", "left")
     static = flagged.groupBy("order_id").agg(
         F.max(F.col("_known").isNull().cast("int")).alias("_unknown"),
         F.max(F.coalesce(F.col("_disc"), F.lit(False)).cast("int")).alias("_disc"))
@@ -86,20 +54,15 @@ def allocate(orders: DataFrame, items: DataFrame, products: DataFrame, max_round
     staged = staged.select(F.col("_key").alias("product_id"), F.col("_id").alias("order_id"), "_pos", "_chunk",
                            "demand", "stock").checkpoint(eager=True)
 
-    ship_package(orders.sparkSession)
-    ranked = with_positions(live.select("order_id", "ordered_at").distinct(),
-                            [F.col("ordered_at"), F.col("order_id")], name="_orank")
-    status = ranked.select("order_id", "_orank", F.lit(UNDECIDED).alias("_st")).checkpoint(eager=True)
-    rounds = 0
-    while True:
-        undecided = status.where(F.col("_st") == UNDECIDED)
-        if undecided.isEmpty() or (max_rounds is not None and rounds >= max_rounds):
-            break
-        rounds += 1
-        status = _window_round(staged, status, undecided, window)
-        if status.where(F.col("_st") == UNDECIDED).isEmpty():
-            break
-        status = _bounds_round(staged, status)
+    # A product with stock for all that is asked of it refuses nobody.
+    short = staged.groupBy("product_id").agg(F.sum(F.greatest("demand", F.lit(0))).alias("_asked"),
+                                             F.max("stock").alias("_stock")).where("_asked > _stock")
+    contested = staged.join(short.select("product_id"), "product_id", "left_semi").checkpoint(eager=True)
+    status = (live.select("order_id").distinct()
+              .join(contested.select("order_id", F.lit(UNDECIDED).alias("_open")).distinct(), "order_id", "left")
+              .select("order_id", F.coalesce("_open", F.lit(ACCEPTED)).alias("_st")).checkpoint(eager=True))
+    while not status.where(F.col("_st") == UNDECIDED).isEmpty():
+        status = _bounds_round(contested, status)
 
     requests = demand.select("order_id").distinct()
     decisions = requests.join(static, "order_id", "left").join(status, "order_id", "left").select(
@@ -113,25 +76,9 @@ def allocate(orders: DataFrame, items: DataFrame, products: DataFrame, max_round
     return decisions, closing
 
 
-def _window_round(staged: DataFrame, status: DataFrame, undecided: DataFrame, window: int) -> DataFrame:
-    """Decide the earliest ``window`` undecided orders exactly."""
-    bounds = undecided.orderBy("_orank").limit(window).agg(F.min("_orank").alias("lo"), F.max("_orank").alias("hi")) \
-        .first()
-    lo, hi = bounds["lo"], bounds["hi"]
-    used = staged.join(status.where((F.col("_st") == ACCEPTED) & (F.col("_orank") < lo)), "order_id") \
-        .groupBy("product_id").agg(F.sum("demand").alias("_used"))
-    rows = staged.join(status.where(F.col("_orank").between(lo, hi) & (F.col("_st") != REFUSED)), "order_id") \
-        .join(used, "product_id", "left") \
-        .select("order_id", "_orank", "_st", "product_id", "demand",
-                (F.col("stock") - F.coalesce("_used", F.lit(0))).alias("_left"))
-    decided = rows.groupBy(F.lit(0).alias("_window")).applyInPandas(_replay_window, "order_id long, _new int")
-    return status.join(decided, "order_id", "left").select(
-        "order_id", "_orank", F.coalesce(F.col("_new"), F.col("_st")).alias("_st")).checkpoint(eager=True)
-
-
 def _bounds_round(staged: DataFrame, status: DataFrame) -> DataFrame:
     """Settle every undecided order whose fit does not depend on earlier undecided ones."""
-    rows = staged.join(status, "order_id")
+    rows = staged.join(status.where(F.col("_st") != REFUSED), "order_id")
     d, st = F.col("demand"), F.col("_st")
     sums = running_totals(rows, "product_id", {
         "_acc": F.when(st == ACCEPTED, d).otherwise(0),
@@ -147,7 +94,7 @@ def _bounds_round(staged: DataFrame, status: DataFrame) -> DataFrame:
         "order_id", F.when(F.col("_sure_fit") == 1, ACCEPTED).when(F.col("_sure_miss") == 1, REFUSED)
         .otherwise(UNDECIDED).alias("_new"))
     return status.join(decided, "order_id", "left").select(
-        "order_id", "_orank", F.coalesce(F.col("_new"), F.col("_st")).alias("_st")).checkpoint(eager=True)
+        "order_id", F.coalesce(F.col("_new"), F.col("_st")).alias("_st")).checkpoint(eager=True)
 
 
 def allocate_order_stock(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:

@@ -11,7 +11,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from merchflow.functions.rules import DEBT_ADD_TYPES, DEBT_TYPES, POLICY
-from merchflow.operators.joins import small_side
 from merchflow.operators.ordered_fold import KIND_ADD, KIND_SKIP, KIND_TAKE, guarded_balances
 from merchflow.sources.tables import Tables
 
@@ -35,7 +34,7 @@ def debt_status(debt: Column, limit: Column) -> Column:
 def decided_postings(dealers: DataFrame, ledger: DataFrame) -> DataFrame:
     """Every distinct posting with accepted, reason and the debt after it (cents)."""
     known = dealers.select("dealer_id", F.lit(True).alias("_known"))
-    rows = ledger.join(small_side(known), "dealer_id", "left")
+    rows = ledger.join(known, "dealer_id", "left")
     tt, amount = F.col("transaction_type"), F.col("amount")
     pre = (F.when(~F.coalesce(tt.isin(*DEBT_TYPES), F.lit(False)), "bad_type")
            .when(amount <= 0, "bad_amount").when(F.col("_known").isNull(), "unknown_dealer"))
@@ -89,7 +88,7 @@ def order_postings(orders: DataFrame, dealers: DataFrame) -> DataFrame:
     """One Invoice per dealer order not cancelled; refused for a zero amount or unknown dealer."""
     known = dealers.select("dealer_id", F.lit(True).alias("_known"))
     o = orders.where(F.col("dealer_id").isNotNull() & (F.col("delivery_status") != "Cancelled"))
-    return o.join(small_side(known), "dealer_id", "left").select(
+    return o.join(known, "dealer_id", "left").select(
         "order_id", "dealer_id", F.lit("Invoice").alias("transaction_type"), F.col("total_amount").alias("amount"),
         F.col("ordered_at").alias("created_at"),
         (F.col("_known").isNotNull() & (F.col("total_amount") != 0)).alias("accepted"))

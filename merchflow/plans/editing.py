@@ -24,7 +24,6 @@ from pyspark.sql import functions as F
 
 from merchflow.functions.json import json_value
 from merchflow.functions.rules import DEFAULT_AS_OF, POLICY, as_timestamp
-from merchflow.operators.joins import small_side
 from merchflow.plans.orders import payment_terms, priced_lines
 
 PRE_SHIPPING = ("Pending", "Confirmed", "Processing")
@@ -157,7 +156,7 @@ def replace_lines(orders: DataFrame, items: DataFrame, products: DataFrame, repl
     demand = new.groupBy("seq", "order_id", "product_id").agg(F.sum("quantity").alias("_need"))
     given_back = items.groupBy("order_id", "product_id").agg(F.sum("quantity").alias("_back"))
     fit = demand.join(given_back, ["order_id", "product_id"], "left").join(
-        small_side(products.select("product_id", "stock_quantity")), "product_id", "left").groupBy("seq").agg(
+        products.select("product_id", "stock_quantity"), "product_id", "left").groupBy("seq").agg(
         F.max((F.col("_need") > F.col("stock_quantity") + F.coalesce("_back", F.lit(0))).cast("int")).alias("_short"))
     line_state = priced.groupBy(F.col("order_id").alias("seq")).agg(
         F.min_by("line_status", F.when(F.col("line_status") != "ok", F.col("order_item_id"))).alias("_bad"),

@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from merchflow.functions.rules import DEFAULT_AS_OF, day_range
 from merchflow.functions.text import fold, fold_key, search_any
-from merchflow.operators.joins import small_side
 from merchflow.operators.positions import with_pages
 from merchflow.plans.reports import return_labels
 from merchflow.sources.tables import Tables
@@ -75,7 +74,7 @@ def order_listing(orders: DataFrame, customers: DataFrame, dealers: DataFrame, r
         o.select("order_id", "order_number", "customer_id", "dealer_id", "delivery_status", "payment_status",
                  "total_amount", "ordered_at")
         .join(cust, "customer_id", "left")
-        .join(small_side(dlr), "dealer_id", "left")
+        .join(dlr, "dealer_id", "left")
     )
     joined = _where(joined, search_any(["order_number", "_cname", "_cphone", "dealer_name", "contact_person"], search))
     labelled = joined.join(return_labels(joined.select("order_id"), returns), "order_id", "left")
@@ -100,7 +99,7 @@ def orders_list(spark: SparkSession, folder: str, delivery_status=None, payment_
 
 def _line_structs(items: DataFrame, products: DataFrame) -> DataFrame:
     """Order lines with product name and SKU, nested per order and sorted by line id."""
-    lines = items.join(small_side(products.select("product_id", "product_name", "sku")), "product_id", "left")
+    lines = items.join(products.select("product_id", "product_name", "sku"), "product_id", "left")
     entry = F.struct(
         F.col("order_item_id"), F.col("product_id"), F.col("product_name"), F.col("sku"),
         F.col("quantity"), F.col("unit_price"), F.col("subtotal"),
@@ -120,7 +119,7 @@ def order_details(orders: DataFrame, items: DataFrame, customers: DataFrame, dea
     items_type = nested.schema["_items"].dataType
     return (
         o.join(customers.select("customer_id", F.col("full_name").alias("customer_name")), "customer_id", "left")
-        .join(small_side(dealers.select("dealer_id", "dealer_name")), "dealer_id", "left")
+        .join(dealers.select("dealer_id", "dealer_name"), "dealer_id", "left")
         .join(nested, "order_id", "left")
         .select("order_id", "order_number", "delivery_status", "total_amount", "customer_name", "dealer_name",
                 _empty_if_null("_items", items_type).alias("items"))
@@ -136,8 +135,8 @@ def order_detail(spark: SparkSession, folder: str, order_ids=None) -> DataFrame:
 def lines_with_prices(items: DataFrame, products: DataFrame, order_ids=None) -> DataFrame:
     return (
         _keys(items, "order_id", order_ids)
-        .join(small_side(products.select("product_id", "product_name", "sku",
-                                          F.col("selling_price").alias("current_price"))), "product_id")
+        .join(products.select("product_id", "product_name", "sku",
+                                          F.col("selling_price").alias("current_price")), "product_id")
         .select("order_item_id", "order_id", "product_id", "product_name", "sku", "quantity", "unit_price",
                 "subtotal", "current_price")
     )
@@ -239,7 +238,7 @@ def product_listing(products: DataFrame, categories: DataFrame, category_id=None
                     order: str = "DESC", limit: int = 20) -> DataFrame:
     p = _where_equal(products, category_id=category_id, status=status, visibility=visibility)
     p = _where(p, search_any(["product_name", "sku", "tags", "ingredients"], search))
-    rows = p.join(small_side(categories.select("category_id", "category_name")), "category_id", "left").select(
+    rows = p.join(categories.select("category_id", "category_name"), "category_id", "left").select(
         "product_id", "category_id", "category_name", "product_name", "sku", "selling_price", "stock_quantity",
         "sold_count", "status", "visibility", "created_at")
     key = sort if sort in PRODUCT_SORTS else "created_at"
@@ -273,8 +272,8 @@ def product_lookup(products: DataFrame, categories: DataFrame, items: DataFrame,
     keys = items.select("product_id").union(movements.select("product_id")).distinct()
     found = products.select("product_id", "product_name", "sku", "status", "category_id", F.lit(True).alias("_hit"))
     return (
-        keys.join(small_side(found), "product_id", "left")
-        .join(small_side(categories.select("category_id", "category_name")), "category_id", "left")
+        keys.join(found, "product_id", "left")
+        .join(categories.select("category_id", "category_name"), "category_id", "left")
         .select("product_id", F.coalesce("_hit", F.lit(False)).alias("found"), "product_name", "sku", "status",
                 "category_name")
     )
@@ -339,7 +338,7 @@ def movement_listing(movements: DataFrame, products: DataFrame, product_id=None,
     if warehouse is not None and warehouse != "":
         m = m.where(fold_key("warehouse") == fold_key(F.lit(warehouse)))
     m = _date_filter(m, "created_at", date_from, date_to)
-    rows = m.join(small_side(products.select("product_id", "product_name", "sku")), "product_id").select(
+    rows = m.join(products.select("product_id", "product_name", "sku"), "product_id").select(
         "stock_tx_id", "product_id", "product_name", "sku", "transaction_type", "quantity", "warehouse",
         "reference_id", "note", "user_id", "created_at")
     return with_pages(rows, _newest("created_at", "stock_tx_id"), limit)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from merchflow.functions.rules import POLICY, earn_points
 from merchflow.operators.ordered_fold import KIND_ADD, KIND_SKIP, KIND_TAKE, guarded_balances
 from merchflow.plans.orders import delivery_changes, point_accruals
-from merchflow.sources.sinks import default_target
+from merchflow.sources.sinks import append_run, default_target
 from merchflow.sources.tables import Tables
 
 
@@ -100,12 +100,20 @@ def missing_earns(orders: DataFrame, ledger: DataFrame) -> DataFrame:
 
 
 def backfill_loyalty(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
-    """Missing earn rows for already Delivered orders, appended to a copy of the ledger."""
+    """Missing earn rows for already Delivered orders.
+
+    Writes the loyalty ledger with these rows appended, under ids after its own; a backfill
+    of the written ledger finds nothing more.
+    """
     t = Tables(spark, folder)
-    rows = missing_earns(t.order_headers, t.loyalty_transactions)
-    out = target or default_target(spark, "backfill-loyalty")
-    rows.write.mode("overwrite").parquet(f"{out}/new_earn_rows")
-    return spark.read.parquet(f"{out}/new_earn_rows")
+    out = f"{target or default_target(spark, 'backfill-loyalty')}/loyalty_transactions"
+    ledger = t.loyalty_transactions
+    rows = missing_earns(t.order_headers, ledger)
+    last = ledger.agg(F.max("transaction_id")).first()[0] or 0
+    append_run(ledger, out, "ledger")
+    append_run(rows.withColumn("transaction_id", F.col("order_id") + last).select(ledger.columns), out, "backfill")
+    written = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in ledger.schema)
+    return (spark.read.schema(f"{written}, run string").parquet(out).where("run = 'backfill'").select(rows.columns))
 
 
 def balances_after_deliveries(customers: DataFrame, orders: DataFrame, events: DataFrame,

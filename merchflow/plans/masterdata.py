@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from merchflow.functions.text import fold_key
-from merchflow.operators.joins import small_side
 from merchflow.sources.sinks import default_target
 from merchflow.sources.tables import Tables
 
@@ -243,7 +242,7 @@ def unregistered_dealer_buyers(customers: DataFrame, dealers: DataFrame) -> Data
         "customer_id", "full_name", "email", "phone_number", "city", "address",
         fold_key("email").alias("_e"), fold_key("phone_number").alias("_p"), fold_key("full_name").alias("_n"))
     for k in ("_e", "_p", "_n"):
-        c = c.join(small_side(keys.select(k).where(F.col(k).isNotNull()).distinct()), k, "left_anti")
+        c = c.join(keys.select(k).where(F.col(k).isNotNull()).distinct(), k, "left_anti")
     return c.select(F.col("customer_id").alias("seq"), F.col("full_name").alias("dealer_name"),
                     F.lit(None).cast("string").alias("region"), "city",
                     F.col("full_name").alias("contact_person"), "phone_number", "email")

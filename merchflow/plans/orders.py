@@ -18,9 +18,8 @@ from merchflow.functions.json import json_object
 from merchflow.functions.rules import (CHANNEL_METHODS, CHANNEL_PLATFORM, DEFAULT_AS_OF, as_timestamp,
                                        earn_points)
 from merchflow.functions.text import fold_key
-from merchflow.operators.joins import small_side
 from merchflow.operators.ordered_fold import state_machine
-from merchflow.sources.sinks import default_target
+from merchflow.sources.sinks import append_run, default_target
 from merchflow.sources.tables import Tables
 
 
@@ -143,22 +142,37 @@ def close_audit_row(closed: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
 
 
 def run_day_close(orders: DataFrame, target: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """Write the updated orders table and the audit row; return the status changes as written."""
+    """Write what the close changes and return the status changes as written.
+
+    ``orders`` is replaced.  The summary audit row, the earn rows and the delivery audit
+    rows are appended under the close's time, so repeating a night adds nothing.
+    """
     spark = orders.sparkSession
-    closed = day_close(orders, as_of)
-    closed.write.mode("overwrite").parquet(f"{target}/status_changes")
-    changes = spark.read.parquet(f"{target}/status_changes")
+    run, at = str(_as_of(as_of)).replace(":", "").replace(" ", "T"), as_timestamp(_as_of(as_of))
+    found = day_close(orders, as_of)
+    append_run(found, f"{target}/status_changes", run)
+    schema = f"{', '.join(f'{f.name} {f.dataType.simpleString()}' for f in found.schema)}, run string"
+    changes = spark.read.schema(schema).parquet(f"{target}/status_changes").where(F.col("run") == run).drop("run")
     updated = orders.join(changes.select("order_id", F.lit(True).alias("_closed")), "order_id", "left").select(
         *[F.when(F.col("_closed"), F.lit("Delivered")).otherwise(F.col(c)).alias(c) if c == "delivery_status"
-          else F.when(F.col("_closed"), as_timestamp(_as_of(as_of))).otherwise(F.col(c)).alias(c)
+          else F.when(F.col("_closed"), at).otherwise(F.col(c)).alias(c)
           if c == "updated_at" else F.col(c) for c in orders.columns])
     updated.write.mode("overwrite").parquet(f"{target}/orders")
-    close_audit_row(changes, as_of).write.mode("overwrite").parquet(f"{target}/audit_logs")
+    append_run(close_audit_row(changes, as_of), f"{target}/audit_logs", run)
+    closed = orders.join(changes.select("order_id"), "order_id", "left_semi")
+    append_run(closed.select(
+        "order_id", "customer_id", F.lit("earn").alias("action_type"),
+        earn_points(F.col("total_amount"), F.col("loyalty_discount")).alias("points_amount"),
+        F.concat(F.lit("Points earned from order "), F.col("order_number")).alias("description"),
+        at.alias("created_at")), f"{target}/loyalty_earns", run)
+    append_run(delivery_audit(changes.select(
+        "order_id", F.col("order_id").alias("seq"), "old_status", "new_status", F.lit(True).alias("accepted"),
+        at.alias("event_at"))), f"{target}/delivery_audit", run)
     return changes
 
 
 def close_business_day(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF, target: str | None = None) -> DataFrame:
-    """Nightly close: mark paid in-store orders Delivered, write orders and one audit row."""
+    """Nightly close: mark paid in-store orders Delivered; write orders, points and audit rows."""
     return run_day_close(Tables(spark, folder).order_headers, target or default_target(spark, "close-business-day"),
                          as_of)
 
@@ -171,18 +185,8 @@ def close_points(orders: DataFrame) -> DataFrame:
 
 
 def close_day_with_points(orders: DataFrame, target: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """Nightly close, then accrual: writes the closed orders, one earn row and one delivery
-    audit row per closed order, and returns the points per customer."""
+    """Run the nightly close and return the points that each customer earns from it."""
     changes = run_day_close(orders, target, as_of)
-    closed = orders.join(changes.select("order_id"), "order_id", "left_semi")
-    at = as_timestamp(_as_of(as_of))
-    closed.select("order_id", "customer_id", F.lit("earn").alias("action_type"),
-                  earn_points(F.col("total_amount"), F.col("loyalty_discount")).alias("points_amount"),
-                  F.concat(F.lit("Points earned from order "), F.col("order_number")).alias("description"),
-                  at.alias("created_at")).write.mode("overwrite").parquet(f"{target}/loyalty_earns")
-    delivery_audit(changes.select("order_id", F.col("order_id").alias("seq"), "old_status", "new_status",
-                                  F.lit(True).alias("accepted"), at.alias("event_at"))) \
-        .write.mode("overwrite").parquet(f"{target}/delivery_audit")
     return close_points(orders.join(changes.select("order_id"), "order_id", "left_semi"))
 
 
@@ -234,7 +238,7 @@ def validate_order_requests(spark: SparkSession, folder: str) -> DataFrame:
 
 def priced_lines(items: DataFrame, products: DataFrame) -> DataFrame:
     p = products.select("product_id", F.lit(True).alias("_known"), "status", "stock_quantity", "selling_price")
-    lines = items.join(small_side(p), "product_id", "left")
+    lines = items.join(p, "product_id", "left")
     status = (F.when(F.col("_known").isNull(), "unknown_product").when(F.col("status") == "Discontinued", "discontinued")
               .when(F.col("quantity") > F.col("stock_quantity"), "insufficient_stock").otherwise("ok"))
     price = F.when(F.col("unit_price").isNull() | (F.col("unit_price") == 0), F.col("selling_price")) \
@@ -315,7 +319,7 @@ def promotion_quotes(quotes: DataFrame, promotions: DataFrame) -> DataFrame:
     """Quote each (promotion_id, order_total, day) against the promotion register."""
     p = promotions.select("promotion_id", "discount_rate", "promo_type", "start_date", "end_date", "status",
                           F.lit(True).alias("_known"))
-    q = quotes.join(small_side(p), "promotion_id", "left")
+    q = quotes.join(p, "promotion_id", "left")
     total, rate = F.col("order_total"), F.col("discount_rate")
     ok = (F.col("_known").isNotNull() & (total != 0) & (F.col("status") == "Active")
           & (F.col("start_date") <= F.col("day")) & (F.col("day") <= F.col("end_date")))
@@ -352,7 +356,7 @@ def dealer_buyers(dealers: DataFrame, customers: DataFrame) -> DataFrame:
                        fold_key("dealer_name").alias("_n"))
     matches = None
     for k in ("_e", "_p", "_n"):
-        m = c.where(F.col(k).isNotNull()).join(small_side(d.where(F.col(k).isNotNull()).select("dealer_id", k)), k) \
+        m = c.where(F.col(k).isNotNull()).join(d.where(F.col(k).isNotNull()).select("dealer_id", k), k) \
             .select("dealer_id", "customer_id")
         matches = m if matches is None else matches.unionByName(m)
     per = matches.groupBy("dealer_id").agg(F.max("customer_id").alias("customer_id"),

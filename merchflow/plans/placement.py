@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from merchflow.functions.rules import DEFAULT_AS_OF, as_timestamp
 from merchflow.functions.text import fold_key
-from merchflow.operators.joins import small_side
 from merchflow.plans.allocation import allocate
 from merchflow.plans.orders import order_numbers, payment_terms, priced_lines, request_checks
 from merchflow.plans.stock import restored_levels
@@ -38,7 +37,7 @@ def place(headers: DataFrame, lines: DataFrame, customers: DataFrame, dealers: D
     shape = request_checks(headers, lines)
     cust = customers.select("customer_id", F.col("customer_type").alias("_ctype"), F.lit(True).alias("_ck"))
     dlr = dealers.select("dealer_id", F.lit(True).alias("_dk"))
-    h = headers.join(shape, "order_id").join(cust, "customer_id", "left").join(small_side(dlr), "dealer_id", "left")
+    h = headers.join(shape, "order_id").join(cust, "customer_id", "left").join(dlr, "dealer_id", "left")
     buyer = F.col("buyer_type")
     buyer_reason = (
         F.when((buyer == "dealer") & F.col("_dk").isNull(), "unknown_dealer")
@@ -132,7 +131,7 @@ def cancel(orders: DataFrame, items: DataFrame, products: DataFrame, requests: D
                        "dealer_id", "user_id", "total_amount", "order_number")
     ok = decided.where("accepted")
     removed = items.join(ok.select("order_id"), "order_id", "left_semi") \
-        .join(small_side(products.select("product_id")), "product_id", "left_semi")
+        .join(products.select("product_id"), "product_id", "left_semi")
     reversals = ok.where(F.col("dealer_id").isNotNull() & (F.col("total_amount") != 0)).select(
         "order_id", "dealer_id", F.coalesce("user_id", F.lit(1)).cast("long").alias("user_id"),
         F.lit("Payment Received").alias("transaction_type"), F.col("total_amount").cast("decimal(18,2)").alias("amount"),

@@ -10,7 +10,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from merchflow.functions.text import fold_key
-from merchflow.operators.joins import small_side
 from merchflow.operators.single_rows import side_by_side
 from merchflow.sources.schemas import SCHEMAS, TABLE_NAMES
 from merchflow.sources.tables import Tables, read_table
@@ -226,7 +225,7 @@ def broken_references(t: Tables) -> DataFrame:
     for child, column, parent, pkey in REFERENCES:
         keys = t.raw(parent).select(F.col(pkey).alias(column)).distinct()
         if parent in DIMENSIONS:
-            keys = small_side(keys)
+            keys = keys
         row_id = SCHEMAS[child].fields[0].name
         missing = (
             t.distinct(child).where(F.col(column).isNotNull())

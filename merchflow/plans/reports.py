@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from merchflow.functions.numeric import half_up_ratio
 from merchflow.functions.rules import DEFAULT_AS_OF, POLICY, as_timestamp, day_range, is_live
-from merchflow.operators.joins import small_side
 from merchflow.operators.single_rows import side_by_side
 from merchflow.sources.tables import Tables
 
@@ -134,9 +133,9 @@ def product_revenue(orders: DataFrame, items: DataFrame, products: DataFrame, ca
     )
     cats = categories.select("category_id", "category_name")
     return (
-        per_product.join(small_side(products.select("product_id", "product_name", "sku", "category_id")),
+        per_product.join(products.select("product_id", "product_name", "sku", "category_id"),
                          "product_id")
-        .join(small_side(cats), "category_id", "left")
+        .join(cats, "category_id", "left")
         .select("product_id", "product_name", "sku", "category_name", "units_sold", "revenue")
         .orderBy(F.col("revenue").desc(), F.col("product_id"))
         .limit(int(limit))
@@ -279,7 +278,7 @@ def alert_level(stock) -> "F.Column":
 def stock_alerts(products: DataFrame, categories: DataFrame, threshold: int = POLICY.low_stock) -> DataFrame:
     return (
         products.where((F.col("status") != "Discontinued") & (F.col("stock_quantity") <= threshold))
-        .join(small_side(categories.select("category_id", "category_name")), "category_id", "left")
+        .join(categories.select("category_id", "category_name"), "category_id", "left")
         .select("product_id", "product_name", "sku", "stock_quantity", "status", "category_name",
                 alert_level(F.col("stock_quantity")).alias("alert_level"))
         .orderBy("stock_quantity", "product_id")

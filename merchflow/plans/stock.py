@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from merchflow.functions.rules import POLICY, RECEIPT_TYPES
-from merchflow.operators.joins import small_side
 from merchflow.operators.ordered_fold import KIND_ADD, KIND_SKIP, KIND_TAKE, guarded_balances
 from merchflow.sources.sinks import default_target
 from merchflow.sources.tables import Tables
@@ -22,7 +21,7 @@ MOVE_TYPES = ("Stock Out", "Adjustment") + RECEIPT_TYPES
 def _movement_outcomes(movements: DataFrame, products: DataFrame) -> DataFrame:
     """Every distinct movement with its outcome and the product's stock before and after."""
     known = products.select("product_id", F.lit(True).alias("_known"))
-    m = movements.join(small_side(known), "product_id", "left")
+    m = movements.join(known, "product_id", "left")
     q, tt = F.col("quantity"), F.col("transaction_type")
     bad = F.col("_known").isNull() | (q <= 0) | ~tt.isin(*MOVE_TYPES)
     kind = (F.when(bad, KIND_SKIP).when(tt == "Stock Out", KIND_TAKE).when(tt.isin(*RECEIPT_TYPES), KIND_ADD)
@@ -85,7 +84,7 @@ def crossings(movements: DataFrame, products: DataFrame, threshold: int = POLICY
     after = F.col("stock_after")
     return (
         moves.where((F.col("outcome") == "accepted") & (F.col("stock_before") > threshold) & (after <= threshold))
-        .join(small_side(names), "product_id")
+        .join(names, "product_id")
         .select(
             "stock_tx_id", "product_id", after.alias("stock_after"),
             F.when(after == 0, "Critical").when(after <= POLICY.critical_stock, "High").otherwise("Medium")
@@ -106,7 +105,7 @@ def low_stock_crossings(spark: SparkSession, folder: str) -> DataFrame:
 def receipts(movements: DataFrame, products: DataFrame) -> DataFrame:
     r = movements.where(F.col("transaction_type").isin(*RECEIPT_TYPES))
     known = products.select("product_id", F.lit(True).alias("_known"))
-    r = r.join(small_side(known), "product_id", "left")
+    r = r.join(known, "product_id", "left")
     ok = F.col("_known").isNotNull() & (F.col("quantity") > 0)
     per = r.groupBy("product_id").agg(
         F.sum(F.when(ok, F.col("quantity")).otherwise(0)).cast("long").alias("_received"),
@@ -130,7 +129,7 @@ def removed_lines(orders: DataFrame, items: DataFrame, products: DataFrame) -> D
     """Lines of cancelled orders whose product is known."""
     cancelled = orders.where(F.col("delivery_status") == "Cancelled").select("order_id", "order_number", "user_id")
     return (items.join(cancelled, "order_id")
-            .join(small_side(products.select("product_id")), "product_id", "left_semi"))
+            .join(products.select("product_id"), "product_id", "left_semi"))
 
 
 def restore_ledger_rows(lines: DataFrame) -> DataFrame:
@@ -144,7 +143,7 @@ def restore_ledger_rows(lines: DataFrame) -> DataFrame:
 
 def restored_levels(lines: DataFrame, products: DataFrame) -> DataFrame:
     per = lines.groupBy("product_id").agg(F.sum("quantity").cast("long").alias("restored"))
-    return per.join(small_side(products.select("product_id", "stock_quantity", "sold_count")), "product_id").select(
+    return per.join(products.select("product_id", "stock_quantity", "sold_count"), "product_id").select(
         "product_id", "restored", (F.col("stock_quantity") + F.col("restored")).cast("long").alias("new_stock"),
         F.greatest(F.col("sold_count") - F.col("restored"), F.lit(0)).cast("long").alias("new_sold"),
         F.lit("Available").alias("status"))

@@ -2,15 +2,16 @@
 
 Appends are made idempotent with Spark's dynamic partition overwrite: every appended row
 carries the ``load_batch`` it came from, partitions are (``load_batch``, ``month``), and a
-write replaces exactly the partitions of its own batch.  Re-running a batch after a stop
-therefore rewrites that batch instead of adding a second copy, and other batches are left
-alone.  The commit protocol writes into a staging folder and moves whole partitions at job
-commit, so readers do not see a half-written batch.
+write replaces exactly the partitions of its own batch.  A batch is named by the rows it
+holds, so loading the same rows again rewrites them, and new rows from the same folder are
+added.  Master tables are one partition that each load replaces.  The commit protocol
+writes into a staging folder and moves whole partitions at job commit, so a load that stops
+midway leaves what was there.
 """
 
 from __future__ import annotations
 
-import hashlib
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,28 +24,35 @@ UNKNOWN_MONTH = "__unknown__"
 
 
 def default_target(spark: SparkSession, job: str) -> str:
-    """A folder for a job's output under the session's shared checkpoint folder."""
-    return f"{checkpoint_dir(spark).rstrip('/')}/merchflow-output/{job}"
+    """A new folder for one run's output under the session's shared checkpoint folder."""
+    return f"{checkpoint_dir(spark).rstrip('/')}/merchflow-output/{job}-{uuid.uuid4().hex}"
 
 
-def batch_id_for(source: str) -> str:
-    """A repeatable batch id for a load of ``source``: the same input gives the same id."""
-    return hashlib.sha1(source.encode("utf-8")).hexdigest()[:16]
+def batch_of(df: DataFrame) -> str:
+    """A name for the rows of ``df``: equal rows in any order have the same one."""
+    row = F.xxhash64(F.to_json(F.struct(*df.columns)))
+    n, mix, total = df.select(row.alias("h")).agg(F.count("h"), F.bit_xor("h"), F.sum(F.col("h") % (1 << 31))).first()
+    return f"{n}-{(mix or 0) % (1 << 64):016x}-{(total or 0) % (1 << 32):08x}"
+
+
+def _replace_partitions(df: DataFrame, path: str, *names: str) -> None:
+    """Write ``df``, replacing only the partitions that it has rows for."""
+    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*names).parquet(path)
 
 
 def write_master(df: DataFrame, path: str) -> None:
-    df.write.mode("overwrite").parquet(path)
+    """Replace a master table; the old rows stay readable until the new ones are complete."""
+    _replace_partitions(df.withColumn("snapshot", F.lit("current")), path, "snapshot")
+
+
+def append_run(df: DataFrame, path: str, run: str) -> None:
+    """Append the rows of one run; repeating the run replaces its own rows."""
+    _replace_partitions(df.withColumn("run", F.lit(run)), path, "run")
 
 
 def append_by_month(df: DataFrame, path: str, month: F.Column, batch: str) -> None:
     """Append ``df`` partitioned by month, replacing only this batch's partitions on rerun."""
-    (
-        df.withColumn("load_batch", F.lit(batch)).withColumn("month", month)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("load_batch", "month")
-        .parquet(path)
-    )
+    _replace_partitions(df.withColumn("load_batch", F.lit(batch)).withColumn("month", month), path, "load_batch", "month")
 
 
 def load_store(spark: SparkSession, folder: str, target: str, batch: str | None = None) -> DataFrame:
@@ -52,9 +60,8 @@ def load_store(spark: SparkSession, folder: str, target: str, batch: str | None
 
     Master tables are replaced whole; fact and ledger tables are appended by calendar month
     of their event time.  Order lines take their order's month (``__unknown__`` for lines of
-    unknown orders).
+    unknown orders).  ``batch`` names the load; by default each table's rows name their own.
     """
-    batch = batch or batch_id_for(folder)
     report = []
     orders = read_table(spark, folder, "order_headers")
     for name in TABLE_NAMES:
@@ -64,13 +71,14 @@ def load_store(spark: SparkSession, folder: str, target: str, batch: str | None
             write_master(df, path)
             mode = "overwrite"
         else:
+            named = batch or batch_of(df)
             if name == "order_items":
                 months = orders.select("order_id", F.date_format("ordered_at", "yyyy-MM").alias("_m"))
                 df = df.join(months, "order_id", "left").select(*df.columns, "_m")
                 month = F.coalesce(F.col("_m"), F.lit(UNKNOWN_MONTH))
-                append_by_month(df, path, month, batch)
+                append_by_month(df, path, month, named)
             else:
-                append_by_month(df, path, F.date_format(FACT_MONTH_COLUMN[name], "yyyy-MM"), batch)
+                append_by_month(df, path, F.date_format(FACT_MONTH_COLUMN[name], "yyyy-MM"), named)
             mode = "append"
         report.append((name, mode))
     counts = None

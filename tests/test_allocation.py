@@ -70,14 +70,28 @@ def test_refused_order_frees_stock_for_later_ones(spark):
                    4: (False, "discontinued"), 5: (False, "unknown_product")}
 
 
-def test_small_windows_interleave_with_bounds(spark, small_dir):
-    from merchflow.sources.tables import Tables
-
-    want, stock = _replay(small_dir)
-    t = Tables(spark, small_dir)
-    decisions, closing = allocation.allocate(t.order_headers, t.order_items, t.products, window=5)
-    assert {r.order_id: (r.accepted, r.reason) for r in decisions.collect()} == want
-    assert {r.product_id: r.closing_stock for r in closing.collect()} == stock
+def test_scarce_stock_is_replayed_exactly(spark):
+    """Every product is asked for more than it has."""
+    import random
+
+    rng = random.Random(4)
+    stock = {p: rng.randint(0, 8) for p in range(1, 6)}
+    lines = [(i, rng.randint(1, 23), rng.randint(1, 5), rng.randint(1, 2)) for i in range(40)]
+    demand: dict[int, dict[int, int]] = {}
+    for _, o, p, q in lines:
+        demand.setdefault(o, {})[p] = demand.setdefault(o, {}).get(p, 0) + q
+    left, want = dict(stock), {}
+    for o in sorted(demand):
+        want[o] = all(q <= left[p] for p, q in demand[o].items())
+        if want[o]:
+            for p, q in demand[o].items():
+                left[p] -= q
+    products = spark.createDataFrame([(p, n, "Available") for p, n in stock.items()],
+                                     "product_id long, stock_quantity int, status string")
+    items = spark.createDataFrame(lines, "order_item_id long, order_id long, product_id long, quantity int")
+    decisions, closing = allocation.allocate(_orders(spark, [(o, o) for o in demand]), items, products)
+    assert {r.order_id: r.accepted for r in decisions.collect()} == want
+    assert {r.product_id: r.closing_stock for r in closing.collect()} == left
 
 
 def test_allocation_matches_reference_sql(spark, small_dir):

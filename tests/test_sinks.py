@@ -9,7 +9,11 @@ import tempfile
 
 import pyarrow.parquet as pq
 
+from pyspark.sql import functions as F
+
+from merchflow.plans import loyalty, orders
 from merchflow.sources import sinks
+from merchflow.sources.tables import Tables
 
 
 def _rows(path):
@@ -32,6 +36,31 @@ def test_rerun_of_a_batch_neither_loses_nor_doubles(spark, small_dir):
     assert _rows(os.path.join(target, "products")) == first["products"][1]
 
 
+def test_new_rows_from_the_same_folder_are_added(spark):
+    target = tempfile.mkdtemp(prefix="merchflow-append-test-") + "/movements"
+    month = F.lit("2025-01")
+    first, more = spark.range(70), spark.range(70, 120)
+    for rows in (first, more, more.repartition(3), first):
+        sinks.append_by_month(rows, target, month, sinks.batch_of(rows))
+    assert _rows(target) == 120
+
+
+def test_each_night_leaves_its_audit_row(spark, mid_dir):
+    target = tempfile.mkdtemp(prefix="merchflow-close-test-")
+    for night in ("2025-12-30 23:59:59", "2025-12-31 23:59:59", "2025-12-31 23:59:59"):
+        closed = orders.close_business_day(spark, mid_dir, as_of=night, target=target).count()
+    assert closed > 0 and _rows(f"{target}/audit_logs") == 2
+    assert _rows(f"{target}/loyalty_earns") == _rows(f"{target}/delivery_audit") == 2 * closed
+
+
+def test_second_backfill_finds_nothing(spark, small_dir):
+    target = tempfile.mkdtemp(prefix="merchflow-backfill-test-")
+    assert loyalty.backfill_loyalty(spark, small_dir, target).count() > 0
+    ledger = spark.read.parquet(f"{target}/loyalty_transactions")
+    assert loyalty.missing_earns(Tables(spark, small_dir).order_headers, ledger).count() == 0
+    assert ledger.count() == ledger.select("transaction_id").distinct().count()
+
+
 def test_json_documents_keep_nulls_and_nesting(spark):
     df = spark.createDataFrame([(1, None, [(2, "x")])], "id long, note string, items array<struct<k:long,v:string>>")
     doc = json.loads(sinks.json_documents(df).first().document)
