@@ -1,7 +1,7 @@
 """A quality sample of a corpus by importance resampling.
 
-Two bag-of-n-grams models with hashed n-grams are counted: one over the documents known to
-be good, one over all documents.  A document's weight is the ratio of its chances under the
+Two bag-of-n-grams models with hashed n-grams are counted: one over documents known to be
+good, one over all documents.  A document's weight is the ratio of its chances under the
 two.  Adding Gumbel noise to the log weights and keeping the largest draws a sample without
 replacement in proportion to the weights.
 """
@@ -23,6 +23,8 @@ from merchflow.session import ship_package
 BUCKETS = 1 << 14
 #: Share of the documents that the sample keeps.
 SHARE = 0.8
+#: Most labelled good documents that the target model is fitted on, chosen by a hash of their id.
+TARGET_DOCUMENTS = 50_000
 
 _KIND = np.full(256, 3, np.uint8)  # 0 white space, 1 letters, 2 digits, 3 other signs
 _KIND[[9, 10, 11, 12, 13, 32]] = 0
@@ -116,8 +118,8 @@ def resample(docs: DataFrame, share: float = SHARE, seed: int = 0) -> DataFrame:
     return ranked.where(F.col("sample_rank") <= keep).select("doc_id", "log_weight", "sample_rank")
 
 
-def quality_sample(spark: SparkSession, folder: str) -> DataFrame:
-    """The documents that resemble those labelled as good."""
+def quality_sample(spark: SparkSession, folder: str, most: int = TARGET_DOCUMENTS) -> DataFrame:
+    """The documents that resemble those labelled as good; the target model sees at most ``most`` of these."""
     good = (spark.read.parquet(f"{folder}/labels.parquet").where("quality = 1").select("doc_id").distinct()
-            .withColumn("good", F.lit(True)))
-    return resample(documents(spark, folder).select("doc_id", "text").join(good, "doc_id", "left"))
+            .orderBy(F.xxhash64("doc_id"), "doc_id").limit(most).withColumn("good", F.lit(True)))
+    return resample(documents(spark, folder).select("doc_id", "text").join(F.broadcast(good), "doc_id", "left"))
