@@ -1,7 +1,7 @@
 """A quality sample of a corpus by importance resampling.
 
-Two bag-of-n-grams models with hashed n-grams are counted: one over documents known to be
-good, one over all documents.  A document's weight is the ratio of its chances under the
+Two bag-of-n-grams models with hashed n-grams are counted: one over the documents known to
+be good, one over all documents.  A document's weight is the ratio of its chances under the
 two.  Adding Gumbel noise to the log weights and keeping the largest draws a sample without
 replacement in proportion to the weights.
 """
@@ -23,8 +23,6 @@ from merchflow.session import ship_package
 BUCKETS = 1 << 14
 #: Share of the documents that the sample keeps.
 SHARE = 0.8
-#: Most labelled good documents that the target model is fitted on, chosen by a hash of their id.
-TARGET_DOCUMENTS = 50_000
 
 _KIND = np.full(256, 3, np.uint8)  # 0 white space, 1 letters, 2 digits, 3 other signs
 _KIND[[9, 10, 11, 12, 13, 32]] = 0
@@ -53,17 +51,23 @@ def ngram_buckets(data: np.ndarray, offs: np.ndarray) -> tuple[np.ndarray, np.nd
 
 
 def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(text, good) to each bucket's n-grams in all and in good texts, over the whole task."""
-    counts = np.zeros((2, BUCKETS), np.int64)
+    """Texts to the number of n-grams in each bucket, over the whole task."""
+    counts = np.zeros(BUCKETS, np.int64)
     for batch in batches:
         data, offs = text_bytes(batch.column("text"))
-        good = batch.column("good").to_numpy(zero_copy_only=False)
         for lo, hi in row_groups(offs):
-            text, bucket = ngram_buckets(data[offs[lo]:offs[hi]], offs[lo:hi + 1] - offs[lo])
-            counts[0] += np.bincount(bucket, minlength=BUCKETS)
-            counts[1] += np.bincount(bucket[good[lo:hi][text]], minlength=BUCKETS)
-    yield pa.RecordBatch.from_arrays([pa.array(np.arange(BUCKETS)), pa.array(counts[0]), pa.array(counts[1])],
-                                     ["bucket", "raw", "target"])
+            _, bucket = ngram_buckets(data[offs[lo]:offs[hi]], offs[lo:hi + 1] - offs[lo])
+            counts += np.bincount(bucket, minlength=BUCKETS)
+    yield pa.RecordBatch.from_arrays([pa.array(np.arange(BUCKETS)), pa.array(counts)], ["bucket", "n"])
+
+
+def bucket_counts(texts: DataFrame) -> np.ndarray:
+    """How many n-grams of all texts fall into each bucket."""
+    counts = np.zeros(BUCKETS)
+    for bucket, n in (texts.select(F.coalesce("text", F.lit("")).alias("text"))
+                      .mapInArrow(_counted, "bucket long, n long").groupBy("bucket").agg(F.sum("n")).collect()):
+        counts[bucket] = n
+    return counts
 
 
 def _weighed(ratio: np.ndarray):
@@ -80,25 +84,20 @@ def _weighed(ratio: np.ndarray):
     return run
 
 
-def log_weights(docs: DataFrame) -> DataFrame:
-    """(doc_id, row, log_weight) from ``docs`` (doc_id, text, good); all rows are counted.
+def log_weights(docs: DataFrame, target: DataFrame) -> DataFrame:
+    """(doc_id, row, log_weight) of every row of ``docs``; ``target`` holds the good documents' ``text``.
 
-    Null texts count as empty and weigh 1.  ``row`` is a hash of the row's id and text.
+    Null texts count as empty and weigh 1; without n-grams in ``target`` all rows do.  ``row``
+    is a hash of the row's id and text.
     """
     ship_package(docs.sparkSession)
-    texts = docs.select("doc_id", F.xxhash64("doc_id", "text").alias("row"), F.coalesce("text", F.lit("")).alias("text"),
-                        F.coalesce("good", F.lit(False)).alias("good"))
-    counts = texts.select("text", "good").mapInArrow(_counted, "bucket long, raw long, target long").groupBy("bucket") \
-        .agg(F.sum("raw"), F.sum("target")).collect()
-    table = np.ones((2, BUCKETS))
-    for bucket, raw, target in counts:
-        table[:, bucket] += raw, target
-    if not sum(r[2] for r in counts):
-        table[1] = table[0]
+    raw, good = bucket_counts(docs), bucket_counts(target)
+    table = np.stack([raw, good if good.any() else raw]) + 1
     share = table / table.sum(axis=1, keepdims=True)
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return texts.select("doc_id", "row", "text").mapInArrow(_weighed(np.log(share[1] / share[0])),
-                                                            f"doc_id {kind}, row long, log_weight double")
+    texts = docs.select("doc_id", F.xxhash64("doc_id", "text").alias("row"),
+                        F.coalesce("text", F.lit("")).alias("text"))
+    return texts.mapInArrow(_weighed(np.log(share[1] / share[0])), f"doc_id {kind}, row long, log_weight double")
 
 
 def gumbel(row: Column, seed: int = 0) -> Column:
@@ -107,19 +106,24 @@ def gumbel(row: Column, seed: int = 0) -> Column:
     return -F.log(-F.log(draw))
 
 
-def resample(docs: DataFrame, share: float = SHARE, seed: int = 0) -> DataFrame:
+def resample(docs: DataFrame, target: DataFrame, share: float = SHARE, seed: int = 0) -> DataFrame:
     """The sampled rows' (doc_id, log_weight, sample_rank), rank 1 first.
 
     Keeps ``share`` of all rows, rounded up, by the largest noisy weights.
     """
-    noisy = staged(log_weights(docs).withColumn("_key", F.col("log_weight") + gumbel(F.col("row"), seed)), "log-weights")
+    key = F.col("log_weight") + gumbel(F.col("row"), seed)
+    noisy = staged(log_weights(docs, target).withColumn("_key", key), "log-weights")
     keep = -int(-noisy.count() * share // 1)
     ranked = with_positions(noisy, [F.desc("_key"), F.col("row")], "sample_rank")
     return ranked.where(F.col("sample_rank") <= keep).select("doc_id", "log_weight", "sample_rank")
 
 
-def quality_sample(spark: SparkSession, folder: str, most: int = TARGET_DOCUMENTS) -> DataFrame:
-    """The documents that resemble those labelled as good; the target model sees at most ``most`` of these."""
-    good = (spark.read.parquet(f"{folder}/labels.parquet").where("quality = 1").select("doc_id").distinct()
-            .orderBy(F.xxhash64("doc_id"), "doc_id").limit(most).withColumn("good", F.lit(True)))
-    return resample(documents(spark, folder).select("doc_id", "text").join(F.broadcast(good), "doc_id", "left"))
+def quality_sample(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents that resemble those labelled as good.
+
+    Only the count of good texts needs the labels, so texts are shuffled once, in the same
+    way however many labels there are.
+    """
+    docs = documents(spark, folder).select("doc_id", "text")
+    good = spark.read.parquet(f"{folder}/labels.parquet").where("quality = 1").select("doc_id")
+    return resample(docs, docs.join(good.hint("shuffle_hash"), "doc_id", "left_semi"))

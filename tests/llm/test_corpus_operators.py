@@ -249,10 +249,24 @@ def test_sample_prefers_the_target(spark):
             for i in range(200)] + [(i, "$$ !! " * 30, False) for i in range(200, 260)]
     rows += [(None, None, None), (300, "", None)]
     frame = spark.createDataFrame(rows, "doc_id long, text string, good boolean")
-    got = importance_sampling.resample(frame, share=0.75).collect()
+    good = frame.where("good")
+    got = importance_sampling.resample(frame, good, share=0.75).collect()
     assert len(got) == 197 and sorted(r.sample_rank for r in got) == list(range(1, 198))
     assert not {r.doc_id for r in got} & set(range(200, 260))
-    assert {r.doc_id for r in got} == {r.doc_id for r in importance_sampling.resample(frame.repartition(3), 0.75).collect()}
+    again = importance_sampling.resample(frame.repartition(3), good, share=0.75).collect()
+    assert {r.doc_id for r in got} == {r.doc_id for r in again}
+
+
+def test_target_model_counts_every_labelled_document(spark, tmp_path, monkeypatch):
+    """Repeated labels count once, and labels of unknown documents not at all."""
+    rows = [(i, f"word{i} and more", "en") for i in range(40)] + [(None, "no id", None), (41, None, None)]
+    spark.createDataFrame(rows, "doc_id long, text string, lang string").write.parquet(f"{tmp_path}/documents.parquet")
+    labels = [(i, int(i % 2 == 0)) for i in range(60)] + [(0, 1), (None, 1), (3, None)]
+    spark.createDataFrame(labels, "doc_id long, quality int").write.parquet(f"{tmp_path}/labels.parquet")
+    seen = []
+    monkeypatch.setattr(importance_sampling, "resample", lambda docs, target: seen.append(target) or docs)
+    importance_sampling.quality_sample(spark, str(tmp_path))
+    assert sorted(r.doc_id for r in seen[0].collect()) == list(range(0, 40, 2))
 
 
 def test_empty_tables(spark, none):
@@ -261,7 +275,7 @@ def test_empty_tables(spark, none):
     assert simhash_dedup.near_duplicates(none).count() == 0
     assert packing.pack(none, packing.default_tokenizer()).count() == 0
     assert license_scan.scan(none).count() == 0
-    assert importance_sampling.resample(none.selectExpr("doc_id", "text", "true AS good")).count() == 0
+    assert importance_sampling.resample(none, none).count() == 0
     bench = spark.createDataFrame([], "item_id long, text string")
     assert decontamination.benchmark_leaks(none, bench).count() == 0
     assert url_filter.judge(spark.createDataFrame([], "page_id long, url string"), url_filter.RULES).count() == 0
