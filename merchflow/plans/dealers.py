@@ -155,3 +155,28 @@ SELECT d.dealer_id, CAST(last.debt / 100 AS DECIMAL(28,2)) AS debt_amount,
        coalesce(acc.n, 0) AS accepted_postings
 FROM dealers d JOIN last ON last.dealer_id = d.dealer_id LEFT JOIN acc ON acc.dealer_id = d.dealer_id
 """
+
+
+# ----------------------------------------------------------------------------- statements
+
+def monthly_statements(dealers: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Per dealer and month with postings that counted: opening debt, what moved it, closing debt."""
+    counted = decided_postings(dealers, ledger).where("accepted").join(
+        ledger.select("debt_id", F.date_format("created_at", "yyyy-MM").alias("month")), "debt_id")
+
+    def total(*types: str) -> Column:
+        return F.sum(F.when(F.col("transaction_type").isin(*types), F.col("amount")).otherwise(0)).cast(MONEY)
+
+    months = counted.groupBy("dealer_id", "month").agg(
+        total("Invoice").alias("invoiced"), total("Payment Received").alias("received"),
+        total("Adjustment", "Refund").alias("charged"),
+        _money(F.max_by("_debt_after", "fold_position")).alias("closing_debt"), F.count(F.lit(1)).alias("postings"))
+    opening = F.col("closing_debt") - F.col("invoiced") - F.col("charged") + F.col("received")
+    return months.select("dealer_id", "month", opening.cast(MONEY).alias("opening_debt"), "invoiced", "received",
+                         "charged", "closing_debt", "postings")
+
+
+def dealer_statements(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly account statement of every dealer."""
+    t = Tables(spark, folder)
+    return monthly_statements(t.dealers, t.debt_transactions)

@@ -1,7 +1,8 @@
 """Editing orders after placement: what may change in which status, line replacement, and
 the audit trail of edits.
 
-Edits are a table (seq, order_id, role, set_fields, and the new values).  What an edit may
+Edits are a table (seq, order_id, role, set_fields, and the new values), which
+``supplied_fields`` makes from stored requests.  What an edit may
 change depends on the order's delivery status:
 
 * Pending, Confirmed, Processing: customer, shipping address, city, payment method (the
@@ -19,16 +20,20 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from merchflow.functions.json import json_value
 from merchflow.functions.rules import DEFAULT_AS_OF, POLICY, as_timestamp
+from merchflow.operators.positions import with_positions
 from merchflow.plans.orders import payment_terms, priced_lines
+from merchflow.plans.placement import cancel
+from merchflow.sources.sinks import default_target
+from merchflow.sources.tables import Tables
 
 PRE_SHIPPING = ("Pending", "Confirmed", "Processing")
 EDITABLE = {
-    "pre_shipping": ("customer_id", "shipping_address", "city", "payment_method", "note"),
+    "pre_shipping": ("customer_id", "shipping_address", "city", "payment_method", "note", "items"),
     "shipping": ("tracking_code", "shipping_carrier", "note"),
     "delivered": ("note",),
 }
@@ -51,13 +56,16 @@ def _allowed(mode: Column) -> Column:
 
 def decide_edits(orders: DataFrame, edits: DataFrame, as_of=DEFAULT_AS_OF,
                  lock_days: int = POLICY.edit_lock_days) -> DataFrame:
-    """Every edit with its outcome and the columns it actually changes (``fields``)."""
+    """Every edit with its outcome and the columns it actually changes (``fields``).
+
+    An order's age counts up to the edit's ``requested_at`` if there is one, else to ``as_of``.
+    """
     now = dt.datetime.fromisoformat(as_of) if isinstance(as_of, str) else as_of
     o = orders.select("order_id", "order_number", "delivery_status", "ordered_at")
     e = edits.join(o, "order_id", "left")
     mode = _mode(F.col("delivery_status"))
     age = F.floor(F.expr("timestampdiff(MICROSECOND, ordered_at, ts_now)") / F.lit(86_400_000_000))
-    e = e.withColumn("ts_now", as_timestamp(now)).withColumn("_mode", mode).withColumn("_age", age)
+    e = e.withColumn("ts_now", F.col("requested_at") if "requested_at" in edits.columns else as_timestamp(now)).withColumn("_mode", mode).withColumn("_age", age)
     fields = F.array_intersect(F.filter(F.col("set_fields"), lambda f: f != "payment_confirmed"), _allowed(mode))
     reason = (F.when(F.col("delivery_status").isNull(), "unknown_order")
               .when(F.col("_mode") == "closed", "order_closed").when(F.col("_mode") == "unknown", "not_editable")
@@ -132,7 +140,7 @@ def cancellation_audit(orders: DataFrame, cancellations: DataFrame) -> DataFrame
                             F.lit(', "changes": [{"field": "delivery_status", "from": '),
                             json_value(F.col("delivery_status")), F.lit(', "to": "Cancelled"}]}')))
     return c.select(
-        F.lit(None).cast("long").alias("seq"), "order_id", F.lit("Orders").alias("module"),
+        "seq" if "seq" in c.columns else F.lit(None).cast("long").alias("seq"), "order_id", F.lit("Orders").alias("module"),
         F.concat(F.when(deleted, F.lit("Order deleted: ")).otherwise(F.lit("Order cancelled: ")), F.col("order_number"))
         .alias("action"), F.when(deleted, "High").otherwise("Medium").alias("risk_level"), detail.alias("details"))
 
@@ -149,8 +157,9 @@ def replace_lines(orders: DataFrame, items: DataFrame, products: DataFrame, repl
     """
     o = orders.select("order_id", "delivery_status", "dealer_id", "shipping_fee", "loyalty_discount", "total_amount")
     req = replacements.select("seq", "order_id").distinct().join(o, "order_id", "left")
-    new = replacements.withColumn("order_item_id", F.col("seq") * 1000 + F.row_number().over(
-        Window.partitionBy("seq").orderBy("product_id", "quantity")))
+    top = items.agg(F.max("order_item_id")).first()[0] or 0
+    line = [F.col(c) for c in ("seq", "product_id", "quantity", "unit_price")]
+    new = with_positions(replacements, line, "_line").withColumn("order_item_id", F.col("_line") + top)
     priced = priced_lines(new.select("order_item_id", F.col("seq").alias("order_id"), "product_id", "quantity",
                                      "unit_price"), products.withColumn("stock_quantity", F.lit(2 ** 31 - 1)))
     demand = new.groupBy("seq", "order_id", "product_id").agg(F.sum("quantity").alias("_need"))
@@ -178,3 +187,59 @@ def replace_lines(orders: DataFrame, items: DataFrame, products: DataFrame, repl
         F.abs(diff).cast("decimal(18,2)").alias("amount"))
     new_lines = priced.join(ok.select(F.col("seq").alias("order_id")), "order_id", "left_semi")
     return {"decisions": decided.drop("dealer_id"), "new_lines": new_lines, "postings": postings}
+
+
+# ----------------------------------------------------------------------------- stored requests
+
+def supplied_fields(requests: DataFrame) -> DataFrame:
+    """Stored edit requests with ``set_fields``: the header columns that each supplies."""
+    cols = [c for c in EDIT_COLUMNS if c in requests.columns]
+    return requests.where("action = 'edit'").withColumn(
+        "set_fields", F.array_compact(F.array(*[F.when(F.col(c).isNotNull(), F.lit(c)) for c in cols])))
+
+
+def header_edits(t: Tables) -> DataFrame:
+    """Decided edits of order headers; edits that only replace lines are left out, and an edit
+    that names an unknown customer is refused."""
+    edits = supplied_fields(t.order_edit_requests).where("items IS NULL OR size(set_fields) > 0")
+    decided = decide_edits(t.order_headers, edits)
+    known = t.customers.select("customer_id", F.lit(True).alias("_known"))
+    lost = F.array_contains("fields", "customer_id") & F.col("_known").isNull() & F.col("accepted")
+    return (decided.join(known, "customer_id", "left").withColumn("_lost", lost)
+            .withColumn("reason", F.when(F.col("_lost"), "unknown_customer").otherwise(F.col("reason")))
+            .withColumn("accepted", F.col("accepted") & ~F.col("_lost")).drop("_known", "_lost"))
+
+
+def edit_orders(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Decide the requested edits of order headers and write the edited ``orders`` under ``target``."""
+    t = Tables(spark, folder)
+    out = target or default_target(spark, "order-edits")
+    decided = header_edits(t)
+    decided.write.mode("overwrite").parquet(f"{out}/decisions")
+    decided = spark.read.schema(decided.schema).parquet(f"{out}/decisions")
+    edited_orders(t.order_headers, decided).write.mode("overwrite").parquet(f"{out}/orders")
+    return decided.select("seq", "order_id", "role", "delivery_status", "fields", "accepted", "reason")
+
+
+def audit_order_edits(spark: SparkSession, folder: str) -> DataFrame:
+    """Audit rows of accepted edits, cancellations and deletions; an order's first cancellation counts."""
+    t = Tables(spark, folder)
+    first = t.order_edit_requests.where("action = 'cancel'").groupBy("order_id").agg(F.min("seq").alias("seq"))
+    cancelled = cancel(t.order_headers, t.order_items, t.products, first)["decisions"].join(first, "order_id")
+    return edit_audit(t.order_headers, header_edits(t)).unionByName(cancellation_audit(t.order_headers, cancelled))
+
+
+def replace_order_items(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Decide the requested line replacements; write ``new_lines`` and dealer ``postings`` under ``target``."""
+    t = Tables(spark, folder)
+    out = target or default_target(spark, "line-replacements")
+    asked = t.order_edit_requests.where("action = 'edit' AND items IS NOT NULL")
+    allowed = decide_edits(t.order_headers, asked.select("seq", "order_id", "role", "requested_at",
+                                                         F.array(F.lit("items")).alias("set_fields")))
+    lines = (asked.join(allowed.where("accepted").select("seq"), "seq", "left_semi")
+             .select("seq", "order_id", F.inline("items")))
+    done = replace_lines(t.order_headers, t.order_items, t.products, lines)
+    for name in ("new_lines", "postings"):
+        done[name].write.mode("overwrite").parquet(f"{out}/{name}")
+    refused = allowed.where("NOT accepted").select("seq", "order_id", "accepted", "reason")
+    return done["decisions"].unionByName(refused, allowMissingColumns=True)

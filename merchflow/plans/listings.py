@@ -11,11 +11,12 @@ never from a window without a partition key.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from merchflow.functions.rules import DEFAULT_AS_OF, day_range
+from merchflow.functions.rules import DEFAULT_AS_OF, day_range, paging
 from merchflow.functions.text import fold, fold_key, search_any
 from merchflow.operators.positions import with_pages
 from merchflow.plans.reports import return_labels
@@ -602,3 +603,43 @@ def raw_material_listing(materials: DataFrame, status=None, search: str | None =
     m = _where(m, search_any(["material_name", "supplier_name", "origin"], search))
     return with_pages(m, [F.col("status").asc_nulls_first(), fold(F.col("material_name")).asc_nulls_first(),
                           F.col("material_id")], limit)
+
+
+def raw_materials_list(spark: SparkSession, folder: str, status=None, search: str | None = None,
+                       limit: int = 20) -> DataFrame:
+    """The raw-material register by status and name, paged."""
+    return raw_material_listing(Tables(spark, folder).raw_materials, status, search, limit)
+
+
+def listing_totals(spark: SparkSession, folder: str, limit: int = 20) -> DataFrame:
+    """Rows and pages of every paged listing without filters; an empty one has 0 of both."""
+    t = Tables(spark, folder)
+    listings = {
+        "orders": t.order_headers, "customers": t.customers, "products": t.products, "dealers": t.dealers,
+        "promotions": t.promotions, "raw_materials": t.raw_materials,
+        "stock_movements": t.stock_transactions.join(t.products, "product_id", "left_semi"),
+        "returns": t.return_requests.join(t.order_headers, "order_id", "left_semi"),
+    }
+    totals = [rows.agg(F.count(F.lit(1)).alias("total")).select(F.lit(name).alias("listing"), "total")
+              for name, rows in listings.items()]
+    return reduce(DataFrame.unionByName, totals).withColumn("pages", paging(F.col("total"), limit))
+
+
+LISTING_TOTALS_SQL = """
+SELECT listing, total, CAST(ceil(total / 20) AS BIGINT) AS pages FROM (
+  SELECT 'orders' AS listing, count(*) AS total FROM order_headers
+  UNION ALL SELECT 'customers', count(*) FROM (SELECT DISTINCT * FROM customers)
+  UNION ALL SELECT 'products', count(*) FROM products
+  UNION ALL SELECT 'dealers', count(*) FROM dealers
+  UNION ALL SELECT 'promotions', count(*) FROM promotions
+  UNION ALL SELECT 'raw_materials', count(*) FROM raw_materials
+  UNION ALL SELECT 'stock_movements', count(*) FROM (SELECT DISTINCT * FROM stock_transactions)
+            WHERE product_id IN (SELECT product_id FROM products)
+  UNION ALL SELECT 'returns', count(*) FROM return_requests WHERE order_id IN (SELECT order_id FROM order_headers))
+"""
+
+MATERIAL_LISTING_SQL = """
+SELECT *, CAST(ceil(position / 20) AS BIGINT) AS page FROM (
+  SELECT *, row_number() OVER (ORDER BY status, rtrim(replace(strip_accents(lower(material_name)), 'đ', 'd')),
+                               material_id) AS position FROM raw_materials)
+"""

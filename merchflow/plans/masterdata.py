@@ -7,10 +7,14 @@ is returned alongside the updated rows.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from merchflow.functions.text import fold_key
+from merchflow.operators.components import smallest_reachable
+from merchflow.plans.staff import register_on
 from merchflow.sources.sinks import default_target
 from merchflow.sources.tables import Tables
 
@@ -462,3 +466,118 @@ FROM pr, ptop, LATERAL (SELECT
        WHEN pr.end_date < pr.start_date THEN 'end_before_start'
        WHEN pr.promo_type = 'percentage' AND pr.discount_rate > 100 THEN 'rate_above_100' END AS r) x
 """
+
+
+# ----------------------------------------------------------------------------- lookups, loads, merges
+
+def master_lookup(table: DataFrame, keys: DataFrame, table_name: str, name: str, status: str | None = None,
+                  debt: str | None = None) -> DataFrame:
+    """Rows of one master table for distinct non-null ``keys`` (key), missing ones included."""
+    held = table.select(
+        F.col(table.columns[0]).alias("key"), F.lit(True).alias("_held"), F.col(name).alias("name"),
+        (F.col(status) if status else F.lit(None).cast("string")).alias("status"),
+        (F.col(debt) if debt else F.lit(None)).cast("decimal(18,2)").alias("outstanding_debt"))
+    return keys.where("key IS NOT NULL").distinct().join(held, "key", "left").select(
+        F.lit(table_name).alias("table_name"), "key", F.coalesce("_held", F.lit(False)).alias("found"), "name",
+        "status", "outstanding_debt")
+
+
+def lookup_master_data(spark: SparkSession, folder: str, dealer_ids: list[int] | None = None,
+                       promotion_ids: list[int] | None = None, category_ids: list[int] | None = None) -> DataFrame:
+    """Dealers, promotions and categories by key; by default every key that the other tables name."""
+    t = Tables(spark, folder)
+
+    def keys(given: list[int] | None, *sources: DataFrame) -> DataFrame:
+        if given is not None:
+            return spark.createDataFrame([(k,) for k in given], "key long")
+        return reduce(DataFrame.union, sources).toDF("key")
+
+    return (master_lookup(t.dealers, keys(dealer_ids, t.order_headers.select("dealer_id"),
+                                          t.debt_transactions.select("dealer_id")),
+                          "dealers", "dealer_name", "partner_status", "debt_amount")
+            .unionByName(master_lookup(t.promotions, keys(promotion_ids, t.promotions.select("promotion_id")),
+                                       "promotions", "promotion_name", "status"))
+            .unionByName(master_lookup(t.categories, keys(category_ids, t.products.select("category_id")),
+                                       "categories", "category_name")))
+
+
+def load_unique_rows(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Load categories, products and the latest staff register; the first row of each name, SKU or email stays.
+
+    Writes accepted rows as master tables and the others to ``<table>_quarantine`` under ``target``.
+    """
+    t = Tables(spark, folder)
+    out = target or default_target(spark, "unique-load")
+    tables = {"categories": (t.categories, "category_name"), "products": (t.products, "sku"),
+              "users": (register_on(t.users), "email")}
+    decisions = []
+    for name, (rows, column) in tables.items():
+        row_id = rows.columns[0]
+        keyed = rows.withColumn("_key", fold_key(column))
+        first = keyed.where("_key IS NOT NULL").groupBy("_key").agg(F.min(row_id).alias("_kept"))
+        decided = keyed.join(first, "_key", "left").drop("_key").withColumn("_kept", F.coalesce("_kept", row_id))
+        path = f"{out}/decided/{name}"
+        decided.write.mode("overwrite").parquet(path)
+        decided = spark.read.schema(decided.schema).parquet(path)
+        accepted = F.col(row_id) == F.col("_kept")
+        decided.where(accepted).drop("_kept").write.mode("overwrite").parquet(f"{out}/{name}")
+        decided.where(~accepted).withColumnRenamed("_kept", "kept_id").write.mode("overwrite").parquet(
+            f"{out}/{name}_quarantine")
+        decisions.append(decided.select(
+            F.lit(name).alias("table_name"), F.col(row_id).alias("row_id"), F.col(column).alias("key_value"),
+            accepted.alias("accepted"), F.when(~accepted, "duplicate").alias("reason"), F.col("_kept").alias("kept_id")))
+    return reduce(DataFrame.unionByName, decisions)
+
+
+def merged_customers(customers: DataFrame) -> DataFrame:
+    """Every customer's surviving record: the lowest id reachable over shared emails and phone numbers.
+
+    Each customer is linked to the lowest id with the same email or number, never to all of them.
+    """
+    email = F.lower(F.regexp_replace("email", r"(?U)^\s+|\s+$", ""))
+    phone = F.regexp_replace(F.regexp_replace("phone_number", "[^0-9]", ""), "^84", "0")
+    marks = customers.select("customer_id", F.explode(F.array(
+        F.struct(F.lit("email").alias("kind"), email.alias("mark")),
+        F.struct(F.lit("phone").alias("kind"), phone.alias("mark")))).alias("_m")).select("customer_id", "_m.*")
+    marks = marks.where("mark <> ''")
+    lowest = marks.groupBy("kind", "mark").agg(F.min("customer_id").alias("b"))
+    links = marks.join(lowest, ["kind", "mark"]).select(F.col("customer_id").alias("a"), "b")
+    master = F.coalesce("component", "customer_id")
+    mapped = customers.select("customer_id").distinct().join(
+        smallest_reachable(links).withColumnRenamed("node", "customer_id"), "customer_id", "left").select(
+        "customer_id", master.alias("master_id"))
+    return mapped.join(mapped.groupBy("master_id").agg(F.count(F.lit(1)).alias("records")), "master_id").select(
+        "customer_id", "master_id", "records")
+
+
+def merge_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """People recorded as several customers, and the one record of each that survives."""
+    return merged_customers(Tables(spark, folder).customers)
+
+
+MASTER_LOOKUP_SQL = """
+WITH k AS (
+  SELECT DISTINCT 'dealers' AS t, dealer_id AS key FROM (SELECT dealer_id FROM order_headers UNION ALL
+                                                         SELECT dealer_id FROM debt_transactions)
+  UNION ALL SELECT DISTINCT 'promotions', promotion_id FROM promotions
+  UNION ALL SELECT DISTINCT 'categories', category_id FROM products)
+SELECT t AS table_name, key, coalesce(d.dealer_id, p.promotion_id, c.category_id) IS NOT NULL AS found,
+       coalesce(dealer_name, promotion_name, category_name) AS name, coalesce(partner_status, p.status) AS status,
+       debt_amount AS outstanding_debt
+FROM k LEFT JOIN dealers d ON t = 'dealers' AND d.dealer_id = key
+LEFT JOIN promotions p ON t = 'promotions' AND p.promotion_id = key
+LEFT JOIN categories c ON t = 'categories' AND c.category_id = key
+WHERE key IS NOT NULL
+"""
+
+UNIQUE_LOAD_SQL = """
+WITH r AS (
+  SELECT 'categories' AS table_name, category_id AS row_id, category_name AS key_value FROM categories
+  UNION ALL SELECT 'products', product_id, sku FROM products
+  UNION ALL SELECT 'users', entry_id, email FROM users WHERE snapshot_on = (SELECT max(snapshot_on) FROM users)),
+k AS (
+  SELECT *, min(row_id) OVER (PARTITION BY table_name, rtrim(replace(strip_accents(lower(key_value)), 'đ', 'd'))) AS kept_id
+  FROM r)
+SELECT table_name, row_id, key_value, row_id = kept_id AS accepted,
+       CASE WHEN row_id <> kept_id THEN 'duplicate' END AS reason, kept_id FROM k
+"""

@@ -1,9 +1,4 @@
-"""Staff activity register derived from the operational tables.
-
-The staff register itself is not part of the operational tables; every order, stock
-movement, debt posting and status request names the staff member who made it, so the
-register of active staff and their activity can be derived from those references.
-"""
+"""The staff register: its listing, and audit rows of its changes and of staff sessions."""
 
 from __future__ import annotations
 
@@ -11,45 +6,56 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from merchflow.operators.positions import with_pages
+from merchflow.plans.audit import session_audit, user_change_audit
+from merchflow.sources.sinks import default_target
 from merchflow.sources.tables import Tables
 
 
-def staff_activity(orders: DataFrame, movements: DataFrame, postings: DataFrame, requests: DataFrame) -> DataFrame:
-    acts = (orders.select("user_id", F.lit("orders").alias("kind"), F.col("ordered_at").alias("at"))
-            .unionByName(movements.select("user_id", F.lit("stock").alias("kind"), F.col("created_at").alias("at")))
-            .unionByName(postings.select("user_id", F.lit("debt").alias("kind"), F.col("created_at").alias("at")))
-            .unionByName(requests.select("user_id", F.lit("status").alias("kind"), F.col("event_at").alias("at"))))
-    return acts.where(F.col("user_id").isNotNull()).groupBy("user_id").agg(
-        F.count_if(F.col("kind") == "orders").alias("orders_handled"),
-        F.count_if(F.col("kind") == "stock").alias("stock_movements"),
-        F.count_if(F.col("kind") == "debt").alias("debt_postings"),
-        F.count_if(F.col("kind") == "status").alias("status_requests"),
-        F.min("at").alias("first_activity_at"), F.max("at").alias("last_activity_at"))
+def register_on(users: DataFrame, snapshot_on=None) -> DataFrame:
+    """The register's rows of one snapshot day, by default the latest."""
+    day = snapshot_on or users.agg(F.max("snapshot_on")).first()[0]
+    return users.where(F.col("snapshot_on") == F.lit(day))
 
 
 def users_list(spark: SparkSession, folder: str, limit: int = 20) -> DataFrame:
-    """Staff listing (no credentials) with each member's activity, by user id, paged."""
-    t = Tables(spark, folder)
-    rows = staff_activity(t.order_headers, t.stock_transactions, t.debt_transactions, t.status_events)
+    """Staff in the latest register, without credentials or update times, by user id, paged."""
+    rows = register_on(Tables(spark, folder).users).select(
+        "user_id", "full_name", "email", "role", "status", "office", "last_login_at", "created_at")
     return with_pages(rows, [F.col("user_id")], limit)
 
 
+def audit_user_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Staff created, deleted or changed in role or status between the first and last register."""
+    users = Tables(spark, folder).users
+    first = users.agg(F.min("snapshot_on")).first()[0]
+    return user_change_audit(register_on(users, first), register_on(users))
+
+
+def audit_sessions(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Security audit rows of logins and logouts; failed logins leave none.
+
+    Writes each member's last login to ``last_logins`` under ``target``.
+    """
+    t = Tables(spark, folder)
+    events = t.staff_events.select("user_id", "event", F.col("event_at").alias("at"))
+    rows, last = session_audit(events, register_on(t.users))
+    last.write.mode("overwrite").parquet(f"{target or default_target(spark, 'sessions')}/last_logins")
+    return rows
+
+
 # ----------------------------------------------------------------------------- reference SQL
 
 STAFF_LISTING_SQL = """
-WITH a AS (
-  SELECT user_id, 'orders' AS kind, ordered_at AS ts FROM order_headers
-  UNION ALL SELECT user_id, 'stock', created_at FROM (SELECT DISTINCT * FROM stock_transactions)
-  UNION ALL SELECT user_id, 'debt', created_at FROM (SELECT DISTINCT * FROM debt_transactions)
-  UNION ALL SELECT user_id, 'status', event_at FROM (SELECT DISTINCT * FROM status_events)),
-g AS (
-  SELECT user_id, count(*) FILTER (WHERE kind = 'orders') AS orders_handled,
-         count(*) FILTER (WHERE kind = 'stock') AS stock_movements,
-         count(*) FILTER (WHERE kind = 'debt') AS debt_postings,
-         count(*) FILTER (WHERE kind = 'status') AS status_requests,
-         min(ts) AS first_activity_at, max(ts) AS last_activity_at
-  FROM a WHERE user_id IS NOT NULL GROUP BY user_id)
-SELECT *, row_number() OVER (ORDER BY user_id) AS position,
+SELECT user_id, full_name, email, role, status, office, last_login_at, created_at,
+       row_number() OVER (ORDER BY user_id) AS position,
        CAST(ceil(row_number() OVER (ORDER BY user_id) / 20) AS BIGINT) AS page
-FROM g
+FROM users WHERE snapshot_on = (SELECT max(snapshot_on) FROM users)
+"""
+
+SESSION_AUDIT_SQL = """
+SELECT e.user_id, 'Security' AS module, CASE event WHEN 'login' THEN 'User login' ELSE 'User logout' END AS action,
+       'Normal' AS risk_level, 'email=' || u.email AS details, event_at AS created_at
+FROM (SELECT DISTINCT * FROM staff_events) e
+LEFT JOIN (SELECT * FROM users WHERE snapshot_on = (SELECT max(snapshot_on) FROM users)) u USING (user_id)
+WHERE event IN ('login', 'logout')
 """

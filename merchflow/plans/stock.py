@@ -300,3 +300,47 @@ SELECT count_id, product_id, stock_before, new_quantity AS counted, reason IS NU
          AS status_after
 FROM j
 """
+
+
+# ----------------------------------------------------------------------------- reconciliation
+
+def order_stock_differences(orders: DataFrame, items: DataFrame, movements: DataFrame) -> DataFrame:
+    """Per order number and product, what was ordered and what the ledger booked out, where they differ.
+
+    A Stock In that names the order takes back what a Stock Out booked.  Both sides are
+    summed before they are joined, so a best-seller adds one row per order.
+    """
+    ordered = (items.join(orders.select("order_id", "order_number"), "order_id")
+               .groupBy("order_number", "product_id").agg(F.sum("quantity").alias("_ordered")))
+    sign = F.when(F.col("transaction_type") == "Stock Out", 1).otherwise(-1)
+    booked = (movements.where(F.col("transaction_type").isin("Stock Out", "Stock In"))
+              .groupBy(F.col("reference_id").alias("order_number"), "product_id")
+              .agg(F.sum(F.col("quantity") * sign).alias("_booked"))
+              .join(orders.select("order_number"), "order_number", "left_semi"))
+    wanted, sent = F.coalesce("_ordered", F.lit(0)), F.coalesce("_booked", F.lit(0))
+    finding = (F.when(F.col("_booked").isNull(), "unbooked").when(F.col("_ordered").isNull(), "unordered")
+               .when(sent < wanted, "short").otherwise("over"))
+    return ordered.join(booked, ["order_number", "product_id"], "full_outer").where(wanted != sent).select(
+        "order_number", "product_id", wanted.alias("ordered"), sent.alias("booked"), finding.alias("finding"))
+
+
+def reconcile_order_stock(spark: SparkSession, folder: str) -> DataFrame:
+    """Differences between order lines and the stock booked out for them."""
+    t = Tables(spark, folder)
+    return order_stock_differences(t.order_headers, t.order_items, t.stock_transactions)
+
+
+ORDER_STOCK_DIFFERENCES_SQL = """
+WITH o AS (
+  SELECT order_number, product_id, sum(quantity) AS q FROM order_items JOIN order_headers USING (order_id) GROUP BY ALL),
+b AS (
+  SELECT reference_id AS order_number, product_id,
+         sum(CASE transaction_type WHEN 'Stock Out' THEN quantity ELSE -quantity END) AS q
+  FROM (SELECT DISTINCT * FROM stock_transactions)
+  WHERE transaction_type IN ('Stock Out', 'Stock In') AND reference_id IN (SELECT order_number FROM order_headers)
+  GROUP BY ALL)
+SELECT order_number, product_id, coalesce(o.q, 0) AS ordered, coalesce(b.q, 0) AS booked,
+       CASE WHEN b.q IS NULL THEN 'unbooked' WHEN o.q IS NULL THEN 'unordered' WHEN b.q < o.q THEN 'short'
+            ELSE 'over' END AS finding
+FROM o FULL JOIN b USING (order_number, product_id) WHERE coalesce(o.q, 0) <> coalesce(b.q, 0)
+"""

@@ -1,4 +1,4 @@
-"""Declared schemas of the twelve operational tables.
+"""Declared schemas of the twelve operational tables and of the registers beside them.
 
 Keys are 64-bit, quantities and points 32-bit, money exact decimals in VND and every
 event time a business-local ``timestamp_ntz``.
@@ -92,6 +92,7 @@ REPEATABLE_KEYS: dict[str, str] = {
     "stock_transactions": "stock_tx_id",
     "loyalty_transactions": "transaction_id",
     "debt_transactions": "debt_id",
+    "staff_events": "event_id",
 }
 
 # Master tables are replaced whole on load; the rest are appended, partitioned by month.
@@ -107,3 +108,24 @@ FACT_MONTH_COLUMN: dict[str, str] = {
 }
 
 TABLE_NAMES = tuple(SCHEMAS)
+
+# Registers and request feeds that their own jobs read; the table store doesn't hold them.
+REGISTER_SCHEMAS: dict[str, T.StructType] = {
+    "users": _schema(
+        ("entry_id", L), ("snapshot_on", D), ("user_id", L), ("full_name", S), ("email", S), ("role", S),
+        ("status", S), ("office", S), ("last_login_at", TS), ("created_at", TS),
+    ),
+    "raw_materials": _schema(
+        ("material_id", L), ("material_name", S), ("origin", S), ("supplier_name", S), ("quantity", _dec(12, 3)),
+        ("unit", S), ("status", S), ("import_date", D), ("expiry_date", D), ("created_at", TS), ("updated_at", TS),
+    ),
+    "staff_events": _schema(
+        ("event_id", L), ("user_id", L), ("event", S), ("return_id", L), ("return_status", S), ("event_at", TS),
+    ),
+    "order_edit_requests": _schema(
+        ("seq", L), ("action", S), ("order_id", L), ("user_id", L), ("role", S), ("requested_at", TS),
+        ("customer_id", L), ("shipping_address", S), ("city", S), ("tracking_code", S), ("shipping_carrier", S),
+        ("note", S),
+        ("items", T.ArrayType(_schema(("product_id", L), ("quantity", I), ("unit_price", _dec(12))))),
+    ),
+}

@@ -7,7 +7,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from merchflow.sources.schemas import REPEATABLE_KEYS, SCHEMAS
+from merchflow.sources.schemas import REGISTER_SCHEMAS, REPEATABLE_KEYS, SCHEMAS
 
 
 class SchemaMismatch(ValueError):
@@ -16,7 +16,7 @@ class SchemaMismatch(ValueError):
 
 def _check_file_schema(spark: SparkSession, name: str, path: str) -> None:
     stored = {f.name: f.dataType for f in spark.read.parquet(path).schema.fields}
-    for field in SCHEMAS[name].fields:
+    for field in (SCHEMAS | REGISTER_SCHEMAS)[name].fields:
         if field.name not in stored:
             raise SchemaMismatch(f"{name}: missing column {field.name}")
         if stored[field.name] != field.dataType:
@@ -35,7 +35,7 @@ def read_table(spark: SparkSession, folder: str, name: str, verify: bool = False
     path = f"{folder.rstrip('/')}/{name}.parquet"
     if verify:
         _check_file_schema(spark, name, path)
-    return spark.read.schema(SCHEMAS[name]).parquet(path)
+    return spark.read.schema((SCHEMAS | REGISTER_SCHEMAS)[name]).parquet(path)
 
 
 class Tables:
@@ -70,6 +70,10 @@ class Tables:
     loyalty_transactions = cached_property(lambda self: self.distinct("loyalty_transactions"))
     debt_transactions = cached_property(lambda self: self.distinct("debt_transactions"))
     return_requests = cached_property(lambda self: self.raw("return_requests"))
+    users = cached_property(lambda self: self.raw("users"))
+    raw_materials = cached_property(lambda self: self.raw("raw_materials"))
+    staff_events = cached_property(lambda self: self.distinct("staff_events"))
+    order_edit_requests = cached_property(lambda self: self.raw("order_edit_requests"))
 
 
 def month_of(col: str):

@@ -8,6 +8,7 @@ from decimal import Decimal
 
 from merchflow.plans import audit, editing, listings
 from merchflow.sources.schemas import SCHEMAS
+from merchflow.sources.tables import Tables
 
 NOW = dt.datetime(2025, 12, 31, 12)
 
@@ -105,3 +106,36 @@ def test_raw_material_listing_order(spark):
     assert got == [3, 4, 1, 2]
     found = [r.material_id for r in listings.raw_material_listing(m, search="da lat").collect()]
     assert found == [3]
+
+
+def test_stored_requests(spark, mid_dir, tmp_path):
+    """Every request is decided once, and accepted edits show in the written orders."""
+    t = Tables(spark, mid_dir)
+    asked = {r.seq: r for r in t.order_edit_requests.collect()}
+    orders = {r.order_id: r for r in t.order_headers.collect()}
+    got = editing.edit_orders(spark, mid_dir, f"{tmp_path}/edits").collect()
+    fields = ("customer_id", "shipping_address", "city", "note", "tracking_code", "shipping_carrier")
+    supplies = {s: {f for f in fields if r[f] is not None} for s, r in asked.items() if r.action == "edit"}
+    assert sorted(r.seq for r in got) == sorted(s for s, f in supplies.items() if f or asked[s]["items"] is None)
+    after = {r.order_id: r for r in spark.read.parquet(f"{tmp_path}/edits/orders").collect()}
+    assert after.keys() == orders.keys()
+    expected = {}
+    for r in sorted((r for r in got if r.accepted), key=lambda r: r.seq):
+        assert set(r.fields) <= supplies[r.seq]
+        expected |= {(r.order_id, f): asked[r.seq][f] for f in r.fields}
+    assert expected and all(after[o][f] == v for (o, f), v in expected.items())
+    late = [r for r in got if r.reason == "too_old"]
+    assert late and all((asked[r.seq].requested_at - orders[r.order_id].ordered_at).days > 30 for r in late)
+
+    audit_rows = editing.audit_order_edits(spark, mid_dir).collect()
+    edits = [r for r in audit_rows if r.action.startswith("Order updated")]
+    assert sorted(r.seq for r in edits) == sorted(r.seq for r in got if r.accepted)
+    gone = [r for r in audit_rows if r.action.startswith("Order deleted")]
+    assert all(r.risk_level == "High" and orders[r.order_id].delivery_status == "Pending" for r in gone)
+    assert len({r.order_id for r in gone}) == len(gone)
+
+    lines = editing.replace_order_items(spark, mid_dir, f"{tmp_path}/lines").collect()
+    assert sorted(r.seq for r in lines) == sorted(s for s, r in asked.items() if r["items"])
+    written = spark.read.parquet(f"{tmp_path}/lines/new_lines")
+    assert {r.order_id for r in written.collect()} == {r.seq for r in lines if r.accepted}
+    assert written.count() == written.select("order_item_id").distinct().count()

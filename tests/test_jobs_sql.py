@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import pytest
 
-from merchflow.plans import audit, dealers, loyalty, masterdata, orders, placement, quality, returns, staff, stock
+from merchflow.plans import audit, dealers, listings, loyalty, masterdata, orders, placement, quality, returns, staff, stock
 from tests.helpers import duck, rows_of_duck, rows_of_spark, same_bag
 
 CASES = [
@@ -56,6 +56,12 @@ CASES = [
     (audit.audit_return_events, audit.RETURN_EVENT_AUDIT_SQL),
     (masterdata.patch_categories, masterdata.CATEGORY_TIDY_SQL),
     (masterdata.insert_rows, masterdata.INSERTS_SQL),
+    (staff.audit_sessions, staff.SESSION_AUDIT_SQL),
+    (listings.raw_materials_list, listings.MATERIAL_LISTING_SQL),
+    (listings.listing_totals, listings.LISTING_TOTALS_SQL),
+    (stock.reconcile_order_stock, stock.ORDER_STOCK_DIFFERENCES_SQL),
+    (masterdata.lookup_master_data, masterdata.MASTER_LOOKUP_SQL),
+    (masterdata.load_unique_rows, masterdata.UNIQUE_LOAD_SQL),
 ]
 
 
