@@ -204,12 +204,14 @@ FROM return_requests r JOIN order_items i ON i.order_id = r.order_id WHERE r.sta
 
 # ----------------------------------------------------------------------------- stock counts
 
-def count_adjustments(counts: DataFrame, levels: DataFrame) -> DataFrame:
+def count_adjustments(counts: DataFrame, levels: DataFrame, products: DataFrame) -> DataFrame:
     """Apply stock counts (count_id, product_id, new_quantity, note) against the stock each
     product had just before the count; refuse a missing note, a negative count or a count
     that changes nothing.  Accepted counts log an Adjustment of the absolute difference,
-    noted 'Adjusted from A to B. <note>'; zero stock means Out of Stock."""
-    j = counts.join(levels.select(F.col("stock_tx_id").alias("count_id"), "stock_before"), "count_id", "left")
+    noted 'Adjusted from A to B. <note>'.  A count of zero means Out of Stock; other counts
+    leave a Discontinued product as it is."""
+    j = counts.join(levels.select(F.col("stock_tx_id").alias("count_id"), "stock_before"), "count_id", "left") \
+        .join(products.select("product_id", "status"), "product_id", "left")
     before, new = F.col("stock_before"), F.col("new_quantity")
     reason = (F.when(F.col("stock_before").isNull(), "unknown_product")
               .when(F.coalesce(F.length(F.trim("note")), F.lit(0)) == 0, "missing_note")
@@ -220,7 +222,8 @@ def count_adjustments(counts: DataFrame, levels: DataFrame) -> DataFrame:
         reason.alias("reason"), F.when(ok, F.abs(new - before)).alias("adjustment_quantity"),
         F.when(ok, F.concat(F.lit("Adjusted from "), before, F.lit(" to "), new, F.lit(". "), F.col("note")))
         .alias("ledger_note"),
-        F.when(ok, F.when(new == 0, "Out of Stock").otherwise("Available")).alias("status_after"))
+        F.when(ok, F.when(new == 0, "Out of Stock").when(F.col("status") == "Discontinued", "Discontinued")
+               .otherwise("Available")).alias("status_after"))
 
 
 def adjust_stock(spark: SparkSession, folder: str) -> DataFrame:
@@ -229,7 +232,7 @@ def adjust_stock(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     counts = t.stock_transactions.where(F.col("transaction_type") == "Adjustment").select(
         F.col("stock_tx_id").alias("count_id"), "product_id", F.col("quantity").alias("new_quantity"), "note")
-    return count_adjustments(counts, movement_levels(t.stock_transactions, t.products))
+    return count_adjustments(counts, movement_levels(t.stock_transactions, t.products), t.products)
 
 # Replay of the movement ledger per product, one recursion step per movement.
 _STOCK_REPLAY_CTE = """
@@ -292,13 +295,13 @@ j AS (SELECT c.*, r.before AS stock_before,
                   WHEN c.new_quantity < 0 THEN 'negative_count'
                   WHEN c.new_quantity = r.before THEN 'no_change' END AS reason
       FROM c LEFT JOIN r ON r.stock_tx_id = c.count_id)
-SELECT count_id, product_id, stock_before, new_quantity AS counted, reason IS NULL AS accepted, reason,
+SELECT count_id, j.product_id, stock_before, new_quantity AS counted, reason IS NULL AS accepted, reason,
        CASE WHEN reason IS NULL THEN abs(new_quantity - stock_before) END AS adjustment_quantity,
        CASE WHEN reason IS NULL THEN 'Adjusted from ' || stock_before || ' to ' || new_quantity || '. ' || note END
          AS ledger_note,
-       CASE WHEN reason IS NULL THEN CASE WHEN new_quantity = 0 THEN 'Out of Stock' ELSE 'Available' END END
-         AS status_after
-FROM j
+       CASE WHEN reason IS NULL THEN CASE WHEN new_quantity = 0 THEN 'Out of Stock' WHEN p.status = 'Discontinued'
+                                             THEN 'Discontinued' ELSE 'Available' END END AS status_after
+FROM j LEFT JOIN products p ON p.product_id = j.product_id
 """
 
 

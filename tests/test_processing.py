@@ -151,13 +151,16 @@ def test_promotion_inserts(spark):
 
 
 def test_stock_counts(spark):
-    levels = spark.createDataFrame([(1, 5), (2, 7), (3, 7)], "stock_tx_id long, stock_before long")
-    counts = spark.createDataFrame([(1, 1, 0, "broken"), (2, 1, 7, "recount"), (3, 1, 9, " ")],
+    levels = spark.createDataFrame([(1, 5), (2, 7), (3, 7), (4, 7), (5, 0)], "stock_tx_id long, stock_before long")
+    counts = spark.createDataFrame([(1, 1, 0, "broken"), (2, 1, 7, "recount"), (3, 1, 9, " "), (4, 2, 3, "found"),
+                                    (5, 1, 3, "found")],
                                    "count_id long, product_id long, new_quantity int, note string")
+    products = spark.createDataFrame([(1, "Out of Stock"), (2, "Discontinued")], "product_id long, status string")
     got = {r.count_id: (r.accepted, r.reason, r.adjustment_quantity, r.status_after)
-           for r in stock.count_adjustments(counts, levels).collect()}
+           for r in stock.count_adjustments(counts, levels, products).collect()}
     assert got == {1: (True, None, 5, "Out of Stock"), 2: (False, "no_change", None, None),
-                   3: (False, "missing_note", None, None)}
+                   3: (False, "missing_note", None, None), 4: (True, None, 4, "Discontinued"),
+                   5: (True, None, 3, "Available")}
 
 
 def test_insert_unique_by_folded_text(spark):
