@@ -62,7 +62,11 @@ def post_debt_transactions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def closing_debt(dealers: DataFrame, ledger: DataFrame) -> DataFrame:
-    d = decided_postings(dealers, ledger)
+    return debt_after(dealers, decided_postings(dealers, ledger))
+
+
+def debt_after(dealers: DataFrame, d: DataFrame) -> DataFrame:
+    """Closing debt, revenue and status per dealer from decided postings."""
     per = d.where(F.col("_debt_after").isNotNull()).groupBy("dealer_id").agg(
         F.max_by("_debt_after", "fold_position").alias("_closing"),
         F.sum(F.when(F.col("accepted") & (F.col("transaction_type") == "Invoice"), F.col("amount"))

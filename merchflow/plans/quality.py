@@ -42,6 +42,10 @@ def _negative(*cols: str) -> Column:
     return cond
 
 
+def _lengths(**limits: int) -> list[tuple[str, Column]]:
+    return [(f"{c}_length", _too_long(c, n)) for c, n in limits.items()]
+
+
 def _not_null(*cols: str) -> list[tuple[str, Column]]:
     return [(f"{c}_not_null", F.col(c).isNull()) for c in cols]
 
@@ -62,8 +66,8 @@ def all_rules() -> dict[str, list[tuple[str, Column]]]:
     """Every declared rule of every table: NOT NULL, lengths, domains, ranges, cross-column checks."""
     return {
         "categories": _not_null("category_name") + [("category_name_length", _too_long("category_name", 100))],
-        "products": _not_null("category_id", "product_name", "sku", "selling_price", "stock_quantity", "sold_count",
-                              "status", "visibility") + [
+        "products": _not_null("category_id", "product_name", "sku", "cost_price", "selling_price", "stock_quantity",
+                              "sold_count", "status", "visibility", "created_at", "updated_at") + [
             ("product_name_length", _too_long("product_name", 150)),
             ("sku_length", _too_long("sku", 50)),
             ("cost_price_range", F.col("cost_price") < 0),
@@ -73,31 +77,34 @@ def all_rules() -> dict[str, list[tuple[str, Column]]]:
             ("status_domain", _domain("status", ("Available", "Out of Stock", "Discontinued"))),
             ("visibility_domain", _domain("visibility", ("Visible", "Hidden"))),
         ],
-        "dealers": _not_null("dealer_name") + [
-            ("dealer_name_length", _too_long("dealer_name", 150)),
+        "dealers": _not_null("dealer_name", "wholesale_tier", "payment_terms", "total_revenue", "debt_amount",
+                             "credit_limit", "debt_status", "partner_status", "created_at", "updated_at")
+        + _lengths(dealer_name=150, region=100, city=100, contact_person=100, phone_number=20, email=100,
+                   wholesale_tier=30, payment_terms=50) + [
             ("money_range", _negative("total_revenue", "debt_amount", "credit_limit")),
             ("debt_status_domain", _domain("debt_status", ("Stable", "Warning", "Overdue"))),
             ("partner_status_domain", _domain("partner_status", ("Active", "Inactive", "Suspended"))),
-            ("phone_number_length", _too_long("phone_number", 20)),
         ],
-        "promotions": _not_null("promotion_name", "start_date", "end_date") + [
+        "promotions": _not_null("promotion_name", "discount_rate", "promo_type", "start_date", "end_date", "status") + [
             ("promotion_name_length", _too_long("promotion_name", 150)),
             ("promo_type_domain", _domain("promo_type", ("percentage", "fixed"))),
             ("status_domain", _domain("status", ("Active", "Inactive", "Expired"))),
             ("date_order", F.col("end_date") < F.col("start_date")),
         ],
-        "customers": _not_null("full_name", "email") + [
-            ("full_name_length", _too_long("full_name", 100)),
-            ("email_length", _too_long("email", 100)),
-            ("phone_number_length", _too_long("phone_number", 20)),
+        "customers": _not_null("full_name", "email", "customer_type", "segment", "loyalty_points_balance", "created_at")
+        + _lengths(full_name=100, email=100, phone_number=20, gender=10, city=100) + [
             ("customer_type_domain", _domain("customer_type", ORDER_DOMAINS["customer_type"])),
             ("segment_domain", _domain("segment", ("New", "Loyal", "VIP", "Whale", "At-risk", "Wholesale"))),
             ("loyalty_points_range", F.col("loyalty_points_balance") < 0),
         ],
-        "order_headers": _not_null("customer_id", "order_number") + order_header_rules(),
-        "order_items": _not_null("order_id", "product_id", "quantity") + order_item_rules(),
+        "order_headers": _not_null("customer_id", "order_number", "customer_type", "sales_channel", "platform",
+                                   "delivery_status", "payment_status", "payment_confirmed", "invoice_status",
+                                   "total_amount", "shipping_fee", "loyalty_discount", "ordered_at", "updated_at")
+        + _lengths(invoice_number=50, shipping_carrier=50, tracking_code=100, city=100) + order_header_rules(),
+        "order_items": _not_null("order_id", "product_id", "quantity", "unit_price", "subtotal") + order_item_rules(),
         "status_events": _not_null("order_id", "delivery_status", "event_at"),
-        "stock_transactions": _not_null("product_id", "user_id", "transaction_type", "quantity") + [
+        "stock_transactions": _not_null("product_id", "user_id", "transaction_type", "quantity", "warehouse",
+                                        "created_at") + [
             ("transaction_type_domain", _domain("transaction_type", ("Stock In", "Stock Out", "Transfer",
                                                                       "Production", "Returns", "Adjustment"))),
             ("quantity_range", F.col("quantity") <= 0),
@@ -105,20 +112,20 @@ def all_rules() -> dict[str, list[tuple[str, Column]]]:
             ("reference_id_length", _too_long("reference_id", 50)),
             ("note_length", _too_long("note", 255)),
         ],
-        "loyalty_transactions": _not_null("customer_id", "action_type", "points_amount") + [
+        "loyalty_transactions": _not_null("customer_id", "action_type", "points_amount", "created_at") + [
             ("action_type_domain", _domain("action_type", ("earn", "redeem"))),
             ("points_sign", ((F.col("action_type") == "earn") & (F.col("points_amount") <= 0))
              | ((F.col("action_type") == "redeem") & (F.col("points_amount") >= 0))),
             ("description_length", _too_long("description", 200)),
         ],
-        "debt_transactions": _not_null("dealer_id", "user_id", "transaction_type", "amount") + [
+        "debt_transactions": _not_null("dealer_id", "user_id", "transaction_type", "amount", "status", "created_at") + [
             ("transaction_type_domain", _domain("transaction_type", ("Invoice", "Payment Received", "Credit Approved",
                                                                       "Adjustment", "Refund"))),
             ("amount_range", F.col("amount") <= 0),
             ("status_domain", _domain("status", ("Completed", "Pending", "Cancelled"))),
             ("note_length", _too_long("note", 255)),
         ],
-        "return_requests": _not_null("order_id", "sales_channel", "reason") + [
+        "return_requests": _not_null("order_id", "sales_channel", "return_type", "reason", "status") + [
             ("return_type_domain", _domain("return_type", ("partial", "full"))),
             ("status_domain", _domain("status", ("pending", "approved", "processing", "completed", "rejected"))),
             ("reason_length", _too_long("reason", 500)),
@@ -351,30 +358,45 @@ _SQL_RULES = {
     "categories": [("category_name_not_null", "category_name IS NULL"),
                    ("category_name_length", "length(category_name) > 100")],
     "products": [(f"{c}_not_null", f"{c} IS NULL") for c in (
-        "category_id", "product_name", "sku", "selling_price", "stock_quantity", "sold_count", "status",
-        "visibility")] + [
+        "category_id", "product_name", "sku", "cost_price", "selling_price", "stock_quantity", "sold_count", "status",
+        "visibility", "created_at", "updated_at")] + [
         ("product_name_length", "length(product_name) > 150"), ("sku_length", "length(sku) > 50"),
         ("cost_price_range", "cost_price < 0"), ("selling_price_range", "selling_price <= 0"),
         ("stock_quantity_range", "stock_quantity < 0"), ("sold_count_range", "sold_count < 0"),
         ("status_domain", "status NOT IN ('Available', 'Out of Stock', 'Discontinued')"),
         ("visibility_domain", "visibility NOT IN ('Visible', 'Hidden')")],
-    "dealers": [("dealer_name_not_null", "dealer_name IS NULL"), ("dealer_name_length", "length(dealer_name) > 150"),
+    "dealers": [(f"{c}_not_null", f"{c} IS NULL") for c in (
+        "dealer_name", "wholesale_tier", "payment_terms", "total_revenue", "debt_amount", "credit_limit", "debt_status",
+        "partner_status", "created_at", "updated_at")] + [
+                ("dealer_name_length", "length(dealer_name) > 150"), ("region_length", "length(region) > 100"),
+                ("city_length", "length(city) > 100"), ("contact_person_length", "length(contact_person) > 100"),
+                ("email_length", "length(email) > 100"), ("wholesale_tier_length", "length(wholesale_tier) > 30"),
+                ("payment_terms_length", "length(payment_terms) > 50"),
                 ("money_range", "total_revenue < 0 OR debt_amount < 0 OR credit_limit < 0"),
                 ("debt_status_domain", "debt_status NOT IN ('Stable', 'Warning', 'Overdue')"),
                 ("partner_status_domain", "partner_status NOT IN ('Active', 'Inactive', 'Suspended')"),
                 ("phone_number_length", "length(phone_number) > 20")],
-    "promotions": [(f"{c}_not_null", f"{c} IS NULL") for c in ("promotion_name", "start_date", "end_date")] + [
+    "promotions": [(f"{c}_not_null", f"{c} IS NULL") for c in (
+        "promotion_name", "discount_rate", "promo_type", "start_date", "end_date", "status")] + [
         ("promotion_name_length", "length(promotion_name) > 150"),
         ("promo_type_domain", "promo_type NOT IN ('percentage', 'fixed')"),
         ("status_domain", "status NOT IN ('Active', 'Inactive', 'Expired')"),
         ("date_order", "end_date < start_date")],
-    "customers": [("full_name_not_null", "full_name IS NULL"), ("email_not_null", "email IS NULL"),
+    "customers": [(f"{c}_not_null", f"{c} IS NULL") for c in (
+        "full_name", "email", "customer_type", "segment", "loyalty_points_balance", "created_at")] + [
+                  ("gender_length", "length(gender) > 10"), ("city_length", "length(city) > 100"),
                   ("full_name_length", "length(full_name) > 100"), ("email_length", "length(email) > 100"),
                   ("phone_number_length", "length(phone_number) > 20"),
                   ("customer_type_domain", "customer_type NOT IN ('retail', 'dealer', 'guest', 'marketplace')"),
                   ("segment_domain", "segment NOT IN ('New', 'Loyal', 'VIP', 'Whale', 'At-risk', 'Wholesale')"),
                   ("loyalty_points_range", "loyalty_points_balance < 0")],
-    "order_headers": [("customer_id_not_null", "customer_id IS NULL"), ("order_number_not_null", "order_number IS NULL"),
+    "order_headers": [(f"{c}_not_null", f"{c} IS NULL") for c in (
+        "customer_id", "order_number", "customer_type", "sales_channel", "platform", "delivery_status", "payment_status",
+        "payment_confirmed", "invoice_status", "total_amount", "shipping_fee", "loyalty_discount", "ordered_at",
+        "updated_at")] + [
+                      ("invoice_number_length", "length(invoice_number) > 50"), ("city_length", "length(city) > 100"),
+                      ("shipping_carrier_length", "length(shipping_carrier) > 50"),
+                      ("tracking_code_length", "length(tracking_code) > 100"),
                       ("customer_type_domain", "customer_type NOT IN ('retail', 'dealer', 'guest', 'marketplace')"),
                       ("sales_channel_domain", "sales_channel NOT IN ('in_store', 'online', 'marketplace', 'dealer')"),
                       ("platform_domain", "platform NOT IN ('website', 'shopee', 'tiktok', 'lazada', 'physical_store', "
@@ -389,28 +411,30 @@ _SQL_RULES = {
                                                 "'Paid', 'Void')"),
                       ("order_number_length", "length(order_number) > 30"),
                       ("money_range", "total_amount < 0 OR shipping_fee < 0 OR loyalty_discount < 0")],
-    "order_items": [(f"{c}_not_null", f"{c} IS NULL") for c in ("order_id", "product_id", "quantity")] + [
+    "order_items": [(f"{c}_not_null", f"{c} IS NULL") for c in (
+        "order_id", "product_id", "quantity", "unit_price", "subtotal")] + [
         ("quantity_range", "quantity <= 0"), ("unit_price_range", "unit_price <= 0"),
         ("subtotal_range", "subtotal <= 0")],
     "status_events": [(f"{c}_not_null", f"{c} IS NULL") for c in ("order_id", "delivery_status", "event_at")],
     "stock_transactions": [(f"{c}_not_null", f"{c} IS NULL") for c in (
-        "product_id", "user_id", "transaction_type", "quantity")] + [
+        "product_id", "user_id", "transaction_type", "quantity", "warehouse", "created_at")] + [
         ("transaction_type_domain", "transaction_type NOT IN ('Stock In', 'Stock Out', 'Transfer', 'Production', "
                                     "'Returns', 'Adjustment')"),
         ("quantity_range", "quantity <= 0"), ("warehouse_length", "length(warehouse) > 100"),
         ("reference_id_length", "length(reference_id) > 50"), ("note_length", "length(note) > 255")],
     "loyalty_transactions": [(f"{c}_not_null", f"{c} IS NULL") for c in (
-        "customer_id", "action_type", "points_amount")] + [
+        "customer_id", "action_type", "points_amount", "created_at")] + [
         ("action_type_domain", "action_type NOT IN ('earn', 'redeem')"),
         ("points_sign", "(action_type = 'earn' AND points_amount <= 0) OR (action_type = 'redeem' AND points_amount >= 0)"),
         ("description_length", "length(description) > 200")],
     "debt_transactions": [(f"{c}_not_null", f"{c} IS NULL") for c in (
-        "dealer_id", "user_id", "transaction_type", "amount")] + [
+        "dealer_id", "user_id", "transaction_type", "amount", "status", "created_at")] + [
         ("transaction_type_domain", "transaction_type NOT IN ('Invoice', 'Payment Received', 'Credit Approved', "
                                     "'Adjustment', 'Refund')"),
         ("amount_range", "amount <= 0"), ("status_domain", "status NOT IN ('Completed', 'Pending', 'Cancelled')"),
         ("note_length", "length(note) > 255")],
-    "return_requests": [(f"{c}_not_null", f"{c} IS NULL") for c in ("order_id", "sales_channel", "reason")] + [
+    "return_requests": [(f"{c}_not_null", f"{c} IS NULL") for c in (
+        "order_id", "sales_channel", "return_type", "reason", "status")] + [
         ("return_type_domain", "return_type NOT IN ('partial', 'full')"),
         ("status_domain", "status NOT IN ('pending', 'approved', 'processing', 'completed', 'rejected')"),
         ("reason_length", "length(reason) > 500"), ("sales_channel_length", "length(sales_channel) > 20")],

@@ -18,7 +18,7 @@ from merchflow.sources.tables import Tables
 MOVE_TYPES = ("Stock Out", "Adjustment") + RECEIPT_TYPES
 
 
-def _movement_outcomes(movements: DataFrame, products: DataFrame) -> DataFrame:
+def movement_outcomes(movements: DataFrame, products: DataFrame) -> DataFrame:
     """Every distinct movement with its outcome and the product's stock before and after."""
     known = products.select("product_id", F.lit(True).alias("_known"))
     m = movements.join(known, "product_id", "left")
@@ -40,7 +40,7 @@ def _movement_outcomes(movements: DataFrame, products: DataFrame) -> DataFrame:
 
 
 def movement_levels(movements: DataFrame, products: DataFrame) -> DataFrame:
-    return _movement_outcomes(movements, products).select(
+    return movement_outcomes(movements, products).select(
         "stock_tx_id", "product_id", "outcome", "stock_before", "stock_after")
 
 
@@ -51,7 +51,11 @@ def stock_movement_levels(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def closing_stock(movements: DataFrame, products: DataFrame) -> DataFrame:
-    moves = _movement_outcomes(movements, products)
+    return stock_after(movement_outcomes(movements, products), products)
+
+
+def stock_after(moves: DataFrame, products: DataFrame) -> DataFrame:
+    """Closing stock, sold count and status per product from decided movements."""
     out = F.col("transaction_type") == "Stock Out"
     per = moves.where(F.col("stock_after").isNotNull()).groupBy("product_id").agg(
         F.max_by("stock_after", "fold_position").alias("_closing"),
@@ -79,7 +83,7 @@ def stock_ledger_replay(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def crossings(movements: DataFrame, products: DataFrame, threshold: int = POLICY.low_stock) -> DataFrame:
-    moves = _movement_outcomes(movements, products)
+    moves = movement_outcomes(movements, products)
     names = products.select("product_id", "product_name")
     after = F.col("stock_after")
     return (

@@ -13,12 +13,17 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """Return the cluster's shared checkpoint folder, setting a private one only when unset.
 
     On a cluster ``spark.checkpoint.dir`` names a shared, fault-tolerant folder and is used
-    as is.  A local session without the setting (tests, a laptop) gets a fresh folder.
+    as is; without the setting a cluster session fails here.  A local session without it
+    (tests, a laptop) gets a fresh folder.
     """
     current = spark.conf.get(CHECKPOINT_KEY, None)
     sc = spark.sparkContext
     if not current:
-        current = sc.getCheckpointDir() or tempfile.mkdtemp(prefix="merchflow-ckpt-")
+        current = sc.getCheckpointDir()
+        if not current:
+            if sc.master.split("[")[0] != "local":
+                raise ValueError(f"set {CHECKPOINT_KEY} to a folder that all executors share")
+            current = tempfile.mkdtemp(prefix="merchflow-ckpt-")
         spark.conf.set(CHECKPOINT_KEY, current)
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(current)

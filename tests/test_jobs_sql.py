@@ -5,7 +5,8 @@ from __future__ import annotations
 
 import pytest
 
-from merchflow.plans import audit, dealers, listings, loyalty, masterdata, orders, placement, quality, returns, staff, stock
+from merchflow.plans import (audit, dealers, listings, loyalty, masterdata, nightly, orders, placement, quality, returns,
+                             staff, stock)
 from tests.helpers import duck, rows_of_duck, rows_of_spark, same_bag
 
 CASES = [
@@ -62,6 +63,7 @@ CASES = [
     (stock.reconcile_order_stock, stock.ORDER_STOCK_DIFFERENCES_SQL),
     (masterdata.lookup_master_data, masterdata.MASTER_LOOKUP_SQL),
     (masterdata.load_unique_rows, masterdata.UNIQUE_LOAD_SQL),
+    (nightly.nightly_roll_forward, nightly.NIGHTLY_FIGURES_SQL),
 ]
 
 

@@ -11,7 +11,7 @@ import pyarrow.parquet as pq
 
 from pyspark.sql import functions as F
 
-from merchflow.plans import loyalty, orders
+from merchflow.plans import loyalty, nightly, orders
 from merchflow.sources import sinks
 from merchflow.sources.tables import Tables
 
@@ -53,6 +53,20 @@ def test_each_night_leaves_its_audit_row(spark, mid_dir):
     assert _rows(f"{target}/loyalty_earns") == _rows(f"{target}/delivery_audit") == 2 * closed
 
 
+def test_repeated_nightly_run_adds_nothing(spark, small_dir):
+    target = tempfile.mkdtemp(prefix="merchflow-nightly-test-")
+    sizes = []
+    for _ in range(2):
+        figures = nightly.nightly_roll_forward(spark, small_dir, target=target).first()
+        sizes.append({name: _rows(f"{target}/{name}") for name in (
+            "order_headers", "products", "dealers", "loyalty_transactions", "audit_logs")})
+    assert sizes[0] == sizes[1] and sizes[0]["loyalty_transactions"] == figures.new_deliveries > 0
+    stored = Tables(spark, small_dir)
+    for name in ("order_headers", "products", "dealers"):
+        closing = spark.read.parquet(f"{target}/{name}")
+        assert closing.dtypes == getattr(stored, name).dtypes and closing.count() == getattr(stored, name).count()
+
+
 def test_second_backfill_finds_nothing(spark, small_dir):
     target = tempfile.mkdtemp(prefix="merchflow-backfill-test-")
     assert loyalty.backfill_loyalty(spark, small_dir, target).count() > 0
