@@ -105,9 +105,10 @@ def edited_orders(orders: DataFrame, decided: DataFrame) -> DataFrame:
 
 def edit_audit(orders: DataFrame, decided: DataFrame) -> DataFrame:
     """One Orders audit row per accepted edit: every column it supplies with the value before
-    it (after earlier edits of the same order) and after it; Medium for Delivered orders."""
+    it (after earlier edits of the same order) and after it; Medium for Delivered orders.
+    ``items`` stands for the number of lines, where both tables have it."""
     ok = decided.where("accepted")
-    cols = [c for c in EDIT_COLUMNS if c in decided.columns and c != "payment_confirmed"]
+    cols = [c for c in (*EDIT_COLUMNS, "items") if c in decided.columns and c != "payment_confirmed"]
     changes = ok.select("seq", "order_id", "order_number", "delivery_status", F.explode("fields").alias("field"),
                         F.create_map(*[x for c in cols for x in (F.lit(c), F.col(c).cast("string"))]).alias("_vals"))
     changes = changes.withColumn("to", F.col("_vals")[F.col("field")])
@@ -227,19 +228,3 @@ def audit_order_edits(spark: SparkSession, folder: str) -> DataFrame:
     first = t.order_edit_requests.where("action = 'cancel'").groupBy("order_id").agg(F.min("seq").alias("seq"))
     cancelled = cancel(t.order_headers, t.order_items, t.products, first)["decisions"].join(first, "order_id")
     return edit_audit(t.order_headers, header_edits(t)).unionByName(cancellation_audit(t.order_headers, cancelled))
-
-
-def replace_order_items(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
-    """Decide the requested line replacements; write ``new_lines`` and dealer ``postings`` under ``target``."""
-    t = Tables(spark, folder)
-    out = target or default_target(spark, "line-replacements")
-    asked = t.order_edit_requests.where("action = 'edit' AND items IS NOT NULL")
-    allowed = decide_edits(t.order_headers, asked.select("seq", "order_id", "role", "requested_at",
-                                                         F.array(F.lit("items")).alias("set_fields")))
-    lines = (asked.join(allowed.where("accepted").select("seq"), "seq", "left_semi")
-             .select("seq", "order_id", F.inline("items")))
-    done = replace_lines(t.order_headers, t.order_items, t.products, lines)
-    for name in ("new_lines", "postings"):
-        done[name].write.mode("overwrite").parquet(f"{out}/{name}")
-    refused = allowed.where("NOT accepted").select("seq", "order_id", "accepted", "reason")
-    return done["decisions"].unionByName(refused, allowMissingColumns=True)

@@ -147,14 +147,6 @@ def stale_open_orders(orders: DataFrame, as_of=DEFAULT_AS_OF, days: int = 30) ->
         .select("order_id")
 
 
-def cancel_orders(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF, days: int = 30) -> DataFrame:
-    """Cancel open orders left untouched for more than 30 days: delete Pending ones, mark the
-    rest Cancelled, restore their stock and reverse dealer invoices."""
-    t = Tables(spark, folder)
-    out = cancel(t.order_headers, t.order_items, t.products, stale_open_orders(t.order_headers, as_of, days))
-    return out["decisions"]
-
-
 # ----------------------------------------------------------------------------- buyers
 
 def guest_buyers(requests: DataFrame, customers: DataFrame) -> DataFrame:
@@ -226,14 +218,6 @@ def resolve_retail_buyers(spark: SparkSession, folder: str) -> DataFrame:
 
 # ----------------------------------------------------------------------------- reference SQL
 
-STALE_CANCELLATIONS_SQL = """
-SELECT order_id, true AS accepted, CAST(NULL AS VARCHAR) AS reason,
-       CASE WHEN delivery_status = 'Pending' THEN 'deleted' ELSE 'cancelled' END AS outcome
-FROM order_headers
-WHERE delivery_status IN ('Pending', 'Confirmed', 'Processing')
-  AND ordered_at < TIMESTAMP '2025-12-31 23:59:59' - INTERVAL 30 DAY
-"""
-
 RETAIL_BUYERS_SQL = """
 WITH c AS (SELECT DISTINCT customer_id, customer_type FROM customers)
 SELECT o.order_id AS seq, o.customer_id,

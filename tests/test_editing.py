@@ -6,7 +6,9 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
-from merchflow.plans import audit, editing, listings
+from pyspark.sql import functions as F
+
+from merchflow.plans import audit, editing, listings, order_requests
 from merchflow.sources.schemas import SCHEMAS
 from merchflow.sources.tables import Tables
 
@@ -134,8 +136,11 @@ def test_stored_requests(spark, mid_dir, tmp_path):
     assert all(r.risk_level == "High" and orders[r.order_id].delivery_status == "Pending" for r in gone)
     assert len({r.order_id for r in gone}) == len(gone)
 
-    lines = editing.replace_order_items(spark, mid_dir, f"{tmp_path}/lines").collect()
+    lines = order_requests.replace_order_items(spark, mid_dir, f"{tmp_path}/lines").collect()
     assert sorted(r.seq for r in lines) == sorted(s for s, r in asked.items() if r["items"])
-    written = spark.read.parquet(f"{tmp_path}/lines/new_lines")
-    assert {r.order_id for r in written.collect()} == {r.seq for r in lines if r.accepted}
+    written = spark.read.parquet(f"{tmp_path}/lines/order_items")
+    last = {r.order_id: r.seq for r in sorted((r for r in lines if r.accepted), key=lambda r: r.seq)}
+    got = {o: sorted((r.product_id, r.quantity) for r in written.where(F.col("order_id") == o).collect())
+           for o in list(last)[:3]}
+    assert got == {o: sorted((i.product_id, i.quantity) for i in asked[last[o]]["items"]) for o in got}
     assert written.count() == written.select("order_item_id").distinct().count()

@@ -5,8 +5,8 @@ from __future__ import annotations
 
 import pytest
 
-from merchflow.plans import (audit, dealers, listings, loyalty, masterdata, nightly, orders, placement, quality, returns,
-                             staff, stock)
+from merchflow.plans import (audit, dealers, listings, loyalty, masterdata, nightly, order_requests, orders, placement,
+                             quality, returns, staff, stock)
 from tests.helpers import duck, rows_of_duck, rows_of_spark, same_bag
 
 CASES = [
@@ -41,7 +41,7 @@ CASES = [
     (orders.apply_delivery_transitions, orders.DELIVERY_DECISIONS_SQL),
     (orders.accrue_loyalty, orders.POINT_ACCRUALS_SQL),
     (orders.audit_delivery_changes, orders.DELIVERY_AUDIT_SQL),
-    (placement.cancel_orders, placement.STALE_CANCELLATIONS_SQL),
+    (order_requests.cancel_orders, order_requests.STALE_CANCELLATIONS_SQL),
     (placement.resolve_retail_buyers, placement.RETAIL_BUYERS_SQL),
     (orders.validate_order_requests, orders.REQUEST_CHECKS_SQL),
     (audit.audit_payment_changes, audit.PAYMENT_CHANGE_AUDIT_SQL),
