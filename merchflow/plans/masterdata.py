@@ -358,17 +358,53 @@ def tidy_customer_patches(customers: DataFrame) -> DataFrame:
                     spaced.alias("full_name"), F.col("_canon").alias("city")).where(F.size("set_fields") > 0)
 
 
-def patch_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """Partial updates of allow-listed customer columns from the clean-up patches the data
-    calls for (name spacing, city spelling); one row per patched customer, old and new."""
+# Text columns of the other tables whose spacing is cleaned up; optional ones left blank become null.
+TIDY_COLUMNS = {
+    "products": ("product_name", "description", "ingredients", "tags"),
+    "dealers": ("dealer_name", "region", "city", "contact_person"),
+    "promotions": ("promotion_name",),
+}
+
+
+def tidy_spacing_patches(rows: DataFrame, table: str) -> DataFrame:
+    """Clean-up patches for doubled, zero-width and padding spaces; a blank text is cleared."""
+    def tidy(c):
+        return F.nullif(F.trim(F.regexp_replace(F.regexp_replace(c, "[\u200B\uFEFF]", ""), "\\s+", " ")), F.lit(""))
+
+    cols = TIDY_COLUMNS[table]
+    fields = F.array_compact(F.array(*[F.when(~tidy(c).eqNullSafe(F.col(c)), F.lit(c)) for c in cols]))
+    return rows.select(KEYS[table], F.col(KEYS[table]).alias("seq"), fields.alias("set_fields"),
+                       *[tidy(c).alias(c) for c in cols]).where(F.size("set_fields") > 0)
+
+
+def patched_values(before: DataFrame, after: DataFrame, decided: DataFrame, patches: DataFrame, table: str) -> DataFrame:
+    """One row per patched column: the decision, and the column's old and new value as text."""
+    key, cols = KEYS[table], [c for c in PATCHABLE[table] if c in patches.columns]
+
+    def values(df, name):
+        return df.select(key, F.create_map(*[x for c in cols for x in (F.lit(c), F.col(c).cast("string"))]).alias(name))
+
+    asked = patches.select(key, "seq", F.explode("set_fields").alias("column_name"))
+    return asked.join(decided, [key, "seq"]).join(values(before, "_old"), key).join(values(after, "_new"), key).select(
+        F.lit(table).alias("table_name"), F.col(key).alias("row_id"), "seq", "column_name", "accepted", "reason",
+        F.col("_old")[F.col("column_name")].alias("old_value"), F.col("_new")[F.col("column_name")].alias("new_value"))
+
+
+def patch_rows(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Partial updates of allow-listed columns of customers, products, dealers and promotions,
+    from the clean-up patches the data calls for (spacing, blank texts, city spelling).  Writes
+    the patched tables under ``target``; one row per patched column, old and new value."""
     t = Tables(spark, folder)
-    patches = tidy_customer_patches(t.customers)
-    decided, patched = apply_patches(t.customers, patches, "customers")
-    before = t.customers.select("customer_id", F.col("full_name").alias("old_full_name"),
-                                F.col("city").alias("old_city"))
-    return decided.join(patched.select("customer_id", "full_name", "city"), "customer_id").join(
-        before, "customer_id").select("customer_id", "seq", "accepted", "reason", "old_full_name", "full_name",
-                                      "old_city", "city")
+    out, changes = target or default_target(spark, "patches"), None
+    for table in ("customers", *TIDY_COLUMNS):
+        rows = getattr(t, table)
+        patches = tidy_customer_patches(rows) if table == "customers" else tidy_spacing_patches(rows, table)
+        decided, patched = apply_patches(rows, patches, table)
+        patched.write.mode("overwrite").parquet(f"{out}/{table}")
+        after = spark.read.schema(rows.schema).parquet(f"{out}/{table}")
+        found = patched_values(rows, after, decided, patches, table)
+        changes = found if changes is None else changes.unionByName(found)
+    return changes
 
 
 def tidy_category_patches(categories: DataFrame) -> DataFrame:

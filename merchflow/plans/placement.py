@@ -20,6 +20,7 @@ from merchflow.functions.text import fold_key
 from merchflow.plans.allocation import allocate
 from merchflow.plans.orders import order_numbers, payment_terms, priced_lines, request_checks
 from merchflow.plans.stock import restored_levels
+from merchflow.sources.sinks import default_target
 from merchflow.sources.tables import Tables
 
 
@@ -105,11 +106,16 @@ def requests_from_history(orders: DataFrame) -> DataFrame:
                          "shipping_fee", "loyalty_discount", "note", "ordered_at")
 
 
-def place_orders(spark: SparkSession, folder: str) -> DataFrame:
+def place_orders(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Replay stored orders as placement requests: all or nothing per order, with the first
-    failed rule for every rejected one."""
+    failed rule for every rejected one.  Writes the accepted ``orders``, their ``lines``, the
+    ``stock_out`` movements and the dealer ``invoices`` under ``target``."""
     t = Tables(spark, folder)
-    return place(requests_from_history(t.order_headers), t.order_items, t.customers, t.dealers, t.products)["decisions"]
+    out = target or default_target(spark, "placed-orders")
+    placed = place(requests_from_history(t.order_headers), t.order_items, t.customers, t.dealers, t.products)
+    for name, rows in placed.items():
+        rows.write.mode("overwrite").parquet(f"{out}/{name}")
+    return spark.read.schema(placed["decisions"].schema).parquet(f"{out}/decisions")
 
 
 # ----------------------------------------------------------------------------- cancellations

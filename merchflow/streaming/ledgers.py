@@ -35,11 +35,12 @@ EVENTS = ("kind string, key long, row_id long, reason string, version long, "
 
 
 def ledger_stream(spark: SparkSession, folder: str, name: str, max_files: int | None = None) -> DataFrame:
-    """A table of ``folder`` read as a stream of files (new files are new rows)."""
-    reader = spark.readStream.schema(SCHEMAS[name]).option("pathGlobFilter", f"{name}*.parquet")
+    """A table of ``folder`` read as a stream of files (new files are new rows); the table may
+    be single files or folders of part files."""
+    reader = spark.readStream.schema(SCHEMAS[name])
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder.rstrip('/')}/{name}*.parquet")
 
 
 def run_to_sink(events: DataFrame, sink: str, checkpoint: str) -> None:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from merchflow.plans import masterdata, placement, stock
 from merchflow.sources.schemas import SCHEMAS
+from merchflow.sources.tables import Tables
 
 
 def _table(spark, name, rows):
@@ -192,8 +193,26 @@ def test_order_numbers_stay_unique_for_large_ids(spark):
 
 
 
-def test_place_orders_matches_reference_sql(spark, small_dir):
+def test_place_orders_matches_reference_sql(spark, small_dir, tmp_path):
     from tests.helpers import duck, rows_of_duck, rows_of_spark, same_bag
 
-    got = rows_of_spark(placement.place_orders(spark, small_dir))
+    got = rows_of_spark(placement.place_orders(spark, small_dir, str(tmp_path)))
     assert same_bag(got, rows_of_duck(duck(small_dir), placement.PLACEMENT_SQL))
+    written = {name: spark.read.parquet(f"{tmp_path}/{name}") for name in ("decisions", "orders", "lines", "stock_out")}
+    accepted = {r.order_id for r in written["decisions"].where("accepted").collect()}
+    assert accepted == {r.order_id for r in written["orders"].collect()} == {r.order_id for r in written["lines"].collect()}
+    assert written["stock_out"].count() == written["lines"].count()
+
+
+def test_patches_tidy_all_master_tables(spark, mid_dir, tmp_path):
+    """Names are stored with single spaces only, and every reported value is the one stored."""
+    changes = masterdata.patch_rows(spark, mid_dir, str(tmp_path)).collect()
+    assert changes and all(r.accepted and r.old_value != r.new_value for r in changes)
+    names = {"customers": "full_name", "products": "product_name", "dealers": "dealer_name",
+             "promotions": "promotion_name"}
+    for table, column in names.items():
+        before = {r[0]: r[1] for r in getattr(Tables(spark, mid_dir), table).select(masterdata.KEYS[table], column).collect()}
+        after = {r[0]: r[1] for r in spark.read.parquet(f"{tmp_path}/{table}").select(masterdata.KEYS[table], column).collect()}
+        assert after == {k: " ".join(v.replace("\u200b", "").replace("\ufeff", "").split()) for k, v in before.items()}
+        assert {r.row_id: r.new_value for r in changes if (r.table_name, r.column_name) == (table, column)} == {
+            k: v for k, v in after.items() if v != before[k]}

@@ -11,6 +11,7 @@ import pytest
 
 from merchflow.plans import dealers, loyalty, orders, stock
 from merchflow.streaming import ledgers as S
+from tests.helpers import rows_of_spark, same_bag
 
 MASTERS = ("categories", "products", "dealers", "promotions", "customers", "order_headers")
 
@@ -137,3 +138,11 @@ def test_stream_matches_reference_sql(spark, odd_dir, job, sql):
     from tests.helpers import duck, rows_of_duck, rows_of_spark, same_bag
 
     assert same_bag(rows_of_spark(job(spark, odd_dir)), rows_of_duck(duck(odd_dir), sql))
+
+
+def test_ledger_in_a_folder_of_part_files(spark, small_dir):
+    work = tempfile.mkdtemp(prefix="merchflow-stream-parts-test-")
+    for name in ("products", "stock_transactions"):
+        spark.read.parquet(f"{small_dir}/{name}.parquet").repartition(3).write.parquet(f"{work}/{name}.parquet")
+    assert same_bag(rows_of_spark(S.stream_stock_levels(spark, work)),
+                    rows_of_spark(S.stream_stock_levels(spark, small_dir)))
