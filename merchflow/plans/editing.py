@@ -1,12 +1,11 @@
-"""Editing orders after placement: what may change in which status, line replacement, and
-the audit trail of edits.
+"""Editing orders after placement: what may change in which status, and the audit trail of edits.
 
 Edits are a table (seq, order_id, role, set_fields, and the new values), which
 ``supplied_fields`` makes from stored requests.  What an edit may
 change depends on the order's delivery status:
 
 * Pending, Confirmed, Processing: customer, shipping address, city, payment method (the
-  payment status is derived again), note, and the lines (see ``replace_lines``);
+  payment status is derived again), note, and the lines (see ``order_requests``);
 * Shipping: tracking code, carrier and note;
 * Delivered: the note only;
 * Cancelled and any other status: nothing.
@@ -25,8 +24,7 @@ from pyspark.sql import functions as F
 
 from merchflow.functions.json import json_value
 from merchflow.functions.rules import DEFAULT_AS_OF, POLICY, as_timestamp
-from merchflow.operators.positions import with_positions
-from merchflow.plans.orders import payment_terms, priced_lines
+from merchflow.plans.orders import payment_terms
 from merchflow.plans.placement import cancel
 from merchflow.sources.sinks import default_target
 from merchflow.sources.tables import Tables
@@ -146,50 +144,6 @@ def cancellation_audit(orders: DataFrame, cancellations: DataFrame) -> DataFrame
         .alias("action"), F.when(deleted, "High").otherwise("Medium").alias("risk_level"), detail.alias("details"))
 
 
-def replace_lines(orders: DataFrame, items: DataFrame, products: DataFrame, replacements: DataFrame) -> dict:
-    """Replace the lines of open orders.
-
-    ``replacements`` has (seq, order_id, product_id, quantity, unit_price?), one row per new
-    line.  The old lines' stock is given back first, the new lines are priced and must fit
-    the product's stock plus what the order itself gives back; each replacement is judged
-    on its own against the stored stock.  The new total keeps the order's fee and discount;
-    a dealer order posts the difference (Adjustment when it rose, Payment Received when it
-    fell).  Returns ``decisions``, ``new_lines`` and ``postings``.
-    """
-    o = orders.select("order_id", "delivery_status", "dealer_id", "shipping_fee", "loyalty_discount", "total_amount")
-    req = replacements.select("seq", "order_id").distinct().join(o, "order_id", "left")
-    top = items.agg(F.max("order_item_id")).first()[0] or 0
-    line = [F.col(c) for c in ("seq", "product_id", "quantity", "unit_price")]
-    new = with_positions(replacements, line, "_line").withColumn("order_item_id", F.col("_line") + top)
-    priced = priced_lines(new.select("order_item_id", F.col("seq").alias("order_id"), "product_id", "quantity",
-                                     "unit_price"), products.withColumn("stock_quantity", F.lit(2 ** 31 - 1)))
-    demand = new.groupBy("seq", "order_id", "product_id").agg(F.sum("quantity").alias("_need"))
-    given_back = items.groupBy("order_id", "product_id").agg(F.sum("quantity").alias("_back"))
-    fit = demand.join(given_back, ["order_id", "product_id"], "left").join(
-        products.select("product_id", "stock_quantity"), "product_id", "left").groupBy("seq").agg(
-        F.max((F.col("_need") > F.col("stock_quantity") + F.coalesce("_back", F.lit(0))).cast("int")).alias("_short"))
-    line_state = priced.groupBy(F.col("order_id").alias("seq")).agg(
-        F.min_by("line_status", F.when(F.col("line_status") != "ok", F.col("order_item_id"))).alias("_bad"),
-        F.sum("line_subtotal").alias("_lines"))
-    j = req.join(line_state, "seq", "left").join(fit, "seq", "left")
-    total = (F.col("_lines") + F.col("shipping_fee") - F.col("loyalty_discount")).cast("decimal(22,2)")
-    reason = (F.when(F.col("delivery_status").isNull(), "unknown_order")
-              .when(~F.col("delivery_status").isin(*PRE_SHIPPING), "not_editable")
-              .when(F.col("_bad").isNotNull() & (F.col("_bad") != "ok"), F.col("_bad"))
-              .when(F.col("_short") == 1, "insufficient_stock")
-              .when(total < 0, "negative_total"))
-    decided = j.select("seq", "order_id", reason.isNull().alias("accepted"), reason.alias("reason"),
-                       F.col("total_amount").alias("old_total"), total.alias("new_total"), "dealer_id")
-    ok = decided.where("accepted")
-    diff = F.col("new_total") - F.col("old_total")
-    postings = ok.where(F.col("dealer_id").isNotNull() & (diff != 0)).select(
-        "seq", "order_id", "dealer_id",
-        F.when(diff > 0, "Adjustment").otherwise("Payment Received").alias("transaction_type"),
-        F.abs(diff).cast("decimal(18,2)").alias("amount"))
-    new_lines = priced.join(ok.select(F.col("seq").alias("order_id")), "order_id", "left_semi")
-    return {"decisions": decided.drop("dealer_id"), "new_lines": new_lines, "postings": postings}
-
-
 # ----------------------------------------------------------------------------- stored requests
 
 def supplied_fields(requests: DataFrame) -> DataFrame:

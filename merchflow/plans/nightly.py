@@ -16,15 +16,10 @@ from merchflow.plans.dealers import CLOSING_DEBT_SQL, MONEY, debt_after, decided
 from merchflow.plans.orders import (DELIVERY_DECISIONS_SQL, close_audit_row, day_close, delivery_audit,
                                     delivery_changes, final_delivery_status)
 from merchflow.plans.stock import CLOSING_STOCK_SQL, movement_outcomes, stock_after
-from merchflow.sources.sinks import append_run, default_target
+from merchflow.sources.sinks import append_run, default_target, written
 from merchflow.sources.tables import Tables
 
 
-def _written(df: DataFrame, path: str) -> DataFrame:
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def _with_values(rows: DataFrame, key: str, changes: DataFrame) -> DataFrame:
     """``rows`` with the columns of ``changes`` (one row per key) in place of their own."""
     new = changes.select(F.col(key), *[F.col(c).alias(f"_new_{c}") for c in changes.columns if c != key])
@@ -42,21 +37,21 @@ def roll_forward(t: Tables, target: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     row of key figures; sums of nothing are 0.
     """
     run, at = str(as_of).replace(":", "").replace(" ", "T"), as_timestamp(as_of)
-    moves = _written(delivery_changes(t.order_headers, t.status_events), f"{target}/decisions/deliveries")
-    stock = _written(movement_outcomes(t.stock_transactions, t.products), f"{target}/decisions/stock")
-    debts = _written(decided_postings(t.dealers, t.debt_transactions), f"{target}/decisions/debts")
+    moves = written(delivery_changes(t.order_headers, t.status_events), f"{target}/decisions/deliveries")
+    stock = written(movement_outcomes(t.stock_transactions, t.products), f"{target}/decisions/stock")
+    debts = written(decided_postings(t.dealers, t.debt_transactions), f"{target}/decisions/debts")
 
     requested = final_delivery_status(t.order_headers, moves)
-    closes = _written(day_close(requested, as_of), f"{target}/decisions/day_close")
+    closes = written(day_close(requested, as_of), f"{target}/decisions/day_close")
     closed = requested.join(closes.select("order_id", F.lit(True).alias("_closed")), "order_id", "left")
-    orders = _written(closed.select(
+    orders = written(closed.select(
         *[F.when(F.col("_closed"), F.lit("Delivered")).otherwise(F.col(c)).alias(c) if c == "delivery_status"
           else F.when(F.col("_closed"), at).otherwise(F.col(c)).alias(c) if c == "updated_at" else F.col(c)
           for c in requested.columns]), f"{target}/order_headers")
     levels = stock_after(stock, t.products).withColumnRenamed("closing_stock", "stock_quantity")
-    products = _written(_with_values(t.products, "product_id", levels.select(
+    products = written(_with_values(t.products, "product_id", levels.select(
         "product_id", "stock_quantity", "sold_count", "status")), f"{target}/products")
-    dealers = _written(_with_values(t.dealers, "dealer_id", debt_after(t.dealers, debts).drop("accepted_postings")),
+    dealers = written(_with_values(t.dealers, "dealer_id", debt_after(t.dealers, debts).drop("accepted_postings")),
                        f"{target}/dealers")
 
     open_before = t.order_headers.where("delivery_status <> 'Delivered'").select("order_id")

@@ -26,7 +26,7 @@ from merchflow.plans.dealers import debt_status
 from merchflow.plans.editing import (PRE_SHIPPING, cancellation_audit, decide_edits, edit_audit, edited_orders,
                                      supplied_fields)
 from merchflow.plans.placement import stale_open_orders
-from merchflow.sources.sinks import default_target
+from merchflow.sources.sinks import default_target, written
 from merchflow.sources.tables import Tables
 
 UNDECIDED, ACCEPTED, REFUSED = 0, 1, 2
@@ -34,11 +34,6 @@ SENDER_ROLES = ("sales", "admin", "manager")
 BEFORE_ALL = -(2 ** 62)
 
 
-def _written(df: DataFrame, path: str) -> DataFrame:
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def _cents(amount) -> F.Column:
     return (amount * 100).cast("long")
 
@@ -187,7 +182,7 @@ def carry_out(t: Tables, requests: DataFrame, target: str) -> DataFrame:
     ``order_items``, ``products``, ``dealers``, the ``debt_transactions`` posted and the
     ``audit_logs``.  Returns the decisions as written."""
     lines = new_lines(requests, t.products)
-    decided = _written(decide_requests(t, requests, lines), f"{target}/decisions")
+    decided = written(decide_requests(t, requests, lines), f"{target}/decisions")
     done = decided.where("accepted")
 
     ended = done.where("cancels").select("order_id", "outcome")
@@ -212,7 +207,7 @@ def carry_out(t: Tables, requests: DataFrame, target: str) -> DataFrame:
         .groupBy("product_id").agg(F.sum("_back").alias("_back"))
     _closing_products(t.products, moved).write.mode("overwrite").parquet(f"{target}/products")
 
-    postings = _written(dealer_postings(done), f"{target}/debt_transactions")
+    postings = written(dealer_postings(done), f"{target}/debt_transactions")
     _closing_dealers(t.dealers, postings).write.mode("overwrite").parquet(f"{target}/dealers")
     counts = t.order_items.groupBy("order_id").agg(F.count(F.lit(1)).alias("items"))
     edit_audit(t.order_headers.join(counts, "order_id", "left"), done.where("NOT cancels")).unionByName(

@@ -28,6 +28,12 @@ def default_target(spark: SparkSession, job: str) -> str:
     return f"{checkpoint_dir(spark).rstrip('/')}/merchflow-output/{job}-{uuid.uuid4().hex}"
 
 
+def written(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` and read it back, so that what builds on it never computes it again."""
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def batch_of(df: DataFrame) -> str:
     """A name for the rows of ``df``: equal rows in any order have the same one."""
     row = F.xxhash64(F.to_json(F.struct(*df.columns)))

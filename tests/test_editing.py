@@ -5,11 +5,12 @@ from __future__ import annotations
 
 import datetime as dt
 from decimal import Decimal
+from types import SimpleNamespace
 
 from pyspark.sql import functions as F
 
 from merchflow.plans import audit, editing, listings, order_requests
-from merchflow.sources.schemas import SCHEMAS
+from merchflow.sources.schemas import REGISTER_SCHEMAS, SCHEMAS
 from merchflow.sources.tables import Tables
 
 NOW = dt.datetime(2025, 12, 31, 12)
@@ -62,19 +63,29 @@ def test_edit_policy(spark):
     assert rows[6].risk_level == "Medium" and rows[2].risk_level == "Normal"
 
 
-def test_line_replacement(spark):
-    orders = _orders(spark)
-    products = spark.createDataFrame([(1, 3, "Available", Decimal("50.00")), (2, 0, "Available", Decimal("5.00"))],
-                                     "product_id long, stock_quantity int, status string, selling_price decimal(12,2)")
-    items = spark.createDataFrame([(1, 5, 1, 2), (2, 1, 2, 1)],
-                                  "order_item_id long, order_id long, product_id long, quantity int")
-    repl = spark.createDataFrame([(10, 5, 1, 5, None), (11, 1, 2, 2, None), (12, 2, 1, 1, None)],
-                                 "seq long, order_id long, product_id long, quantity int, unit_price decimal(12,2)")
-    out = editing.replace_lines(orders, items, products, repl)
-    got = {r.seq: (r.accepted, r.reason, r.new_total) for r in out["decisions"].collect()}
-    assert got == {10: (True, None, Decimal("260.00")), 11: (False, "insufficient_stock", Decimal("20.00")),
-                   12: (False, "not_editable", Decimal("60.00"))}
-    posting = out["postings"].collect()
+def test_line_replacement(spark, tmp_path):
+    orders = _orders(spark).withColumn("customer_type", F.when(F.col("order_id") == 5, "dealer").otherwise("retail"))
+    products = spark.createDataFrame(
+        [(1, 3, 0, "Available", Decimal("50.00")), (2, 0, 0, "Available", Decimal("5.00"))],
+        "product_id long, stock_quantity int, sold_count int, status string, selling_price decimal(12,2)")
+    items = spark.createDataFrame(
+        [(1, 5, 1, 2, Decimal("50.00"), Decimal("100.00")), (2, 1, 2, 1, Decimal("5.00"), Decimal("5.00"))],
+        "order_item_id long, order_id long, product_id long, quantity int, unit_price decimal(12,2), subtotal decimal(12,2)")
+    dealers = spark.createDataFrame(
+        [(9, Decimal("0.00"), Decimal("0.00"), Decimal("900.00"), "Stable")],
+        "dealer_id long, debt_amount decimal(18,2), total_revenue decimal(18,2), credit_limit decimal(18,2), debt_status string")
+    shape = REGISTER_SCHEMAS["order_edit_requests"]
+    asked = [dict(seq=10, order_id=5, items=[(1, 5, None)]), dict(seq=11, order_id=1, items=[(2, 2, None)]),
+             dict(seq=12, order_id=2, items=[(1, 1, None)]), dict(seq=13, order_id=1, items=[(1, 1, None)])]
+    requests = spark.createDataFrame(
+        [tuple((dict.fromkeys(shape.names) | dict(action="edit", role="admin", user_id=1, requested_at=NOW) | r)[n]
+               for n in shape.names) for r in asked], shape)
+    tables = SimpleNamespace(order_headers=orders, order_items=items, products=products, dealers=dealers,
+                             customers=spark.createDataFrame([(1,)], "customer_id long"), order_edit_requests=requests)
+    got = {r.seq: (r.accepted, r.reason) for r in order_requests.carry_out(tables, requests, str(tmp_path)).collect()}
+    short = (False, "insufficient_stock_or_debt")   # the first request took the last unit that the last one asks for
+    assert got == {10: (True, None), 11: short, 12: (False, "nothing_to_change"), 13: short}
+    posting = spark.read.parquet(f"{tmp_path}/debt_transactions").collect()
     assert [(p.transaction_type, p.amount) for p in posting] == [("Adjustment", Decimal("150.00"))]
 
 
