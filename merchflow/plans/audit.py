@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from merchflow.functions.json import json_object
 from merchflow.functions.rules import POLICY
 from merchflow.operators.positions import with_pages
-from merchflow.plans.orders import delivery_audit, delivery_changes, payment_terms
+from merchflow.plans.orders import delivery_audit, delivery_changes, payment_columns
 from merchflow.sources.tables import Tables
 
 AUDIT_COLUMNS = ("user_id", "module", "action", "risk_level", "details", "created_at")
@@ -62,9 +62,9 @@ def payment_change_audit(orders: DataFrame) -> DataFrame:
     gives the status the order should hold; where it differs from the stored one, the
     correction is a payment-status change and is logged (High when it becomes Refunded).
     """
-    derived = payment_terms(orders).select("order_id", F.col("payment_status").alias("_new"))
-    o = orders.select("order_id", "user_id", "total_amount", "updated_at", F.col("payment_status").alias("_old"))
-    changed = o.join(derived, "order_id").where(F.col("_old") != F.col("_new"))
+    _method, _allowed, status = payment_columns()
+    changed = orders.select("order_id", "user_id", "total_amount", "updated_at", F.col("payment_status").alias("_old"),
+                            status.alias("_new")).where(F.col("_old") != F.col("_new"))
     return changed.select(
         "order_id", "user_id", F.lit("Finance").alias("module"),
         F.concat(F.lit("Payment status updated: "), F.col("_old"), F.lit(" → "), F.col("_new")).alias("action"),

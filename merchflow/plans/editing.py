@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from merchflow.functions.json import json_value
 from merchflow.functions.rules import DEFAULT_AS_OF, POLICY, as_timestamp
-from merchflow.plans.orders import payment_terms
+from merchflow.plans.orders import payment_columns
 from merchflow.plans.placement import cancel
 from merchflow.sources.sinks import default_target
 from merchflow.sources.tables import Tables
@@ -95,10 +95,9 @@ def edited_orders(orders: DataFrame, decided: DataFrame) -> DataFrame:
             out.append(F.col(c))
     patched = merged.select(*out, F.col("_e_payment_method").isNotNull().alias("_method_changed")
                             if "_e_payment_method" in merged.columns else F.lit(False).alias("_method_changed"))
-    derived = payment_terms(patched).select("order_id", F.col("payment_status").alias("_derived"))
-    return patched.join(derived, "order_id").select(
-        *[F.when(F.col("_method_changed"), F.col("_derived")).otherwise(F.col(c)).alias(c) if c == "payment_status"
-          else F.col(c) for c in orders.columns])
+    _method, _allowed, status = payment_columns()
+    return patched.select(*[F.when(F.col("_method_changed"), status).otherwise(F.col(c)).alias(c)
+                            if c == "payment_status" else F.col(c) for c in orders.columns])
 
 
 def edit_audit(orders: DataFrame, decided: DataFrame) -> DataFrame:

@@ -272,7 +272,8 @@ def order_totals(spark: SparkSession, folder: str) -> DataFrame:
     return recomputed_totals(t.order_headers, t.order_items)
 
 
-def payment_terms(orders: DataFrame) -> DataFrame:
+def payment_columns() -> tuple[Column, Column, Column]:
+    """An order's derived payment method, whether its channel allows it, and the payment status."""
     channel, ctype = F.col("sales_channel"), F.col("customer_type")
     method = (F.when(channel == "marketplace", F.lit("Handled_by_Platform"))
               .when(F.col("payment_method").isNull() & (ctype == "dealer"), F.lit("Invoice"))
@@ -286,6 +287,11 @@ def payment_terms(orders: DataFrame) -> DataFrame:
               .when((channel == "in_store") & method.isin("Cash", "Card"), "Paid")
               .when(method == "Bank Transfer", F.when(F.col("payment_confirmed"), "Paid").otherwise("Pending"))
               .otherwise("Unpaid"))
+    return method, method_ok, status
+
+
+def payment_terms(orders: DataFrame) -> DataFrame:
+    method, method_ok, status = payment_columns()
     return orders.select("order_id", method.alias("payment_method"), method_ok.alias("method_ok"),
                          status.alias("payment_status"),
                          F.coalesce(status == F.col("payment_status"), F.lit(False)).alias("matches_stored"))
