@@ -17,8 +17,7 @@ Both are computed the same way:
    withdrawal fits; for a state machine the end state for each possible start state.
 3. The summaries of one key (one small row per chunk it spans) are chained in order to
    give every run its starting value.
-4. Every chunk folds its runs from their starting values, vectorised with numpy where all
-   withdrawals fit and row by row only where some are refused.
+4. Every chunk folds its runs from their starting values, row by row inside the chunk.
 
 A guarded run that starts below its "everything fits" level has an end that depends on
 which rows get refused, so the runs after it get their start in a further round, once that
@@ -28,7 +27,6 @@ inputs and round results are checkpointed so a lost executor recomputes one roun
 
 from __future__ import annotations
 
-import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F

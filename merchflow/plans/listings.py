@@ -16,7 +16,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from merchflow.functions.rules import DEFAULT_AS_OF, day_range, paging
+from merchflow.functions.rules import DEFAULT_AS_OF, paging
 from merchflow.functions.text import fold, fold_key, search_any
 from merchflow.operators.positions import with_pages
 from merchflow.plans.reports import return_labels
