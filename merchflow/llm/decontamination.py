@@ -1,13 +1,15 @@
 """Benchmark items in a corpus, also with other numbers, names or units.
 
 Texts become templates: numbers, names and units are replaced by placeholders.  Windows of
-template tokens are looked up among those of the benchmark.  Along a match the replaced
-values must agree: wherever the item repeats a value, the document must repeat its own.
-That tells a re-parameterised question from text that merely has the same shape.
+template tokens are looked up among those of the benchmark.  Each place of a document that
+may hold an item is judged by itself.  There the replaced values must agree: wherever the
+item repeats a value, the document must repeat its own.  That tells a re-parameterised
+question from text that merely has the same shape.
 """
 
 from __future__ import annotations
 
+from bisect import bisect_left, bisect_right
 from collections import defaultdict
 from collections.abc import Iterator
 
@@ -26,6 +28,8 @@ MATCHED_TOKENS = 13
 MATCHED_SHARE = 0.6
 #: Share of an item's repeated values that the document must repeat in the same way.
 CONSISTENT = 0.8
+#: Tokens by which a few words put in or left out move the rest of an item.
+SHIFT = 3
 #: Bytes of benchmark text that one pass over the documents looks for.
 BLOCK_BYTES = 16 << 20
 
@@ -128,9 +132,12 @@ class Items:
 def _matches(items: Items):
     """Arrow batches of (doc_id, text) to the items that each text holds."""
 
-    def pair(tokens: Tokens, where: np.ndarray, item: int, at: list[tuple[int, int, int]]) -> tuple | None:
-        """One document and item, from their common windows (document token, item token, width)."""
-        aligned = {i + k: d + k for d, i, width in at for k in range(width)}
+    def occurrence(tokens: Tokens, item: int, at: list[tuple[int, int, int]]) -> tuple | None:
+        """What one place of a document has of an item, from their common windows, the surest first."""
+        aligned: dict[int, int] = {}
+        for d, i, width in at:
+            for k in range(width):
+                aligned.setdefault(i + k, d + k)
         inside = np.array(sorted(aligned))
         there = np.array([aligned[i] for i in inside.tolist()])
         size = int(items.size[item])
@@ -146,6 +153,27 @@ def _matches(items: Items):
         changed = int((items.value[inside] != tokens.value[there]).sum())
         return items.ids[item], len(inside), len(inside) / size, changed
 
+    def pair(tokens: Tokens, item: int, at: list[tuple[int, int, int]]) -> tuple | None:
+        """The fullest occurrence of an item in a document, from their common windows (document token, item token, width).
+
+        Windows of one occurrence begin it at the same token of the document, or at near
+        ones if words were put in or left out.  Every beginning is tried, first by itself.
+        """
+        size = int(items.size[item])
+        at = sorted(at, key=lambda hit: hit[0] - hit[1])
+        begins = [d - i for d, i, _ in at]
+        found = []
+        for begin in dict.fromkeys(begins):
+            for shift in (0, SHIFT, size):
+                near = at[bisect_left(begins, begin - shift):bisect_right(begins, begin + shift)]
+                if sum(width for _, _, width in near) < min(MATCHED_TOKENS, MATCHED_SHARE * size):
+                    continue
+                near.sort(key=lambda hit: abs(hit[0] - hit[1] - begin))
+                if (x := occurrence(tokens, item, near)) is not None:
+                    found.append(x)
+                    break
+        return max(found, key=lambda x: (x[1], -x[3]), default=None)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             data, offs = text_bytes(batch.column("text"))
@@ -162,7 +190,7 @@ def _matches(items: Items):
                         for i in place[a:b].tolist():
                             common[int(tokens.text[d]), int(items.item[i])].append((d, i, width))
                 for (row, item), found in common.items():
-                    if (x := pair(tokens, offs, item, found)) is not None:
+                    if (x := pair(tokens, item, found)) is not None:
                         out.append((lo + row, *x))
             if out:
                 rows, ids, matched, share, changed = zip(*out)

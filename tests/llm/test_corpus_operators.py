@@ -192,6 +192,16 @@ def test_changed_questions_are_found(spark):
     assert {r.doc_id for r in decontamination.without_leaks(docs, bench).collect()} == {3, 4, 5, 6, 7}
 
 
+def test_each_occurrence_of_a_question_counts(spark):
+    item = ("A train with 120 seats leaves Boston for Denver with 80 people aboard and stops in Denver "
+            "where 25 people get off so how many of the 120 seats are free")
+    later = "then a train with 300 seats leaves Oslo for Bergen with 95 people"
+    docs = spark.createDataFrame([(1, f"{item}, {later}"), (2, f"{later}, {item}"), (3, later)], "doc_id long, text string")
+    bench = spark.createDataFrame([(10, item)], "item_id int, text string")
+    got = {r.doc_id: r.changed_tokens for r in decontamination.benchmark_leaks(docs, bench).collect()}
+    assert got.get(1) == got.get(2) == 0
+
+
 def test_license_phrases_and_notices(spark):
     texts = ["All rights reserved. (c) CC-BY, cc by! all rights  RESERVED", None, "", "general public", "by cc",
              "x Permission is hereby granted, free of charge, to any lucky person obtaining a copy of this software",
