@@ -12,6 +12,7 @@ from __future__ import annotations
 from bisect import bisect_left, bisect_right
 from collections import defaultdict
 from collections.abc import Iterator
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -46,7 +47,11 @@ _KIND[48:58] = 2
 
 
 class Tokens:
-    """Template tokens of the texts in one byte array: hash, value, first byte and text of each."""
+    """Template tokens of the texts in one byte array: hash, value, first byte and text of each.
+
+    A capital that begins a sentence may or may not be that of a name: ``hash`` keeps such
+    words, and in ``bold`` they are names too.
+    """
 
     def __init__(self, data: np.ndarray, offs: np.ndarray):
         n = len(data)
@@ -66,7 +71,7 @@ class Tokens:
         starts, ends = starts[word], ends[word]
         self.starts, self.text = starts, np.searchsorted(offs, starts, side="right") - 1
         self.value = slice_hashes(prefix_sums(lower), starts, ends)
-        self.hash = self.value.copy()
+        self.hash = self.bold = self.value.copy()
         if not len(starts):
             return
         number = kind[starts] == 2
@@ -80,16 +85,18 @@ class Tokens:
         stops = np.r_[0, np.cumsum(np.isin(data, np.frombuffer(b".!?\n:;\"|", np.uint8)))]
         starts_sentence = first | (stops[starts] > stops[np.r_[0, ends[:-1]]])
         self.hash[number], self.hash[unit] = NUMBER, UNIT
-        self.hash[capital & ~starts_sentence & ~number & ~unit] = NAME
+        capital &= ~number & ~unit
+        self.hash[capital & ~starts_sentence] = NAME
+        self.bold = np.where(capital, NAME, self.hash)
 
-    def windows(self, size: int) -> tuple[np.ndarray, np.ndarray]:
-        """First token and hash of every window that lies within one text."""
-        n = len(self.hash) - size + 1
+    def windows(self, size: int, form: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """First token and hash, in one of the tokens' forms, of every window that lies within one text."""
+        n = len(form) - size + 1
         if n <= 0:
             return np.zeros(0, np.int64), np.zeros(0, np.uint64)
         total = np.zeros(n, np.uint64)
         for i in range(size):
-            total = total * np.uint64(0x9E3779B97F4A7C15) + self.hash[i:i + n]
+            total = total * np.uint64(0x9E3779B97F4A7C15) + form[i:i + n]
         whole = np.flatnonzero(self.text[:n] == self.text[size - 1:])
         return whole, mixed(total[whole])
 
@@ -114,18 +121,25 @@ class Items:
         offs = np.cumsum([0, *(len(t.encode()) for t in texts)])
         self.ids, tokens = ids, Tokens(data, offs)
         self.hash, self.value = tokens.hash, tokens.value
+        # A sentence's first word is a name if it is one elsewhere in the item or begins several sentences.
+        opening = tokens.bold != tokens.hash
+        words, word = np.unique(mixed(tokens.value + tokens.text.astype(np.uint64)), return_inverse=True)
+        signs = np.bincount(word, opening + 2 * (tokens.hash == NAME), len(words))
+        self.slot = (tokens.hash != tokens.value) | opening & (signs[word] > 1)
         self.first = np.searchsorted(tokens.text, np.arange(len(ids) + 1))
         self.size = np.diff(self.first)
         self.windows: dict[int, tuple[np.ndarray, np.ndarray]] = {}
         for width in {WINDOW, *(int(s) for s in np.unique(self.size) if 3 <= s < WINDOW)}:
-            at, hashes = tokens.windows(width)
-            own = (self.size[tokens.text[at]] == width) if width < WINDOW else np.ones(len(at), bool)
-            typed = np.isin(tokens.hash, [NUMBER, NAME, UNIT]).astype(np.int64)
-            placeholders = np.r_[0, np.cumsum(typed)]
-            own &= placeholders[at + width] - placeholders[at] <= width // 2  # shapes alone prove nothing
-            by = np.argsort(hashes[own], kind="stable")
-            if len(by):
-                self.windows[width] = hashes[own][by], at[own][by]
+            found = []
+            for form in (tokens.hash, tokens.bold):
+                at, hashes = tokens.windows(width, form)
+                own = (self.size[tokens.text[at]] == width) if width < WINDOW else np.ones(len(at), bool)
+                placeholders = np.r_[0, np.cumsum(np.isin(form, [NUMBER, NAME, UNIT]))]
+                own &= placeholders[at + width] - placeholders[at] <= width // 2  # shapes alone prove nothing
+                found.append(np.rec.fromarrays([hashes[own], at[own]], names="hash,at"))
+            known = np.unique(np.concatenate(found))
+            if len(known):
+                self.windows[width] = known["hash"].copy(), known["at"].copy()
         self.item = tokens.text
 
 
@@ -140,32 +154,35 @@ def _matches(items: Items):
                 aligned.setdefault(i + k, d + k)
         inside = np.array(sorted(aligned))
         there = np.array([aligned[i] for i in inside.tolist()])
+        same = items.value[inside] == tokens.value[there]
+        kept = same | items.slot[inside]  # another first word that is no name is no match
         size = int(items.size[item])
-        if len(inside) < min(MATCHED_TOKENS, MATCHED_SHARE * size):
+        if kept.sum() < (size if size < WINDOW else min(MATCHED_TOKENS, MATCHED_SHARE * size)):
             return None
+        inside, there, same = inside[kept], there[kept], same[kept]
         slots = items.hash[inside] != items.value[inside]
+        slots |= items.slot[inside] & np.isin(items.value[inside], items.value[inside[~same]])
         seen: dict[int, dict[int, int]] = defaultdict(lambda: defaultdict(int))
         for mine, theirs in zip(items.value[inside[slots]].tolist(), tokens.value[there[slots]].tolist()):
             seen[mine][theirs] += 1
         agreeing = sum(max(x.values()) for x in seen.values())
         if agreeing < CONSISTENT * int(slots.sum()):
             return None
-        changed = int((items.value[inside] != tokens.value[there]).sum())
-        return items.ids[item], len(inside), len(inside) / size, changed
+        return items.ids[item], len(inside), len(inside) / size, int((~same).sum())
 
-    def pair(tokens: Tokens, item: int, at: list[tuple[int, int, int]]) -> tuple | None:
+    def pair(tokens: Tokens, item: int, at: set[tuple[int, int, int]]) -> tuple | None:
         """The fullest occurrence of an item in a document, from their common windows (document token, item token, width).
 
         Windows of one occurrence begin it at the same token of the document, or at near
         ones if words were put in or left out.  Every beginning is tried, first by itself.
         """
         size = int(items.size[item])
-        at = sorted(at, key=lambda hit: hit[0] - hit[1])
-        begins = [d - i for d, i, _ in at]
+        hits = sorted(at, key=lambda hit: hit[0] - hit[1])
+        begins = [d - i for d, i, _ in hits]
         found = []
         for begin in dict.fromkeys(begins):
             for shift in (0, SHIFT, size):
-                near = at[bisect_left(begins, begin - shift):bisect_right(begins, begin + shift)]
+                near = hits[bisect_left(begins, begin - shift):bisect_right(begins, begin + shift)]
                 if sum(width for _, _, width in near) < min(MATCHED_TOKENS, MATCHED_SHARE * size):
                     continue
                 near.sort(key=lambda hit: abs(hit[0] - hit[1] - begin))
@@ -180,15 +197,15 @@ def _matches(items: Items):
             out: list[tuple] = []
             for lo, hi in row_groups(offs):
                 tokens = Tokens(data[offs[lo]:offs[hi]], offs[lo:hi + 1] - offs[lo])
-                common: dict[tuple[int, int], list] = defaultdict(list)
-                for width, (known, place) in items.windows.items():
-                    at, hashes = tokens.windows(width)
+                common: dict[tuple[int, int], set] = defaultdict(set)
+                for (width, (known, place)), form in product(items.windows.items(), ("hash", "bold")):
+                    at, hashes = tokens.windows(width, getattr(tokens, form))
                     first = np.searchsorted(known, hashes)
                     hit = np.flatnonzero(known[np.minimum(first, len(known) - 1)] == hashes)
                     last = np.searchsorted(known, hashes[hit], side="right")
                     for d, a, b in zip(at[hit].tolist(), first[hit].tolist(), last.tolist()):
                         for i in place[a:b].tolist():
-                            common[int(tokens.text[d]), int(items.item[i])].append((d, i, width))
+                            common[int(tokens.text[d]), int(items.item[i])].add((d, i, width))
                 for (row, item), found in common.items():
                     if (x := pair(tokens, item, found)) is not None:
                         out.append((lo + row, *x))

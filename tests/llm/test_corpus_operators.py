@@ -202,6 +202,17 @@ def test_each_occurrence_of_a_question_counts(spark):
     assert got.get(1) == got.get(2) == 0
 
 
+def test_names_that_begin_sentences_are_replaced(spark):
+    item = "Tom has 5 apples and 3 pears. Tom gives 2 apples away. Tom eats 1. How many are left?"
+    docs = spark.createDataFrame(
+        [(1, item), (2, "So: " + item.replace("Tom", "Ann").replace("5", "7")),
+         (3, item.replace("Tom has", "Ann has").replace("Tom eats", "Eve eats").replace("3", "4")),
+         (4, "This is photosynthesis"), (5, "What is photosynthesis?")], "doc_id long, text string")
+    bench = spark.createDataFrame([(10, item), (11, "What is photosynthesis?")], "item_id int, text string")
+    got = {(r.doc_id, r.item_id): r.changed_tokens for r in decontamination.benchmark_leaks(docs, bench).collect()}
+    assert got == {(1, 10): 0, (2, 10): 4, (5, 11): 0}
+
+
 def test_license_phrases_and_notices(spark):
     texts = ["All rights reserved. (c) CC-BY, cc by! all rights  RESERVED", None, "", "general public", "by cc",
              "x Permission is hereby granted, free of charge, to any lucky person obtaining a copy of this software",
