@@ -41,6 +41,12 @@ UNITS = ("mm cm m km in ft yd mi mg g kg t oz lb ml cl l s sec min h hr hrs d da
 
 NUMBER, NAME, UNIT = (np.uint64(x) for x in (0xA5A5000000000001, 0xA5A5000000000002, 0xA5A5000000000003))
 
+#: Scripts without spaces between words (Thai, Lao, Tibetan, Burmese, Khmer, Chinese, Japanese), whose
+#: signs are tokens by themselves, and their punctuation.
+UNSPACED = ((0x0E00, 0x0FFF), (0x1000, 0x109F), (0x1780, 0x17FF), (0x3000, 0x30FF), (0x31F0, 0x31FF), (0x3400, 0x9FFF),
+            (0xF900, 0xFAFF), (0xFF00, 0xFF9F))
+MARKS = ((0x3000, 0x3004), (0x3008, 0x3020), (0xFF01, 0xFF0F), (0xFF1A, 0xFF20), (0xFF5B, 0xFF65))
+
 _KIND = np.zeros(256, np.uint8)  # 0 between words, 1 letters, 2 digits
 _KIND[[*range(65, 91), *range(97, 123), *range(128, 256)]] = 1
 _KIND[48:58] = 2
@@ -62,8 +68,12 @@ class Tokens:
         if n > 2:  # points and commas within numbers
             inner = np.flatnonzero(((data[1:-1] == 46) | (data[1:-1] == 44)) & (kind[:-2] == 2) & (kind[2:] == 2)) + 1
             kind[inner] = 2
+        signs, widths, marks = _signs(data)
+        for k in range(3):
+            kind[signs[marks] + k] = 0
         edge = np.ones(n + 1, bool)
         edge[1:n] = kind[1:] != kind[:-1]
+        edge[signs] = edge[signs + widths] = True
         edge[offs] = True
         at = np.flatnonzero(edge)
         starts, ends = at[:-1], at[1:]
@@ -101,6 +111,21 @@ class Tokens:
         return whole, mixed(total[whole])
 
 
+def _signs(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """First byte and width of every sign of a script without spaces, and whether it is punctuation."""
+    at = np.flatnonzero(data >= 0xE0)
+    at = at[at + 2 < len(data)]
+    point = (data[at].astype(np.int64) & 15) << 12 | (data[at + 1].astype(np.int64) & 63) << 6 | data[at + 2] & 63
+    wide = (data[at] >= 0xF0) & (data[at + 1] >= 0xA0) & (at + 3 < len(data))
+    kept = wide.copy()
+    for low, high in UNSPACED:
+        kept |= (data[at] < 0xF0) & (point >= low) & (point <= high)
+    marks = np.zeros(len(at), bool)
+    for low, high in MARKS:
+        marks |= ~wide & (point >= low) & (point <= high)
+    return at[kept], 3 + wide[kept], marks[kept]
+
+
 def _unit_hashes() -> np.ndarray:
     global _UNITS
     if _UNITS is None:
@@ -129,13 +154,14 @@ class Items:
         self.first = np.searchsorted(tokens.text, np.arange(len(ids) + 1))
         self.size = np.diff(self.first)
         self.windows: dict[int, tuple[np.ndarray, np.ndarray]] = {}
-        for width in {WINDOW, *(int(s) for s in np.unique(self.size) if 3 <= s < WINDOW)}:
+        for width in {WINDOW, *(int(s) for s in np.unique(self.size) if 0 < s < WINDOW)}:
             found = []
-            for form in (tokens.hash, tokens.bold):
+            for form in (tokens.value, tokens.hash, tokens.bold):
                 at, hashes = tokens.windows(width, form)
                 own = (self.size[tokens.text[at]] == width) if width < WINDOW else np.ones(len(at), bool)
                 placeholders = np.r_[0, np.cumsum(np.isin(form, [NUMBER, NAME, UNIT]))]
-                own &= placeholders[at + width] - placeholders[at] <= width // 2  # shapes alone prove nothing
+                # Shapes alone prove nothing; windows made mostly of values are found only word for word.
+                own &= placeholders[at + width] - placeholders[at] <= (width // 2 if width > 2 else 0)
                 found.append(np.rec.fromarrays([hashes[own], at[own]], names="hash,at"))
             known = np.unique(np.concatenate(found))
             if len(known):
@@ -198,7 +224,7 @@ def _matches(items: Items):
             for lo, hi in row_groups(offs):
                 tokens = Tokens(data[offs[lo]:offs[hi]], offs[lo:hi + 1] - offs[lo])
                 common: dict[tuple[int, int], set] = defaultdict(set)
-                for (width, (known, place)), form in product(items.windows.items(), ("hash", "bold")):
+                for (width, (known, place)), form in product(items.windows.items(), ("value", "hash", "bold")):
                     at, hashes = tokens.windows(width, getattr(tokens, form))
                     first = np.searchsorted(known, hashes)
                     hit = np.flatnonzero(known[np.minimum(first, len(known) - 1)] == hashes)
@@ -224,7 +250,8 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, block_bytes: int = BL
 
     ``docs`` has doc_id and text, ``benchmark`` item_id (a long) and text.  The benchmark is
     searched for in blocks of bounded size, each in one pass over the documents without a
-    shuffle.  Null and empty texts match nothing, nor do items of under three words.
+    shuffle.  Null and empty texts match nothing.  Items of one or two words, and
+    those made mostly of numbers or names, are found only word for word.
     ``changed_tokens`` counts the matched tokens whose value differs.
     """
     spark = docs.sparkSession

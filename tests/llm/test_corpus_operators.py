@@ -213,6 +213,18 @@ def test_names_that_begin_sentences_are_replaced(spark):
     assert got == {(1, 10): 0, (2, 10): 4, (5, 11): 0}
 
 
+def test_short_items_and_items_of_numbers_are_found_verbatim(spark):
+    items = {1: "Compute 12 + 34 + 56 + 78 + 90", 2: "What is 3 + 4 * 5 - 6 / 2 + 7?", 3: "Define entropy",
+             4: "小明有五个苹果，吃了两个，还剩几个？", 5: "แมวกินปลา"}
+    texts = {1: "Now compute 12 + 34 + 56 + 78 + 90.", 2: "Exam: what is 3 + 4 * 5 - 6 / 2 + 7? Good", 3: "Please define entropy.",
+             4: "问题：小明有五个苹果，吃了两个，还剩几个？答案是三个。", 5: "เมื่อวานแมวกินปลาแล้ว", 6: "Compute 13 + 34 + 56 + 78 + 90",
+             7: "小明有一只猫。", 8: "Define energy"}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    bench = spark.createDataFrame(list(items.items()), "item_id int, text string")
+    got = decontamination.benchmark_leaks(docs, bench).collect()
+    assert {(r.doc_id, r.item_id, r.changed_tokens) for r in got} == {(i, i, 0) for i in items}
+
+
 def test_license_phrases_and_notices(spark):
     texts = ["All rights reserved. (c) CC-BY, cc by! all rights  RESERVED", None, "", "general public", "by cc",
              "x Permission is hereby granted, free of charge, to any lucky person obtaining a copy of this software",
