@@ -185,7 +185,9 @@ def fit(labelled: DataFrame, most: int = SAMPLE_DOCUMENTS) -> Model:
     k, m = F.col("k"), F.col("n")
     rate = k / m
     evidence = k * F.log(rate / prior) + F.when(k < m, (m - k) * F.log((1 - rate) / (1 - prior))).otherwise(0.0)
-    chosen = (counts.withColumn("evidence", evidence).where((rate > 2 * prior) & (F.col("evidence") > least))
+    # Odds, as no share can be twice that of a balanced set of labels.
+    telling = k * (1 - prior) >= 2 * prior * (m - k)
+    chosen = (counts.withColumn("evidence", evidence).where(telling & (F.col("evidence") > least))
               .orderBy(F.desc("evidence"), "entry").limit(LEXICON_ENTRIES).collect())
     chosen.sort(key=lambda r: r["entry"])
     lexicon = np.array([r["entry"] for r in chosen], np.int64)

@@ -266,6 +266,18 @@ def test_toxic_words_are_learned(spark, mid_dir):
     assert ranks > 0.75 and sum(c >= 0.3 for c in clean) <= 0.05 * len(clean)
 
 
+@pytest.mark.parametrize("toxic_share", [0.5, 0.7])
+def test_toxic_words_are_learned_from_balanced_labels(spark, toxic_share):
+    """The toxic words are made up."""
+    rng = random.Random(8)
+    bad = [f"{a}{b}zork" for a in "fhkp" for b in "aiou"]
+    rows = [(" ".join([sentence(rng, 30), *(rng.sample(bad, 4) if i < 400 * toxic_share else [])]),
+             int(i < 400 * toxic_share)) for i in range(400)]
+    model = toxicity.fit(spark.createDataFrame(rows, "text string, toxic int"))
+    assert all(model.score(" ".join([sentence(rng, 30), *rng.sample(bad, 4)])) >= toxicity.THRESHOLD for _ in range(20))
+    assert all(model.score(sentence(rng, 30)) < toxicity.THRESHOLD for _ in range(20))
+
+
 def test_label_model_finds_the_good_voters():
     rng = np.random.default_rng(1)
     truth = rng.random(4000) < 0.2
