@@ -13,6 +13,7 @@ others fill its place in proportion to their targets.
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
@@ -33,6 +34,16 @@ QUEUES = 64
 REMEMBERED_WORDS = 900_000
 
 
+#: Separators that ``str.split`` takes for white space and tokenizers don't.
+SEPARATORS = "\x1c\x1d\x1e\x1f"
+_WORD = re.compile(rf"[\S{SEPARATORS}]+")
+
+
+def words_of(text: str) -> list[str]:
+    """The parts of a text between white space as tokenizers see it."""
+    return _WORD.findall(text) if any(x in text for x in SEPARATORS) else text.split()
+
+
 class WordEncoder:
     """Token ids of texts, for tokenizers that drop white space and never merge across it.
 
@@ -73,7 +84,7 @@ class WordEncoder:
         self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum(np.concatenate(sizes))])
 
     def __call__(self, texts: list[str]) -> list[np.ndarray]:
-        words = [t.split() for t in texts]
+        words = [words_of(t) for t in texts]
         if len(self.places) > REMEMBERED_WORDS:
             self.places, self.starts, self.ids = {}, self.starts[:1], self.ids[:0]
         new = {w for x in words for w in x}.difference(self.places)

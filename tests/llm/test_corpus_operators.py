@@ -151,8 +151,10 @@ def test_every_token_is_packed_once(docs, targets):
 
     tokenizer = Tokenizer.from_file(packing.default_tokenizer())
     tokenizer.encode_special_tokens = True
-    want = {r[0]: np.array([*tokenizer.encode(r[1] or "", add_special_tokens=False).ids, 2], "<u4") for r in corpus()}
-    pieces = packing.pack(docs.dropDuplicates(["doc_id"]), packing.default_tokenizer(), targets, width=64)
+    spaces = "".join(f"a{chr(c)}b {chr(c)} c" for c in (*range(33), *range(127, 161), 0x1680, *range(0x2000, 0x2030), 0x205F, 0x3000))
+    more = [(900, spaces, None, "s1", None, None, None), (901, "a\x1cb", None, "s2", None, None, None)]
+    want = {r[0]: np.array([*tokenizer.encode(r[1] or "", add_special_tokens=False).ids, 2], "<u4") for r in corpus() + more}
+    pieces = packing.pack(docs.dropDuplicates(["doc_id"]).union(docs.sparkSession.createDataFrame(more, SCHEMA)), packing.default_tokenizer(), targets, width=64)
     rows = pieces.collect()
     by_doc: dict = {}
     for r in rows:
