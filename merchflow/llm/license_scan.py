@@ -4,7 +4,8 @@ Every pair of neighbouring words of a document is joined with the places where l
 templates have the same pair.  A pair at word ``d`` of the document and ``t`` of a template
 votes for the diagonal ``d - t``, where the template would begin.  A template that stands
 there word for word gets a vote from each of its pairs; inserted or missing words spread the
-votes over neighbouring diagonals, which are merged before the found span is verified.
+votes over neighbouring diagonals, which are merged.  Votes only say where to look: a span is
+verified by the share of the template's words that stand on its diagonals.
 
 Everything runs in Spark's own expressions.  The templates are constants of this module, so
 their side of the join is small whatever the corpus.
@@ -12,6 +13,8 @@ their side of the join is small whatever the corpus.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -34,7 +37,10 @@ NOTICES = {
     "this work is licensed under a creative commons attribution 4 0 international license": "cc-by-4.0",
     "this is free and unencumbered software released into the public domain": "unlicense",
 }
-#: Share of a notice's word pairs that a span must have, and how far its diagonals may lie apart.
+#: Words that tell a licence's notices from others; those that a notice has must stand there unchanged.
+NAMING = {"mit": "mit", "apache-2.0": "apache 2", "lgpl": "lesser", "mpl-2.0": "mozilla", "cc-by-nc-4.0": "nc 4",
+          "cc-by-sa-4.0": "sa 4"}
+#: Share of a notice's words that a span must have, and how far its diagonals may lie apart.
 NOTICE_SHARE = 0.75
 SHIFT = 3
 
@@ -51,11 +57,11 @@ def words_of(text: Column) -> Column:
 
 
 def _templates(spark: SparkSession) -> DataFrame:
-    """(pair, template, place): where each template has each pair of words."""
+    """(pair, template, place, notice): where each template has each pair of words, and all its words."""
     rows = [(i, text.split()) for i, text in enumerate([*PHRASES, *NOTICES])]
-    pairs = [(i, t, a, b) for i, w in rows for t, (a, b) in enumerate(zip(w, w[1:]))]
-    return spark.createDataFrame(pairs, "template int, place int, a string, b string").select(
-        F.xxhash64("a", "b").alias("pair"), "template", "place", F.col("a").alias("_a"), F.col("b").alias("_b"))
+    pairs = [(i, t, a, b, w) for i, w in rows for t, (a, b) in enumerate(zip(w, w[1:]))]
+    return spark.createDataFrame(pairs, "template int, place int, a string, b string, notice array<string>").select(
+        F.xxhash64("a", "b").alias("pair"), "template", "place", F.col("a").alias("_a"), F.col("b").alias("_b"), "notice")
 
 
 def license_spans(docs: DataFrame) -> DataFrame:
@@ -66,26 +72,36 @@ def license_spans(docs: DataFrame) -> DataFrame:
     spark = docs.sparkSession
     words = docs.select("row", words_of(F.col("text")).alias("words"))
     pairs = (words.select("row", "words", F.posexplode("words").alias("at", "word"))
-             .select("row", "at", "word", F.get("words", F.col("at") + 1).alias("next"))
+             .select("row", "words", "at", "word", F.get("words", F.col("at") + 1).alias("next"))
              .withColumn("pair", F.xxhash64("word", "next")))
+    texts = [t.split() for t in [*PHRASES, *NOTICES]]
+    labels = [*PHRASES.values(), *NOTICES.values()]
+    diagonal = F.col("at") - F.col("place")
+    # One bit for each of the template's words that stands on the diagonal.
+    standing = reduce(Column.bitwiseOR, [
+        F.when(F.get("words", diagonal + k) == F.get("notice", F.lit(k)), F.lit(1 << k)).otherwise(F.lit(0)).cast("long")
+        for k in range(max(map(len, texts)))])
     votes = staged(pairs.join(F.broadcast(_templates(spark)), "pair")
                    .where((F.col("word") == F.col("_a")) & (F.col("next") == F.col("_b")))
-                   .select("row", "template", (F.col("at") - F.col("place")).alias("diagonal"), "place"), "license-votes")
+                   .select("row", "template", diagonal.alias("diagonal"), standing.alias("standing")), "license-votes")
     n_phrases = len(PHRASES)
-    sizes = [len(t.split()) - 1 for t in [*PHRASES, *NOTICES]]
-    size = F.element_at(F.array(*[F.lit(s) for s in sizes]), F.col("template") + 1)
-    # Repeated rows share a key; as sets, their votes count once.
-    diagonals = votes.groupBy("row", "template", "diagonal").agg(F.collect_set("place").alias("places"))
-    phrases = diagonals.where((F.col("template") < n_phrases) & (F.size("places") == size)).select(
+    size = F.element_at(F.array(*[F.lit(len(t)) for t in texts]), F.col("template") + 1)
+    naming = F.element_at(F.array(*[
+        F.lit(sum(1 << k for k, w in enumerate(t) if w in NAMING.get(label, "").split())).cast("long")
+        for t, label in zip(texts, labels)]), F.col("template") + 1)
+    # Repeated rows share a key; as bits, their words count once.
+    diagonals = votes.groupBy("row", "template", "diagonal").agg(F.bit_or("standing").alias("standing"))
+    phrases = diagonals.where((F.col("template") < n_phrases) & (F.bit_count("standing") == size)).select(
         "row", "template", F.col("diagonal").alias("first_word"), F.lit(1.0).alias("share"))
-    # Diagonals at most SHIFT apart are one span; its pairs are counted once each.
+    # Diagonals at most SHIFT apart are one span; its words are counted once each.
     order = Window.partitionBy("row", "template").orderBy("diagonal")
     apart = F.coalesce((F.col("diagonal") - F.lag("diagonal").over(order) > SHIFT).cast("int"), F.lit(1))
     spans = (diagonals.where(F.col("template") >= n_phrases).withColumn("new", apart)
              .withColumn("span", F.sum("new").over(order)).groupBy("row", "template", "span")
              .agg(F.min("diagonal").alias("first_word"),
-                  F.size(F.array_distinct(F.flatten(F.collect_list("places")))).alias("found"))
-             .withColumn("share", F.col("found") / size).where(F.col("share") >= NOTICE_SHARE)
+                  F.bit_or("standing").alias("standing"))
+             .withColumn("share", F.bit_count("standing") / size)
+             .where((F.col("share") >= NOTICE_SHARE) & (F.col("standing").bitwiseAND(naming) == naming))
              .select("row", "template", F.greatest("first_word", F.lit(0)).alias("first_word"), "share"))
     return phrases.unionByName(spans)
 

@@ -239,6 +239,16 @@ def test_license_phrases_and_notices(spark):
     assert got[6] == (12, 1, 7, 7, "gpl", "gpl,gpl-3.0")
 
 
+def test_notices_with_a_changed_word(spark):
+    texts = {"Licensed under the Apache Licence, Version 2.0": "apache-2.0", "Released under the MIT licence": "mit",
+             "Licensed under the GNU Lesser General Public Licence": "lgpl", "Licensed with CC BY-NC 4.0": "cc-by,cc-by-nc-4.0",
+             "Licensed with CC BY-SA 4.0": "cc-by,cc-by-sa-4.0", "Released under the Apache license": "",
+             "Licensed under the Apache license, version 1.1": "", "Licensed under the GNU General Public License": "gpl"}
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.labels for r in license_scan.scan(docs).collect()}
+    assert [got[i] for i in range(len(texts))] == list(texts.values())
+
+
 def test_url_rules_and_templates(spark):
     urls = {1: "HTTP://A.Example.NET/en/1?x", 2: "http://b.net", 3: "http://b.net/x#y", 4: None, 5: "no scheme",
             6: "http://x.example.com/de/5", 7: "http://x.org/fr/", 8: "http://notexample.com/de/1",
