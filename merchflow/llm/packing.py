@@ -28,8 +28,10 @@ from merchflow.session import ship_package
 
 SEQUENCE_TOKENS = 4096
 END_OF_TEXT = 2
-#: Sources with a queue of their own, largest first; all others share one more queue.
+#: Sources with a queue of their own, largest first, besides those with a target; all others share one more queue.
 QUEUES = 64
+#: Tokens of the shared queue that one task puts in order.
+SLICE_TOKENS = 1 << 25
 #: Words whose ids a worker remembers.
 REMEMBERED_WORDS = 900_000
 
@@ -212,6 +214,23 @@ def _placed(mixture: tuple[list[int], list[float] | None], width: int, with_ids:
     return run
 
 
+def interleaved(docs: DataFrame, tokens: int) -> DataFrame:
+    """``docs`` with ``at`` counted along one queue, in which their sources take turns in proportion to their tokens.
+
+    A document's turn is its relative position in its source.  Sources differ in which point
+    of a document counts, so that those with a single document don't all meet in one place.
+    """
+    point = F.pmod(F.xxhash64("source"), F.lit(1 << 20)) / F.lit(1 << 20)
+    turns = docs.withColumn("turn", (F.col("at") + point * F.col("doc_tokens")) / F.col("total")).withColumn(
+        "slice", F.floor(F.col("turn") * -(-tokens // SLICE_TOKENS)))
+    earlier = Window.orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
+    firsts = turns.groupBy("slice").agg(F.sum("doc_tokens").alias("n")).select(
+        "slice", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("first"))
+    inside = Window.partitionBy("slice").orderBy("turn", "source", "at").rowsBetween(Window.unboundedPreceding, -1)
+    return (turns.withColumn("before", F.coalesce(F.sum("doc_tokens").over(inside), F.lit(0)))
+            .join(F.broadcast(firsts), "slice").withColumn("at", F.col("first") + F.col("before")).select(docs.columns))
+
+
 def pack(docs: DataFrame, tokenizer: str, targets: dict[str, float] | None = None, width: int = SEQUENCE_TOKENS,
          with_ids: bool = True) -> DataFrame:
     """Pieces of ``docs`` (doc_id, text, source) that fill sequences of ``width`` tokens.
@@ -231,18 +250,23 @@ def pack(docs: DataFrame, tokenizer: str, targets: dict[str, float] | None = Non
         "tokens")
     sizes = staged(tokens.groupBy("source", "part").agg(F.sum("doc_tokens").alias("n")), "queue-sizes")
     largest = [tuple(r) for r in sizes.groupBy("source").agg(F.sum("n").alias("n"))
-               .orderBy(F.desc("n"), "source").limit(QUEUES).collect()]
+               .orderBy(F.desc(F.col("source").isin(list(targets or {}))), F.desc("n"), "source")
+               .limit(QUEUES + len(targets or {})).collect()]
     rest = (sizes.agg(F.sum("n")).first()[0] or 0) - sum(n for _, n in largest)
     totals = [n for _, n in largest] + [rest]
     shares = None if targets is None else [targets.get(s, 0.0) for s, _ in largest] + [0.0]
-    queue = F.lit(len(largest))
-    for i, (source, _) in enumerate(largest):
-        queue = F.when(F.col("source") == source, i).otherwise(queue)
-    earlier = Window.partitionBy("queue").orderBy("source", "part").rowsBetween(Window.unboundedPreceding, -1)
-    starts = sizes.withColumn("queue", queue).select(
-        "source", "part", "queue", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("first"))
+    queues = docs.sparkSession.createDataFrame([(s, i) for i, (s, _) in enumerate(largest)], "source string, queue int")
+    earlier = Window.partitionBy("source").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = sizes.join(F.broadcast(queues), "source", "left").select(
+        "source", "part", F.coalesce("queue", F.lit(len(largest))).alias("queue"),
+        F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("first"),
+        F.sum("n").over(Window.partitionBy("source")).alias("total"))
     placed = tokens.join(broadcast_if_small(starts), ["source", "part"]).select(
-        "doc_id", "queue", (F.col("first") + F.col("before")).alias("at"), "ids")
+        "doc_id", "source", "queue", "total", "doc_tokens", (F.col("first") + F.col("before")).alias("at"), "ids")
+    if rest:
+        own = F.col("queue") < len(largest)
+        placed = placed.where(own).unionByName(interleaved(placed.where(~own), rest))
+    placed = placed.select("doc_id", "queue", "at", "ids")
     schema = (f"doc_id {kind}, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
               + ", ids binary" * with_ids)
     return placed.mapInArrow(_placed((totals, shares), width, with_ids), schema)

@@ -171,6 +171,28 @@ def test_every_token_is_packed_once(docs, targets):
     assert all(n == 64 for s, n in sizes.items() if s < len(sizes) - 1)
 
 
+@pytest.mark.parametrize("slice_tokens", [500, 1 << 25])
+def test_many_sources_keep_their_shares(spark, monkeypatch, slice_tokens):
+    monkeypatch.setattr(packing, "QUEUES", 1)
+    monkeypatch.setattr(packing, "SLICE_TOKENS", slice_tokens)
+    rows = [(100 * s + i, "one two three", f"s{s}") for s, n in enumerate((90, 60, 60, 30, 15)) for i in range(n)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string, source string").coalesce(2)
+
+    def early(targets, share):
+        """Tokens of each source in the first ``share`` of the sequences, and in all."""
+        pieces = packing.pack(frame, packing.default_tokenizer(), targets, width=20).collect()
+        spots = [r.sequence_id * 20 + r.offset + k for r in pieces for k in range(r.length)]
+        assert sorted(spots) == list(range(len(spots)))
+        last = share * max(r.sequence_id for r in pieces)
+        return (Counter({s: sum(r.length for r in pieces if r.doc_id // 100 == s and r.sequence_id < last) for s in range(5)}),
+                Counter({s: sum(r.length for r in pieces if r.doc_id // 100 == s) for s in range(5)}))
+
+    some, total = early(None, 0.5)
+    assert all(0.4 < some[s] / total[s] < 0.6 for s in range(5))
+    some, _ = early({"s4": 0.5, "s3": 0.5}, 0.1)
+    assert some[3] > 0 and abs(some[3] - some[4]) <= 2 and some[0] == some[1] == some[2] == 0
+
+
 def test_mixture_keeps_target_shares():
     mixture = packing.Mixture([7000, 2000, 1000, 3])
     for tokens in range(100, 10_000, 100):
