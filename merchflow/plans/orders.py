@@ -19,7 +19,7 @@ from merchflow.functions.rules import (CHANNEL_METHODS, CHANNEL_PLATFORM, DEFAUL
                                        earn_points)
 from merchflow.functions.text import fold_key
 from merchflow.operators.ordered_fold import state_machine
-from merchflow.sources.sinks import append_run, default_target
+from merchflow.sources.sinks import append_run, default_target, written
 from merchflow.sources.tables import Tables
 
 
@@ -142,17 +142,15 @@ def close_audit_row(closed: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
 
 
 def run_day_close(orders: DataFrame, target: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """Write what the close changes and return the status changes as written.
+    """Write what the close changes and return its status changes.
 
     ``orders`` is replaced.  The summary audit row, the earn rows and the delivery audit
-    rows are appended under the close's time, so repeating a night adds nothing.
+    rows are appended under the close's time, so repeating a night adds nothing.  A close of
+    orders that are closed already changes nothing, and leaves the rows of the first.
     """
-    spark = orders.sparkSession
     run, at = str(_as_of(as_of)).replace(":", "").replace(" ", "T"), as_timestamp(_as_of(as_of))
-    found = day_close(orders, as_of)
-    append_run(found, f"{target}/status_changes", run)
-    schema = f"{', '.join(f'{f.name} {f.dataType.simpleString()}' for f in found.schema)}, run string"
-    changes = spark.read.schema(schema).parquet(f"{target}/status_changes").where(F.col("run") == run).drop("run")
+    changes = written(day_close(orders, as_of), default_target(orders.sparkSession, "day-close"))
+    append_run(changes, f"{target}/status_changes", run)
     updated = orders.join(changes.select("order_id", F.lit(True).alias("_closed")), "order_id", "left").select(
         *[F.when(F.col("_closed"), F.lit("Delivered")).otherwise(F.col(c)).alias(c) if c == "delivery_status"
           else F.when(F.col("_closed"), at).otherwise(F.col(c)).alias(c)

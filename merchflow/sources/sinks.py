@@ -1,23 +1,16 @@
-"""Writing results: the table store load and JSON export.
-
-Appends are made idempotent with Spark's dynamic partition overwrite: every appended row
-carries the ``load_batch`` it came from, partitions are (``load_batch``, ``month``), and a
-write replaces exactly the partitions of its own batch.  A batch is named by the rows it
-holds, so loading the same rows again rewrites them, and new rows from the same folder are
-added.  Master tables are one partition that each load replaces.  The commit protocol
-writes into a staging folder and moves whole partitions at job commit, so a load that stops
-midway leaves what was there.
-"""
+"""Writing results: the table store load, outputs of single runs, and JSON export."""
 
 from __future__ import annotations
 
 import uuid
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from merchflow.session import checkpoint_dir
 from merchflow.sources.schemas import FACT_MONTH_COLUMN, MASTER_TABLES, TABLE_NAMES
+from merchflow.sources.store import Load
 from merchflow.sources.tables import read_table
 
 UNKNOWN_MONTH = "__unknown__"
@@ -34,64 +27,48 @@ def written(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def batch_of(df: DataFrame) -> str:
-    """A name for the rows of ``df``: equal rows in any order have the same one."""
-    row = F.xxhash64(F.to_json(F.struct(*df.columns)))
-    n, mix, total = df.select(row.alias("h")).agg(F.count("h"), F.bit_xor("h"), F.sum(F.col("h") % (1 << 31))).first()
-    return f"{n}-{(mix or 0) % (1 << 64):016x}-{(total or 0) % (1 << 32):08x}"
-
-
 def _replace_partitions(df: DataFrame, path: str, *names: str) -> None:
     """Write ``df``, replacing only the partitions that it has rows for."""
     df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*names).parquet(path)
 
 
-def write_master(df: DataFrame, path: str) -> None:
-    """Replace a master table; the old rows stay readable until the new ones are complete."""
-    _replace_partitions(df.withColumn("snapshot", F.lit("current")), path, "snapshot")
-
-
 def append_run(df: DataFrame, path: str, run: str) -> None:
     """Append the rows of one run; repeating the run replaces its own rows."""
     _replace_partitions(df.withColumn("run", F.lit(run)), path, "run")
 
 
-def append_by_month(df: DataFrame, path: str, month: F.Column, batch: str) -> None:
-    """Append ``df`` partitioned by month, replacing only this batch's partitions on rerun."""
-    _replace_partitions(df.withColumn("load_batch", F.lit(batch)).withColumn("month", month), path, "load_batch", "month")
-
-
 def load_store(spark: SparkSession, folder: str, target: str, batch: str | None = None) -> DataFrame:
-    """Write the twelve typed tables into ``target`` and report the rows written.
+    """Load the twelve typed tables into the store ``target`` and report the rows of each.
 
     Master tables are replaced whole; fact and ledger tables are appended by calendar month
     of their event time.  Order lines take their order's month (``__unknown__`` for lines of
-    unknown orders).  ``batch`` names the load; by default each table's rows name their own.
+    unknown orders).  All tables become visible together.  Without a ``batch`` name, input
+    files that the store holds already are skipped.
     """
-    report = []
-    orders = read_table(spark, folder, "order_headers")
+    checkpoint_dir(spark)
+    load = Load(spark, target)
+    months = read_table(spark, folder, "order_headers").select(
+        "order_id", F.date_format("ordered_at", "yyyy-MM").alias("month"))
+
+    def with_month(name: str, rows: DataFrame) -> DataFrame:
+        if name == "order_items":
+            return rows.join(months, "order_id", "left").fillna(UNKNOWN_MONTH, "month").select(*rows.columns, "month")
+        return rows.withColumn("month", F.date_format(FACT_MONTH_COLUMN[name], "yyyy-MM"))
+
+    counts = None
     for name in TABLE_NAMES:
-        df = read_table(spark, folder, name)
-        path = f"{target.rstrip('/')}/{name}"
+        rows = read_table(spark, folder, name)
         if name in MASTER_TABLES:
-            write_master(df, path)
-            mode = "overwrite"
+            load.replace(name, rows)
+        elif batch is None:
+            load.append_files(name, rows, partial(with_month, name))
         else:
-            named = batch or batch_of(df)
-            if name == "order_items":
-                months = orders.select("order_id", F.date_format("ordered_at", "yyyy-MM").alias("_m"))
-                df = df.join(months, "order_id", "left").select(*df.columns, "_m")
-                month = F.coalesce(F.col("_m"), F.lit(UNKNOWN_MONTH))
-                append_by_month(df, path, month, named)
-            else:
-                append_by_month(df, path, F.date_format(FACT_MONTH_COLUMN[name], "yyyy-MM"), named)
-            mode = "append"
-        report.append((name, mode))
-    counts = None
-    for name, mode in report:
-        c = read_table(spark, folder, name).agg(F.count(F.lit(1)).alias("rows_written")).select(
-            F.lit(name).alias("table_name"), F.lit(mode).alias("mode"), "rows_written")
+            load.append_batch(name, with_month(name, rows), F.col("month"), batch)
+        c = rows.agg(F.count(F.lit(1)).alias("rows_written")).select(
+            F.lit(name).alias("table_name"), F.lit("overwrite" if name in MASTER_TABLES else "append").alias("mode"),
+            "rows_written")
         counts = c if counts is None else counts.unionByName(c)
+    load.commit()
     return counts
 
 

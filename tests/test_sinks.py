@@ -4,15 +4,17 @@ JSON export keeps nested values and nulls."""
 from __future__ import annotations
 
 import json
-import os
 import tempfile
 
 import pyarrow.parquet as pq
-
+import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from merchflow.plans import loyalty, nightly, orders
 from merchflow.sources import sinks
+from merchflow.sources.schemas import MASTER_TABLES, TABLE_NAMES
+from merchflow.sources.store import Load, stored_table
 from merchflow.sources.tables import Tables
 
 
@@ -20,29 +22,65 @@ def _rows(path):
     return pq.ParquetDataset(path).read().num_rows
 
 
-def test_rerun_of_a_batch_neither_loses_nor_doubles(spark, small_dir):
-    target = tempfile.mkdtemp(prefix="merchflow-store-test-")
-    first = {r.table_name: (r.mode, r.rows_written) for r in sinks.write_tables(spark, small_dir, target).collect()}
-    again = {r.table_name: (r.mode, r.rows_written) for r in sinks.write_tables(spark, small_dir, target).collect()}
+def _sizes(spark, store):
+    return {name: stored_table(spark, store, name).count() for name in TABLE_NAMES}
+
+
+def test_repeated_load_neither_loses_nor_doubles(spark, small_dir):
+    store = tempfile.mkdtemp(prefix="merchflow-store-test-")
+    first = {r.table_name: (r.mode, r.rows_written) for r in sinks.write_tables(spark, small_dir, store).collect()}
+    again = {r.table_name: (r.mode, r.rows_written) for r in sinks.write_tables(spark, small_dir, store).collect()}
     assert first == again
-    for name, (mode, n) in first.items():
-        assert _rows(os.path.join(target, name)) == n, name
+    assert _sizes(spark, store) == {name: n for name, (_mode, n) in first.items()}
     assert first["order_items"][0] == "append" and first["products"][0] == "overwrite"
-    months = [d for d in os.listdir(os.path.join(target, "order_headers")) if d.startswith("load_batch=")]
-    assert len(months) == 1
-    # A second batch is appended beside the first.
-    sinks.write_tables(spark, small_dir, target, batch="other")
-    assert _rows(os.path.join(target, "order_headers")) == 2 * first["order_headers"][1]
-    assert _rows(os.path.join(target, "products")) == first["products"][1]
+    lines = stored_table(spark, store, "order_items").join(
+        stored_table(spark, store, "order_headers").select("order_id", F.col("month").alias("_m")), "order_id", "left")
+    assert lines.where("month <> coalesce(_m, '__unknown__')").count() == 0
+    # A named batch is appended beside what is there, and takes its own place when repeated.
+    for _ in range(2):
+        sinks.write_tables(spark, small_dir, store, batch="other")
+        assert stored_table(spark, store, "order_headers").count() == 2 * first["order_headers"][1]
+        assert stored_table(spark, store, "products").count() == first["products"][1]
+
+
+def test_new_files_of_a_feed_are_added(spark):
+    feed, store = tempfile.mkdtemp(prefix="merchflow-feed-test-"), tempfile.mkdtemp(prefix="merchflow-store-test-")
+
+    def with_month(rows):
+        return rows.withColumn("month", F.lit("2025-01"))
 
+    for start, end, want in ((0, 70, 70), (70, 120, 120), (0, 0, 120)):
+        spark.range(start, end).coalesce(1).write.mode("append").parquet(f"{feed}/rows")
+        load = Load(spark, store)
+        load.append_files("rows", spark.read.schema("id long").parquet(f"{feed}/rows"), with_month)
+        load.commit()
+        got = stored_table(spark, store, "rows")
+        assert got.count() == got.select("id").distinct().count() == want
 
-def test_new_rows_from_the_same_folder_are_added(spark):
-    target = tempfile.mkdtemp(prefix="merchflow-append-test-") + "/movements"
-    month = F.lit("2025-01")
-    first, more = spark.range(70), spark.range(70, 120)
-    for rows in (first, more, more.repartition(3), first):
-        sinks.append_by_month(rows, target, month, sinks.batch_of(rows))
-    assert _rows(target) == 120
+
+def test_readers_never_see_half_a_load(spark, small_dir, mid_dir, monkeypatch):
+    store = tempfile.mkdtemp(prefix="merchflow-store-test-")
+    before = {r.table_name: r.rows_written for r in sinks.write_tables(spark, small_dir, store).collect()}
+    append = Load.append_files
+
+    def between_tables(self, name, rows, with_month):
+        if name == "order_items":
+            assert stored_table(spark, store, "products").count() == before["products"]
+            raise KeyboardInterrupt
+        append(self, name, rows, with_month)
+
+    def within_a_table(self, name, rows, with_month):
+        # Some tasks write their rows before one fails.
+        bad = F.expr("IF(order_id % 97 = 5, raise_error('lost'), order_id)")
+        append(self, name, rows.withColumn("order_id", bad), with_month)
+
+    for stop in (between_tables, within_a_table):
+        with monkeypatch.context() as patched, pytest.raises((KeyboardInterrupt, PySparkException)):
+            patched.setattr(Load, "append_files", stop)
+            sinks.write_tables(spark, mid_dir, store)
+        assert _sizes(spark, store) == before
+    written = {r.table_name: r.rows_written for r in sinks.write_tables(spark, mid_dir, store).collect()}
+    assert _sizes(spark, store) == {n: written[n] + (0 if n in MASTER_TABLES else before[n]) for n in TABLE_NAMES}
 
 
 def test_each_night_leaves_its_audit_row(spark, mid_dir):
@@ -53,6 +91,19 @@ def test_each_night_leaves_its_audit_row(spark, mid_dir):
     assert _rows(f"{target}/loyalty_earns") == _rows(f"{target}/delivery_audit") == 2 * closed
 
 
+def test_closing_closed_orders_changes_nothing(spark, small_dir):
+    orders_table = Tables(spark, small_dir).order_headers
+    target = tempfile.mkdtemp(prefix="merchflow-close-test-")
+    closed = orders.run_day_close(orders_table, target).count()
+    again = spark.read.parquet(f"{target}/orders")
+    assert closed > 0 and orders.run_day_close(again, f"{target}/next").count() == 0
+    assert _rows(f"{target}/audit_logs") == 1 and _rows(f"{target}/loyalty_earns") == closed
+    # The same folder, night and orders: nothing to close, and what the first run wrote stays.
+    copy = orders_table.sparkSession.createDataFrame(again.toPandas(), again.schema)
+    assert orders.run_day_close(copy, target).count() == orders.close_day_with_points(copy, target).count() == 0
+    assert _rows(f"{target}/audit_logs") == 1 and _rows(f"{target}/loyalty_earns") == closed
+
+
 def test_repeated_nightly_run_adds_nothing(spark, small_dir):
     target = tempfile.mkdtemp(prefix="merchflow-nightly-test-")
     sizes = []
