@@ -91,15 +91,15 @@ def test_each_night_leaves_its_audit_row(spark, mid_dir):
     assert _rows(f"{target}/loyalty_earns") == _rows(f"{target}/delivery_audit") == 2 * closed
 
 
-def test_closing_closed_orders_changes_nothing(spark, small_dir):
-    orders_table = Tables(spark, small_dir).order_headers
+def test_closing_closed_orders_changes_nothing(spark, mid_dir):
+    orders_table = Tables(spark, mid_dir).order_headers
     target = tempfile.mkdtemp(prefix="merchflow-close-test-")
     closed = orders.run_day_close(orders_table, target).count()
     again = spark.read.parquet(f"{target}/orders")
     assert closed > 0 and orders.run_day_close(again, f"{target}/next").count() == 0
     assert _rows(f"{target}/audit_logs") == 1 and _rows(f"{target}/loyalty_earns") == closed
     # The same folder, night and orders: nothing to close, and what the first run wrote stays.
-    copy = orders_table.sparkSession.createDataFrame(again.toPandas(), again.schema)
+    copy = sinks.written(again, f"{target}/copy")
     assert orders.run_day_close(copy, target).count() == orders.close_day_with_points(copy, target).count() == 0
     assert _rows(f"{target}/audit_logs") == 1 and _rows(f"{target}/loyalty_earns") == closed
 
