@@ -28,7 +28,6 @@ from typing import Any
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
@@ -143,7 +142,8 @@ def audit_of(codes: bytes) -> tuple[str, int]:
 class _Stretch:
     """The turns of one conversation that lie in one task, in order."""
 
-    def __init__(self, conv_id: Any):
+    def __init__(self, part: int, conv_id: Any):
+        self.part = part
         self.conv_id = conv_id
         self.codes = bytearray()
         self.low = self.high = None
@@ -228,12 +228,12 @@ def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[_Stretch, bo
     """The stretches of a task's sorted turns; those at its edges, marked true, may go on elsewhere."""
     now, first = None, True
     for batch in batches:
-        for conv_id, *turn in zip(*(c.to_pylist() for c in batch.columns)):
+        for part, conv_id, *turn in zip(*(c.to_pylist() for c in batch.columns)):
             if now is None or conv_id != now.conv_id:
                 if now is not None:
                     yield now, first
                     first = False
-                now = _Stretch(conv_id)
+                now = _Stretch(part, conv_id)
             now.add(*turn)
     if now is not None:
         yield now, True
@@ -248,16 +248,15 @@ def _solved(schema: pa.Schema):
     """Sorted turns to the results of whole conversations; those at the edges have a summary instead."""
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        part = TaskContext.get().partitionId()
         for stretch, edge in _stretches(batches):
             codes, figures = bytes(stretch.codes), stretch.figures()
             if edge:
                 figures["steps"] = [[[end, *way] for end, way in forward(codes, start).items()] for start in SPEAKS]
-                yield stretch.conv_id, *[None] * len(_RESULT), part, json.dumps(figures)
+                yield stretch.conv_id, *[None] * len(_RESULT), stretch.part, json.dumps(figures)
                 continue
             audit, cost = audit_of(codes)
             digest = hashlib.sha256("\n".join(repaired_lines(stretch.rows, audit, NOBODY)).encode())
-            yield stretch.conv_id, *_result(figures, cost), audit, digest.hexdigest(), part, None
+            yield stretch.conv_id, *_result(figures, cost), audit, digest.hexdigest(), stretch.part, None
 
     return lambda batches: _batches(rows(batches), schema)
 
@@ -281,20 +280,19 @@ def _pieces(spans: dict[tuple[int, Any], tuple[int, int, bool]], schema: pa.Sche
     """The edits and the repaired text of the conversations at the edges, in pieces."""
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        part = TaskContext.get().partitionId()
         for stretch, edge in _stretches(batches):
             if not edge:
                 continue
-            start, end, last = spans[part, stretch.conv_id]
+            start, end, last = spans[stretch.part, stretch.conv_id]
             audit = edits(bytes(stretch.codes), start, end) + (ENDINGS[end] if last else "")
             lines, size, n = [], 0, 0
             for line in repaired_lines(stretch.rows, audit, start):
                 lines.append("\n" + line)
                 size += len(line)
                 if size > PIECE:
-                    yield stretch.conv_id, part, n, "", "".join(lines)
+                    yield stretch.conv_id, stretch.part, n, "", "".join(lines)
                     lines, size, n = [], 0, n + 1
-            yield stretch.conv_id, part, n, audit, "".join(lines)
+            yield stretch.conv_id, stretch.part, n, audit, "".join(lines)
 
     return lambda batches: _batches(rows(batches), schema, 1)
 
@@ -360,7 +358,7 @@ def repair(turns: DataFrame, conversations: DataFrame | None = None) -> DataFram
     # The prefix of the text splits even a turn with very many different texts over tasks.
     place = ["conv_id", "turn", "role"]
     ordered = (coded_turns(turns).repartitionByRange(shuffle_partitions(spark), *place, F.substring("text", 1, 32))
-               .sortWithinPartitions(*place, "text").checkpoint())
+               .sortWithinPartitions(*place, "text").select(F.spark_partition_id().alias("part"), "*").checkpoint())
     key = to_arrow_type(turns.schema["conv_id"].dataType)
     name = turns.schema["conv_id"].dataType.simpleString()
     found = staged(ordered.mapInArrow(_solved(_schema(key, _RESULT | {"part": pa.int32(), "summary": pa.string()})),
