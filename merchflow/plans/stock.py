@@ -11,21 +11,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from merchflow.functions.rules import POLICY, RECEIPT_TYPES
-from merchflow.operators.ordered_fold import KIND_ADD, KIND_SKIP, KIND_TAKE, guarded_balances
+from merchflow.operators.ordered_fold import KIND_ADD, KIND_SET, KIND_SKIP, KIND_TAKE, guarded_balances
 from merchflow.sources.sinks import default_target
 from merchflow.sources.tables import Tables
 
 MOVE_TYPES = ("Stock Out", "Adjustment") + RECEIPT_TYPES
 
 
-def movement_outcomes(movements: DataFrame, products: DataFrame) -> DataFrame:
-    """Every distinct movement with its outcome and the product's stock before and after."""
+def movement_outcomes(movements: DataFrame, products: DataFrame, counts: F.Column | None = None) -> DataFrame:
+    """Every distinct movement with its outcome and the product's stock before and after.
+
+    Movements for which ``counts`` is true set the stock to their quantity.
+    """
     known = products.select("product_id", F.lit(True).alias("_known"))
     m = movements.join(known, "product_id", "left")
     q, tt = F.col("quantity"), F.col("transaction_type")
     bad = F.col("_known").isNull() | (q <= 0) | ~tt.isin(*MOVE_TYPES)
-    kind = (F.when(bad, KIND_SKIP).when(tt == "Stock Out", KIND_TAKE).when(tt.isin(*RECEIPT_TYPES), KIND_ADD)
-            .otherwise(KIND_SKIP))
+    kind = (F.when(F.lit(False) if counts is None else counts, KIND_SET).when(bad, KIND_SKIP)
+            .when(tt == "Stock Out", KIND_TAKE).when(tt.isin(*RECEIPT_TYPES), KIND_ADD).otherwise(KIND_SKIP))
     opening = products.select("product_id", F.col("stock_quantity").alias("opening"))
     folded = guarded_balances(m.where(F.col("_known").isNotNull()), opening, "product_id", ["created_at"],
                               "stock_tx_id", kind, F.greatest(q, F.lit(0)))
@@ -208,8 +211,14 @@ FROM return_requests r JOIN order_items i ON i.order_id = r.order_id WHERE r.sta
 
 # ----------------------------------------------------------------------------- stock counts
 
+def is_count() -> F.Column:
+    """Adjustments that can set the stock: they have a note and no negative count."""
+    return ((F.col("transaction_type") == "Adjustment") & (F.col("quantity") >= 0)
+            & (F.coalesce(F.length(F.trim("note")), F.lit(0)) > 0))
+
+
 def count_adjustments(counts: DataFrame, levels: DataFrame, products: DataFrame) -> DataFrame:
-    """Apply stock counts (count_id, product_id, new_quantity, note) against the stock each
+    """Decide stock counts (count_id, product_id, new_quantity, note) by the stock each
     product had just before the count; refuse a missing note, a negative count or a count
     that changes nothing.  Accepted counts log an Adjustment of the absolute difference,
     noted 'Adjusted from A to B. <note>'.  A count of zero means Out of Stock; other counts
@@ -232,11 +241,12 @@ def count_adjustments(counts: DataFrame, levels: DataFrame, products: DataFrame)
 
 def adjust_stock(spark: SparkSession, folder: str) -> DataFrame:
     """Stock counts read from the Adjustment rows of the ledger (their quantity is the
-    counted level), checked against the replayed stock just before each count."""
+    counted level), replayed in order with all other movements, which start from the last count."""
     t = Tables(spark, folder)
     counts = t.stock_transactions.where(F.col("transaction_type") == "Adjustment").select(
         F.col("stock_tx_id").alias("count_id"), "product_id", F.col("quantity").alias("new_quantity"), "note")
-    return count_adjustments(counts, movement_levels(t.stock_transactions, t.products), t.products)
+    return count_adjustments(counts, movement_outcomes(t.stock_transactions, t.products, is_count()), t.products)
+
 
 # Replay of the movement ledger per product, one recursion step per movement.
 _STOCK_REPLAY_CTE = """
@@ -290,7 +300,15 @@ FROM r JOIN products p ON p.product_id = r.product_id
 WHERE r.outcome = 'accepted' AND r.before > 20 AND r.stock <= 20
 """
 
-COUNT_ADJUSTMENTS_SQL = _STOCK_REPLAY_CTE + """
+# The same replay, in which noted counts set the stock.
+_REPLAY_WITH_COUNTS_CTE = _STOCK_REPLAY_CTE.replace(
+    "CASE WHEN s.quantity <= 0 OR",
+    "CASE WHEN s.transaction_type = 'Adjustment' AND s.quantity >= 0 AND length(trim(s.note)) > 0 THEN 'count'\n"
+    "              WHEN s.quantity <= 0 OR").replace(
+    "CASE WHEN m.kind = 'in' THEN r.stock + m.quantity",
+    "CASE WHEN m.kind = 'count' THEN m.quantity WHEN m.kind = 'in' THEN r.stock + m.quantity")
+
+COUNT_ADJUSTMENTS_SQL = _REPLAY_WITH_COUNTS_CTE + """
 , c AS (SELECT DISTINCT stock_tx_id AS count_id, product_id, quantity AS new_quantity, note
         FROM stock_transactions WHERE transaction_type = 'Adjustment'),
 j AS (SELECT c.*, r.before AS stock_before,

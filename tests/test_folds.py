@@ -8,7 +8,8 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from merchflow.operators.ordered_fold import KIND_ADD, KIND_SKIP, KIND_TAKE, guarded_balances, state_machine
+from merchflow.operators import ordered_fold
+from merchflow.operators.ordered_fold import KIND_ADD, KIND_SET, KIND_SKIP, KIND_TAKE, guarded_balances, state_machine
 from merchflow.operators.positions import with_group_positions, with_positions
 
 
@@ -27,33 +28,67 @@ def _model_balances(rows, opening):
             applied = amount <= bal[key]
             if applied:
                 bal[key] -= amount
+        elif kind == KIND_SET:
+            applied = amount != bal[key]
+            bal[key] = amount
         else:
             applied = None
         out[rid] = (key, applied, before, bal[key])
     return out
 
 
-def _random_ledger(seed, n, keys, hot_share=0.4):
+def _random_ledger(seed, n, keys, hot_share=0.4, kinds=(KIND_ADD, KIND_TAKE, KIND_TAKE, KIND_SKIP)):
     rnd = random.Random(seed)
     rows = []
     for i in range(n):
         key = 7 if rnd.random() < hot_share else rnd.randrange(keys)
-        kind = rnd.choice([KIND_ADD, KIND_TAKE, KIND_TAKE, KIND_SKIP])
+        kind = rnd.choice(kinds)
         rows.append((key, rnd.randrange(200), i, kind, rnd.randrange(0, 30)))
     return rows
 
 
-@pytest.mark.parametrize("chunk", [7, 50, None])
-def test_guarded_fold_matches_sequential_model(spark, chunk):
+@pytest.mark.parametrize("partitions", [86, 12, None])
+def test_guarded_fold_matches_sequential_model(spark, partitions):
     rows = _random_ledger(1, 600, 12)
     opening = {k: (k * 3) % 17 for k in range(11)} | {7: 5}
     df = spark.createDataFrame(rows, "key long, t long, rid long, kind int, amount long")
     op = spark.createDataFrame(list(opening.items()), "key long, opening long")
-    got = guarded_balances(df, op, "key", ["t"], "rid", F.col("kind"), F.col("amount"), rows_per_chunk=chunk)
+    got = guarded_balances(df, op, "key", ["t"], "rid", F.col("kind"), F.col("amount"), partitions=partitions)
     got = {r.rid: (r.key, r.applied, r.balance_before, r.balance_after) for r in got.collect()}
     assert got == _model_balances(rows, opening)
 
 
+@pytest.mark.parametrize("partitions", [100, 3])
+def test_counts_set_the_balance(spark, partitions):
+    rows = _random_ledger(2, 900, 9, kinds=(KIND_ADD, KIND_TAKE, KIND_TAKE, KIND_TAKE) * 8 + (KIND_SET,))
+    # The same count twice in a row, between rows that change nothing.
+    rows += [(3, 300, 1000, KIND_SET, 7), (3, 301, 1001, KIND_SKIP, 1), (3, 302, 1002, KIND_SET, 7)]
+    opening = {k: 10 for k in range(9)}
+    df = spark.createDataFrame(rows, "key long, t long, rid long, kind int, amount long")
+    op = spark.createDataFrame(list(opening.items()), "key long, opening long")
+    got = guarded_balances(df, op, "key", ["t"], "rid", F.col("kind"), F.col("amount"), partitions=partitions)
+    got = {r.rid: (r.key, r.applied, r.balance_before, r.balance_after) for r in got.collect()}
+    assert got == _model_balances(rows, opening) and got[1002] == (3, False, 7, 7)
+
+
+def test_refusals_in_every_task_cost_no_pass_each(spark, monkeypatch):
+    """One key over 60 tasks, with refusals in each of them, settles in a few passes."""
+    rnd = random.Random(9)
+    rows = [(7, t, t, KIND_ADD if rnd.random() < 0.4 else KIND_TAKE, rnd.randint(1, 12)) for t in range(6000)]
+    passes = []
+    ends = ordered_fold._ends
+    monkeypatch.setattr(ordered_fold, "_ends", lambda starts: passes.append(len(starts)) or ends(starts))
+    df = spark.createDataFrame(rows, "key long, t long, rid long, kind int, amount long")
+    op = spark.createDataFrame([(7, 40)], "key long, opening long")
+    folded = guarded_balances(df, op, "key", ["t"], "rid", F.col("kind"), F.col("amount"), partitions=60)
+    # In a union, Spark numbers the tasks of the second part after those of the first.
+    got = folded.limit(0).repartition(7).unionByName(folded).collect()
+    want = _model_balances(rows, {7: 40})
+    assert {r.rid: (r.key, r.applied, r.balance_before, r.balance_after) for r in got} == want
+    refused = {r.fold_position >> 33 for r in got if r.applied is False}
+    assert len(refused) > 55 and 1 <= len(passes) <= 5
+
+
 def test_guarded_fold_accept_refuse_accept(spark):
     df = spark.createDataFrame([(1, 1, 1, KIND_TAKE, 8), (1, 2, 2, KIND_TAKE, 5), (1, 3, 3, KIND_TAKE, 2)],
                                "key long, t long, rid long, kind int, amount long")
@@ -76,8 +111,8 @@ def _model_states(events, opening, in_store):
     return out
 
 
-@pytest.mark.parametrize("chunk", [5, None])
-def test_state_machine_matches_sequential_model(spark, chunk):
+@pytest.mark.parametrize("partitions", [60, None])
+def test_state_machine_matches_sequential_model(spark, partitions):
     rnd = random.Random(3)
     reqs = ["Processing", "Cancelled", "Shipping", "Delivered", "Shipped", "delivered", "Confirmed"]
     opening = {k: rnd.choice(["Pending", "Confirmed", "Processing", "Shipping", "Delivered", "Returned"])
@@ -87,7 +122,7 @@ def test_state_machine_matches_sequential_model(spark, chunk):
     ev = spark.createDataFrame([(k, s, r, in_store.get(k, False)) for k, s, r in events],
                                "key long, seq long, req string, in_store boolean")
     op = spark.createDataFrame(list(opening.items()), "key long, opening string")
-    got = state_machine(ev, op, "key", ["seq"], "seq", "req", F.col("in_store"), rows_per_chunk=chunk)
+    got = state_machine(ev, op, "key", ["seq"], "seq", "req", F.col("in_store"), partitions=partitions)
     got = {r.seq: (r.old_status, r.accepted, r.new_status) for r in got.collect()}
     assert got == _model_states(events, opening, in_store)
 

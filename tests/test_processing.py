@@ -164,6 +164,24 @@ def test_stock_counts(spark):
                    5: (True, None, 3, "Available")}
 
 
+def test_counts_build_on_earlier_counts(spark):
+    """Counted 7 twice: one adjustment, then nothing to change.  Sales go on from the count."""
+    moves = [(1, "Adjustment", 7, "shelf"), (2, "Adjustment", 7, "again"), (3, "Stock Out", 4, None),
+             (4, "Stock Out", 4, None), (5, "Adjustment", 3, "check"), (6, "Adjustment", 9, " "), (7, "Stock Out", 3, None),
+             (8, "Adjustment", 0, "empty"), (9, "Adjustment", 2, "found")]
+    movements = spark.createDataFrame([(i, 1, kind, q, note, dt.datetime(2025, 1, i)) for i, kind, q, note in moves],
+                                      "stock_tx_id long, product_id long, transaction_type string, quantity int, note string, "
+                                      "created_at timestamp_ntz")
+    products = spark.createDataFrame([(1, 10, "Available")], "product_id long, stock_quantity int, status string")
+    counts = movements.where("transaction_type = 'Adjustment'").selectExpr(
+        "stock_tx_id AS count_id", "product_id", "quantity AS new_quantity", "note")
+    levels = stock.movement_outcomes(movements, products, stock.is_count())
+    got = {r.count_id: (r.stock_before, r.reason, r.adjustment_quantity)
+           for r in stock.count_adjustments(counts, levels, products).collect()}
+    assert got == {1: (10, None, 3), 2: (7, "no_change", None), 5: (3, "no_change", None), 6: (3, "missing_note", None),
+                   8: (0, "no_change", None), 9: (0, None, 2)}
+
+
 def test_insert_unique_by_folded_text(spark):
     existing = spark.createDataFrame([(1, "Sữa rửa mặt"), (2, "Dầu gội")], "category_id long, category_name string")
     req = spark.createDataFrame([(10, "SUA RUA MAT "), (11, "Kem dưỡng"), (12, "kem duong"), (13, " "),
