@@ -50,8 +50,8 @@ MIN_CHUNK_ROWS = 50_000
 _ROW_BITS = 33
 
 
-def _stage(rows: DataFrame, key: str, order: list[str], id_col: str, extra: list[F.Column],
-           rows_per_chunk: int | None) -> DataFrame:
+def in_chunks(rows: DataFrame, key: str, order: list[str], id_col: str, extra: list[F.Column],
+              rows_per_chunk: int | None = None) -> DataFrame:
     """Number rows in (key, order, id) order and cut them into chunks of consecutive rows.
 
     ``extra`` are aliased payload columns carried along for the fold.  Without an explicit

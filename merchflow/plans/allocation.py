@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from merchflow.operators.ordered_fold import _stage
+from merchflow.operators.ordered_fold import in_chunks
 from merchflow.operators.running import running_totals
 from merchflow.sources.sinks import default_target
 from merchflow.sources.tables import Tables
@@ -49,7 +49,7 @@ def allocate(orders: DataFrame, items: DataFrame, products: DataFrame):
 
     # Demand rows of orders that only depend on stock, numbered per product in order time.
     live = flagged.join(static.where(F.col("_static").isNull()), "order_id", "left_semi")
-    staged = _stage(live, "product_id", ["ordered_at", "order_id"], "order_id",
+    staged = in_chunks(live, "product_id", ["ordered_at", "order_id"], "order_id",
                     [F.col("demand"), F.col("stock")], None)
     staged = staged.select(F.col("_key").alias("product_id"), F.col("_id").alias("order_id"), "_pos", "_chunk",
                            "demand", "stock").checkpoint(eager=True)

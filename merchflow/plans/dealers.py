@@ -11,7 +11,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from merchflow.functions.rules import DEBT_ADD_TYPES, DEBT_TYPES, POLICY
-from merchflow.operators.ordered_fold import KIND_ADD, KIND_SKIP, KIND_TAKE, guarded_balances
+from merchflow.operators.ordered_fold import KIND_ADD, KIND_SKIP, KIND_TAKE, guarded_balances, in_chunks
+from merchflow.operators.running import running_totals
 from merchflow.sources.tables import Tables
 
 MONEY = "decimal(28,2)"
@@ -184,3 +185,50 @@ def dealer_statements(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly account statement of every dealer."""
     t = Tables(spark, folder)
     return monthly_statements(t.dealers, t.debt_transactions)
+
+
+# ----------------------------------------------------------------------------- open items
+
+def open_charges(dealers: DataFrame, ledger: DataFrame, as_of: str) -> DataFrame:
+    """Charges still unpaid once accepted payments have settled each dealer's oldest ones.
+
+    A payment never exceeds what is open when it arrives, so it is enough to hold a dealer's
+    payments in all against the running total of their charges.
+    """
+    decided = decided_postings(dealers, ledger).where("accepted")
+    charges = decided.where(F.col("transaction_type").isin(*DEBT_ADD_TYPES)).join(
+        ledger.select("debt_id", "created_at"), "debt_id").select(
+        "dealer_id", F.lit("posting").alias("source"), F.col("debt_id").alias("source_id"), "amount", "created_at")
+    opening = dealers.where("debt_amount > 0").select(
+        "dealer_id", F.lit("opening").alias("source"), F.col("dealer_id").alias("source_id"),
+        F.col("debt_amount").alias("amount"), F.lit(None).cast("timestamp_ntz").alias("created_at"))
+    # Nulls come first, so the opening debt is the oldest charge.
+    placed = in_chunks(charges.unionByName(opening), "dealer_id", ["created_at"], "source_id", [
+        F.col("dealer_id"), F.col("source"), F.col("source_id"), F.col("amount"), F.col("created_at")])
+    summed = running_totals(placed, "dealer_id", {"_charged": F.col("amount")}, inclusive=True)
+    paid = decided.where("transaction_type = 'Payment Received'").groupBy("dealer_id").agg(F.sum("amount").alias("_paid"))
+    unpaid = F.least(F.col("amount"), F.col("_charged") - F.coalesce("_paid", F.lit(0))).cast("decimal(18,2)")
+    return summed.join(paid, "dealer_id", "left").where(unpaid > 0).select(
+        "source", "source_id", "dealer_id", F.col("amount").cast("decimal(18,2)").alias("amount"),
+        unpaid.alias("open_amount"), F.date_diff(F.to_date(F.lit(as_of)), F.to_date("created_at")).alias("days_open"))
+
+
+def dealer_open_invoices(spark: SparkSession, folder: str, as_of: str = "2025-12-31") -> DataFrame:
+    """Each dealer's unpaid charges, and for how many days they have been open."""
+    t = Tables(spark, folder)
+    return open_charges(t.dealers, t.debt_transactions, as_of)
+
+
+OPEN_CHARGES_SQL = _DEBT_REPLAY_CTE + """
+, ok AS (SELECT m.* FROM m JOIN r USING (debt_id) WHERE r.reason IS NULL),
+c AS (SELECT 'opening' AS source, dealer_id AS source_id, dealer_id, debt_amount AS amount, CAST(NULL AS TIMESTAMP) AS created_at
+      FROM dealers WHERE debt_amount > 0
+      UNION ALL SELECT 'posting', debt_id, dealer_id, amount, created_at FROM ok
+      WHERE transaction_type IN ('Invoice', 'Adjustment', 'Refund')),
+s AS (SELECT c.*, sum(amount) OVER (PARTITION BY dealer_id ORDER BY created_at NULLS FIRST, source_id ROWS UNBOUNDED PRECEDING)
+             - coalesce((SELECT sum(amount) FROM ok WHERE ok.dealer_id = c.dealer_id
+                         AND transaction_type = 'Payment Received'), 0) AS unpaid FROM c)
+SELECT source, source_id, dealer_id, amount, least(amount, unpaid) AS open_amount,
+       datediff('day', created_at, DATE '2025-12-31') AS days_open
+FROM s WHERE unpaid > 0
+"""

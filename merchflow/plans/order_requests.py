@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from merchflow.functions.rules import DEFAULT_AS_OF, as_timestamp
-from merchflow.operators.ordered_fold import _stage
+from merchflow.operators.ordered_fold import in_chunks
 from merchflow.operators.positions import with_positions
 from merchflow.operators.running import running_totals
 from merchflow.plans.dealers import debt_status
@@ -113,7 +113,7 @@ def settle(events: DataFrame, held: DataFrame, wanted: DataFrame, free: DataFram
     short = most.groupBy("key").agg(F.sum("_most").alias("_most"), F.sum("_first").alias("_first")) \
         .join(free, "key").select("key", (F.col("amount") + F.col("_first")).alias("capacity"), "_most") \
         .where("_most > capacity").drop("_most")
-    staged = _stage(rows.join(short, "key"), "key", ["seq"], "order_id",
+    staged = in_chunks(rows.join(short, "key"), "key", ["seq"], "order_id",
                     [F.col("seq"), F.col("need"), F.col("capacity")], None)
     staged = staged.withColumnsRenamed({"_key": "key", "_id": "order_id"}).checkpoint(eager=True)
     status = events.select("seq", "order_id", "cancels", F.lit(UNDECIDED).alias("st")).checkpoint(eager=True)

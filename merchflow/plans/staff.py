@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -43,8 +45,47 @@ def audit_sessions(spark: SparkSession, folder: str, target: str | None = None)
     return rows
 
 
+def found_by_key(keys: DataFrame, rows: DataFrame, table: str, key: str, name: str) -> DataFrame:
+    """For each distinct key whether ``rows`` has it, with its name and status."""
+    held = rows.select(F.col(key).alias("key"), F.lit(True).alias("_held"), F.col(name).alias("name"), "status")
+    return keys.toDF("key").where("key IS NOT NULL").distinct().join(held, "key", "left").select(
+        F.lit(table).alias("table_name"), "key", F.coalesce("_held", F.lit(False)).alias("found"), "name", "status")
+
+
+def lookup_staff_and_materials(spark: SparkSession, folder: str, user_ids: list[int] | None = None,
+                               material_ids: list[int] | None = None) -> DataFrame:
+    """Staff in the latest register and raw materials by key, missing keys included.
+
+    By default all staff that orders, ledgers, requests and logs name, and all materials.
+    """
+    t = Tables(spark, folder)
+    if user_ids is None:
+        naming = (t.order_headers, t.status_events, t.stock_transactions, t.debt_transactions, t.staff_events,
+                  t.order_edit_requests)
+        users = reduce(DataFrame.union, [rows.select("user_id").distinct() for rows in naming])
+    else:
+        users = spark.createDataFrame([(i,) for i in user_ids], "user_id long")
+    materials = t.raw_materials.select("material_id") if material_ids is None else spark.createDataFrame(
+        [(i,) for i in material_ids], "material_id long")
+    staff = register_on(t.users).groupBy("user_id").agg(
+        F.max_by("full_name", "entry_id").alias("full_name"), F.max_by("status", "entry_id").alias("status"))
+    return found_by_key(users, staff, "users", "user_id", "full_name").unionByName(
+        found_by_key(materials, t.raw_materials, "raw_materials", "material_id", "material_name"))
+
+
 # ----------------------------------------------------------------------------- reference SQL
 
+STAFF_AND_MATERIALS_SQL = """
+WITH k AS (SELECT user_id FROM order_headers UNION SELECT user_id FROM status_events
+           UNION SELECT user_id FROM stock_transactions UNION SELECT user_id FROM debt_transactions
+           UNION SELECT user_id FROM staff_events UNION SELECT user_id FROM order_edit_requests),
+u AS (SELECT user_id, arg_max(full_name, entry_id) AS name, arg_max(status, entry_id) AS status FROM users
+      WHERE snapshot_on = (SELECT max(snapshot_on) FROM users) GROUP BY ALL)
+SELECT 'users' AS table_name, k.user_id AS key, u.user_id IS NOT NULL AS found, name, status
+FROM k LEFT JOIN u USING (user_id) WHERE k.user_id IS NOT NULL
+UNION ALL SELECT 'raw_materials', material_id, true, material_name, status FROM raw_materials
+"""
+
 STAFF_LISTING_SQL = """
 SELECT user_id, full_name, email, role, status, office, last_login_at, created_at,
        row_number() OVER (ORDER BY user_id) AS position,

@@ -7,7 +7,7 @@ fold in ``operators.ordered_fold`` rather than a running sum.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from merchflow.functions.rules import POLICY, RECEIPT_TYPES
@@ -327,6 +327,51 @@ FROM j LEFT JOIN products p ON p.product_id = j.product_id
 """
 
 
+# ----------------------------------------------------------------------------- month ends
+
+def stock_by_month(movements: DataFrame, products: DataFrame, first_month: str, last_month: str) -> DataFrame:
+    """Received, issued and closing stock of every product at each month end, and its value at cost."""
+    moved = movement_outcomes(movements, products).where("outcome = 'accepted'")
+    out = F.col("transaction_type") == "Stock Out"
+    start = F.to_date(F.lit(f"{first_month}-01"))
+    # What moved before the first month counts as its opening stock.
+    month = F.when(F.col("created_at") >= start, F.trunc("created_at", "month"))
+    per = moved.groupBy("product_id", month.alias("month")).agg(
+        F.sum(F.when(~out, F.col("quantity")).otherwise(0)).alias("received"),
+        F.sum(F.when(out, F.col("quantity")).otherwise(0)).alias("issued"))
+    before = per.where("month IS NULL").select("product_id", (F.col("received") - F.col("issued")).alias("_before"))
+    months = F.explode(F.sequence(start, F.to_date(F.lit(f"{last_month}-01")), F.expr("INTERVAL 1 MONTH")))
+    grid = products.select("product_id", "stock_quantity", "cost_price", months.alias("month")).join(
+        per, ["product_id", "month"], "left").join(before, "product_id", "left")
+    received, issued = (F.coalesce(c, F.lit(0)).cast("long") for c in ("received", "issued"))
+    # One product has one row for each month here, however many movements it had.
+    so_far = Window.partitionBy("product_id").orderBy("month").rowsBetween(Window.unboundedPreceding, 0)
+    closing = (F.col("stock_quantity") + F.coalesce("_before", F.lit(0)) + F.sum(received - issued).over(so_far)).cast("long")
+    return grid.select(
+        "product_id", F.date_format("month", "yyyy-MM").alias("month"), received.alias("received"), issued.alias("issued"),
+        closing.alias("closing_stock"), (closing * F.col("cost_price")).cast("decimal(28,2)").alias("stock_value"))
+
+
+def month_end_stock(spark: SparkSession, folder: str, first_month: str = "2024-01", last_month: str = "2025-12") -> DataFrame:
+    """Stock and stock value of every product at each month end, quiet months included."""
+    t = Tables(spark, folder)
+    return stock_by_month(t.stock_transactions, t.products, first_month, last_month)
+
+
+MONTH_END_SQL = _STOCK_REPLAY_CTE + """
+, d AS (SELECT m.product_id, date_trunc('month', m.created_at) AS mon,
+               sum(CASE WHEN m.kind = 'in' THEN m.quantity ELSE 0 END) AS rec,
+               sum(CASE WHEN m.kind = 'out' THEN m.quantity ELSE 0 END) AS iss
+        FROM m JOIN r USING (stock_tx_id) WHERE r.outcome = 'accepted' GROUP BY ALL),
+g AS (SELECT product_id, stock_quantity, cost_price, unnest(generate_series(DATE '2024-01-01', DATE '2025-12-01',
+             INTERVAL 1 MONTH)) AS mon FROM products)
+SELECT g.product_id, strftime(mon, '%Y-%m') AS month, coalesce(rec, 0) AS received, coalesce(iss, 0) AS issued,
+       stock_quantity + sum(coalesce(rec, 0) - coalesce(iss, 0)) OVER w AS closing_stock,
+       cost_price * (stock_quantity + sum(coalesce(rec, 0) - coalesce(iss, 0)) OVER w) AS stock_value
+FROM g LEFT JOIN d USING (product_id, mon) WINDOW w AS (PARTITION BY g.product_id ORDER BY mon)
+"""
+
+
 # ----------------------------------------------------------------------------- reconciliation
 
 def order_stock_differences(orders: DataFrame, items: DataFrame, movements: DataFrame) -> DataFrame:
