@@ -15,6 +15,8 @@ resource use chunked running totals, so a best-seller never lands in one task.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -114,7 +116,7 @@ def settle(events: DataFrame, held: DataFrame, wanted: DataFrame, free: DataFram
         .join(free, "key").select("key", (F.col("amount") + F.col("_first")).alias("capacity"), "_most") \
         .where("_most > capacity").drop("_most")
     staged = in_chunks(rows.join(short, "key"), "key", ["seq"], "order_id",
-                    [F.col("seq"), F.col("need"), F.col("capacity")], None)
+                       [F.col("seq"), F.col("need"), F.col("capacity")], None)
     staged = staged.withColumnsRenamed({"_key": "key", "_id": "order_id"}).checkpoint(eager=True)
     status = events.select("seq", "order_id", "cancels", F.lit(UNDECIDED).alias("st")).checkpoint(eager=True)
     while not status.where(F.col("st") == UNDECIDED).isEmpty():
@@ -179,8 +181,8 @@ def decide_requests(t: Tables, requests: DataFrame, lines: DataFrame) -> DataFra
 
 def carry_out(t: Tables, requests: DataFrame, target: str) -> DataFrame:
     """Decide ``requests`` and write what they leave behind under ``target``: ``order_headers``,
-    ``order_items``, ``products``, ``dealers``, the ``debt_transactions`` posted and the
-    ``audit_logs``.  Returns the decisions as written."""
+    ``order_items``, ``products``, ``dealers``, the ``stock_transactions`` and
+    ``debt_transactions`` posted, and the ``audit_logs``.  Returns the decisions as written."""
     lines = new_lines(requests, t.products)
     decided = written(decide_requests(t, requests, lines), f"{target}/decisions")
     done = decided.where("accepted")
@@ -202,10 +204,9 @@ def carry_out(t: Tables, requests: DataFrame, target: str) -> DataFrame:
     emptied = last.select("order_id").union(ended.select("order_id")).distinct()
     t.order_items.join(emptied, "order_id", "left_anti").select(added.columns).unionByName(added) \
         .write.mode("overwrite").parquet(f"{target}/order_items")
-    back = t.order_items.join(emptied, "order_id", "left_semi").select("product_id", F.col("quantity").alias("_back"))
-    moved = back.unionByName(added.select("product_id", (-F.col("quantity")).alias("_back"))) \
-        .groupBy("product_id").agg(F.sum("_back").alias("_back"))
-    _closing_products(t.products, moved).write.mode("overwrite").parquet(f"{target}/products")
+    moves = written(line_movements(done, lines, t.order_items.join(t.products.select("product_id"), "product_id", "left_semi")),
+                    f"{target}/stock_transactions")
+    _closing_products(t.products, moves).write.mode("overwrite").parquet(f"{target}/products")
 
     postings = written(dealer_postings(done), f"{target}/debt_transactions")
     _closing_dealers(t.dealers, postings).write.mode("overwrite").parquet(f"{target}/dealers")
@@ -217,6 +218,23 @@ def carry_out(t: Tables, requests: DataFrame, target: str) -> DataFrame:
     return decided
 
 
+def line_movements(done: DataFrame, lines: DataFrame, items: DataFrame) -> DataFrame:
+    """Stock ledger rows of accepted requests: each takes back the lines that its order had, from the
+    request before it or from ``items``, and books out its own."""
+    steps = done.where("cancels OR replaces").select(
+        "seq", "order_id", "order_number", "user_id", "requested_at",
+        F.lag("seq").over(Window.partitionBy("order_id").orderBy("seq")).alias("_before"))
+    asked = lines.select(F.col("seq").alias("_seq"), "product_id", "quantity")
+    back = steps.where("_before IS NULL").join(items.select("order_id", "product_id", "quantity"), "order_id").unionByName(
+        steps.join(asked, F.col("_before") == F.col("_seq")).drop("_seq"))
+    out = steps.join(asked, F.col("seq") == F.col("_seq")).drop("_seq")
+    return reduce(DataFrame.unionByName, [rows.select(
+        "seq", "product_id", F.coalesce("user_id", F.lit(1)).cast("long").alias("user_id"), F.lit(kind).alias("transaction_type"),
+        "quantity", F.lit("HCM Warehouse").alias("warehouse"), F.col("order_number").alias("reference_id"), F.lit(note).alias("note"),
+        F.col("requested_at").alias("created_at"))
+        for rows, kind, note in ((back, "Stock In", "Order line removed"), (out, "Stock Out", "Order line added"))])
+
+
 def dealer_postings(done: DataFrame) -> DataFrame:
     """What accepted requests post to dealers: the change of the order's total, if any."""
     w = Window.partitionBy("order_id").orderBy("seq")
@@ -231,13 +249,16 @@ def dealer_postings(done: DataFrame) -> DataFrame:
         F.col("requested_at").alias("created_at"))
 
 
-def _closing_products(products: DataFrame, moved: DataFrame) -> DataFrame:
+def _closing_products(products: DataFrame, moves: DataFrame) -> DataFrame:
+    """Products after ``moves``.  Stock that comes back makes a product Available again, Discontinued
+    ones too, as in ``stock.restore_stock``; without any stock it is Out of Stock."""
+    signed = F.when(F.col("transaction_type") == "Stock In", F.col("quantity")).otherwise(-F.col("quantity"))
+    per = moves.groupBy("product_id").agg(F.sum(signed).alias("_back"))
     back = F.coalesce("_back", F.lit(0))
     stock = F.col("stock_quantity") + back
     new = {"stock_quantity": stock.cast("int"), "sold_count": F.greatest(F.col("sold_count") - back, F.lit(0)).cast("int"),
-           "status": F.when((back == 0) | (F.col("status") == "Discontinued"), F.col("status"))
-           .when(stock == 0, "Out of Stock").otherwise("Available")}
-    return products.join(moved, "product_id", "left").select(
+           "status": F.when(F.col("_back").isNull(), F.col("status")).when(stock == 0, "Out of Stock").otherwise("Available")}
+    return products.join(per, "product_id", "left").select(
         *[new[c].alias(c) if c in new else F.col(c) for c in products.columns])
 
 
@@ -267,6 +288,23 @@ def _requests(t: Tables, rows: DataFrame) -> DataFrame:
                          for f in t.order_edit_requests.schema])
 
 
+def edit_orders(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Carry out the requested edits, of header fields and of lines, in request order; write what
+    they leave behind and return the decisions."""
+    t = Tables(spark, folder)
+    asked = t.order_edit_requests.where("action = 'edit'")
+    return carry_out(t, asked, target or default_target(spark, "order-edits")).select(
+        "seq", "order_id", "role", "delivery_status", "fields", "accepted", "reason", "new_total")
+
+
+def audit_order_edits(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Audit rows of all edits, cancellations and deletions that were carried out."""
+    t = Tables(spark, folder)
+    out = target or default_target(spark, "order-requests")
+    carry_out(t, t.order_edit_requests, out)
+    return spark.read.parquet(f"{out}/audit_logs")
+
+
 def replace_order_items(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Carry out the requested line replacements alone, in request order against shared stock and
     dealer debt; write what they leave behind and return the decisions."""

@@ -126,23 +126,26 @@ def test_stored_requests(spark, mid_dir, tmp_path):
     t = Tables(spark, mid_dir)
     asked = {r.seq: r for r in t.order_edit_requests.collect()}
     orders = {r.order_id: r for r in t.order_headers.collect()}
-    got = editing.edit_orders(spark, mid_dir, f"{tmp_path}/edits").collect()
-    fields = ("customer_id", "shipping_address", "city", "note", "tracking_code", "shipping_carrier")
+    got = order_requests.edit_orders(spark, mid_dir, f"{tmp_path}/edits").collect()
+    fields = ("customer_id", "shipping_address", "city", "note", "tracking_code", "shipping_carrier", "items")
     supplies = {s: {f for f in fields if r[f] is not None} for s, r in asked.items() if r.action == "edit"}
-    assert sorted(r.seq for r in got) == sorted(s for s, f in supplies.items() if f or asked[s]["items"] is None)
-    after = {r.order_id: r for r in spark.read.parquet(f"{tmp_path}/edits/orders").collect()}
+    assert sorted(r.seq for r in got) == sorted(supplies)
+    after = {r.order_id: r for r in spark.read.parquet(f"{tmp_path}/edits/order_headers").collect()}
     assert after.keys() == orders.keys()
     expected = {}
     for r in sorted((r for r in got if r.accepted), key=lambda r: r.seq):
         assert set(r.fields) <= supplies[r.seq]
-        expected |= {(r.order_id, f): asked[r.seq][f] for f in r.fields}
+        expected |= {(r.order_id, f): asked[r.seq][f] for f in r.fields if f != "items"}
+        expected |= {(r.order_id, "total_amount"): r.new_total for f in r.fields if f == "items"}
     assert expected and all(after[o][f] == v for (o, f), v in expected.items())
     late = [r for r in got if r.reason == "too_old"]
     assert late and all((asked[r.seq].requested_at - orders[r.order_id].ordered_at).days > 30 for r in late)
 
-    audit_rows = editing.audit_order_edits(spark, mid_dir).collect()
-    edits = [r for r in audit_rows if r.action.startswith("Order updated")]
-    assert sorted(r.seq for r in edits) == sorted(r.seq for r in got if r.accepted)
+    audit_rows = order_requests.audit_order_edits(spark, mid_dir, f"{tmp_path}/all").collect()
+    carried_out = spark.read.parquet(f"{tmp_path}/all/decisions").where("accepted").collect()
+    assert sorted(r.seq for r in audit_rows) == sorted(r.seq for r in carried_out)
+    only_lines = {r.seq for r in carried_out if list(r.fields) == ["items"]}
+    assert only_lines and only_lines <= {r.seq for r in audit_rows if r.action.startswith("Order updated")}
     gone = [r for r in audit_rows if r.action.startswith("Order deleted")]
     assert all(r.risk_level == "High" and orders[r.order_id].delivery_status == "Pending" for r in gone)
     assert len({r.order_id for r in gone}) == len(gone)

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from collections import defaultdict
 from decimal import Decimal
 
-from merchflow.plans.order_requests import process_order_requests, settle
+from pyspark.sql import functions as F
+
+from merchflow.plans.order_requests import line_movements, process_order_requests, settle
 from merchflow.sources.tables import Tables
 
 OPEN = ("Pending", "Confirmed", "Processing")
@@ -93,6 +96,27 @@ def test_requests_match_a_replay_one_by_one(spark, mid_dir, tmp_path):
     assert {r.order_id: (r.delivery_status, r.total_amount) for r in read("order_headers").collect()} == {
         k: (o["delivery_status"], o["total_amount"]) for k, o in orders.items()}
     assert {r.seq for r in read("audit_logs").collect()} == accepted
+    # The ledger explains every change of stock.
+    moved = defaultdict(int)
+    for r in read("stock_transactions").collect():
+        moved[r.product_id] += r.quantity if r.transaction_type == "Stock In" else -r.quantity
+        assert r.seq in accepted and r.quantity > 0
+    opening = {r.product_id: r.stock_quantity for r in t.products.collect()}
+    assert {p: n for p, n in moved.items() if n} == {p: stock[p] - opening[p] for p in stock if stock[p] != opening[p]}
+
+
+def test_lines_removed_and_added_move_stock(spark):
+    """Order 1 has 3 units, gets 5, then 2, and is cancelled; order 2 only changes its note."""
+    at = dt.datetime(2025, 5, 1)
+    done = spark.createDataFrame(
+        [(10, 1, False, True), (11, 1, False, True), (12, 1, True, False), (13, 2, False, False)],
+        "seq long, order_id long, cancels boolean, replaces boolean").withColumns({
+            "order_number": F.concat(F.lit("ORD-"), "order_id"), "user_id": F.lit(None).cast("long"), "requested_at": F.lit(at)})
+    lines = spark.createDataFrame([(10, 7, 5), (11, 7, 1), (11, 8, 1)], "seq long, product_id long, quantity int")
+    items = spark.createDataFrame([(1, 7, 3), (2, 7, 9)], "order_id long, product_id long, quantity int")
+    got = sorted((r.seq, r.transaction_type, r.product_id, r.quantity) for r in line_movements(done, lines, items).collect())
+    assert got == [(10, "Stock In", 7, 3), (10, "Stock Out", 7, 5), (11, "Stock In", 7, 5), (11, "Stock Out", 7, 1),
+                   (11, "Stock Out", 8, 1), (12, "Stock In", 7, 1), (12, "Stock In", 8, 1)]
 
 
 def test_competing_requests_are_settled_in_order(spark):
