@@ -57,7 +57,8 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        # Tokens such as <|endoftext|> match anywhere, also within words.
+        self.markers = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.bar = self.encode(["|"])[0][0]
         self.places: dict[str, int] = {}
         self.starts = np.zeros(1, np.int64)
@@ -86,6 +87,11 @@ class WordEncoder:
         self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum(np.concatenate(sizes))])
 
     def __call__(self, texts: list[str]) -> list[np.ndarray]:
+        marked = [i for i, t in enumerate(texts) if any(m in t for m in self.markers)]
+        if marked:
+            whole = dict(zip(marked, self.encode([texts[i] for i in marked])))
+            rest = self(["" if i in whole else t for i, t in enumerate(texts)])
+            return [np.array(whole[i], np.uint32) if i in whole else ids for i, ids in enumerate(rest)]
         words = [words_of(t) for t in texts]
         if len(self.places) > REMEMBERED_WORDS:
             self.places, self.starts, self.ids = {}, self.starts[:1], self.ids[:0]

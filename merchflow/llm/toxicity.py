@@ -30,9 +30,8 @@ from merchflow.session import ship_package
 
 #: Most labelled documents that the lexicons, the label model and the classifier are fitted on.
 SAMPLE_DOCUMENTS = 20_000
-#: Most lexicon entries, and the evidence (log-likelihood ratio) that an entry needs beyond
-#: the logarithm of the number of entries tried, which chance alone would reach.
-LEXICON_ENTRIES = 8192
+#: The evidence (log-likelihood ratio) that a lexicon entry needs beyond the logarithm of the
+#: number of entries tried, which chance alone would reach.
 EVIDENCE = 3.0
 #: Bits by which the fingerprints of two sampled documents differ at most if one is a copy.
 COPY_DISTANCE = 10
@@ -62,7 +61,8 @@ def _entry_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             counts[1, found] += 1
             if toxic:
                 counts[0, found] += 1
-    used = np.flatnonzero(counts[0])
+    # Entries that no toxic text of this task has may well stand in toxic texts of another.
+    used = np.flatnonzero(counts[1])
     for at in range(0, len(used), 100_000):
         some = used[at:at + 100_000]
         yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(counts[0, some].astype(np.int64)),
@@ -180,7 +180,7 @@ def fit(labelled: DataFrame, most: int = SAMPLE_DOCUMENTS) -> Model:
         return Model(np.zeros(0, np.int64), np.zeros(0), float(np.log((share + 1e-6) / (1 - share + 1e-6))))
     prior = toxic / n
     counts = staged(sample.coalesce(8).mapInArrow(_entry_counts, "entry long, toxic long, n long")
-                    .groupBy("entry").agg(F.sum("toxic").alias("k"), F.sum("n").alias("n")), "entry-counts")
+                    .groupBy("entry").agg(F.sum("toxic").alias("k"), F.sum("n").alias("n")).where("k > 0"), "entry-counts")
     least = EVIDENCE + float(np.log(max(counts.count(), 1)))
     k, m = F.col("k"), F.col("n")
     rate = k / m
@@ -188,7 +188,7 @@ def fit(labelled: DataFrame, most: int = SAMPLE_DOCUMENTS) -> Model:
     # Odds, as no share can be twice that of a balanced set of labels.
     telling = k * (1 - prior) >= 2 * prior * (m - k)
     chosen = (counts.withColumn("evidence", evidence).where(telling & (F.col("evidence") > least))
-              .orderBy(F.desc("evidence"), "entry").limit(LEXICON_ENTRIES).collect())
+              .collect())  # as many as the bounded sample supports
     chosen.sort(key=lambda r: r["entry"])
     lexicon = np.array([r["entry"] for r in chosen], np.int64)
     pure = np.array([r["k"] / r["n"] for r in chosen])

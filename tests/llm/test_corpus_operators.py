@@ -13,6 +13,7 @@ import duckdb
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from merchflow.llm import (decontamination, exact_dedup, importance_sampling, license_scan, packing, sharding,
                            simhash_dedup, suffix_dedup, toxicity, url_filter)
@@ -150,9 +151,9 @@ def test_every_token_is_packed_once(docs, targets):
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(packing.default_tokenizer())
-    tokenizer.encode_special_tokens = True
     spaces = "".join(f"a{chr(c)}b {chr(c)} c" for c in (*range(33), *range(127, 161), 0x1680, *range(0x2000, 0x2030), 0x205F, 0x3000))
-    more = [(900, spaces, None, "s1", None, None, None), (901, "a\x1cb", None, "s2", None, None, None)]
+    more = [(900, spaces, None, "s1", None, None, None), (901, "a\x1cb", None, "s2", None, None, None),
+             (902, "x<|endoftext|>y <|endoftext|> | <|ENDOFTEXT|>", None, "s1", None, None, None)]
     want = {r[0]: np.array([*tokenizer.encode(r[1] or "", add_special_tokens=False).ids, 2], "<u4") for r in corpus() + more}
     pieces = packing.pack(docs.dropDuplicates(["doc_id"]).union(docs.sparkSession.createDataFrame(more, SCHEMA)), packing.default_tokenizer(), targets, width=64)
     rows = pieces.collect()
@@ -300,6 +301,15 @@ def test_toxic_words_are_learned(spark, mid_dir):
     assert ranks > 0.75 and sum(c >= 0.3 for c in clean) <= 0.05 * len(clean)
 
 
+def test_lexicon_does_not_depend_on_tasks(spark):
+    """An entry's clean texts count in tasks without toxic ones too.  The words are made up."""
+    texts = spark.createDataFrame([(f"some words {i} grumf", int(i == 0)) for i in range(10)], "text string, toxic int")
+    found = [{r.entry: (r.toxic, r.n) for r in texts.coalesce(1).repartition(n).mapInArrow(
+        toxicity._entry_counts, "entry long, toxic long, n long").groupBy("entry").agg(
+        F.sum("toxic").alias("toxic"), F.sum("n").alias("n")).collect()} for n in (1, 8)]
+    assert found[0] == found[1] and found[0][toxicity.word_entries("grumf")[0]] == (1, 10)
+
+
 @pytest.mark.parametrize("toxic_share", [0.5, 0.7])
 def test_toxic_words_are_learned_from_balanced_labels(spark, toxic_share):
     """The toxic words are made up."""
