@@ -6,6 +6,8 @@ shared checkpoint folder and read back, so a lost executor never repeats an earl
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,15 +15,21 @@ from merchflow.llm import decontamination, exact_dedup, packing, simhash_dedup,
 from merchflow.llm.staging import staged
 
 
+def _beside(docs: DataFrame, step: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``step`` applied to ``docs``, whose other columns may have any names."""
+    names = {c: f"document {c}" for c in docs.columns if c not in ("doc_id", "text")}
+    return step(docs.withColumnsRenamed(names)).select(*[F.col(names.get(c, c)).alias(c) for c in docs.columns])
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that score under the toxicity threshold, by a model fitted on the folder's labels."""
     model = toxicity.fit_on_labels(spark, docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    return toxicity.without_toxic(docs, model)
+    return _beside(docs, lambda d: toxicity.without_toxic(d, model))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each text: the one with the largest id."""
-    return exact_dedup.mark_copies(docs).where("kept").select(docs.columns)
+    return _beside(docs, lambda d: exact_dedup.mark_copies(d).where("kept"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -33,7 +41,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without benchmark items."""
-    return decontamination.without_leaks(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
+    benchmark = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
+    return _beside(docs, lambda d: decontamination.without_leaks(d, benchmark))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
