@@ -381,10 +381,13 @@ def test_pipeline_on_odd_tables(spark, tmp_path, small_dir):
                                   (10 ** 6 + 1, "", "en", "x", 0)], good.schema)
     for name in ("labels", "benchmark"):
         os.symlink(f"{small_dir}/{name}.parquet", tmp_path / f"{name}.parquet")
-    docs = good.unionByName(more)
+    # Names that the stages use for their own columns.
+    clashing = ("kept", "keep_id", "group_size", "text_sha256", "_key", "_digest", "_keep", "_size", "_row", "score")
+    docs = good.unionByName(more).withColumns({c: F.lit(f"own {c}") for c in clashing})
     for name, stage in corpus_pipeline.STAGES[:-1]:
         after = stage(spark, docs, str(tmp_path))
         assert after.columns == docs.columns
+        assert after.where(" AND ".join(f"{c} = 'own {c}'" for c in clashing)).count() == after.count()
         assert after.count() > 0.6 * docs.count(), name
         docs = after
     ids = {r.doc_id for r in docs.collect()}
