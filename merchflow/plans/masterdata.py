@@ -7,15 +7,19 @@ is returned alongside the updated rows.
 
 from __future__ import annotations
 
+import datetime as dt
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from merchflow.functions.rules import DEFAULT_AS_OF, as_timestamp
 from merchflow.functions.text import fold_key
 from merchflow.operators.components import smallest_reachable
+from merchflow.operators.positions import with_positions
 from merchflow.plans.staff import register_on
 from merchflow.sources.sinks import default_target
+from merchflow.sources.store import Load
 from merchflow.sources.tables import Tables
 
 
@@ -129,10 +133,6 @@ def status_sync_requests(products: DataFrame, promotions: DataFrame, as_of=None)
     """Status corrections the stored data calls for: sellable products whose status
     disagrees with their stock, and active/expired promotions whose status disagrees with
     their dates on the day of ``as_of``."""
-    import datetime as dt
-
-    from merchflow.functions.rules import DEFAULT_AS_OF
-
     day = (as_of or DEFAULT_AS_OF)
     day = (dt.datetime.fromisoformat(day) if isinstance(day, str) else day).date()
     p_status = F.when(F.col("stock_quantity") == 0, "Out of Stock").otherwise("Available")
@@ -146,18 +146,23 @@ def status_sync_requests(products: DataFrame, promotions: DataFrame, as_of=None)
     return prod, promo
 
 
-def set_status(spark: SparkSession, folder: str) -> DataFrame:
-    """Status changes for products and promotions, last request per key winning; the
-    requests are the corrections the stored stock levels and promotion dates call for."""
+def set_status(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Status changes for products and promotions, last request per key winning; the requests are
+    the corrections that stored stock levels and promotion dates call for.
+
+    Writes both tables with their new statuses to the store ``target``.
+    """
     t = Tables(spark, folder)
-    prod_req, promo_req = status_sync_requests(t.products, t.promotions)
-    prod = apply_status_changes(t.products, prod_req, "products").select(
-        F.lit("products").alias("table_name"), F.col("product_id").alias("row_id"), "seq", "status", "accepted",
-        "reason", "effective")
-    promo = apply_status_changes(t.promotions, promo_req, "promotions").select(
-        F.lit("promotions").alias("table_name"), F.col("promotion_id").alias("row_id"), "seq", "status", "accepted",
-        "reason", "effective")
-    return prod.unionByName(promo)
+    load = Load(spark, target or default_target(spark, "statuses"))
+    decisions = []
+    for name, rows, requests in zip(STATUS_DOMAINS, (t.products, t.promotions), status_sync_requests(t.products, t.promotions)):
+        key, _domain = STATUS_DOMAINS[name]
+        decided = apply_status_changes(rows, requests, name)
+        load.replace(name, updated_rows(rows, decided, key))
+        decisions.append(decided.select(F.lit(name).alias("table_name"), F.col(key).alias("row_id"), "seq", "status",
+                                        "accepted", "reason", "effective"))
+    load.commit()
+    return reduce(DataFrame.unionByName, decisions)
 
 
 # ----------------------------------------------------------------------------- soft delete
@@ -182,11 +187,32 @@ def duplicate_skus(products: DataFrame) -> DataFrame:
     return keyed.join(first, "_k").where(F.col("product_id") != F.col("_first")).select("product_id")
 
 
-def soft_delete(spark: SparkSession, folder: str) -> DataFrame:
-    """Soft-delete (Discontinued and Hidden) the products that duplicate an earlier SKU."""
-    products = Tables(spark, folder).products
-    return soft_delete_products(products, duplicate_skus(products)).where("deleted").select(
-        "product_id", "sku", "status", "visibility", "deleted")
+def repeated_accounts(users: DataFrame) -> DataFrame:
+    """Active staff whose email an earlier active account has (case, accents, trailing spaces ignored)."""
+    keyed = users.where("status = 'active'").select("user_id", fold_key("email").alias("_k"))
+    first = keyed.groupBy("_k").agg(F.min("user_id").alias("_first"))
+    return keyed.join(first, "_k").where(F.col("user_id") != F.col("_first")).select("user_id")
+
+
+def soft_delete(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Soft-delete what is recorded twice: products that repeat an earlier SKU become Discontinued
+    and Hidden, staff accounts that repeat an earlier email inactive.
+
+    Writes both tables to the store ``target`` and returns the rows that went.
+    """
+    t = Tables(spark, folder)
+    staff = register_on(t.users)
+    products = soft_delete_products(t.products, duplicate_skus(t.products))
+    users = soft_delete_users(staff, repeated_accounts(staff))
+    load = Load(spark, target or default_target(spark, "soft-delete"))
+    load.replace("products", products.drop("deleted"))
+    load.replace("users", users.drop("deleted"))
+    load.commit()
+    return products.where("deleted").select(F.lit("products").alias("table_name"), F.col("product_id").alias("row_id"),
+                                            F.col("sku").alias("key_value"), "status", "visibility").unionByName(
+        users.where("deleted").select(F.lit("users").alias("table_name"), F.col("user_id").alias("row_id"),
+                                      F.col("email").alias("key_value"), "status",
+                                      F.lit(None).cast("string").alias("visibility")))
 
 
 # ----------------------------------------------------------------------------- inserts
@@ -210,8 +236,6 @@ def insert_dealers(dealers: DataFrame, requests: DataFrame, as_of) -> DataFrame:
     """New dealer rows from requests (seq, dealer_name, optional fields): keys continue after
     the current maximum in ``seq`` order, defaults filled, blank optional strings null.
     A request without a name is rejected."""
-    from merchflow.functions.rules import as_timestamp
-
     ok = F.coalesce(F.length(F.trim(F.col("dealer_name"))) > 0, F.lit(False))
     return requests.select(
         _next_keys(dealers, "dealer_id").alias("dealer_id"), F.col("dealer_name"),
@@ -254,10 +278,6 @@ def unregistered_dealer_buyers(customers: DataFrame, dealers: DataFrame) -> Data
 
 def renewal_requests(promotions: DataFrame, as_of=None) -> DataFrame:
     """Next year's edition of every promotion that ran in the year of ``as_of``."""
-    import datetime as dt
-
-    from merchflow.functions.rules import DEFAULT_AS_OF
-
     day = as_of or DEFAULT_AS_OF
     year = (dt.datetime.fromisoformat(day) if isinstance(day, str) else day).year
     return promotions.where(F.year("start_date") == year).select(
@@ -266,19 +286,57 @@ def renewal_requests(promotions: DataFrame, as_of=None) -> DataFrame:
         F.lit("Active").alias("status"))
 
 
-def insert_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """Inserts with defaults and new keys: dealers for unregistered wholesale buyers and next
-    year's promotions; one row per insert request with its new key and outcome."""
-    from merchflow.functions.rules import DEFAULT_AS_OF
+MATERIAL_DEFAULTS = {"quantity": 0, "unit": "kg", "status": "Stable"}
+
+
+def insert_materials(materials: DataFrame, requests: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """New raw materials from requests (seq, material_name, origin, supplier_name): defaults filled;
+    a request that lacks one of the three names is rejected."""
+    lacks = [F.when(F.coalesce(F.length(F.trim(c)), F.lit(0)) == 0, f"missing_{c}")
+             for c in ("material_name", "origin", "supplier_name")]
+    reason = F.coalesce(*lacks)
+    now = as_timestamp(as_of)
+    new = {"material_id": _next_keys(materials, "material_id"), "created_at": now, "updated_at": now} | {
+        c: F.lit(v) for c, v in MATERIAL_DEFAULTS.items()}
+    return requests.select(
+        *[new.get(f.name, F.col(f.name) if f.name in requests.columns else F.lit(None)).cast(f.dataType).alias(f.name)
+          for f in materials.schema], reason.isNull().alias("accepted"), reason.alias("reason"), "seq")
+
+
+def unregistered_ingredients(products: DataFrame, materials: DataFrame) -> DataFrame:
+    """Ingredients that products name but the register lacks, as requests with an unknown origin."""
+    def key(name: str) -> F.Column:
+        return fold_key(F.trim(name))
 
+    named = products.select(F.explode(F.split("ingredients", ",")).alias("part")).where(F.trim("part") != "") \
+        .groupBy(key("part").alias("_k")).agg(F.min(F.trim("part")).alias("material_name"))
+    missing = named.join(materials.select(key("material_name").alias("_k")), "_k", "left_anti")
+    return with_positions(missing, [F.col("_k")], "seq").select(
+        "seq", "material_name", F.lit("Unknown").alias("origin"), F.lit("Unknown").alias("supplier_name"))
+
+
+def insert_rows(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Inserts with defaults and new keys: dealers for unregistered wholesale buyers, next year's
+    promotions, and raw materials for unregistered ingredients.
+
+    Writes the three tables with their new rows to the store ``target``; returns one row per
+    request with its new key and outcome.
+    """
     t = Tables(spark, folder)
-    d = insert_dealers(t.dealers, unregistered_dealer_buyers(t.customers, t.dealers), DEFAULT_AS_OF).select(
-        F.lit("dealers").alias("table_name"), F.col("dealer_id").alias("new_id"), "seq",
-        F.col("dealer_name").alias("name"), "accepted", "reason")
-    p = insert_promotions(t.promotions, renewal_requests(t.promotions)).select(
-        F.lit("promotions").alias("table_name"), F.col("promotion_id").alias("new_id"), "seq",
-        F.col("promotion_name").alias("name"), "accepted", "reason")
-    return d.unionByName(p)
+    load = Load(spark, target or default_target(spark, "inserts"))
+    outcomes = []
+    for name, held, new, label in (
+            ("dealers", t.dealers, insert_dealers(t.dealers, unregistered_dealer_buyers(t.customers, t.dealers),
+                                                  DEFAULT_AS_OF), "dealer_name"),
+            ("promotions", t.promotions, insert_promotions(t.promotions, renewal_requests(t.promotions)), "promotion_name"),
+            ("raw_materials", t.raw_materials, insert_materials(t.raw_materials, unregistered_ingredients(
+                t.products, t.raw_materials)), "material_name")):
+        rows = new.where("accepted").select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in held.schema])
+        load.replace(name, held.unionByName(rows))
+        outcomes.append(new.select(F.lit(name).alias("table_name"), F.col(held.columns[0]).alias("new_id"), "seq",
+                                   F.col(label).alias("name"), "accepted", "reason"))
+    load.commit()
+    return reduce(DataFrame.unionByName, outcomes)
 
 
 # ----------------------------------------------------------------------------- patches
@@ -436,12 +494,14 @@ SELECT c.customer_id, c.email, c.customer_id = f.kept AS accepted,
 FROM c JOIN f ON f.k = c.k
 """
 
-DUPLICATE_SKU_DELISTING_SQL = """
-WITH k AS (SELECT product_id, sku, rtrim(lower(strip_accents(replace(replace(sku, 'đ', 'd'), 'Đ', 'D'))), ' ') AS key
-           FROM products),
-f AS (SELECT key, min(product_id) AS first FROM k GROUP BY key)
-SELECT k.product_id, k.sku, 'Discontinued' AS status, 'Hidden' AS visibility, true AS deleted
-FROM k JOIN f ON f.key = k.key WHERE k.product_id <> f.first
+SOFT_DELETES_SQL = """
+WITH k AS (
+  SELECT 'products' AS t, product_id AS id, sku AS v, 'Discontinued' AS status, 'Hidden' AS visibility FROM products
+  UNION ALL SELECT 'users', user_id, email, 'inactive', NULL FROM users
+  WHERE status = 'active' AND snapshot_on = (SELECT max(snapshot_on) FROM users)),
+f AS (SELECT *, min(id) OVER (PARTITION BY t, rtrim(lower(strip_accents(replace(replace(v, 'đ', 'd'), 'Đ', 'D'))), ' ')) AS first
+      FROM k)
+SELECT t AS table_name, id AS row_id, v AS key_value, status, visibility FROM f WHERE id <> first
 """
 
 STATUS_SYNC_SQL = """
@@ -501,6 +561,13 @@ FROM pr, ptop, LATERAL (SELECT
        WHEN pr.promo_type IS NULL OR pr.promo_type NOT IN ('percentage', 'fixed') THEN 'bad_type'
        WHEN pr.end_date < pr.start_date THEN 'end_before_start'
        WHEN pr.promo_type = 'percentage' AND pr.discount_rate > 100 THEN 'rate_above_100' END AS r) x
+UNION ALL
+SELECT 'raw_materials', (SELECT max(material_id) FROM raw_materials) + seq, seq, name, true, NULL
+FROM (SELECT min(trim(part)) AS name, row_number() OVER (ORDER BY k) AS seq
+      FROM (SELECT part, rtrim(replace(strip_accents(lower(trim(part))), 'đ', 'd')) AS k
+            FROM (SELECT unnest(string_split(ingredients, ',')) AS part FROM products) WHERE trim(part) <> '')
+      WHERE k NOT IN (SELECT rtrim(replace(strip_accents(lower(trim(material_name))), 'đ', 'd')) FROM raw_materials)
+      GROUP BY k)
 """
 
 

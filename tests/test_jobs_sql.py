@@ -49,7 +49,7 @@ CASES = [
     (staff.users_list, staff.STAFF_LISTING_SQL),
     (loyalty.loyalty_after_deliveries, loyalty.BALANCES_AFTER_DELIVERIES_SQL),
     (quality.load_tables, quality.TABLE_PROFILE_SQL),
-    (masterdata.soft_delete, masterdata.DUPLICATE_SKU_DELISTING_SQL),
+    (masterdata.soft_delete, masterdata.SOFT_DELETES_SQL),
     (masterdata.set_status, masterdata.STATUS_SYNC_SQL),
     (placement.resolve_guest_buyers, placement.GUEST_BUYERS_SQL),
     (quality.check_constraints, quality.CONSTRAINT_VIOLATIONS_SQL),

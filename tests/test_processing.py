@@ -9,7 +9,8 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from merchflow.plans import masterdata, placement, stock
-from merchflow.sources.schemas import SCHEMAS
+from merchflow.sources.schemas import REGISTER_SCHEMAS, SCHEMAS
+from merchflow.sources.store import stored_table
 from merchflow.sources.tables import Tables
 
 
@@ -193,6 +194,42 @@ def test_insert_unique_by_folded_text(spark):
                    14: (True, None, 16)}
 
 
+def test_master_changes_are_written(spark, mid_dir, tmp_path):
+    t = Tables(spark, mid_dir)
+    gone = masterdata.soft_delete(spark, mid_dir, f"{tmp_path}/deleted").collect()
+    products = {r.product_id: r for r in stored_table(spark, f"{tmp_path}/deleted", "products").collect()}
+    users = {r.user_id: r.status for r in stored_table(spark, f"{tmp_path}/deleted", "users").collect()}
+    assert len(products) == t.products.count() and any(r.table_name == "users" for r in gone)
+    for r in gone:
+        assert (products[r.row_id].visibility == "Hidden" if r.table_name == "products" else users[r.row_id] == "inactive")
+
+    new = masterdata.insert_rows(spark, mid_dir, f"{tmp_path}/inserted").where("accepted").collect()
+    for name in ("dealers", "promotions"):
+        rows, held = stored_table(spark, f"{tmp_path}/inserted", name), getattr(t, name)
+        ids = {r.new_id for r in new if r.table_name == name}
+        assert rows.dtypes == held.dtypes and rows.count() == held.count() + len(ids)
+        assert {r[0] for r in rows.select(rows.columns[0]).collect()} >= ids
+
+    set_to = {(r.table_name, r.row_id): r.status for r in masterdata.set_status(spark, mid_dir, f"{tmp_path}/set").collect()}
+    for name, key in (("products", "product_id"), ("promotions", "promotion_id")):
+        rows = {r[key]: r.status for r in stored_table(spark, f"{tmp_path}/set", name).collect()}
+        assert all(rows[i] == status for (table, i), status in set_to.items() if table == name)
+
+
+def test_new_raw_materials(spark):
+    """Ingredients without a material are registered once; a request without its names is refused."""
+    materials = spark.createDataFrame([], REGISTER_SCHEMAS["raw_materials"]).unionByName(spark.createDataFrame(
+        [(4, "Sả chanh")], "material_id long, material_name string"), allowMissingColumns=True)
+    products = spark.createDataFrame([("SA CHANH, Gừng ,, gừng",), (None,), ("Hoa hồng",)], "ingredients string")
+    asked = masterdata.unregistered_ingredients(products, materials)
+    more = spark.createDataFrame([(9, " ", "Huế", "S"), (10, "Tỏi", None, "S")],
+                                 "seq long, material_name string, origin string, supplier_name string")
+    got = {(r.material_id, r.material_name, r.unit, r.reason)
+           for r in masterdata.insert_materials(materials, asked.unionByName(more)).collect()}
+    assert got == {(5, "Gừng", "kg", None), (6, "Hoa hồng", "kg", None), (13, " ", "kg", "missing_material_name"),
+                   (14, "Tỏi", "kg", "missing_origin")}
+
+
 def test_soft_delete_users(spark):
     users = spark.createDataFrame([(1, "active"), (2, "active")], "user_id long, status string")
     got = masterdata.soft_delete_users(users, spark.createDataFrame([(2,), (9,)], "user_id long")).collect()
