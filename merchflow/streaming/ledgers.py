@@ -376,17 +376,43 @@ def audit_events(spark: SparkSession, folder: str, max_files: int | None = None)
         .when(F.col("amount") > F.lit(POLICY.large_debt_amount).cast("decimal(18,2)"), "Medium")
         .otherwise("Normal").alias("risk_level"),
         "created_at")
-    # Streaming de-duplication keeps one state entry per id, so repeats across micro-batches
-    # and restarts are dropped exactly.
-    return stock.unionByName(debt).dropDuplicates(["source", "source_id"])
+    return stock.unionByName(debt)
+
+
+def _append_new(sink: str):
+    """Writes a micro-batch's rows that ``sink`` doesn't hold yet into the batch's own partition.
+
+    A repeated row has the time of the first, so only the sink's months that the batch touches
+    are read.  A batch that runs again after a stop replaces its own rows.  Nothing is remembered
+    between batches, so memory doesn't grow with the trail, and a repeat is found however late.
+    """
+
+    def write(batch: DataFrame, number: int) -> None:
+        key = ["source", "source_id"]
+        rows = batch.dropDuplicates(key).withColumn("month", F.date_format("created_at", "yyyy-MM")).persist()
+        if number > 0:
+            months = [r.month for r in rows.select("month").distinct().collect()]
+            held = batch.sparkSession.read.schema("source string, source_id long, month string, batch long").parquet(sink) \
+                .where(F.col("month").isin(months) & (F.col("batch") < number))
+            rows_left = rows.join(held, key, "left_anti")
+        else:
+            rows_left = rows
+        rows_left.withColumn("batch", F.lit(number).cast("long")).write.mode("overwrite").option(
+            "partitionOverwriteMode", "dynamic").partitionBy("month", "batch").parquet(sink)
+        rows.unpersist()
+
+    return write
 
 
 def stream_audit_trail(spark: SparkSession, folder: str, workdir: str | None = None,
                        max_files: int | None = None) -> DataFrame:
     """Audit rows appended as stock movements and debt postings stream in, without duplicates."""
     work = _workdir(spark, "audit", workdir)
-    run_to_sink(audit_events(spark, folder, max_files), f"{work}/audit", f"{work}/checkpoint")
-    return spark.read.parquet(f"{work}/audit")
+    events = audit_events(spark, folder, max_files)
+    (events.writeStream.foreachBatch(_append_new(f"{work}/audit")).option("checkpointLocation", f"{work}/checkpoint")
+     .trigger(availableNow=True).start().awaitTermination())
+    columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in events.schema)
+    return spark.read.schema(f"{columns}, month string, batch long").parquet(f"{work}/audit").select(*events.columns)
 
 
 def stream_rejects(spark: SparkSession, workdir: str) -> DataFrame:

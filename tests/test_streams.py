@@ -102,6 +102,23 @@ def test_audit_stream_has_each_source_row_once(spark, small_dir):
     assert len(ids) == want
 
 
+def test_audit_stream_drops_late_repeats_without_state(spark, small_dir):
+    """Rows that come again in a last file, months after the others, give no second audit row."""
+    work, later = _split_folder(small_dir, "stock_transactions", ["created_at", "stock_tx_id"], 3)
+    first = pq.read_table(os.path.join(work, "stock_transactions-000.parquet"))
+    pq.write_table(pq.read_table(os.path.join(small_dir, "debt_transactions.parquet")),
+                   os.path.join(work, "debt_transactions.parquet"))
+    state = tempfile.mkdtemp(prefix="merchflow-stream-state-")
+    for chunk, path in [*later, (first, os.path.join(work, "stock_transactions-repeat.parquet"))]:
+        S.stream_audit_trail(spark, work, workdir=state)
+        pq.write_table(chunk, path)
+    got = S.stream_audit_trail(spark, work, workdir=state)
+    assert got.count() == got.select("source", "source_id").distinct().count()
+    want = sum(pd.read_parquet(os.path.join(small_dir, f"{n}.parquet"))[k].nunique()
+               for n, k in (("stock_transactions", "stock_tx_id"), ("debt_transactions", "debt_id")))
+    assert got.count() == want and not os.path.exists(f"{state}/checkpoint/state")
+
+
 @pytest.mark.parametrize("name", ["stream_stock_levels", "stream_loyalty"])
 def test_stream_queries_run_on_table_folder(spark, small_dir, name):
     assert getattr(S, name)(spark, small_dir).count() > 0
