@@ -1,8 +1,9 @@
 """Ledgers kept current from streams of ledger rows.
 
-Each stream reads a ledger table as files, joins the (static) master rows for opening
-balances, and keeps one state per key with ``applyInPandasWithState``: the balance and the
-(time, id) of the last row applied.  Rows arrive in ascending (time, id); a row at or
+Each stream reads a ledger table as files, and the master rows with the opening balances as
+another stream of files, so that these are read once and not joined in every micro-batch.  It
+keeps one state per key with ``applyInPandasWithState``: the balance and the (time, id) of the
+last row applied.  Rows arrive in ascending (time, id); a row at or
 before the last applied one is a repeat or arrives late and goes to the rejects output
 instead of changing anything, so only a constant-size state per key is kept.  Every
 micro-batch appends, per touched key, a snapshot of its state with an increasing version,
@@ -50,6 +51,26 @@ def run_to_sink(events: DataFrame, sink: str, checkpoint: str) -> None:
     q.awaitTermination()
 
 
+#: What a column holds in rows that don't have it.  Nulls would turn integers into floats in pandas.
+_NOTHING = {"bigint": "0L", "int": "0", "boolean": "false", "string": "''", "timestamp_ntz": "TIMESTAMP_NTZ'1970-01-01'"}
+
+
+def with_openings(rows: DataFrame, openings: DataFrame) -> DataFrame:
+    """Ledger rows and opening rows in one stream; ``_opening`` tells them apart."""
+    def shaped(df: DataFrame, opening: bool) -> DataFrame:
+        types = dict(openings.dtypes) | dict(rows.dtypes)
+        return df.select(F.lit(opening).alias("_opening"), *[
+            F.col(c) if c in df.columns else F.expr(_NOTHING[t]).alias(c) for c, t in types.items()])
+
+    return shaped(rows, False).unionByName(shaped(openings, True))
+
+
+def _opened(pdf: pd.DataFrame) -> tuple[pd.DataFrame, pd.Series | None]:
+    """A key's ledger rows, and its opening row if it came with them."""
+    first = pdf[pdf["_opening"]]
+    return pdf[~pdf["_opening"]], first.iloc[0] if len(first) else None
+
+
 def _micros(ts: pd.Series) -> list[int]:
     return ts.astype("datetime64[us]").astype("int64").tolist()
 
@@ -74,13 +95,12 @@ def _events(rows: list[tuple]) -> Iterator[pd.DataFrame]:
 # ----------------------------------------------------------------------------- stock
 
 def _stock_state(key, pdfs, state: GroupState):
-    pdf = _ordered(pdfs, ["created_at", "stock_tx_id"])
+    pdf, first = _opened(_ordered(pdfs, ["created_at", "stock_tx_id"]))
     (k,) = key
     if state.exists:
         stock, sold, status0, last_t, last_id, version = state.get
     else:
-        first = pdf.iloc[0]
-        if pd.isna(first["_open_stock"]):
+        if first is None:
             yield from _events([("reject", k, int(r), "unknown_product", None, None, None, None)
                                 for r in pdf["stock_tx_id"].tolist()])
             return
@@ -105,16 +125,19 @@ def _stock_state(key, pdfs, state: GroupState):
     version += 1
     status = "Discontinued" if status0 == "Discontinued" else ("Out of Stock" if stock == 0 else "Available")
     state.update((stock, sold, status0, last_t, last_id, version))
-    out.append(("state", k, None, None, version, stock, sold, status))
-    yield from _events(out)
+    if len(pdf):
+        out.append(("state", k, None, None, version, stock, sold, status))
+    if out:
+        yield from _events(out)
 
 
 def stock_level_events(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
-    products = Tables(spark, folder).products.select(
+    products = ledger_stream(spark, folder, "products").select(
         "product_id", F.col("stock_quantity").alias("_open_stock"), F.col("sold_count").alias("_open_sold"),
         F.col("status").alias("_open_status"))
-    moves = ledger_stream(spark, folder, "stock_transactions", max_files).join(products, "product_id", "left")
-    return moves.groupBy("product_id").applyInPandasWithState(
+    moves = ledger_stream(spark, folder, "stock_transactions", max_files).select(
+        "product_id", "stock_tx_id", "transaction_type", "quantity", "created_at")
+    return with_openings(moves, products).groupBy("product_id").applyInPandasWithState(
         _stock_state, EVENTS, "stock long, sold long, status string, last_t long, last_id long, version long",
         "append", GroupStateTimeout.NoTimeout)
 
@@ -145,13 +168,12 @@ def stream_stock_levels(spark: SparkSession, folder: str, workdir: str | None =
 # ----------------------------------------------------------------------------- loyalty
 
 def _points_state(key, pdfs, state: GroupState):
-    pdf = _ordered(pdfs, ["created_at", "transaction_id"])
+    pdf, first = _opened(_ordered(pdfs, ["created_at", "transaction_id"]))
     (k,) = key
     if state.exists:
         bal, seg, last_t, last_id, version = state.get
     else:
-        first = pdf.iloc[0]
-        if pd.isna(first["_open_points"]):
+        if first is None:
             yield from _events([("reject", k, int(r), "unknown_customer", None, None, None, None)
                                 for r in pdf["transaction_id"].tolist()])
             return
@@ -176,15 +198,18 @@ def _points_state(key, pdfs, state: GroupState):
             out.append(("reject", k, rid, "ignored", None, None, None, None))
     version += 1
     state.update((bal, seg, last_t, last_id, version))
-    out.append(("state", k, None, None, version, bal, None, seg))
-    yield from _events(out)
+    if len(pdf):
+        out.append(("state", k, None, None, version, bal, None, seg))
+    if out:
+        yield from _events(out)
 
 
 def loyalty_events(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
-    customers = Tables(spark, folder).customers.select(
+    customers = ledger_stream(spark, folder, "customers").select(
         "customer_id", F.col("loyalty_points_balance").alias("_open_points"), F.col("segment").alias("_open_segment"))
-    rows = ledger_stream(spark, folder, "loyalty_transactions", max_files).join(customers, "customer_id", "left")
-    return rows.groupBy("customer_id").applyInPandasWithState(
+    rows = ledger_stream(spark, folder, "loyalty_transactions", max_files).select(
+        "customer_id", "transaction_id", "action_type", "points_amount", "created_at")
+    return with_openings(rows, customers).groupBy("customer_id").applyInPandasWithState(
         _points_state, EVENTS, "balance long, segment string, last_t long, last_id long, version long",
         "append", GroupStateTimeout.NoTimeout)
 
@@ -218,13 +243,12 @@ def _status(debt: int, limit: int) -> str:
 
 
 def _debt_state(key, pdfs, state: GroupState):
-    pdf = _ordered(pdfs, ["created_at", "debt_id"])
+    pdf, first = _opened(_ordered(pdfs, ["created_at", "debt_id"]))
     (k,) = key
     if state.exists:
         debt, revenue, limit, status, last_t, last_id, version = state.get
     else:
-        first = pdf.iloc[0]
-        if pd.isna(first["_open_debt"]):
+        if first is None:
             yield from _events([("reject", k, int(r), "unknown_dealer", None, None, None, None)
                                 for r in pdf["debt_id"].tolist()])
             return
@@ -256,18 +280,20 @@ def _debt_state(key, pdfs, state: GroupState):
         status = _status(debt, limit)
     version += 1
     state.update((debt, revenue, limit, status, last_t, last_id, version))
-    out.append(("state", k, None, None, version, debt, revenue, status))
-    yield from _events(out)
+    if len(pdf):
+        out.append(("state", k, None, None, version, debt, revenue, status))
+    if out:
+        yield from _events(out)
 
 
 def debt_events(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
-    dealers = Tables(spark, folder).dealers.select(
+    dealers = ledger_stream(spark, folder, "dealers").select(
         "dealer_id", (F.col("debt_amount") * 100).cast("long").alias("_open_debt"),
         (F.col("total_revenue") * 100).cast("long").alias("_open_revenue"),
         (F.col("credit_limit") * 100).cast("long").alias("_limit"), F.col("debt_status").alias("_open_status"))
-    rows = ledger_stream(spark, folder, "debt_transactions", max_files) \
-        .withColumn("_cents", (F.col("amount") * 100).cast("long")).join(dealers, "dealer_id", "left")
-    return rows.groupBy("dealer_id").applyInPandasWithState(
+    rows = ledger_stream(spark, folder, "debt_transactions", max_files).select(
+        "dealer_id", "debt_id", "transaction_type", (F.col("amount") * 100).cast("long").alias("_cents"), "created_at")
+    return with_openings(rows, dealers).groupBy("dealer_id").applyInPandasWithState(
         _debt_state, EVENTS,
         "debt long, revenue long, credit_limit long, status string, last_t long, last_id long, version long",
         "append", GroupStateTimeout.NoTimeout)
@@ -298,14 +324,13 @@ def stream_dealer_debt(spark: SparkSession, folder: str, workdir: str | None = N
 # ----------------------------------------------------------------------------- delivery status
 
 def _delivery_state(key, pdfs, state: GroupState):
-    pdf = _ordered(pdfs, ["received_at", "seq"])
+    pdf, first = _opened(_ordered(pdfs, ["received_at", "seq"]))
     (k,) = key
     if state.exists:
         status, in_store, last_seen, last_applied, version = state.get
     else:
-        first = pdf.iloc[0]
-        if first["_open_status"] is None or pd.isna(first["_open_status"]):
-            yield from _events([("reject", k, int(r), "unknown_order", None, None, None, None)
+        if first is None or pd.isna(first["_open_status"]):
+            yield from _events([("reject", k, int(r), "unknown_or_closed_order", None, None, None, None)
                                 for r in pdf["seq"].tolist()])
             return
         status, in_store = str(first["_open_status"]), bool(first["_in_store"])
@@ -325,16 +350,21 @@ def _delivery_state(key, pdfs, state: GroupState):
             status, last_applied = nxt, seq
     version += 1
     state.update((status, in_store, last_seen, last_applied, version))
-    out.append(("state", k, None, None, version, last_applied, None, status))
-    yield from _events(out)
+    if len(pdf):
+        out.append(("state", k, None, None, version, last_applied, None, status))
+    if out:
+        yield from _events(out)
 
 
 def delivery_events(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
-    orders = Tables(spark, folder).order_headers.select(
+    # Delivered, cancelled and returned orders never move again, so they need no state.
+    orders = ledger_stream(spark, folder, "order_headers").where(
+        F.col("delivery_status").isin("Pending", "Confirmed", "Processing", "Shipping")).select(
         "order_id", F.col("delivery_status").alias("_open_status"),
-        (F.col("sales_channel") == "in_store").alias("_in_store"))
-    rows = ledger_stream(spark, folder, "status_events", max_files).join(orders, "order_id", "left")
-    return rows.groupBy("order_id").applyInPandasWithState(
+        F.coalesce(F.col("sales_channel") == "in_store", F.lit(False)).alias("_in_store"))
+    rows = ledger_stream(spark, folder, "status_events", max_files).select(
+        "order_id", "seq", "delivery_status", "received_at")
+    return with_openings(rows, orders).groupBy("order_id").applyInPandasWithState(
         _delivery_state, EVENTS,
         "status string, in_store boolean, last_seen long, last_applied long, version long",
         "append", GroupStateTimeout.NoTimeout)

@@ -119,6 +119,12 @@ def test_audit_stream_drops_late_repeats_without_state(spark, small_dir):
     assert got.count() == want and not os.path.exists(f"{state}/checkpoint/state")
 
 
+@pytest.mark.parametrize("events", [S.stock_level_events, S.loyalty_events, S.debt_events, S.delivery_events])
+def test_streams_join_no_static_table(spark, small_dir, events, capsys):
+    events(spark, small_dir).explain("extended")
+    assert "Join" not in capsys.readouterr().out
+
+
 @pytest.mark.parametrize("name", ["stream_stock_levels", "stream_loyalty"])
 def test_stream_queries_run_on_table_folder(spark, small_dir, name):
     assert getattr(S, name)(spark, small_dir).count() > 0
