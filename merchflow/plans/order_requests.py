@@ -6,11 +6,7 @@ an order *holds* an amount of each resource (units of a product; minus its total
 dealer's debt and revenue), a request sets new holdings, and it is carried out only if they
 fit what the other orders leave.
 
-Requests are decided in rounds.  What other orders hold before a request lies between bounds
-over their undecided requests; a request that fits under the worst bound is accepted, one that
-misses the best is refused.  The earliest undecided request has exact bounds, so every round
-settles some.  Resources that cannot run short are left out of the rounds.  Sums along a
-resource use chunked running totals, so a best-seller never lands in one task.
+Resources that cannot run short are left out; the others go through ``operators.claims``.
 """
 
 from __future__ import annotations
@@ -21,9 +17,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from merchflow.functions.rules import DEFAULT_AS_OF, as_timestamp
-from merchflow.operators.ordered_fold import in_chunks
+from merchflow.operators.claims import settled_claims
 from merchflow.operators.positions import with_positions
-from merchflow.operators.running import running_totals
 from merchflow.plans.dealers import debt_status
 from merchflow.plans.editing import (PRE_SHIPPING, cancellation_audit, decide_edits, edit_audit, edited_orders,
                                      supplied_fields)
@@ -31,7 +26,6 @@ from merchflow.plans.placement import stale_open_orders
 from merchflow.sources.sinks import default_target, written
 from merchflow.sources.tables import Tables
 
-UNDECIDED, ACCEPTED, REFUSED = 0, 1, 2
 SENDER_ROLES = ("sales", "admin", "manager")
 BEFORE_ALL = -(2 ** 62)
 
@@ -113,42 +107,12 @@ def settle(events: DataFrame, held: DataFrame, wanted: DataFrame, free: DataFram
     most = rows.groupBy("order_id", "key").agg(
         F.max("need").alias("_most"), F.max(F.when(F.col("seq") == BEFORE_ALL, F.col("need"))).alias("_first"))
     short = most.groupBy("key").agg(F.sum("_most").alias("_most"), F.sum("_first").alias("_first")) \
-        .join(free, "key").select("key", (F.col("amount") + F.col("_first")).alias("capacity"), "_most") \
-        .where("_most > capacity").drop("_most")
-    staged = in_chunks(rows.join(short, "key"), "key", ["seq"], "order_id",
-                       [F.col("seq"), F.col("need"), F.col("capacity")], None)
-    staged = staged.withColumnsRenamed({"_key": "key", "_id": "order_id"}).checkpoint(eager=True)
-    status = events.select("seq", "order_id", "cancels", F.lit(UNDECIDED).alias("st")).checkpoint(eager=True)
-    while not status.where(F.col("st") == UNDECIDED).isEmpty():
-        status = _round(staged, status)
-    return status.select("seq", (F.col("st") == ACCEPTED).alias("accepted"))
-
-
-def _round(staged: DataFrame, status: DataFrame) -> DataFrame:
-    """Settle every request whose fit does not depend on undecided ones before it."""
-    base = staged.where(F.col("seq") == BEFORE_ALL).withColumn("st", F.lit(ACCEPTED))
-    asked = staged.where(F.col("seq") != BEFORE_ALL).join(
-        status.where(F.col("st") != REFUSED).select("seq", "st"), "seq")
-    along = Window.partitionBy("order_id", "key").orderBy("seq")
-    since = Window.partitionBy("order_id", "key", "_sure").orderBy("seq")
-    rows = base.unionByName(asked).withColumn("_sure", F.count_if(F.col("st") == ACCEPTED).over(along)) \
-        .withColumns({"_hi": F.max("need").over(since), "_lo": F.min("need").over(since)}) \
-        .withColumns({"_own_hi": F.coalesce(F.lag("_hi").over(along), F.lit(0)),
-                      "_own_lo": F.coalesce(F.lag("_lo").over(along), F.lit(0))})
-    sums = running_totals(rows, "key", {"_all_hi": F.col("_hi") - F.col("_own_hi"),
-                                        "_all_lo": F.col("_lo") - F.col("_own_lo")})
-    worst = F.col("capacity") - (F.col("_all_hi") - F.col("_own_hi"))
-    best = F.col("capacity") - (F.col("_all_lo") - F.col("_own_lo"))
-    fit = sums.where(F.col("st") == UNDECIDED).groupBy("seq").agg(
-        F.bool_and(F.col("need") <= worst).alias("_fits"), F.bool_or(F.col("need") > best).alias("_misses"))
-    before = Window.partitionBy("order_id").orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
-    cancelled = F.coalesce(F.max(F.col("cancels") & (F.col("st") == ACCEPTED)).over(before), F.lit(False))
-    unclear = F.coalesce(F.max(F.col("cancels") & (F.col("st") == UNDECIDED)).over(before), F.lit(False))
-    s = status.withColumns({"_cancelled": cancelled, "_unclear": unclear}).join(fit, "seq", "left")
-    new = (F.when(F.col("st") != UNDECIDED, F.col("st"))
-           .when(F.col("_cancelled") | F.coalesce("_misses", F.lit(False)), REFUSED)
-           .when(~F.col("_unclear") & F.coalesce("_fits", F.lit(True)), ACCEPTED).otherwise(UNDECIDED))
-    return s.select("seq", "order_id", "cancels", new.alias("st")).checkpoint(eager=True)
+        .join(free, "key").where(F.col("_most") > F.col("amount") + F.col("_first")).select("key", "amount")
+    claims = events.join(later.join(short.select("key"), "key", "left_semi").drop("order_id"), "seq", "left").select(
+        F.col("seq").alias("request"), F.col("order_id").alias("owner"), "key", "need", F.col("cancels").alias("ends"))
+    opening = short.select(F.lit(None).cast("long").alias("owner"), "key", "amount").unionByName(
+        first.join(short.select("key"), "key", "left_semi").select(F.col("order_id").alias("owner"), "key", F.col("need").alias("amount")))
+    return settled_claims(claims, opening, []).withColumnRenamed("request", "seq")
 
 
 def decide_requests(t: Tables, requests: DataFrame, lines: DataFrame) -> DataFrame:
