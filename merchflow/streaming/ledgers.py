@@ -2,8 +2,10 @@
 
 Each stream reads a ledger table as files, and the master rows with the opening balances as
 another stream of files, so that these are read once and not joined in every micro-batch.  It
-keeps one state per key with ``applyInPandasWithState``: the balance and the (time, id) of the
-last row applied.  Rows arrive in ascending (time, id); a row at or
+keeps a state per key with ``applyInPandasWithState``: the balance and the (time, id) of the
+last row applied.  Keys are dealt over a fixed number of groups whose states are kept together,
+because a call of the function costs far more than the few rows of most keys.
+Rows arrive in ascending (time, id); a row at or
 before the last applied one is a repeat or arrives late and goes to the rejects output
 instead of changing anything, so only a constant-size state per key is kept.  Every
 micro-batch appends, per touched key, a snapshot of its state with an increasing version,
@@ -15,7 +17,8 @@ opening values.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from typing import Any
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -65,19 +68,9 @@ def with_openings(rows: DataFrame, openings: DataFrame) -> DataFrame:
     return shaped(rows, False).unionByName(shaped(openings, True))
 
 
-def _opened(pdf: pd.DataFrame) -> tuple[pd.DataFrame, pd.Series | None]:
-    """A key's ledger rows, and its opening row if it came with them."""
-    first = pdf[pdf["_opening"]]
-    return pdf[~pdf["_opening"]], first.iloc[0] if len(first) else None
-
-
-def _micros(ts: pd.Series) -> list[int]:
-    return ts.astype("datetime64[us]").astype("int64").tolist()
-
-
-def _ordered(pdfs: Iterator[pd.DataFrame], cols: list[str]) -> pd.DataFrame:
-    pdf = pd.concat(list(pdfs), ignore_index=True)
-    return pdf.sort_values(cols, kind="stable")
+def _values(column: pd.Series) -> list:
+    """Plain values of a column; times in microseconds."""
+    return (column.astype("datetime64[us]").astype("int64") if column.dtype.kind == "M" else column).tolist()
 
 
 _EVENT_COLUMNS = ("kind", "key", "row_id", "reason", "version", "v1", "v2", "s1")
@@ -92,43 +85,79 @@ def _events(rows: list[tuple]) -> Iterator[pd.DataFrame]:
                         for name, values in zip(_EVENT_COLUMNS, cols)})
 
 
+#: Groups of keys.  A stream's checkpoint holds one state for each, so the number must stay as it is.
+GROUPS = 4096
+NEVER = -(1 << 62)
+
+
+def folded_stream(rows: DataFrame, openings: DataFrame, key: str, order: list[str], fields: dict[str, str],
+                  begin: Callable[..., tuple], step: Callable[..., tuple[tuple, str | None]],
+                  shown: Callable[..., tuple], unknown: str) -> DataFrame:
+    """Fold a ledger stream per ``key`` in ``order``, whose last column is the row's id.
+
+    A key's state has the ``fields`` (name to type).  ``begin`` makes it from the key's opening row,
+    ``step`` gives the state after a ledger row and why the row was refused, if it was, and ``shown``
+    the (v1, v2, s1) to publish.  Rows of keys without an opening row are refused as ``unknown``.
+    Both frames have the key first; ``begin`` and ``step`` get the other columns in their order.
+    """
+    opening_columns, row_columns = openings.columns[1:], rows.columns[1:]
+
+    def run(group: tuple, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        version, known = 0, {}
+        if state.exists:
+            version, keys, *held = state.get
+            known = dict(zip(keys, zip(*held)))
+        pdf = pd.concat(list(pdfs), ignore_index=True)
+
+        def records(part: pd.DataFrame, columns: list[str]) -> Iterator[tuple[Any, ...]]:
+            return zip([None] * len(part) if group[0] is None else part[key].tolist(), *(_values(part[c]) for c in columns))
+
+        for k, *values in records(pdf[pdf["_opening"]], opening_columns):
+            if k not in known:
+                known[k] = begin(*values)
+        out, touched = [], {}
+        arrived = pdf[~pdf["_opening"]].sort_values([key, *order], kind="stable")
+        for (k, *values), row_id in zip(records(arrived, row_columns), arrived[order[-1]].tolist()):
+            reason: str | None = unknown
+            if k in known:
+                known[k], reason = step(known[k], *values)
+                touched[k] = None
+            if reason:
+                out.append(("reject", k, row_id, reason, None, None, None, None))
+        version += 1
+        out += [("state", k, None, None, version, *shown(*known[k])) for k in touched]
+        if known:
+            state.update((version, list(known), *(list(field) for field in zip(*known.values()))))
+        if out:
+            yield from _events(out)
+
+    group = F.when(F.col(key).isNotNull(), F.pmod(F.xxhash64(key), F.lit(GROUPS)))
+    held = "".join(f", {name} array<{kind}>" for name, kind in fields.items())
+    return with_openings(rows, openings).withColumn("_group", group).groupBy("_group").applyInPandasWithState(
+        run, EVENTS, f"version long, keys array<long>{held}", "append", GroupStateTimeout.NoTimeout)
+
+
 # ----------------------------------------------------------------------------- stock
 
-def _stock_state(key, pdfs, state: GroupState):
-    pdf, first = _opened(_ordered(pdfs, ["created_at", "stock_tx_id"]))
-    (k,) = key
-    if state.exists:
-        stock, sold, status0, last_t, last_id, version = state.get
-    else:
-        if first is None:
-            yield from _events([("reject", k, int(r), "unknown_product", None, None, None, None)
-                                for r in pdf["stock_tx_id"].tolist()])
-            return
-        stock, sold, status0 = int(first["_open_stock"]), int(first["_open_sold"]), str(first["_open_status"])
-        last_t, last_id, version = -(1 << 62), -(1 << 62), 0
-    out = []
-    for t, rid, tt, q in zip(_micros(pdf["created_at"]), pdf["stock_tx_id"].tolist(),
-                             pdf["transaction_type"].tolist(), pdf["quantity"].tolist()):
-        if (t, rid) <= (last_t, last_id):
-            out.append(("reject", k, rid, "repeat_or_late", None, None, None, None))
-            continue
-        last_t, last_id = t, rid
-        if q is None or q <= 0 or tt not in ("Stock Out", "Adjustment", *RECEIPT_TYPES):
-            out.append(("reject", k, rid, "rejected", None, None, None, None))
-        elif tt == "Stock Out":
-            if q <= stock:
-                stock, sold = stock - q, sold + q
-            else:
-                out.append(("reject", k, rid, "insufficient_stock", None, None, None, None))
-        elif tt != "Adjustment":
-            stock += q
-    version += 1
-    status = "Discontinued" if status0 == "Discontinued" else ("Out of Stock" if stock == 0 else "Available")
-    state.update((stock, sold, status0, last_t, last_id, version))
-    if len(pdf):
-        out.append(("state", k, None, None, version, stock, sold, status))
-    if out:
-        yield from _events(out)
+def _stock_step(state: tuple, t: int, rid: int, tt: str, q: int) -> tuple[tuple, str | None]:
+    stock, sold, status, last_t, last_id = state
+    if (t, rid) <= (last_t, last_id):
+        return state, "repeat_or_late"
+    reason = None
+    if q <= 0 or tt not in ("Stock Out", "Adjustment", *RECEIPT_TYPES):
+        reason = "rejected"
+    elif tt == "Stock Out":
+        if q <= stock:
+            stock, sold = stock - q, sold + q
+        else:
+            reason = "insufficient_stock"
+    elif tt != "Adjustment":
+        stock += q
+    return (stock, sold, status, t, rid), reason
+
+
+def _stock_shown(stock: int, sold: int, status: str, _t: int, _id: int) -> tuple[int, int, str]:
+    return stock, sold, "Discontinued" if status == "Discontinued" else "Out of Stock" if stock == 0 else "Available"
 
 
 def stock_level_events(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
@@ -136,10 +165,11 @@ def stock_level_events(spark: SparkSession, folder: str, max_files: int | None =
         "product_id", F.col("stock_quantity").alias("_open_stock"), F.col("sold_count").alias("_open_sold"),
         F.col("status").alias("_open_status"))
     moves = ledger_stream(spark, folder, "stock_transactions", max_files).select(
-        "product_id", "stock_tx_id", "transaction_type", "quantity", "created_at")
-    return with_openings(moves, products).groupBy("product_id").applyInPandasWithState(
-        _stock_state, EVENTS, "stock long, sold long, status string, last_t long, last_id long, version long",
-        "append", GroupStateTimeout.NoTimeout)
+        "product_id", "created_at", "stock_tx_id", "transaction_type", F.coalesce("quantity", F.lit(0)).alias("quantity"))
+    return folded_stream(
+        moves, products, "product_id", ["created_at", "stock_tx_id"],
+        {"stock": "long", "sold": "long", "status": "string", "last_t": "long", "last_id": "long"},
+        lambda stock, sold, status: (stock, sold, status, NEVER, NEVER), _stock_step, _stock_shown, "unknown_product")
 
 
 def current_stock(products: DataFrame, sink_rows: DataFrame) -> DataFrame:
@@ -167,51 +197,35 @@ def stream_stock_levels(spark: SparkSession, folder: str, workdir: str | None =
 
 # ----------------------------------------------------------------------------- loyalty
 
-def _points_state(key, pdfs, state: GroupState):
-    pdf, first = _opened(_ordered(pdfs, ["created_at", "transaction_id"]))
-    (k,) = key
-    if state.exists:
-        bal, seg, last_t, last_id, version = state.get
-    else:
-        if first is None:
-            yield from _events([("reject", k, int(r), "unknown_customer", None, None, None, None)
-                                for r in pdf["transaction_id"].tolist()])
-            return
-        bal, seg = int(first["_open_points"]), str(first["_open_segment"])
-        last_t, last_id, version = -(1 << 62), -(1 << 62), 0
-    out = []
-    for t, rid, action, p in zip(_micros(pdf["created_at"]), pdf["transaction_id"].tolist(),
-                                 pdf["action_type"].tolist(), pdf["points_amount"].tolist()):
-        if (t, rid) <= (last_t, last_id):
-            out.append(("reject", k, rid, "repeat_or_late", None, None, None, None))
-            continue
-        last_t, last_id = t, rid
-        if action == "earn" and p is not None and p > 0:
+def _points_step(state: tuple, t: int, rid: int, action: str, p: int) -> tuple[tuple, str | None]:
+    bal, seg, last_t, last_id = state
+    if (t, rid) <= (last_t, last_id):
+        return state, "repeat_or_late"
+    reason = None
+    if action == "earn" and p > 0:
+        bal += p
+        seg = "VIP" if bal >= POLICY.vip_points else "Loyal" if bal >= POLICY.loyal_points else seg
+    elif action == "redeem" and p < 0:
+        if -p <= bal:
             bal += p
-            seg = "VIP" if bal >= POLICY.vip_points else "Loyal" if bal >= POLICY.loyal_points else seg
-        elif action == "redeem" and p is not None and p < 0:
-            if -p <= bal:
-                bal += p
-            else:
-                out.append(("reject", k, rid, "insufficient_points", None, None, None, None))
         else:
-            out.append(("reject", k, rid, "ignored", None, None, None, None))
-    version += 1
-    state.update((bal, seg, last_t, last_id, version))
-    if len(pdf):
-        out.append(("state", k, None, None, version, bal, None, seg))
-    if out:
-        yield from _events(out)
+            reason = "insufficient_points"
+    else:
+        reason = "ignored"
+    return (bal, seg, t, rid), reason
 
 
 def loyalty_events(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
     customers = ledger_stream(spark, folder, "customers").select(
         "customer_id", F.col("loyalty_points_balance").alias("_open_points"), F.col("segment").alias("_open_segment"))
     rows = ledger_stream(spark, folder, "loyalty_transactions", max_files).select(
-        "customer_id", "transaction_id", "action_type", "points_amount", "created_at")
-    return with_openings(rows, customers).groupBy("customer_id").applyInPandasWithState(
-        _points_state, EVENTS, "balance long, segment string, last_t long, last_id long, version long",
-        "append", GroupStateTimeout.NoTimeout)
+        "customer_id", "created_at", "transaction_id", "action_type",
+        F.coalesce("points_amount", F.lit(0)).alias("points_amount"))
+    return folded_stream(
+        rows, customers, "customer_id", ["created_at", "transaction_id"],
+        {"balance": "long", "segment": "string", "last_t": "long", "last_id": "long"},
+        lambda points, segment: (points, segment, NEVER, NEVER), _points_step,
+        lambda balance, segment, _t, _id: (balance, None, segment), "unknown_customer")
 
 
 def current_points(customers: DataFrame, sink_rows: DataFrame) -> DataFrame:
@@ -242,48 +256,21 @@ def _status(debt: int, limit: int) -> str:
     return "Stable"
 
 
-def _debt_state(key, pdfs, state: GroupState):
-    pdf, first = _opened(_ordered(pdfs, ["created_at", "debt_id"]))
-    (k,) = key
-    if state.exists:
-        debt, revenue, limit, status, last_t, last_id, version = state.get
-    else:
-        if first is None:
-            yield from _events([("reject", k, int(r), "unknown_dealer", None, None, None, None)
-                                for r in pdf["debt_id"].tolist()])
-            return
-        debt, revenue = int(first["_open_debt"]), int(first["_open_revenue"])
-        limit, status = int(first["_limit"]), str(first["_open_status"])
-        last_t, last_id, version = -(1 << 62), -(1 << 62), 0
-    out = []
-    for t, rid, tt, cents in zip(_micros(pdf["created_at"]), pdf["debt_id"].tolist(),
-                                 pdf["transaction_type"].tolist(), pdf["_cents"].tolist()):
-        if (t, rid) <= (last_t, last_id):
-            out.append(("reject", k, rid, "repeat_or_late", None, None, None, None))
-            continue
-        last_t, last_id = t, rid
-        if tt not in DEBT_TYPES:
-            out.append(("reject", k, rid, "bad_type", None, None, None, None))
-            continue
-        if cents is None or cents <= 0:
-            out.append(("reject", k, rid, "bad_amount", None, None, None, None))
-            continue
+def _debt_step(state: tuple, t: int, rid: int, tt: str, cents: int) -> tuple[tuple, str | None]:
+    debt, revenue, limit, status, last_t, last_id = state
+    if (t, rid) <= (last_t, last_id):
+        return state, "repeat_or_late"
+    reason = ("bad_type" if tt not in DEBT_TYPES else "bad_amount" if cents <= 0
+              else "over_payment" if tt == "Payment Received" and cents > debt else None)
+    if reason is None:
         if tt == "Payment Received":
-            if cents > debt:
-                out.append(("reject", k, rid, "over_payment", None, None, None, None))
-                continue
             debt -= cents
         elif tt in DEBT_ADD_TYPES:
             debt += cents
             if tt == "Invoice":
                 revenue += cents
         status = _status(debt, limit)
-    version += 1
-    state.update((debt, revenue, limit, status, last_t, last_id, version))
-    if len(pdf):
-        out.append(("state", k, None, None, version, debt, revenue, status))
-    if out:
-        yield from _events(out)
+    return (debt, revenue, limit, status, t, rid), reason
 
 
 def debt_events(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
@@ -292,11 +279,13 @@ def debt_events(spark: SparkSession, folder: str, max_files: int | None = None)
         (F.col("total_revenue") * 100).cast("long").alias("_open_revenue"),
         (F.col("credit_limit") * 100).cast("long").alias("_limit"), F.col("debt_status").alias("_open_status"))
     rows = ledger_stream(spark, folder, "debt_transactions", max_files).select(
-        "dealer_id", "debt_id", "transaction_type", (F.col("amount") * 100).cast("long").alias("_cents"), "created_at")
-    return with_openings(rows, dealers).groupBy("dealer_id").applyInPandasWithState(
-        _debt_state, EVENTS,
-        "debt long, revenue long, credit_limit long, status string, last_t long, last_id long, version long",
-        "append", GroupStateTimeout.NoTimeout)
+        "dealer_id", "created_at", "debt_id", "transaction_type",
+        F.coalesce((F.col("amount") * 100).cast("long"), F.lit(0)).alias("_cents"))
+    return folded_stream(
+        rows, dealers, "dealer_id", ["created_at", "debt_id"],
+        {"debt": "long", "revenue": "long", "credit_limit": "long", "status": "string", "last_t": "long", "last_id": "long"},
+        lambda debt, revenue, limit, status: (debt, revenue, limit, status, NEVER, NEVER), _debt_step,
+        lambda debt, revenue, _limit, status, _t, _id: (debt, revenue, status), "unknown_dealer")
 
 
 def current_debt(dealers: DataFrame, sink_rows: DataFrame) -> DataFrame:
@@ -323,37 +312,14 @@ def stream_dealer_debt(spark: SparkSession, folder: str, workdir: str | None = N
 
 # ----------------------------------------------------------------------------- delivery status
 
-def _delivery_state(key, pdfs, state: GroupState):
-    pdf, first = _opened(_ordered(pdfs, ["received_at", "seq"]))
-    (k,) = key
-    if state.exists:
-        status, in_store, last_seen, last_applied, version = state.get
-    else:
-        if first is None or pd.isna(first["_open_status"]):
-            yield from _events([("reject", k, int(r), "unknown_or_closed_order", None, None, None, None)
-                                for r in pdf["seq"].tolist()])
-            return
-        status, in_store = str(first["_open_status"]), bool(first["_in_store"])
-        last_seen, last_applied, version = -(1 << 62), None, 0
-    out = []
-    for seq, req in zip(pdf["seq"].tolist(), pdf["delivery_status"].tolist()):
-        # Late: a request with a higher seq has already taken effect.  A repeat of a refused
-        # request is decided again against an unchanged status, so it changes nothing either.
-        if last_applied is not None and seq <= last_applied:
-            out.append(("reject", k, seq, "repeat_or_late", None, None, None, None))
-            continue
-        last_seen = max(seq, last_seen)
-        nxt = _fsm_step(status, req, in_store)
-        if nxt is None:
-            out.append(("reject", k, seq, "refused_transition", None, None, None, None))
-        else:
-            status, last_applied = nxt, seq
-    version += 1
-    state.update((status, in_store, last_seen, last_applied, version))
-    if len(pdf):
-        out.append(("state", k, None, None, version, last_applied, None, status))
-    if out:
-        yield from _events(out)
+def _delivery_step(state: tuple, seq: int, asked: str) -> tuple[tuple, str | None]:
+    # Late: a request with a higher seq has already taken effect.  A repeat of a refused
+    # request is decided again against an unchanged status, so it changes nothing either.
+    status, in_store, last_applied = state
+    if last_applied is not None and seq <= last_applied:
+        return state, "repeat_or_late"
+    after = _fsm_step(status, asked, in_store)
+    return (state, "refused_transition") if after is None else ((after, in_store, seq), None)
 
 
 def delivery_events(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
@@ -364,10 +330,11 @@ def delivery_events(spark: SparkSession, folder: str, max_files: int | None = No
         F.coalesce(F.col("sales_channel") == "in_store", F.lit(False)).alias("_in_store"))
     rows = ledger_stream(spark, folder, "status_events", max_files).select(
         "order_id", "seq", "delivery_status", "received_at")
-    return with_openings(rows, orders).groupBy("order_id").applyInPandasWithState(
-        _delivery_state, EVENTS,
-        "status string, in_store boolean, last_seen long, last_applied long, version long",
-        "append", GroupStateTimeout.NoTimeout)
+    return folded_stream(
+        rows, orders, "order_id", ["received_at", "seq"],
+        {"status": "string", "in_store": "boolean", "last_applied": "long"},
+        lambda status, in_store: (status, in_store, None), lambda state, seq, asked, _at: _delivery_step(state, seq, asked),
+        lambda status, _in_store, last_applied: (last_applied, None, status), "unknown_or_closed_order")
 
 
 def current_delivery(orders: DataFrame, sink_rows: DataFrame) -> DataFrame:

@@ -92,6 +92,16 @@ def test_delivery_stream_in_seq_order_equals_batch(spark, small_dir):
         {r.order_id: r.delivery_status for r in final.collect()}
 
 
+def test_keys_of_a_group_keep_their_own_state(spark, small_dir, monkeypatch):
+    """All customers share three groups, over several micro-batches and a restart."""
+    monkeypatch.setattr(S, "GROUPS", 3)
+    got = _run_in_two_sessions(spark, S.stream_loyalty, small_dir, "loyalty_transactions",
+                               ["created_at", "transaction_id"])
+    want = loyalty.loyalty_balances(spark, small_dir)
+    assert {r.customer_id: (r.balance, r.segment) for r in got.collect()} == \
+        {r.customer_id: (r.closing_balance, r.segment) for r in want.collect()}
+
+
 def test_audit_stream_has_each_source_row_once(spark, small_dir):
     got = _run_in_two_sessions(spark, S.stream_audit_trail, small_dir, "stock_transactions",
                                ["created_at", "stock_tx_id"])
