@@ -2,17 +2,9 @@
 
 An order is accepted only if every product it asks for still has enough stock, and then
 all its demand is deducted together; a refused order deducts nothing.  Orders couple
-products, so a per-product fold is not enough.  The decision is made in rounds over
-bounds: for an undecided order, the stock left by earlier orders lies between the stock
-left if every earlier undecided order succeeds and the stock left if they all fail.  An
-order that fits under the first bound is accepted, one that does not fit under the second
-is refused, and the earliest undecided order always has equal bounds, so every round
-settles at least one order and usually many.  Per-product running sums use the chunked
-``running_totals``, so a best-selling product never lands in one task; the order status
-table is checkpointed between rounds.
+products, so a per-product fold is not enough: they go through ``operators.claims``.
 
-Products with stock for all that is asked of them refuse nobody, so they are left out of
-the rounds, and so are the lines of refused orders.
+Products with stock for all that is asked of them refuse nobody, so they are left out.
 """
 
 from __future__ import annotations
@@ -20,13 +12,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from merchflow.operators.ordered_fold import in_chunks
-from merchflow.operators.running import running_totals
+from merchflow.operators.claims import settled_claims
 from merchflow.sources.sinks import default_target
 from merchflow.sources.tables import Tables
 
-UNDECIDED, ACCEPTED, REFUSED = 0, 1, 2
-
 
 def allocate(orders: DataFrame, items: DataFrame, products: DataFrame):
     """Return (decisions, closing_stock).
@@ -40,63 +29,34 @@ def allocate(orders: DataFrame, items: DataFrame, products: DataFrame):
         .agg(F.sum("quantity").cast("long").alias("demand"))
     p = products.select("product_id", F.col("stock_quantity").cast("long").alias("stock"),
                         (F.col("status") == "Discontinued").alias("_disc"), F.lit(True).alias("_known"))
-    flagged = demand.join(p, "product_id", "left")
+    flagged = demand.join(p, "product_id", "left").checkpoint()
     static = flagged.groupBy("order_id").agg(
         F.max(F.col("_known").isNull().cast("int")).alias("_unknown"),
         F.max(F.coalesce(F.col("_disc"), F.lit(False)).cast("int")).alias("_disc"))
     static_reason = F.when(F.col("_unknown") == 1, "unknown_product").when(F.col("_disc") == 1, "discontinued")
-    static = static.select("order_id", static_reason.alias("_static")).checkpoint(eager=True)
-
-    # Demand rows of orders that only depend on stock, numbered per product in order time.
+    static = static.select("order_id", static_reason.alias("_static")).checkpoint()
     live = flagged.join(static.where(F.col("_static").isNull()), "order_id", "left_semi")
-    staged = in_chunks(live, "product_id", ["ordered_at", "order_id"], "order_id",
-                       [F.col("demand"), F.col("stock")], None)
-    staged = staged.select(F.col("_key").alias("product_id"), F.col("_id").alias("order_id"), "_pos", "_chunk",
-                           "demand", "stock").checkpoint(eager=True)
 
     # A product with stock for all that is asked of it refuses nobody.
-    short = staged.groupBy("product_id").agg(F.sum(F.greatest("demand", F.lit(0))).alias("_asked"),
-                                             F.max("stock").alias("_stock")).where("_asked > _stock")
-    contested = staged.join(short.select("product_id"), "product_id", "left_semi").checkpoint(eager=True)
-    status = (live.select("order_id").distinct()
-              .join(contested.select("order_id", F.lit(UNDECIDED).alias("_open")).distinct(), "order_id", "left")
-              .select("order_id", F.coalesce("_open", F.lit(ACCEPTED)).alias("_st")).checkpoint(eager=True))
-    while not status.where(F.col("_st") == UNDECIDED).isEmpty():
-        status = _bounds_round(contested, status)
-
-    requests = demand.select("order_id").distinct()
-    decisions = requests.join(static, "order_id", "left").join(status, "order_id", "left").select(
-        "order_id",
-        (F.col("_static").isNull() & (F.col("_st") == ACCEPTED)).alias("accepted"),
-        F.coalesce(F.col("_static"), F.when(F.col("_st") == REFUSED, F.lit("insufficient_stock"))).alias("reason"))
-    taken = staged.join(status.where(F.col("_st") == ACCEPTED), "order_id", "left_semi") \
+    short = live.groupBy("product_id").agg(F.sum(F.greatest("demand", F.lit(0))).alias("_asked"),
+                                           F.max("stock").alias("_stock")).where("_asked > _stock").checkpoint()
+    nobody = F.lit(None).cast("long").alias("owner")
+    claims = live.join(short, "product_id", "left_semi").select(
+        "ordered_at", F.col("order_id").alias("request"), nobody, F.col("product_id").alias("key"),
+        F.col("demand").alias("need"), F.lit(False).alias("ends"))
+    opening = short.select(nobody, F.col("product_id").alias("key"), F.col("_stock").alias("amount"))
+    refused = settled_claims(claims, opening, ["ordered_at"]).where("NOT accepted").select(
+        F.col("request").alias("order_id"), F.lit("insufficient_stock").alias("_short"))
+    reason = F.coalesce("_static", "_short")
+    decisions = static.join(refused, "order_id", "left").select(
+        "order_id", reason.isNull().alias("accepted"), reason.alias("reason")).checkpoint()
+    taken = flagged.join(decisions.where("accepted"), "order_id", "left_semi") \
         .groupBy("product_id").agg(F.sum("demand").alias("_taken"))
     closing = products.select("product_id", "stock_quantity").join(taken, "product_id", "left").select(
         "product_id", (F.col("stock_quantity") - F.coalesce("_taken", F.lit(0))).cast("long").alias("closing_stock"))
     return decisions, closing
 
 
-def _bounds_round(staged: DataFrame, status: DataFrame) -> DataFrame:
-    """Settle every undecided order whose fit does not depend on earlier undecided ones."""
-    rows = staged.join(status.where(F.col("_st") != REFUSED), "order_id")
-    d, st = F.col("demand"), F.col("_st")
-    sums = running_totals(rows, "product_id", {
-        "_acc": F.when(st == ACCEPTED, d).otherwise(0),
-        "_und_pos": F.when(st == UNDECIDED, F.greatest(d, F.lit(0))).otherwise(0),
-        "_und_neg": F.when(st == UNDECIDED, F.least(d, F.lit(0))).otherwise(0),
-    })
-    worst_left = F.col("stock") - F.col("_acc") - F.col("_und_pos")
-    best_left = F.col("stock") - F.col("_acc") - F.col("_und_neg")
-    per_order = sums.where(F.col("_st") == UNDECIDED).groupBy("order_id").agg(
-        F.min((d <= worst_left).cast("int")).alias("_sure_fit"),
-        F.max((d > best_left).cast("int")).alias("_sure_miss"))
-    decided = per_order.select(
-        "order_id", F.when(F.col("_sure_fit") == 1, ACCEPTED).when(F.col("_sure_miss") == 1, REFUSED)
-        .otherwise(UNDECIDED).alias("_new"))
-    return status.join(decided, "order_id", "left").select(
-        "order_id", F.coalesce(F.col("_new"), F.col("_st")).alias("_st")).checkpoint(eager=True)
-
-
 def allocate_order_stock(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Replay stored orders as placement requests against opening stock, all lines at once;
     the closing stock per product is written beside the decisions."""
