@@ -6,12 +6,15 @@ A rule whose test evaluates to null passes, as a SQL CHECK does.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from merchflow.functions.text import fold_key
 from merchflow.operators.single_rows import side_by_side
-from merchflow.sources.schemas import SCHEMAS, TABLE_NAMES
+from merchflow.sources.schemas import REPEATABLE_KEYS, SCHEMAS, TABLE_NAMES
+from merchflow.sources.sinks import default_target, written
 from merchflow.sources.tables import Tables, read_table
 
 # Closed domains of the order tables.
@@ -224,24 +227,28 @@ REFERENCES = (
     ("debt_transactions", "dealer_id", "dealers", "dealer_id"),
     ("return_requests", "order_id", "order_headers", "order_id"),
 )
-DIMENSIONS = ("categories", "products", "dealers", "promotions")
 
 
 def broken_references(t: Tables) -> DataFrame:
-    out = None
-    for child, column, parent, pkey in REFERENCES:
-        keys = t.raw(parent).select(F.col(pkey).alias(column)).distinct()
-        if parent in DIMENSIONS:
-            keys = keys
+    """Child rows whose reference has no parent row.
+
+    References and parent keys are grouped by value first, so no task sorts the many rows of a
+    popular parent; only the values without a parent, which are stored, go back to the child rows.
+    """
+    lost = []
+    for number, (child, column, parent, pkey) in enumerate(REFERENCES):
+        asked = t.raw(child).where(F.col(column).isNotNull()).select(F.col(column).alias("value"), F.lit(False).alias("known"))
+        lost.append(asked.union(t.raw(parent).select(pkey, F.lit(True))).groupBy("value").agg(F.max("known").alias("known"))
+                    .where("NOT known").select(F.lit(number).alias("reference"), "value"))
+    missing = written(reduce(DataFrame.unionByName, lost), default_target(t.spark, "missing-parents"))
+    found = []
+    for number, (child, column, _parent, _pkey) in enumerate(REFERENCES):
         row_id = SCHEMAS[child].fields[0].name
-        missing = (
-            t.distinct(child).where(F.col(column).isNotNull())
-            .join(keys, column, "left_anti")
-            .select(F.lit(child).alias("table_name"), F.lit(column).alias("column_name"),
-                    F.col(row_id).alias("row_id"), F.col(column).alias("missing_value"))
-        )
-        out = missing if out is None else out.unionByName(missing)
-    return out
+        rows = t.raw(child).select(F.col(row_id).alias("row_id"), F.col(column).alias("missing_value")).join(
+            missing.where(F.col("reference") == number).select(F.col("value").alias("missing_value")), "missing_value")
+        found.append((rows.dropDuplicates(["row_id"]) if child in REPEATABLE_KEYS else rows).select(
+            F.lit(child).alias("table_name"), F.lit(column).alias("column_name"), "row_id", "missing_value"))
+    return reduce(DataFrame.unionByName, found)
 
 
 def check_foreign_keys(spark: SparkSession, folder: str) -> DataFrame:
