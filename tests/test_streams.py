@@ -179,3 +179,10 @@ def test_ledger_in_a_folder_of_part_files(spark, small_dir):
         spark.read.parquet(f"{small_dir}/{name}.parquet").repartition(3).write.parquet(f"{work}/{name}.parquet")
     assert same_bag(rows_of_spark(S.stream_stock_levels(spark, work)),
                     rows_of_spark(S.stream_stock_levels(spark, small_dir)))
+
+
+@pytest.mark.parametrize("events", [S.stock_level_events, S.loyalty_events, S.debt_events, S.delivery_events])
+def test_state_function_is_called_by_group(spark, small_dir, events, capsys):
+    """One call per key would take hours with millions of keys."""
+    events(spark, small_dir).explain("extended")
+    assert "_group" in capsys.readouterr().out
