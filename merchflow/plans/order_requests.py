@@ -7,6 +7,9 @@ dealer's debt and revenue), a request sets new holdings, and it is carried out o
 fit what the other orders leave.
 
 Resources that cannot run short are left out; the others go through ``operators.claims``.
+
+Requests concern few of all orders.  These and their lines are written aside first, so that the
+large tables are read for them once and again only where they are written anew.
 """
 
 from __future__ import annotations
@@ -43,6 +46,18 @@ def _dealer_keys() -> F.Column:
     return F.array(F.col("dealer_id") * 4 + 1, F.col("dealer_id") * 4 + 2)
 
 
+def of_requested_orders(t: Tables, requests: DataFrame) -> tuple[DataFrame, Tables]:
+    """The ids of the orders that ``requests`` name, and the tables with only these orders and their lines."""
+    def kept(df: DataFrame, name: str) -> DataFrame:
+        return written(df, default_target(t.spark, name))
+
+    named = kept(requests.select("order_id").distinct(), "requested-order-ids")
+    few = Tables(t.spark, t.folder)
+    few.order_headers = kept(t.order_headers.join(named, "order_id", "left_semi"), "requested-orders")
+    few.order_items = kept(t.order_items.join(named, "order_id", "left_semi"), "requested-order-items")
+    return named, few
+
+
 def new_lines(requests: DataFrame, products: DataFrame) -> DataFrame:
     """The priced lines that edits ask for (list price where none or 0 is given), with what is wrong with them."""
     p = products.select("product_id", "status", "selling_price", F.lit(True).alias("_known"))
@@ -148,18 +163,21 @@ def carry_out(t: Tables, requests: DataFrame, target: str) -> DataFrame:
     ``order_items``, ``products``, ``dealers``, the ``stock_transactions`` and
     ``debt_transactions`` posted, and the ``audit_logs``.  Returns the decisions as written."""
     lines = new_lines(requests, t.products)
-    decided = written(decide_requests(t, requests, lines), f"{target}/decisions")
+    named, few = of_requested_orders(t, requests)
+    decided = written(decide_requests(few, requests, lines), f"{target}/decisions")
     done = decided.where("accepted")
 
     ended = done.where("cancels").select("order_id", "outcome")
     last = done.where("replaces").groupBy("order_id").agg(F.max("seq").alias("seq"),
                                                            F.max_by("new_total", "seq").alias("_total"))
-    edited = edited_orders(t.order_headers, done.where("NOT cancels")).join(
+    edited = edited_orders(few.order_headers, done.where("NOT cancels")).join(
         last.select("order_id", "_total"), "order_id", "left").join(ended, "order_id", "left")
-    edited.where("outcome IS NULL OR outcome <> 'deleted'").select(
+    changed = edited.where("outcome IS NULL OR outcome <> 'deleted'").select(
         *[F.when(F.col("outcome") == "cancelled", "Cancelled").otherwise(F.col(c)).alias(c) if c == "delivery_status"
           else F.coalesce(F.col("_total").cast("decimal(12,2)"), F.col(c)).alias(c) if c == "total_amount" else F.col(c)
-          for c in t.order_headers.columns]).write.mode("overwrite").parquet(f"{target}/order_headers")
+          for c in t.order_headers.columns])
+    t.order_headers.join(named, "order_id", "left_anti").select(changed.columns).unionByName(changed) \
+        .write.mode("overwrite").parquet(f"{target}/order_headers")
 
     top = t.order_items.agg(F.max("order_item_id")).first()[0] or 0
     kept = last.join(ended, "order_id", "left_anti").select("seq")
@@ -168,15 +186,15 @@ def carry_out(t: Tables, requests: DataFrame, target: str) -> DataFrame:
     emptied = last.select("order_id").union(ended.select("order_id")).distinct()
     t.order_items.join(emptied, "order_id", "left_anti").select(added.columns).unionByName(added) \
         .write.mode("overwrite").parquet(f"{target}/order_items")
-    moves = written(line_movements(done, lines, t.order_items.join(t.products.select("product_id"), "product_id", "left_semi")),
+    moves = written(line_movements(done, lines, few.order_items.join(t.products.select("product_id"), "product_id", "left_semi")),
                     f"{target}/stock_transactions")
     _closing_products(t.products, moves).write.mode("overwrite").parquet(f"{target}/products")
 
     postings = written(dealer_postings(done), f"{target}/debt_transactions")
     _closing_dealers(t.dealers, postings).write.mode("overwrite").parquet(f"{target}/dealers")
-    counts = t.order_items.groupBy("order_id").agg(F.count(F.lit(1)).alias("items"))
-    edit_audit(t.order_headers.join(counts, "order_id", "left"), done.where("NOT cancels")).unionByName(
-        cancellation_audit(t.order_headers, done.where("cancels").select("seq", "order_id", "accepted", "outcome"))) \
+    counts = few.order_items.groupBy("order_id").agg(F.count(F.lit(1)).alias("items"))
+    edit_audit(few.order_headers.join(counts, "order_id", "left"), done.where("NOT cancels")).unionByName(
+        cancellation_audit(few.order_headers, done.where("cancels").select("seq", "order_id", "accepted", "outcome"))) \
         .join(done.select("seq", "user_id", F.col("requested_at").alias("created_at")), "seq") \
         .write.mode("overwrite").parquet(f"{target}/audit_logs")
     return decided

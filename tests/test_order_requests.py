@@ -8,7 +8,7 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
-from merchflow.plans.order_requests import line_movements, process_order_requests, settle
+from merchflow.plans.order_requests import line_movements, of_requested_orders, process_order_requests, settle
 from merchflow.sources.tables import Tables
 
 OPEN = ("Pending", "Confirmed", "Processing")
@@ -129,3 +129,15 @@ def test_competing_requests_are_settled_in_order(spark):
     free = spark.createDataFrame([(4, 0)], "key long, amount long")
     got = {r.seq: r.accepted for r in settle(events, held, wanted, free).collect()}
     assert got == {1: False, 2: True, 3: True, 4: True, 5: False}
+
+
+def test_only_requested_orders_take_part(spark, mid_dir):
+    """Deciding requests reads no other orders or lines; an unknown order among the requests adds none."""
+    t = Tables(spark, mid_dir)
+    some = t.order_headers.select("order_id").orderBy("order_id").limit(3).union(spark.range(-1, 0))
+    named, few = of_requested_orders(t, some.union(some))
+    wanted = {r.order_id for r in some.collect()}
+    assert sorted(r.order_id for r in named.collect()) == sorted(wanted)
+    assert {r.order_id for r in few.order_headers.collect()} == wanted - {-1}
+    kept = {r.order_item_id for r in few.order_items.collect()}
+    assert kept == {r.order_item_id for r in t.order_items.collect() if r.order_id in wanted}
