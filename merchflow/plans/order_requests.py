@@ -118,15 +118,17 @@ def settle(events: DataFrame, held: DataFrame, wanted: DataFrame, free: DataFram
     later = events.select("seq", "order_id").join(touched, "order_id").join(
         wanted.drop("order_id"), ["seq", "key"], "left").select(
         "order_id", "key", "seq", F.coalesce("amount", F.lit(0)).cast("long").alias("need"))
-    rows = first.unionByName(later)
+    rows = first.unionByName(later).checkpoint()
     most = rows.groupBy("order_id", "key").agg(
         F.max("need").alias("_most"), F.max(F.when(F.col("seq") == BEFORE_ALL, F.col("need"))).alias("_first"))
     short = most.groupBy("key").agg(F.sum("_most").alias("_most"), F.sum("_first").alias("_first")) \
-        .join(free, "key").where(F.col("_most") > F.col("amount") + F.col("_first")).select("key", "amount")
-    claims = events.join(later.join(short.select("key"), "key", "left_semi").drop("order_id"), "seq", "left").select(
+        .join(free, "key").where(F.col("_most") > F.col("amount") + F.col("_first")).select("key", "amount") \
+        .checkpoint()
+    before = F.col("seq") == BEFORE_ALL
+    claims = events.join(rows.where(~before).join(short.select("key"), "key", "left_semi").drop("order_id"), "seq", "left").select(
         F.col("seq").alias("request"), F.col("order_id").alias("owner"), "key", "need", F.col("cancels").alias("ends"))
     opening = short.select(F.lit(None).cast("long").alias("owner"), "key", "amount").unionByName(
-        first.join(short.select("key"), "key", "left_semi").select(F.col("order_id").alias("owner"), "key", F.col("need").alias("amount")))
+        rows.where(before).join(short.select("key"), "key", "left_semi").select(F.col("order_id").alias("owner"), "key", F.col("need").alias("amount")))
     return settled_claims(claims, opening, []).withColumnRenamed("request", "seq")
 
 
