@@ -6,13 +6,16 @@ who is refused, and a decision may depend on any earlier one.
 
 Requests are cut into blocks of consecutive ones, at most about ``BLOCK_ROWS`` rows each.  Every
 task replays a block from an estimate of what is free before it.  What the blocks took gives the
-next estimate, and blocks whose estimate was wrong are replayed again.  The first block starts
+next estimate, and the first blocks whose estimate was wrong are replayed again.  The first block starts
 from the opening amounts, so every pass settles at least one more block, and the result is that of
-replaying all requests one by one.  Between passes only the blocks' totals per key are kept.
+replaying all requests one by one.  Between passes only the blocks' totals per key are kept, and those of
+the blocks before the first wrong one, which are final, as one total.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -22,6 +25,9 @@ from pyspark.sql import functions as F
 from merchflow.session import checkpoint_dir, ship_package
 
 BLOCK_ROWS = 2_000_000
+#: Wrong blocks that one pass replays, the first ones.  Estimates for blocks far behind them are rarely
+#: right, and replaying all of them in every pass would take work that grows with the square of the blocks.
+BLOCKS_AT_ONCE = 4
 
 _TOTALS = "part int, who long, what long, start long, change long"
 _TOTALS_SCHEMA = pa.schema([("part", pa.int32()), *[(c, pa.int64()) for c in ("who", "what", "start", "change")]])
@@ -119,17 +125,23 @@ def settled_claims(claims: DataFrame, opening: DataFrame, order: list[str], bloc
     lowest = F.least(F.lit(0), F.first(F.when(F.col("part") == -1, F.col("change"))).over(
         along.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
     summed = F.coalesce(F.sum("change").over(before), F.lit(0))
+    final: list[DataFrame] = []
     while True:
         starts = given.unionByName(totals).withColumn(
             "now", F.when(F.col("who").isNull(), F.greatest(summed, lowest)).otherwise(summed)) \
             .where("part >= 0").checkpoint()
-        wrong = [r.part for r in starts.where("NOT start <=> now").select("part").distinct().collect()]
+        wrong = sorted(r.part for r in starts.where("NOT start <=> now").select("part").distinct().collect())
         starts = starts.select("part", "who", "what", F.col("now").alias("start"), "change")
         if not wrong:
-            return _replayed(placed, starts, True)
-        again = F.col("part").isin(wrong)
-        totals = starts.where(~again).unionByName(_replayed(
-            placed.where(F.col("block").isin(wrong)), starts.where(again), False)).checkpoint()
+            return _replayed(placed, reduce(DataFrame.unionByName, final, starts), True)
+        replayed, waiting = wrong[:BLOCKS_AT_ONCE], wrong[BLOCKS_AT_ONCE:]
+        again, before_wrong = F.col("part").isin(replayed), F.col("part") < wrong[0]
+        final.append(starts.where(before_wrong))
+        given = given.unionByName(final[-1]).groupBy("who", "what").agg(F.sum("change").alias("change")).select(
+            F.lit(-1).alias("part"), "who", "what", none.alias("start"), "change").checkpoint()
+        totals = starts.where(~again & ~before_wrong).withColumn(
+            "start", F.when(~F.col("part").isin(waiting), F.col("start"))).unionByName(_replayed(
+            placed.where(F.col("block").isin(replayed)), starts.where(again), False)).checkpoint()
 
 
 def _replayed(placed: DataFrame, starts: DataFrame, decisions: bool) -> DataFrame:

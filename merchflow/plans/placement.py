@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 from merchflow.functions.rules import DEFAULT_AS_OF, as_timestamp
 from merchflow.functions.text import fold_key
 from merchflow.plans.allocation import allocate
-from merchflow.plans.orders import order_numbers, payment_terms, priced_lines, request_checks
+from merchflow.plans.orders import line_prices, number_columns, payment_columns, request_checks
 from merchflow.plans.stock import restored_levels
+from merchflow.session import checkpoint_dir
 from merchflow.sources.sinks import default_target
 from merchflow.sources.tables import Tables
 
@@ -35,52 +36,48 @@ def place(headers: DataFrame, lines: DataFrame, customers: DataFrame, dealers: D
     Returns ``decisions`` (order_id, accepted, reason, total, order_number, payment_method,
     payment_status), ``orders``, ``lines``, ``stock_out`` and ``invoices``.
     """
-    shape = request_checks(headers, lines)
+    checkpoint_dir(headers.sparkSession)
     cust = customers.select("customer_id", F.col("customer_type").alias("_ctype"), F.lit(True).alias("_ck"))
     dlr = dealers.select("dealer_id", F.lit(True).alias("_dk"))
-    h = headers.join(shape, "order_id").join(cust, "customer_id", "left").join(dlr, "dealer_id", "left")
+    shape = request_checks(headers, lines, (
+        "customer_id", "dealer_id", "user_id", "sales_channel", "payment_method", "payment_confirmed", "shipping_fee",
+        "loyalty_discount", "ordered_at"))
     buyer = F.col("buyer_type")
     buyer_reason = (
         F.when((buyer == "dealer") & F.col("_dk").isNull(), "unknown_dealer")
         .when((buyer == "guest") & F.col("_ck").isNotNull() & (F.col("_ctype") != "guest"), "email_in_use")
         .when((buyer != "dealer") & (buyer != "guest") & F.col("_ck").isNull(), "unknown_customer"))
-    priced = priced_lines(lines, products)
-    line_fail = priced.where(F.col("line_status").isin("unknown_product", "discontinued")).groupBy("order_id").agg(
-        F.min_by("line_status", "order_item_id").alias("_line_reason"))
-    line_sum = priced.groupBy("order_id").agg(F.sum("line_subtotal").alias("_lines_total"))
-    h = h.join(line_fail, "order_id", "left").join(line_sum, "order_id", "left")
+    priced = line_prices(lines, products)
+    barred = F.col("line_status").isin("unknown_product", "discontinued")
+    per_order = priced.groupBy("order_id").agg(
+        F.min_by("line_status", F.when(barred, F.col("order_item_id"))).alias("_line_reason"),
+        F.sum("line_subtotal").alias("_lines_total"))
+    h = shape.join(per_order, "order_id", "left").join(cust, "customer_id", "left").join(dlr, "dealer_id", "left")
     total = (F.coalesce(F.col("_lines_total"), F.lit(0)) + F.col("shipping_fee") - F.col("loyalty_discount")) \
         .cast("decimal(22,2)")
     static = F.coalesce(
         F.col("reason"), buyer_reason, F.col("_line_reason"),
         F.when(total < 0, F.lit("negative_total")),
         F.when((buyer == "dealer") & (total == 0), F.lit("zero_invoice")))
-    h = h.withColumn("_total", total).withColumn("_static", static)
+    method, _allowed, status = payment_columns()
+    number, invoice = number_columns()
+    # Every output needs the judged orders, so they are worked out once.
+    h = h.withColumns({"_total": total, "_static": static, "customer_type": buyer}).select(
+        "order_id", "dealer_id", "customer_id", "user_id", "ordered_at", "buyer_type", "_total", "_static",
+        method.alias("_pm"), status.alias("_ps"), number.alias("_number"), invoice.alias("_invoice")).checkpoint()
 
     candidates = h.where(F.col("_static").isNull()).select("order_id", "ordered_at")
-    decisions, _closing = allocate(candidates, lines.join(candidates.select("order_id"), "order_id", "left_semi"),
-                                   products)
+    decisions, _closing = allocate(candidates, lines, products)
     stock_fail = decisions.where(~F.col("accepted")).select("order_id", F.col("reason").alias("_stock_reason"))
-    typed = headers.join(shape.select("order_id", "buyer_type"), "order_id") \
-        .withColumn("customer_type", F.col("buyer_type"))
-    pay = payment_terms(typed)
-    numbers = order_numbers(typed)
     final_reason = F.coalesce(F.col("_static"), F.col("_stock_reason"))
-    out = (h.join(stock_fail, "order_id", "left")
-           .join(pay.select("order_id", F.col("payment_method").alias("_pm"), F.col("payment_status").alias("_ps")),
-                 "order_id")
-           .join(numbers, "order_id"))
-    decided = out.select(
-        "order_id", final_reason.isNull().alias("accepted"), final_reason.alias("reason"),
-        F.col("_total").alias("total"),
-        F.when(final_reason.isNull(), F.col("order_number")).alias("order_number"),
-        F.when(final_reason.isNull(), F.col("_pm")).alias("payment_method"),
-        F.when(final_reason.isNull(), F.col("_ps")).alias("payment_status"),
-        F.when(final_reason.isNull(), F.col("invoice_number")).alias("invoice_number"),
-        "dealer_id", "customer_id", "user_id", "ordered_at", "buyer_type")
+    accepted = final_reason.isNull()
+    decided = h.join(stock_fail, "order_id", "left").select(
+        "order_id", accepted.alias("accepted"), final_reason.alias("reason"), F.col("_total").alias("total"),
+        *[F.when(accepted, F.col(c)).alias(name) for c, name in (
+            ("_number", "order_number"), ("_pm", "payment_method"), ("_ps", "payment_status"), ("_invoice", "invoice_number"))],
+        "dealer_id", "customer_id", "user_id", "ordered_at", "buyer_type").checkpoint()
     ok = decided.where("accepted")
-    placed_lines = priced.join(ok.select("order_id"), "order_id", "left_semi").join(
-        lines.select("order_item_id", "quantity"), "order_item_id").select(
+    placed_lines = priced.join(ok.select("order_id"), "order_id", "left_semi").select(
         "order_item_id", "order_id", "product_id", "quantity", F.col("price").alias("unit_price"),
         F.col("line_subtotal").cast("decimal(12,2)").alias("subtotal"))
     stock_out = placed_lines.join(ok.select("order_id", "order_number", "user_id"), "order_id").select(

@@ -6,6 +6,7 @@ import random
 
 import pytest
 
+from merchflow.operators import claims as operator
 from merchflow.operators.claims import settled_claims
 
 
@@ -32,3 +33,25 @@ def test_blocks_settle_as_one_replay(spark, owned):
     got = settled_claims(spark.createDataFrame(claims, "request long, owner long, key long, need long, ends boolean"),
                          spark.createDataFrame(opening, "owner long, key long, amount long"), [], block_rows=60)
     assert {r.request: r.accepted for r in got.collect()} == want and not all(want.values())
+
+
+def test_replays_grow_with_the_blocks_not_their_square(spark, monkeypatch):
+    """Requests for one scarce key, larger and smaller in turn, keep every later block's estimate wrong."""
+    replayed = []
+    run = operator._replayed
+
+    def counted(placed, starts, decisions):
+        if not decisions:
+            replayed.append(placed.select("block").distinct().count())
+        return run(placed, starts, decisions)
+
+    monkeypatch.setattr(operator, "_replayed", counted)
+    needs = [(i, None, 1, 1 + i * 7 % 5, False) for i in range(240)]
+    left, want = 400, {}
+    for request, _, _, need, _ in needs:
+        want[request] = need <= left
+        left -= need * want[request]
+    got = settled_claims(spark.createDataFrame(needs, "request long, owner long, key long, need long, ends boolean"),
+                         spark.createDataFrame([(None, 1, 400)], "owner long, key long, amount long"), [], block_rows=20)
+    assert {r.request: r.accepted for r in got.collect()} == want
+    assert max(replayed) <= operator.BLOCKS_AT_ONCE
