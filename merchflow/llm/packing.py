@@ -17,6 +17,7 @@ import re
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +35,8 @@ QUEUES = 64
 SLICE_TOKENS = 1 << 25
 #: Words whose ids a worker remembers.
 REMEMBERED_WORDS = 900_000
+#: New words that are encoded as one text.
+TOGETHER = 100
 
 
 #: Separators that ``str.split`` takes for white space and tokenizers don't.
@@ -71,13 +74,11 @@ class WordEncoder:
         """Append the ids of new words."""
         plain = [w for w in words if "|" not in w]
         barred = [w for w in words if "|" in w]
-        parts, sizes = [], []
-        for at in range(0, len(plain), 1000):
-            some = plain[at:at + 1000]
-            ids = np.array(self.encode([" | ".join(some)])[0], np.uint32)
-            bars = np.flatnonzero(ids == self.bar)
-            parts.append(ids[ids != self.bar])
-            sizes.append(np.diff(np.r_[-1, bars, len(ids)]) - 1)
+        # Tokenizers take longer for a byte of a long text than for one of a short text.
+        joined = [" | ".join([*plain[at:at + TOGETHER], ""]) for at in range(0, len(plain), TOGETHER)]
+        ids = np.fromiter(chain.from_iterable(self.encode(joined)), np.uint32)
+        bars = ids == self.bar
+        parts, sizes = [ids[~bars]], [np.diff(np.flatnonzero(bars), prepend=-1) - 1]
         for ids in self.encode(barred):
             parts.append(np.array(ids, np.uint32))
             sizes.append(np.array([len(ids)]))
@@ -95,11 +96,11 @@ class WordEncoder:
         words = [words_of(t) for t in texts]
         if len(self.places) > REMEMBERED_WORDS:
             self.places, self.starts, self.ids = {}, self.starts[:1], self.ids[:0]
-        new = {w for x in words for w in x}.difference(self.places)
+        new = set(chain.from_iterable(words)).difference(self.places)
         if new:
             self.learn(list(new))
         counts = np.fromiter(map(len, words), np.int64, len(words))
-        at = np.fromiter((p for x in words for p in map(self.places.__getitem__, x)), np.int64, counts.sum())
+        at = np.fromiter(map(self.places.__getitem__, chain.from_iterable(words)), np.int64, counts.sum())
         size = self.starts[at + 1] - self.starts[at]
         ends = np.cumsum(size)
         flat = self.ids[np.repeat(self.starts[at] - ends + size, size) + np.arange(ends[-1] if len(ends) else 0)]

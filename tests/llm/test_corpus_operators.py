@@ -392,3 +392,18 @@ def test_pipeline_on_odd_tables(spark, tmp_path, small_dir):
         docs = after
     ids = {r.doc_id for r in docs.collect()}
     assert {r.doc_id for r in corpus_pipeline.STAGES[-1][1](spark, docs, str(tmp_path)).collect()} == ids
+
+
+def test_new_words_are_encoded_in_short_texts(monkeypatch):
+    """Made-up words get the tokenizer's own ids, a hundred or so at a time."""
+    encoder = packing.WordEncoder(packing.default_tokenizer())
+    encode, longest = encoder.encode, []
+
+    def recorded(texts):
+        longest.extend(len(t.split()) for t in texts)
+        return encode(texts)
+
+    monkeypatch.setattr(encoder, "encode", recorded)
+    text = " ".join(f"w{i}x,{chr(97 + i % 26) * 3}" for i in range(950)) + " a|b \u200b end"
+    assert encoder([text, "", "w1x,bbb end"])[0].tolist() == encode([text])[0]
+    assert max(longest) <= 2 * packing.TOGETHER
