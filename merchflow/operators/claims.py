@@ -34,32 +34,33 @@ _TOTALS_SCHEMA = pa.schema([("part", pa.int32()), *[(c, pa.int64()) for c in ("w
 _DECISIONS_SCHEMA = pa.schema([("request", pa.int64()), ("accepted", pa.bool_())])
 
 
-def _replay(cuts: list[int], owners: list, keys: list[int], needs: list[int], ends: list[bool], free: list[int],
-            held: dict) -> list[bool]:
+def _replay(cuts: list[int], keys: list[int], needs: list[int], holdings: list[int], doors: list[int],
+            ends: list[bool], free: list[int], held: list[int]) -> list[bool]:
     """Whether each request is carried out; request i has the rows from ``cuts[i]`` to ``cuts[i + 1]``.
 
-    ``free`` has what is left by place of the key, and ``held`` what owners hold by (owner, place), and
-    under the place -1, which stands for no key, whether they are closed.  Both are brought up to date.
+    ``keys`` are places in ``free``, which has what is left, or -1 for no key.  ``holdings`` are places in
+    ``held``, which has what the row's owner holds of its key, and ``doors`` those of whether the owner is
+    closed, or -1 for no owner.  ``free`` and ``held`` are brought up to date.
     """
     accepted = []
     for low, high in zip(cuts, cuts[1:]):
-        wanted, taken, owner = keys[low:high], needs[low:high], owners[low]
-        if owner is not None:
-            taken = [n - held.get((owner, k), 0) for k, n in zip(wanted, taken)]
-        fits = owner is None or not held.get((owner, -1))
+        wanted, taken, door = keys[low:high], needs[low:high], doors[low]
+        if door >= 0:
+            taken = [n - held[h] for n, h in zip(taken, holdings[low:high])]
+        fits = door < 0 or not held[door]
         for k, n in zip(wanted, taken):
             if k >= 0 and n > free[k]:
                 fits = False
                 break
         accepted.append(fits)
         if fits:
-            for k, n in zip(wanted, taken):
+            for row, k, n in zip(range(low, high), wanted, taken):
                 if k >= 0:
                     free[k] -= n
-                    if owner is not None:
-                        held[owner, k] = held.get((owner, k), 0) + n
-            if ends[low]:
-                held[owner, -1] = 1
+                    if door >= 0:
+                        held[holdings[row]] += n
+            if ends[low] and door >= 0:
+                held[door] = 1
     return accepted
 
 
@@ -67,24 +68,35 @@ def _replayed_block(claims: pa.Table, starts: pa.Table, decisions: bool) -> pa.T
     """A block's decisions, or how it changed every amount that it started from."""
     claims = claims.sort_by("place")
     shared = starts.filter(pc.is_null(starts["who"])).sort_by("what")
-    places = shared["what"].to_numpy()
+    own = starts.filter(pc.is_valid(starts["who"]))
+    places, owners = shared["what"].to_numpy(), np.unique(own["who"].to_numpy())
 
-    def placed(column: pa.ChunkedArray) -> list[int]:
+    def placed(column: pa.ChunkedArray, among: np.ndarray) -> np.ndarray:
         known = pc.is_valid(column).to_numpy()
-        return np.where(known, np.searchsorted(places, pc.fill_null(column, 0).to_numpy()), -1).tolist()
+        return np.where(known, np.searchsorted(among, pc.fill_null(column, 0).to_numpy()), -1)
 
-    own = starts.filter(pc.is_valid(starts["who"]))
-    free, at = shared["start"].to_numpy().tolist(), list(zip(own["who"].to_numpy().tolist(), placed(own["what"])))
-    held = dict(zip(at, own["start"].to_numpy().tolist()))
+    def pairs(owner: np.ndarray, key: np.ndarray) -> np.ndarray:
+        return owner * (len(places) + 1) + key + 1
+
+    held_pairs = pairs(placed(own["who"], owners), placed(own["what"], places))
+    by_pair = np.argsort(held_pairs)
+    owner, keys = placed(claims["owner"], owners), placed(claims["key"], places)
+
+    def held_at(key: np.ndarray | int) -> list[int]:
+        if not len(own):
+            return [-1] * len(claims)
+        at = np.searchsorted(held_pairs, pairs(np.maximum(owner, 0), key), sorter=by_pair)
+        return np.where(owner < 0, -1, by_pair[np.minimum(at, len(own) - 1)]).tolist()
+
+    free, held = shared["start"].to_numpy().tolist(), own["start"].to_numpy().tolist()
     requests = claims["request"].to_numpy()
     cuts = [0, *(np.flatnonzero(requests[1:] != requests[:-1]) + 1).tolist(), len(requests)]
-    owners = claims["owner"].to_pylist() if len(own) else [None] * len(claims)
-    accepted = _replay(cuts, owners, placed(claims["key"]), claims["need"].to_numpy().tolist(),
+    accepted = _replay(cuts, keys.tolist(), claims["need"].to_numpy().tolist(), held_at(keys), held_at(-1),
                        claims["ends"].to_numpy().tolist(), free, held)
     if decisions:
         return pa.table([requests[cuts[:-1]], accepted], schema=_DECISIONS_SCHEMA)
     before = pa.concat_tables([shared, own])
-    after = np.array(free + [held[entry] for entry in at], np.int64)
+    after = np.array(free + held, np.int64)
     return pa.table([*(before[c] for c in ("part", "who", "what", "start")), after - before["start"].to_numpy()],
                     schema=_TOTALS_SCHEMA)
 
@@ -108,17 +120,21 @@ def settled_claims(claims: DataFrame, opening: DataFrame, order: list[str], bloc
         F.spark_partition_id().alias("block"), F.monotonically_increasing_id().alias("place"),
         "request", "owner", "key", F.coalesce("need", F.lit(0)).alias("need"), "ends").checkpoint()
 
+    def kept(df: DataFrame) -> DataFrame:
+        """``df`` as the passes read it again; a single block takes one pass."""
+        return df if blocks == 1 else df.checkpoint()
+
     # Columns have other names than in ``placed``: cogrouped frames must not share any.
     none, nothing = F.lit(None).cast("long"), F.lit(0).cast("long")
     used = F.array(F.struct(none.alias("who"), F.col("key").alias("what"),
                             F.when(F.col("owner").isNull(), -F.col("need")).otherwise(0).alias("change")),
                    F.struct(F.col("owner").alias("who"), F.col("key").alias("what"), nothing.alias("change")),
                    F.struct(F.col("owner").alias("who"), none.alias("what"), nothing.alias("change")))
-    totals = placed.select(F.col("block").alias("part"), F.inline(used)).where("who IS NOT NULL OR what IS NOT NULL") \
-        .groupBy("part", "who", "what").agg(F.sum("change").alias("change")) \
-        .select("part", "who", "what", none.alias("start"), "change").checkpoint()
-    given = opening.select(F.lit(-1).alias("part"), F.col("owner").alias("who"), F.col("key").alias("what"),
-                           none.alias("start"), F.col("amount").cast("long").alias("change")).checkpoint()
+    totals = kept(placed.select(F.col("block").alias("part"), F.inline(used)).where("who IS NOT NULL OR what IS NOT NULL")
+                  .groupBy("part", "who", "what").agg(F.sum("change").alias("change"))
+                  .select("part", "who", "what", none.alias("start"), "change"))
+    given = kept(opening.select(F.lit(-1).alias("part"), F.col("owner").alias("who"), F.col("key").alias("what"),
+                                none.alias("start"), F.col("amount").cast("long").alias("change")))
     along = Window.partitionBy("who", "what").orderBy("part")
     before = along.rowsBetween(Window.unboundedPreceding, -1)
     # What is free never falls below zero, unless it begins there.
@@ -127,12 +143,13 @@ def settled_claims(claims: DataFrame, opening: DataFrame, order: list[str], bloc
     summed = F.coalesce(F.sum("change").over(before), F.lit(0))
     final: list[DataFrame] = []
     while True:
-        starts = given.unionByName(totals).withColumn(
-            "now", F.when(F.col("who").isNull(), F.greatest(summed, lowest)).otherwise(summed)) \
-            .where("part >= 0").checkpoint()
-        wrong = sorted(r.part for r in starts.where("NOT start <=> now").select("part").distinct().collect())
+        starts = kept(given.unionByName(totals).withColumn(
+            "now", F.when(F.col("who").isNull(), F.greatest(summed, lowest)).otherwise(summed)).where("part >= 0"))
+        wrong = [0] if blocks == 1 else sorted(
+            r.part for r in starts.where("NOT start <=> now").select("part").distinct().collect())
         starts = starts.select("part", "who", "what", F.col("now").alias("start"), "change")
-        if not wrong:
+        # The first wrong block starts from the right amounts now, and nothing depends on what the last one takes.
+        if not wrong or wrong == [blocks - 1]:
             return _replayed(placed, reduce(DataFrame.unionByName, final, starts), True)
         replayed, waiting = wrong[:BLOCKS_AT_ONCE], wrong[BLOCKS_AT_ONCE:]
         again, before_wrong = F.col("part").isin(replayed), F.col("part") < wrong[0]

@@ -26,7 +26,7 @@ from merchflow.plans.dealers import debt_status
 from merchflow.plans.editing import (PRE_SHIPPING, cancellation_audit, decide_edits, edit_audit, edited_orders,
                                      supplied_fields)
 from merchflow.plans.placement import stale_open_orders
-from merchflow.sources.sinks import default_target, written
+from merchflow.sources.sinks import all_at_once, default_target, written
 from merchflow.sources.tables import Tables
 
 SENDER_ROLES = ("sales", "admin", "manager")
@@ -53,8 +53,9 @@ def of_requested_orders(t: Tables, requests: DataFrame) -> tuple[DataFrame, Tabl
 
     named = kept(requests.select("order_id").distinct(), "requested-order-ids")
     few = Tables(t.spark, t.folder)
-    few.order_headers = kept(t.order_headers.join(named, "order_id", "left_semi"), "requested-orders")
-    few.order_items = kept(t.order_items.join(named, "order_id", "left_semi"), "requested-order-items")
+    few.order_headers, few.order_items = all_at_once(
+        t.spark, lambda: kept(t.order_headers.join(named, "order_id", "left_semi"), "requested-orders"),
+        lambda: kept(t.order_items.join(named, "order_id", "left_semi"), "requested-order-items"))
     return named, few
 
 
@@ -111,14 +112,13 @@ def settle(events: DataFrame, held: DataFrame, wanted: DataFrame, free: DataFram
     names none).  ``free``: key, amount nobody holds.  Returns seq, accepted; a request after
     an accepted cancellation of its order is refused.
     """
-    held = held.join(events.select("order_id").distinct(), "order_id", "left_semi")
-    touched = held.select("order_id", "key").union(wanted.select("order_id", "key")).distinct()
-    first = touched.join(held, ["order_id", "key"], "left").select(
-        "order_id", "key", F.lit(BEFORE_ALL).alias("seq"), F.coalesce("amount", F.lit(0)).cast("long").alias("need"))
-    later = events.select("seq", "order_id").join(touched, "order_id").join(
-        wanted.drop("order_id"), ["seq", "key"], "left").select(
-        "order_id", "key", "seq", F.coalesce("amount", F.lit(0)).cast("long").alias("need"))
-    rows = first.unionByName(later).checkpoint()
+    orders = events.select("order_id").distinct()
+    known = held.join(orders, "order_id", "left_semi").select(
+        "order_id", "key", F.lit(BEFORE_ALL).alias("seq"), "amount").unionByName(wanted).checkpoint()
+    steps = events.select("order_id", "seq").unionByName(orders.withColumn("seq", F.lit(BEFORE_ALL)))
+    rows = known.select("order_id", "key").distinct().join(steps, "order_id").join(
+        known, ["order_id", "key", "seq"], "left").select(
+        "order_id", "key", "seq", F.coalesce("amount", F.lit(0)).cast("long").alias("need")).checkpoint()
     most = rows.groupBy("order_id", "key").agg(
         F.max("need").alias("_most"), F.max(F.when(F.col("seq") == BEFORE_ALL, F.col("need"))).alias("_first"))
     short = most.groupBy("key").agg(F.sum("_most").alias("_most"), F.sum("_first").alias("_first")) \
@@ -164,41 +164,54 @@ def carry_out(t: Tables, requests: DataFrame, target: str) -> DataFrame:
     """Decide ``requests`` and write what they leave behind under ``target``: ``order_headers``,
     ``order_items``, ``products``, ``dealers``, the ``stock_transactions`` and
     ``debt_transactions`` posted, and the ``audit_logs``.  Returns the decisions as written."""
-    lines = new_lines(requests, t.products)
-    named, few = of_requested_orders(t, requests)
+    lines, (named, few) = all_at_once(
+        t.spark, lambda: written(new_lines(requests, t.products), default_target(t.spark, "requested-lines")),
+        lambda: of_requested_orders(t, requests))
     decided = written(decide_requests(few, requests, lines), f"{target}/decisions")
     done = decided.where("accepted")
-
     ended = done.where("cancels").select("order_id", "outcome")
     last = done.where("replaces").groupBy("order_id").agg(F.max("seq").alias("seq"),
                                                            F.max_by("new_total", "seq").alias("_total"))
-    edited = edited_orders(few.order_headers, done.where("NOT cancels")).join(
-        last.select("order_id", "_total"), "order_id", "left").join(ended, "order_id", "left")
-    changed = edited.where("outcome IS NULL OR outcome <> 'deleted'").select(
-        *[F.when(F.col("outcome") == "cancelled", "Cancelled").otherwise(F.col(c)).alias(c) if c == "delivery_status"
-          else F.coalesce(F.col("_total").cast("decimal(12,2)"), F.col(c)).alias(c) if c == "total_amount" else F.col(c)
-          for c in t.order_headers.columns])
-    t.order_headers.join(named, "order_id", "left_anti").select(changed.columns).unionByName(changed) \
-        .write.mode("overwrite").parquet(f"{target}/order_headers")
-
-    top = t.order_items.agg(F.max("order_item_id")).first()[0] or 0
+
+    def order_headers() -> None:
+        edited = edited_orders(few.order_headers, done.where("NOT cancels")).join(
+            last.select("order_id", "_total"), "order_id", "left").join(ended, "order_id", "left")
+        changed = edited.where("outcome IS NULL OR outcome <> 'deleted'").select(
+            *[F.when(F.col("outcome") == "cancelled", "Cancelled").otherwise(F.col(c)).alias(c) if c == "delivery_status"
+              else F.coalesce(F.col("_total").cast("decimal(12,2)"), F.col(c)).alias(c) if c == "total_amount" else F.col(c)
+              for c in t.order_headers.columns])
+        t.order_headers.join(named, "order_id", "left_anti").select(changed.columns).unionByName(changed) \
+            .write.mode("overwrite").parquet(f"{target}/order_headers")
+
     kept = last.join(ended, "order_id", "left_anti").select("seq")
-    added = with_positions(lines.join(kept, "seq", "left_semi"), [F.col("seq"), F.col("line")], "_n").select(
-        (F.col("_n") + top).alias("order_item_id"), "order_id", "product_id", "quantity", "unit_price", "subtotal")
-    emptied = last.select("order_id").union(ended.select("order_id")).distinct()
-    t.order_items.join(emptied, "order_id", "left_anti").select(added.columns).unionByName(added) \
-        .write.mode("overwrite").parquet(f"{target}/order_items")
-    moves = written(line_movements(done, lines, few.order_items.join(t.products.select("product_id"), "product_id", "left_semi")),
-                    f"{target}/stock_transactions")
-    _closing_products(t.products, moves).write.mode("overwrite").parquet(f"{target}/products")
-
-    postings = written(dealer_postings(done), f"{target}/debt_transactions")
-    _closing_dealers(t.dealers, postings).write.mode("overwrite").parquet(f"{target}/dealers")
-    counts = few.order_items.groupBy("order_id").agg(F.count(F.lit(1)).alias("items"))
-    edit_audit(few.order_headers.join(counts, "order_id", "left"), done.where("NOT cancels")).unionByName(
-        cancellation_audit(few.order_headers, done.where("cancels").select("seq", "order_id", "accepted", "outcome"))) \
-        .join(done.select("seq", "user_id", F.col("requested_at").alias("created_at")), "seq") \
-        .write.mode("overwrite").parquet(f"{target}/audit_logs")
+    (top,), numbered = all_at_once(
+        t.spark, lambda: t.order_items.agg(F.max("order_item_id")).first(),
+        lambda: with_positions(lines.join(kept, "seq", "left_semi"), [F.col("seq"), F.col("line")], "_n"))
+
+    def order_items() -> None:
+        added = numbered.select((F.col("_n") + (top or 0)).alias("order_item_id"), "order_id", "product_id", "quantity",
+                                "unit_price", "subtotal")
+        emptied = last.select("order_id").union(ended.select("order_id")).distinct()
+        t.order_items.join(emptied, "order_id", "left_anti").select(added.columns).unionByName(added) \
+            .write.mode("overwrite").parquet(f"{target}/order_items")
+
+    def stock() -> None:
+        items = few.order_items.join(t.products.select("product_id"), "product_id", "left_semi")
+        moves = written(line_movements(done, lines, items), f"{target}/stock_transactions")
+        _closing_products(t.products, moves).write.mode("overwrite").parquet(f"{target}/products")
+
+    def debts() -> None:
+        postings = written(dealer_postings(done), f"{target}/debt_transactions")
+        _closing_dealers(t.dealers, postings).write.mode("overwrite").parquet(f"{target}/dealers")
+
+    def audit_logs() -> None:
+        counts = few.order_items.groupBy("order_id").agg(F.count(F.lit(1)).alias("items"))
+        edit_audit(few.order_headers.join(counts, "order_id", "left"), done.where("NOT cancels")).unionByName(
+            cancellation_audit(few.order_headers, done.where("cancels").select("seq", "order_id", "accepted", "outcome"))) \
+            .join(done.select("seq", "user_id", F.col("requested_at").alias("created_at")), "seq") \
+            .write.mode("overwrite").parquet(f"{target}/audit_logs")
+
+    all_at_once(t.spark, order_headers, order_items, stock, debts, audit_logs)
     return decided
 
 

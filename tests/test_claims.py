@@ -55,3 +55,17 @@ def test_replays_grow_with_the_blocks_not_their_square(spark, monkeypatch):
                          spark.createDataFrame([(None, 1, 400)], "owner long, key long, amount long"), [], block_rows=20)
     assert {r.request: r.accepted for r in got.collect()} == want
     assert max(replayed) <= operator.BLOCKS_AT_ONCE
+
+
+def test_one_block_is_replayed_once(spark, monkeypatch):
+    """The opening amounts are all that the only block needs, so its decisions come from the first replay."""
+    replays = []
+    run = operator._replayed
+    monkeypatch.setattr(operator, "_replayed", lambda *given: replays.append(given) or run(*given))
+    claims = [(1, 5, 1, 3, False), (1, 5, 2, 1, False), (2, 6, 1, 3, False), (3, 5, 1, 0, True), (4, 6, 1, 3, False),
+              (5, 5, None, 0, False), (6, None, 2, 1, False), (7, None, None, None, False)]
+    opening = [(None, 1, 4), (None, 2, 1), (5, 2, 1), (6, 1, 1)]
+    got = settled_claims(spark.createDataFrame(claims, "request long, owner long, key long, need long, ends boolean"),
+                         spark.createDataFrame(opening, "owner long, key long, amount long"), [])
+    assert {r.request: r.accepted for r in got.collect()} == {1: True, 2: False, 3: True, 4: True, 5: False, 6: True, 7: True}
+    assert len(replays) == 1

@@ -130,3 +130,13 @@ def test_json_documents_keep_nulls_and_nesting(spark):
     df = spark.createDataFrame([(1, None, [(2, "x")])], "id long, note string, items array<struct<k:long,v:string>>")
     doc = json.loads(sinks.json_documents(df).first().document)
     assert doc == {"id": 1, "note": None, "items": [{"k": 2, "v": "x"}]}
+
+
+def test_jobs_at_once_all_end_before_a_failure_is_raised(spark, tmp_path):
+    def fails():
+        raise ValueError("no such order")
+
+    assert sinks.all_at_once(spark, lambda: spark.range(3).count(), lambda: spark.range(5).count()) == [3, 5]
+    with pytest.raises(ValueError, match="no such order"):
+        sinks.all_at_once(spark, fails, lambda: spark.range(7).write.parquet(f"{tmp_path}/rows"))
+    assert _rows(f"{tmp_path}/rows") == 7
