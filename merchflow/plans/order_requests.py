@@ -14,6 +14,7 @@ large tables are read for them once and again only where they are written anew.
 
 from __future__ import annotations
 
+from copy import copy
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -49,12 +50,13 @@ def _dealer_keys() -> F.Column:
 def of_requested_orders(t: Tables, requests: DataFrame) -> tuple[DataFrame, Tables]:
     """The ids of the orders that ``requests`` name, and the tables with only these orders and their lines."""
     def kept(df: DataFrame, name: str) -> DataFrame:
-        return written(df, default_target(t.spark, name))
+        return written(df, default_target(spark, name))
 
+    spark = requests.sparkSession
     named = kept(requests.select("order_id").distinct(), "requested-order-ids")
-    few = Tables(t.spark, t.folder)
+    few = copy(t)
     few.order_headers, few.order_items = all_at_once(
-        t.spark, lambda: kept(t.order_headers.join(named, "order_id", "left_semi"), "requested-orders"),
+        spark, lambda: kept(t.order_headers.join(named, "order_id", "left_semi"), "requested-orders"),
         lambda: kept(t.order_items.join(named, "order_id", "left_semi"), "requested-order-items"))
     return named, few
 
@@ -164,8 +166,9 @@ def carry_out(t: Tables, requests: DataFrame, target: str) -> DataFrame:
     """Decide ``requests`` and write what they leave behind under ``target``: ``order_headers``,
     ``order_items``, ``products``, ``dealers``, the ``stock_transactions`` and
     ``debt_transactions`` posted, and the ``audit_logs``.  Returns the decisions as written."""
+    spark = requests.sparkSession
     lines, (named, few) = all_at_once(
-        t.spark, lambda: written(new_lines(requests, t.products), default_target(t.spark, "requested-lines")),
+        spark, lambda: written(new_lines(requests, t.products), default_target(spark, "requested-lines")),
         lambda: of_requested_orders(t, requests))
     decided = written(decide_requests(few, requests, lines), f"{target}/decisions")
     done = decided.where("accepted")
@@ -185,7 +188,7 @@ def carry_out(t: Tables, requests: DataFrame, target: str) -> DataFrame:
 
     kept = last.join(ended, "order_id", "left_anti").select("seq")
     (top,), numbered = all_at_once(
-        t.spark, lambda: t.order_items.agg(F.max("order_item_id")).first(),
+        spark, lambda: t.order_items.agg(F.max("order_item_id")).first(),
         lambda: with_positions(lines.join(kept, "seq", "left_semi"), [F.col("seq"), F.col("line")], "_n"))
 
     def order_items() -> None:
@@ -211,7 +214,7 @@ def carry_out(t: Tables, requests: DataFrame, target: str) -> DataFrame:
             .join(done.select("seq", "user_id", F.col("requested_at").alias("created_at")), "seq") \
             .write.mode("overwrite").parquet(f"{target}/audit_logs")
 
-    all_at_once(t.spark, order_headers, order_items, stock, debts, audit_logs)
+    all_at_once(spark, order_headers, order_items, stock, debts, audit_logs)
     return decided
 
 
